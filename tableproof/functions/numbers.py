@@ -35,9 +35,3 @@ def cents(money: str, limit: float) -> str:
 def power_of_two_floor(count: str) -> str:
     """The greatest power of two that is not above `count`, and 0 for 0."""
     return f"if({count} = 0, 0L, shiftleft(1L, length(bin({count})) - 1))"
-
-
-def uniform(seed: int, *values: str) -> str:
-    """A draw from [0, 1) fixed by the seed and the values, so that retried tasks repeat it."""
-    hashed = f"xxhash64({seed}L, {', '.join(values)})"
-    return f"(shiftrightunsigned({hashed}, 11) / {2**53}D)"

@@ -14,8 +14,9 @@ MAX_EMAIL_LENGTH = 254
 
 
 def lower_ascii(text: str) -> str:
-    """Lower A-Z only; `lower` would also fold look-alike letters onto ASCII ones."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    """Lower A-Z only. `lower` is faster, but would fold look-alike letters onto ASCII ones."""
+    translated = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if({has_non_ascii(text)}, {translated}, lower({text}))"
 
 
 def upper_ascii(text: str) -> str:

@@ -37,15 +37,8 @@ def seconds_between(start: str, end: str) -> str:
 
 
 def add_micros(time: str, micros: str) -> str:
-    """Move a time by a whole number of microseconds.
-
-    Whole days are added apart, since Spark multiplies intervals in floating point.
-    """
-    day = in_micros(timedelta(days=1))
-    return (
-        f"({time} + make_dt_interval(int(({micros}) div {day}L))"
-        f" + (({micros}) % {day}L) * {MICROSECOND})"
-    )
+    """Move a time by a whole number of microseconds."""
+    return f"({time} + ({micros}) * {MICROSECOND})"
 
 
 def month_of(time: str) -> str:

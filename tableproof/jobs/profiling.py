@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tableproof.functions.expressions import first_match, named, quoted
+from tableproof.functions.expressions import named, quoted, record
 from tableproof.functions.times import month_of
 from tableproof.operators.frames import pin
 from tableproof.operators.joins import lookup
@@ -16,7 +17,7 @@ from tableproof.sources.namespace import Namespace
 PROFILE_TABLE = "dq_profiles"
 MONTHLY_PROFILE_TABLE = "monthly_profiles"
 
-_MONTHLY_KEYS = ("month", "column_name")
+_MONTHLY_KEYS = ("_segment", "column_name")
 _MONTHLY_MEASURES = ("total_rows", "null_count", "distinct_count", "top_count")
 
 
@@ -39,25 +40,26 @@ def refresh_months(namespace: Namespace, table: DataFrame, arrived: DataFrame, t
     `refresh_action` is `kept` for a profile from the first load, and `added` or `replaced` for
     one that a refresh wrote. A refresh that finds the same measures writes nothing.
     """
-    month = month_of(quoted(time))
-    touched = pin(arrived.select(*named(_month=f"named_struct('month', {month})")).distinct())
-    rows = table.select("*", *named(_month=f"named_struct('month', {month})"))
-    statistics = column_statistics({"rows": lookup(rows, touched, "_month", "left_semi")}, ["_month"])
-    fresh = statistics.select("_month.month", "column_name", *_MONTHLY_MEASURES)
+    segment = _segment(month_of(quoted(time)))
+    touched = pin(arrived.select(segment).distinct())
+    rows = lookup(table.select("*", segment), touched, "_segment", "left_semi")
+    profiles = column_statistics({"rows": rows}, by=["_segment"]).select(
+        *_MONTHLY_KEYS, *_MONTHLY_MEASURES, *named(refresh_action="'kept'")
+    )
     if namespace.has(MONTHLY_PROFILE_TABLE):
-        profiles = _merge_months(namespace.read(MONTHLY_PROFILE_TABLE), fresh)
-    else:
-        profiles = fresh.select("*", *named(refresh_action="'kept'"))
-    namespace.replace(MONTHLY_PROFILE_TABLE, profiles)
+        stored = namespace.read(MONTHLY_PROFILE_TABLE)
+        profiles = _merge_months(stored.select(_segment("month"), "*").drop("month"), profiles)
+    namespace.replace(MONTHLY_PROFILE_TABLE, profiles.select("_segment.*", "*").drop("_segment"))
     return namespace.read(MONTHLY_PROFILE_TABLE)
 
 
+def _segment(month: str) -> Column:
+    """Wrapped in a struct, the month null joins like any other."""
+    return F.expr(record(month=month)).alias("_segment")
+
+
 def _merge_months(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     differs = " OR ".join(f"old.{measure} <> new.{measure}" for measure in _MONTHLY_MEASURES)
-    unlabelled = fresh.select("*", *named(refresh_action="string(NULL)"))
-    written = first_match(
-        {"added": "merge_action = 'inserted'", "replaced": "merge_action = 'updated'"}
-    )
-    return upsert(stored, unlabelled, _MONTHLY_KEYS, differs).select(
-        *fresh.columns, *named(refresh_action=f"coalesce({written}, refresh_action)")
-    )
+    action = "decode(merge_action, 'inserted', 'added', 'updated', 'replaced', refresh_action)"
+    merged = upsert(stored, fresh, _MONTHLY_KEYS, differs)
+    return merged.withColumn("refresh_action", F.expr(action)).drop("merge_action")

@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import literal, named, quoted
 from tableproof.functions.numbers import is_finite
@@ -11,7 +12,8 @@ from tableproof.operators.joins import lookup
 from tableproof.operators.ordering import exact_percentiles
 from tableproof.sources.scratch import materialize
 
-_HALF = Fraction(1, 2)
+# A group with more different values than this is not sorted in one task.
+_MAX_WINDOW_ROWS = 50_000
 
 # Keeps a value that lies exactly on a clipping bound from being lost to floating-point error.
 _BOUND_TOLERANCE = 1e-12
@@ -33,13 +35,17 @@ def robust_outliers(
     frequencies = materialize(
         rows.groupBy(quoted(group), *named(_value=quoted(value))).agg(*named(row_count="count(*)"))
     )
-    medians = exact_percentiles(frequencies, [group], "_value", {"median": _HALF})
-    medians = materialize(medians.where(f"row_count >= {min_rows}").drop("row_count"))
-    distances = lookup(frequencies, medians, group, "inner").selectExpr(
+    largest_group = frequencies.groupBy(quoted(group)).count().agg(F.max("count")).first()[0] or 0
+    add_median = _median_in_one_task if largest_group <= _MAX_WINDOW_ROWS else _median_by_ranges
+    distances = add_median(frequencies, group, "_value", "median").selectExpr(
         quoted(group), "median", "abs(_value - median) AS _distance", "row_count"
     )
-    spreads = exact_percentiles(distances, [group, "median"], "_distance", {"mad": _HALF})
-    spreads = materialize(spreads.withColumnRenamed("row_count", "group_rows"))
+    spreads = materialize(
+        add_median(distances, group, "_distance", "mad")
+        .groupBy(quoted(group), "median", "mad")
+        .agg(*named(group_rows="sum(row_count)"))
+        .where(f"group_rows >= {min_rows}")
+    )
     distance = f"abs({quoted(value)} - median)"
     return lookup(rows, spreads, group, "inner").where(
         f"{distance} > {deviations} * mad AND 2 * {distance} > abs(median)"
@@ -79,6 +85,20 @@ def clipped_ranges(
     return ranges.select("_group.*", "*").drop("_group", "is_precise")
 
 
+def _median_in_one_task(frequencies: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    whole = f"OVER (PARTITION BY {quoted(group)})"
+    so_far = f"OVER (PARTITION BY {quoted(group)} ORDER BY {value})"
+    halves = frequencies.selectExpr(
+        "*", f"2 * sum(row_count) {so_far} >= sum(row_count) {whole} AS _in_upper_half"
+    )
+    return halves.selectExpr("*", f"min(if(_in_upper_half, {value}, NULL)) {whole} AS {name}")
+
+
+def _median_by_ranges(frequencies: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    medians = exact_percentiles(frequencies, [group], value, {name: Fraction(1, 2)})
+    return lookup(frequencies, materialize(medians.drop("row_count")), group)
+
+
 def _measure(values: DataFrame) -> DataFrame:
     """Moments of the kept values, summed around a pivot so that one pass is enough.
 

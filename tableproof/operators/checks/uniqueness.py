@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import all_matches, named, not_all_equal, quoted
-from tableproof.operators.joins import lookup
-from tableproof.sources.scratch import materialize
+from tableproof.operators.joins import rows_that_may_repeat
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
@@ -14,18 +13,17 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     `differing_columns`. The repeated keys are found from the key column alone, so only their
     rows have to be compared in full.
     """
-    key_counts = table.groupBy(quoted(key)).agg(*named(_rows="count(*)"))
-    repeated = materialize(key_counts.where("_rows > 1").drop("_rows"))
     versions = (
-        lookup(table, repeated, key, "left_semi")
+        rows_that_may_repeat(table.where(f"{quoted(key)} IS NOT NULL"), [key])
         .groupBy(*map(quoted, table.columns))
         .agg(*named(_copies="count(*)"))
     )
     differs = {name: not_all_equal(quoted(name)) for name in table.columns}
-    return versions.groupBy(*named(key_value=quoted(key))).agg(
+    keys = versions.groupBy(*named(key_value=quoted(key))).agg(
         *named(
             row_count="sum(_copies)",
             version_count="count(*)",
             differing_columns=f"array_join({all_matches(differs)}, ',')",
         )
     )
+    return keys.where("row_count > 1")

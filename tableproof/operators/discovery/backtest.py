@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tableproof.functions.expressions import (
     is_one_of,
@@ -15,7 +16,8 @@ from tableproof.functions.expressions import (
 from tableproof.functions.numbers import percentage
 from tableproof.operators.frames import collect_at_most, labelled, union_all
 from tableproof.operators.joins import distinct_keys, flag_matches
-from tableproof.operators.profiling.columns import profile_tables
+from tableproof.operators.profiling.columns import column_statistics, profile_tables
+from tableproof.operators.profiling.scan import columns_of_type
 from tableproof.sources.values import small_table
 
 _RULE_TYPES = ("not_null", "unique", "allowed", "at_least", "at_most")
@@ -40,17 +42,23 @@ def derive_strict_rules(baseline: DataFrame, max_allowed: int = 10) -> DataFrame
             applies=applies,
         )
 
-    few_strings = f"data_type = 'string' AND distinct_count <= {max_allowed}"
     candidates = [
         rule("not_null", "null_count = 0"),
         rule("unique", "distinct_count = total_rows - null_count"),
-        rule("allowed", few_strings, values="sort_array(array_compact(value_distribution.value))"),
         rule("at_least", "min_value IS NOT NULL", bound="min_value"),
         rule("at_most", "max_value IS NOT NULL", bound="max_value"),
     ]
+    tables = {"baseline": baseline}
+    statistics = column_statistics(tables)
+    if texts := columns_of_type(tables, StringType):
+        listed = profile_tables(texts, top=max_allowed + 1, null_label=None).selectExpr(
+            "column_name", "sort_array(array_compact(value_distribution.value)) AS texts"
+        )
+        statistics = statistics.join(listed, "column_name", "left")
+        few_texts = f"data_type = 'string' AND distinct_count <= {max_allowed}"
+        candidates.append(rule("allowed", few_texts, values="texts"))
     return (
-        profile_tables({"baseline": baseline}, top=max_allowed + 1, null_label=None)
-        .where("distinct_count > 0")
+        statistics.where("distinct_count > 0")
         .selectExpr("column_name", one_row_each(candidates))
         .where("applies")
         .drop("applies")

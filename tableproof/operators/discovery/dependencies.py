@@ -5,9 +5,12 @@ from itertools import combinations, permutations
 from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import literal, named, one_row_each, record, sum_where
-from tableproof.operators.discovery.keys import count_combinations
+from tableproof.operators.discovery.repeats import RepeatFinder
 from tableproof.operators.frames import union_all
 
+# Above this share of distinct values, most of a column's rows are alone in their group.
+_WORTH_NARROWING = 0.75
+
 
 def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) -> DataFrame:
     """One row per ordered pair of columns, `determinant` and `dependent`.
@@ -16,10 +19,12 @@ def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) ->
     values; null is one. `exception_rows` is the fewest rows to remove so that none conflicts,
     and the dependency `holds` if they are few enough.
 
-    One scan counts the values of each column and of each pair. Whatever occurs once can cause
-    no conflict and win no majority, so only repeated values go on to the second shuffle.
+    A value, or pair of values, that occurs once can cause no conflict and win no majority. So
+    everything follows from the repeated ones, which are usually few.
     """
-    positions = range(len(table.columns))
+    finder = RepeatFinder(table)
+    positions = finder.all_columns
+    finder.narrow(finder.nearly_unique(list(combinations(positions, 1)), _WORTH_NARROWING))
     pairs = list(permutations(positions, 2))
     column_sets = [*combinations(positions, 1), *combinations(positions, 2)]
     # A column's counts size the groups of all its dependents; a pair's serve both directions.
@@ -31,8 +36,7 @@ def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) ->
     group_value = {f"c{index}": f"if({determinant} = {index}, c{index}, NULL)" for index in positions}
     is_single = f"set_no < {len(positions)}"
     repeated_groups = (
-        count_combinations(table, column_sets)
-        .where("row_count > 1")
+        finder.repeats(column_sets)
         .selectExpr("*", f"explode({literal(uses)}[set_no]) AS pair_no")
         .select("pair_no", "set_no", "row_count", *named(**group_value))
         .where(" OR ".join(f"{column} IS NOT NULL" for column in group_value))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tableproof.functions.expressions import named, quoted
 from tableproof.functions.text import lower_ascii
 from tableproof.operators.components import connected_components
-from tableproof.operators.joins import lookup
+from tableproof.operators.joins import lookup, rows_that_may_repeat
 from tableproof.sources.scratch import materialize
 
 # Shorter names are one typing error away from too many strangers; longer ones are not valid.
@@ -43,14 +43,10 @@ def _near_links(addresses: DataFrame) -> DataFrame:
     addresses are distinct, so a stem has at most one per position and character.
     """
     without_character = "concat(left(address, position - 1), substring(address, position + 1))"
-    return (
-        addresses.selectExpr("*", "explode(sequence(0, instr(address, '@') - 1)) AS position")
-        .selectExpr("first_id", "position", f"{without_character} AS stem")
-        .selectExpr(
-            "first_id",
-            """coalesce(
-                min(if(position = 0, first_id, NULL)) OVER (PARTITION BY stem),
-                min(first_id) OVER (PARTITION BY stem, position)
-            ) AS partner""",
-        )
-    )
+    stems = addresses.selectExpr(
+        "*", "explode(sequence(0, instr(address, '@') - 1)) AS position"
+    ).selectExpr("first_id", "position", f"{without_character} AS stem")
+    shorter = "min(if(position = 0, first_id, NULL)) OVER (PARTITION BY stem)"
+    same_length = "min(first_id) OVER (PARTITION BY stem, position)"
+    shared_stems = rows_that_may_repeat(stems, ["stem"])
+    return shared_stems.selectExpr("first_id", f"coalesce({shorter}, {same_length}) AS partner")

@@ -1,7 +1,7 @@
 """Discovering candidate keys and foreign keys from values alone."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tableproof.functions.expressions import named
+from tableproof.operators.discovery.repeats import ColumnSet, RepeatFinder
 from tableproof.operators.profiling.scan import columns_of_type
 from tableproof.operators.profiling.stack import ColumnStack
 from tableproof.session import concurrently
 from tableproof.sources.values import small_table
 
-ColumnSet = tuple[int, ...]
-
 _KEY_SCHEMA = """
     table_name string, key_columns string, column_count int,
     distinct_count bigint, distinct_rows bigint, is_exact boolean
 """
-_SETS_PER_SCAN = 32
 _MASK_BITS = 64
 
+# A set is counted unless its estimate falls short by more than twelve standard errors.
+_ESTIMATE_MARGIN = 0.85
+
 
 def candidate_keys(
     tables: Mapping[str, DataFrame], min_share: Fraction = Fraction(995, 1000)
@@ -31,7 +32,7 @@ def candidate_keys(
     """Every minimal set of columns that tells `min_share` of a table's distinct rows apart.
 
     Null is a value. Sets are tried by rising size and counted exactly. A set is skipped if it
-    contains a key already found, or if its parts have too few values for it to be one.
+    contains a key already found, or if a sketch shows that it is nowhere near being one.
     """
     spark = next(iter(tables.values())).sparkSession
 
@@ -101,63 +102,28 @@ def inclusions(tables: Mapping[str, DataFrame], min_share: Fraction = Fraction(9
     )
 
 
-def count_combinations(table: DataFrame, column_sets: Sequence[ColumnSet]) -> DataFrame:
-    """The `row_count` of each value combination of several sets of columns, from one scan.
-
-    Columns are named by position, `c0` and so on, and are null outside the row's set. `set_no`
-    is the index of that set.
-    """
-    used = sorted({index for column_set in column_sets for index in column_set})
-    renamed = table.toDF(*[f"c{index}" for index in range(len(table.columns))])
-    cases = []
-    for set_no, column_set in enumerate(column_sets):
-        left_out = "".join("0" if index in column_set else "1" for index in used)
-        cases.append(f"WHEN {int(left_out, 2)} THEN {set_no}")
-    grouped = renamed.groupingSets(
-        [[f"c{index}" for index in column_set] for column_set in column_sets],
-        *[f"c{index}" for index in used],
-    )
-    set_no = f"CASE grouping_id() {' '.join(cases)} END"
-    return grouped.agg(*named(set_no=set_no, row_count="count(*)"))
-
-
 def _minimal_keys(table: DataFrame, min_share: Fraction) -> tuple[int, dict[ColumnSet, int]]:
     """The number of distinct rows, and the distinct count of each minimal key."""
-    every_column = tuple(range(len(table.columns)))
-    distinct_rows = table.distinct().count()
-    needed = math.ceil(min_share * distinct_rows)
+    finder, row_count = RepeatFinder(table), table.count()
+    counts: dict[ColumnSet, int] = {}
     keys: dict[ColumnSet, int] = {}
-    singles = _distinct_counts(table, [(index,) for index in every_column]) if needed else {}
-    level = singles
+    level = [(position,) for position in finder.all_columns] if row_count else []
     while level:
-        keys |= {columns: count for columns, count in level.items() if count >= needed}
-        level = _extensions({c: n for c, n in level.items() if n < needed}, singles)
-        promising = [columns for columns, ceiling in level.items() if ceiling >= needed]
-        if promising == [every_column]:
-            level[every_column] = distinct_rows
-        else:
-            level |= _distinct_counts(table, promising)
-    return distinct_rows, keys
-
-
-def _extensions(
-    non_keys: Mapping[ColumnSet, int], singles: Mapping[ColumnSet, int]
-) -> dict[ColumnSet, int]:
-    """The sets one column larger that contain no key, each with a ceiling on its count."""
-    ceilings = {}
-    for columns in non_keys:
-        for added in range(columns[-1] + 1, len(singles)):
-            larger = (*columns, added)
-            parts = dict(zip(reversed(larger), combinations(larger, len(columns))))
-            if all(part in non_keys for part in parts.values()):
-                ceilings[larger] = min(non_keys[part] * singles[(c,)] for c, part in parts.items())
-    return ceilings
-
-
-def _distinct_counts(table: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    counts = {}
-    for start in range(0, len(column_sets), _SETS_PER_SCAN):
-        batch = column_sets[start : start + _SETS_PER_SCAN]
-        per_set = count_combinations(table, batch).groupBy("set_no").count().collect()
-        counts |= {batch[set_no]: count for set_no, count in per_set}
-    return counts
+        promising = finder.nearly_unique(level, float(min_share) * _ESTIMATE_MARGIN)
+        finder.narrow(promising)
+        uncounted = sorted({finder.all_columns, *promising} - counts.keys()) if promising else []
+        if uncounted:
+            by_set = finder.repeats(uncounted).groupBy("set_no").agg(F.expr("sum(row_count - 1)"))
+            surplus = dict(by_set.collect())
+            counts |= {it: row_count - surplus.get(no, 0) for no, it in enumerate(uncounted)}
+        for columns in promising:
+            if counts[columns] >= min_share * counts[finder.all_columns]:
+                keys[columns] = counts[columns]
+        level = _extensions(set(level) - keys.keys(), len(table.columns))
+    return counts.get(finder.all_columns, 0), keys
+
+
+def _extensions(non_keys: set[ColumnSet], column_count: int) -> list[ColumnSet]:
+    """The sets that are one column larger and contain no key."""
+    larger = [(*it, added) for it in sorted(non_keys) for added in range(it[-1] + 1, column_count)]
+    return [it for it in larger if non_keys.issuperset(combinations(it, len(it) - 1))]

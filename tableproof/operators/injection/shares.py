@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import all_matches, literal, named, quoted
-from tableproof.functions.numbers import uniform
+from tableproof.functions.hashing import uniform
 from tableproof.operators.frames import collect_at_most
 from tableproof.operators.injection.keys import KeyOrder
 from tableproof.operators.injection.manifest import Defect, Impact

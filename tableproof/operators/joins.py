@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import is_one_of, named, quoted
+from tableproof.functions.hashing import row_hash
+from tableproof.sources.scratch import materialize
 
 # The sample only decides how rows are spread over tasks; it never affects a result.
 _SAMPLE_FRACTION = 0.01
@@ -55,6 +57,17 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return matched.withColumn(flag, F.expr(f"{quoted(flag)} IS NOT NULL"))
 
 
+def rows_that_may_repeat(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that shares its values of the columns with another row; null is a value.
+
+    Only hashes are counted, so a rare row that merely shares its hash is returned as well.
+    Callers compare the values themselves, on these few rows instead of all.
+    """
+    hashed = rows.select("*", *named(_hash=row_hash(map(quoted, columns))))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return lookup(hashed, repeated, "_hash", "left_semi").drop("_hash")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = _common_hash(rows, table, keys)
     hot_hashes = _hot_hashes(rows, key_hash)

@@ -23,6 +23,11 @@ class Condition:
     def __str__(self) -> str:
         return " AND ".join([*self.present, *(f"NOT {signal}" for signal in self.absent)])
 
+    @property
+    def signals(self) -> tuple[str, ...]:
+        """All signals that the condition names."""
+        return self.present + self.absent
+
     @property
     def test(self) -> str:
         """The condition in SQL. A null signal counts as false."""
@@ -56,32 +61,33 @@ def short_conditions(signals: Sequence[str]) -> list[Condition]:
 
 
 def cover(
-    examples: DataFrame, label: str, candidates: Sequence[Condition], min_gain_share: float = 0.0
+    examples: DataFrame, label: str, candidates: Sequence[Condition], signal_cost: float = 0.0
 ) -> list[Choice]:
     """Greedily choose the candidate that newly flags the most bad rows net of good ones.
 
-    Ties go to the earlier candidate. The choice ends when no gain exceeds `min_gain_share` of
-    all bad rows. Rows with a null `label` are ignored.
+    Each signal in a condition must pay for itself with the share `signal_cost` of all bad rows,
+    which keeps out terms that only fit noise. Ties go to the earlier candidate, and the choice
+    ends when nothing is gained. Rows with a null `label` are ignored.
 
     A choice depends only on how many bad and good rows have each combination of signals, so
     the table is aggregated once, however many choices follow.
     """
-    signals = sorted({name for each in candidates for name in (*each.present, *each.absent)})
+    signals = sorted({name for each in candidates for name in each.signals})
     patterns, bad, good = _count_patterns(examples, signals, label)
-    min_gain = min_gain_share * bad.sum()
+    price = signal_cost * bad.sum()
 
     def bits(names: Sequence[str]) -> int:
         return sum(1 << signals.index(name) for name in names)
 
     def flags(condition: Condition) -> np.ndarray:
-        return patterns & bits(condition.present + condition.absent) == bits(condition.present)
+        return patterns & bits(condition.signals) == bits(condition.present)
 
-    def gain(condition: Condition) -> int:
+    def gain(condition: Condition) -> float:
         flagged = flags(condition)
-        return int(bad[flagged].sum() - good[flagged].sum())
+        return bad[flagged].sum() - good[flagged].sum() - price * len(condition.signals)
 
     choices = []
-    while gain(best := max(candidates, key=gain)) > min_gain:
+    while gain(best := max(candidates, key=gain)) > 0:
         hit = flags(best)
         choices.append(Choice(best, int(bad[hit].sum()), int(good[hit].sum()), int(bad[~hit].sum())))
         patterns, bad, good = patterns[~hit], bad[~hit], good[~hit]

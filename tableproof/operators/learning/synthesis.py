@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import literal, named, record
-from tableproof.functions.numbers import exact_product, uniform
+from tableproof.functions.hashing import uniform
+from tableproof.functions.numbers import exact_product
 from tableproof.functions.times import EPOCH, add_micros, micros_between
 from tableproof.operators.frames import collect_at_most
 from tableproof.operators.joins import shuffle_partitions

@@ -82,19 +82,18 @@ def upsert(
 ) -> DataFrame:
     """The target after merging the source, with each row's `merge_action`.
 
-    Both have the same columns and one row per key; null keys match each other. `replace_if`
-    sees the two rows as the structs `old` and `new`, in which null equals null. No row is
-    deleted.
+    Both have the same columns and one row per key, which is never null. `replace_if` sees the
+    two rows as the structs `old` and `new`, in which null equals null. No row is deleted.
     """
-    key = f"struct({', '.join(map(quoted, keys))}) AS _key"
+    key = {f"_key_{index}": quoted(name) for index, name in enumerate(keys)}
     row = f"struct({', '.join(map(quoted, target.columns))})"
     action = first_match(
         {"inserted": "old IS NULL", "updated": f"new IS NOT NULL AND ({replace_if})"},
         otherwise="unchanged",
     )
     return (
-        target.selectExpr(key, f"{row} AS old")
-        .join(source.selectExpr(key, f"{row} AS new"), "_key", "full")
+        target.select(*named(**key, old=row))
+        .join(source.select(*named(**key, new=row)), list(key), "full")
         .select("*", *named(merge_action=action))
         .selectExpr("if(merge_action = 'unchanged', old, new) AS merged", "merge_action")
         .select("merged.*", "merge_action")

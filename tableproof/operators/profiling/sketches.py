@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, NumericType
 
 from tableproof.functions.expressions import literal, named, one_row_each, quoted, record
+from tableproof.functions.hashing import distinct_sketch
 from tableproof.functions.numbers import is_finite
 from tableproof.operators.profiling.scan import columns_of_type, measure_columns
 
-# 2^14 HyperLogLog registers: 16 KB per sketch and a standard error of 0.8%.
-_REGISTER_BITS = 14
-
 # How the label of each reporting period follows from a day.
 _PERIOD_LABELS = {
     "day": "string(day)",
@@ -30,7 +28,7 @@ def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
         return {
             "total_rows": "count(*)",
             "null_count": f"count(*) - count({value})",
-            "approx_distinct": _estimate(_distinct_sketch(value, kind), f"count({value})"),
+            "approx_distinct": _estimate(_sketch_of_values(value, kind), f"count({value})"),
         }
 
     return measure_columns(tables, measures).drop("column_position", "data_type")
@@ -42,7 +40,7 @@ def daily_sketches(table: DataFrame, time: str, columns: Sequence[str]) -> DataF
         record(
             column_name=literal(name),
             value_count=f"count({quoted(name)})",
-            sketch=_distinct_sketch(quoted(name), table.schema[name].dataType),
+            sketch=_sketch_of_values(quoted(name), table.schema[name].dataType),
         )
         for name in columns
     ]
@@ -98,9 +96,9 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.005) -> Da
     reported, counters = math.ceil(2 / share), math.ceil(16 / share)
 
     def measures(value: str, _: DataType) -> dict[str, str]:
-        heaviest = f"approx_top_k({value}, {reported}, {counters})"
-        as_text = "top -> struct(string(top.item) AS value_text, top.count AS approx_count)"
-        return {"value_count": f"count({value})", "heaviest": f"transform({heaviest}, {as_text})"}
+        top = f"approx_top_k({value}, {reported}, {counters}) FILTER (WHERE {value} IS NOT NULL)"
+        as_text = "it -> struct(string(it.item) AS value_text, it.count AS approx_count)"
+        return {"value_count": f"count({value})", "heaviest": f"transform({top}, {as_text})"}
 
     return (
         measure_columns(tables, measures)
@@ -110,10 +108,10 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.005) -> Da
     )
 
 
-def _distinct_sketch(value: str, kind: DataType) -> str:
+def _sketch_of_values(value: str, kind: DataType) -> str:
     """The sketch takes few types and skips empty strings, so it is fed hashes."""
     hashable = value if isinstance(kind, AtomicType) else f"to_json({value})"
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({hashable})), {_REGISTER_BITS})"
+    return distinct_sketch(f"if({value} IS NULL, NULL, xxhash64({hashable}))")
 
 
 def _estimate(sketch: str, value_count: str) -> str:

@@ -16,7 +16,8 @@ WITH whole_rows AS (
     GROUP BY table_name, mask, key_columns
     HAVING 1000 * distinct_count >= 995 * distinct_rows
 )
-SELECT * EXCLUDE (mask), distinct_count = distinct_rows AS is_exact
+SELECT 'retail_' || table_name AS table_name, * EXCLUDE (table_name, mask),
+       distinct_count = distinct_rows AS is_exact
 FROM near_keys AS own
 WHERE NOT EXISTS (SELECT 1 FROM near_keys AS smaller
                   WHERE smaller.table_name = own.table_name

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tableproof import shop
 from tableproof.functions.expressions import named
-from tableproof.operators.checks.reconciliation import order_balances
+from tableproof.functions.numbers import cents
+from tableproof.operators.checks.reconciliation import MONEY_LIMIT
 from tableproof.operators.checks.rows import violations_by_key
 from tableproof.plans.inputs import NO_CUSTOMER, with_customer_flag
 
@@ -20,15 +21,22 @@ _ORDER_SIGNALS = {
     "missing_shipping": shop.MISSING_SHIPPING,
     "unexpected_shipping": shop.UNEXPECTED_SHIPPING,
 }
-_ITEM_SIGNALS = {
-    "no_product": "product_id IS NULL",
-    "bad_quantity": "(quantity > 0) IS NOT TRUE",
-    "bad_price": "(unit_price > 0) IS NOT TRUE OR isnan(unit_price)",
+
+# Conditions on an order's items and payments, once each are summed up. A repeated line may be
+# real or delivered twice, so a payment is only wrong if it fits neither reading.
+_BALANCE_SIGNALS = {
+    "no_items": "item_lines IS NULL",
+    "no_product": "lines_without_product > 0",
+    "bad_quantity": "lines_with_quantity < item_lines",
+    "bad_price": "lines_with_price < item_lines",
+    "no_payment": "payment_lines IS NULL",
+    "no_amount": "lines_with_amount < payment_lines",
+    "refunded": "refunds > 0",
+    "underpaid": "paid_cents < cents_without_repeats - 1",
+    "overpaid": "paid_cents > cents_with_repeats + 1",
 }
-_PAYMENT_SIGNALS = {"refunded": "amount < 0"}
-_BALANCE_SIGNALS = ("no_items", "no_payment", "incomplete", "underpaid", "overpaid")
 
-SIGNALS = (*_ORDER_SIGNALS, "repeated_key", *_ITEM_SIGNALS, *_PAYMENT_SIGNALS, *_BALANCE_SIGNALS)
+SIGNALS = (*_ORDER_SIGNALS, "repeated_key", *_BALANCE_SIGNALS)
 
 
 def order_signals(
@@ -36,17 +44,41 @@ def order_signals(
 ) -> DataFrame:
     """One row per `order_id` of the orders, with a column for each of `SIGNALS`, never null.
 
-    A signal is true if any row of the order shows it. Each table is reduced to one row per order
-    before the joins, so an order with very many rows weighs no more than any other.
+    Each table is reduced to one row per order before the joins, so an order with very many rows
+    weighs no more than any other.
     """
     flagged_orders = with_customer_flag(orders, customers)
     counts = violations_by_key(flagged_orders, "order_id", _ORDER_SIGNALS, "repeated_key")
-    for table, signals in ((order_items, _ITEM_SIGNALS), (payments, _PAYMENT_SIGNALS)):
-        showing_any = table.where(" OR ".join(f"({test})" for test in signals.values()))
-        counts = counts.join(violations_by_key(showing_any, "order_id", signals), "key_value", "left")
-    verdicts = order_balances(order_items, payments).selectExpr("order_id AS key_value", "verdict")
-    tests = {
-        name: f"verdict <=> '{name}'" if name in _BALANCE_SIGNALS else f"({name} > 0) IS TRUE"
-        for name in SIGNALS
-    }
-    return counts.join(verdicts, "key_value", "left").select(*named(order_id="key_value", **tests))
+    tests = {name: f"({_BALANCE_SIGNALS.get(name, f'{name} > 0')}) IS TRUE" for name in SIGNALS}
+    return (
+        counts.withColumnRenamed("key_value", "order_id")
+        .join(_item_totals(order_items), "order_id", "left")
+        .join(_payment_totals(payments), "order_id", "left")
+        .select("order_id", *named(**tests))
+    )
+
+
+def _item_totals(items: DataFrame) -> DataFrame:
+    lines = items.groupBy(*items.columns).agg(
+        *named(copies="count(*)", price=cents("unit_price", MONEY_LIMIT))
+    )
+    return lines.groupBy("order_id").agg(
+        *named(
+            item_lines="count(*)",
+            lines_without_product="count_if(product_id IS NULL)",
+            lines_with_quantity="count_if(quantity > 0)",
+            lines_with_price="count_if(price > 0)",
+            cents_without_repeats="sum(double(quantity) * price)",
+            cents_with_repeats="sum(double(quantity) * price * copies)",
+        )
+    )
+
+
+def _payment_totals(payments: DataFrame) -> DataFrame:
+    totals = named(
+        payment_lines="count(*)",
+        lines_with_amount="count(amount)",
+        refunds="count_if(amount < 0)",
+        paid_cents=f"sum({cents('amount', MONEY_LIMIT)})",
+    )
+    return payments.distinct().groupBy("order_id").agg(*totals)

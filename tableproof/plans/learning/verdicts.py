@@ -19,8 +19,8 @@ from tableproof.sources.values import small_table
 # Verdicts from this time on are held out, to judge the models by.
 _HELD_OUT_FROM = datetime(2025, 7, 1)
 
-# A readable rule must explain at least this share of the bad orders, net of false alarms.
-_MIN_RULE_GAIN = 0.005
+# Each term of a readable rule must explain this share of the bad orders, net of false alarms.
+_TERM_COST = 0.005
 
 _CANDIDATE_CHECKS = {
     "null_customer": shop.NULL_CUSTOMER,
@@ -66,7 +66,7 @@ def learn_readable_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     orders = materialize(_judged_orders(spark, sf_dir).where("label IS NOT NULL"))
     training = orders.where("split_name = 'train'")
-    choices = cover(training, "label", short_conditions(SIGNALS), _MIN_RULE_GAIN)
+    choices = cover(training, "label", short_conditions(SIGNALS), _TERM_COST)
     rules = small_table(
         spark,
         [(no, str(it.condition), it.new_bad, it.new_good) for no, it in enumerate(choices, 1)],

@@ -30,7 +30,7 @@ ORDER_IDS = [number for number in range(-150, 1250) if number % 17 not in (4, 5)
 HOT_CUSTOMER, HOT_ORDER, HOT_PRODUCT = 7, 120, 3
 
 STATUSES = ["PLACED", "SHIPPED", "DELIVERED", "CANCELLED"]
-ODD_TEXTS = [None, "", " ", "<NULL>", " N/A ", "unKnown", "it's ${x}\\", " x", "\U0001f600"]
+ODD_TEXTS = [None, "", " ", "<NULL>", " N/A ", "un\u212anown", "it's ${x}\\", "\u00a0x", "\U0001f600"]
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -3.5, 0.125, -0.125, 1.005, 1e-4, 1e7, 2.5e9]
 ODD_TIMES = [
     None,
@@ -64,8 +64,8 @@ ODD_FIELDS = [
     "17.0",
     "-5",
     "+5",
-    "١٢",
-    "﻿12",
+    "\u0661\u0662",
+    "\ufeff12",
     "12\n",
     "9" * 18,
     "9" * 19,
@@ -143,7 +143,7 @@ class _Shop(random.Random):
             (
                 customer_id,
                 email(),
-                self.mostly(self.choice(["IN", "US"]), [*ODD_TEXTS, " de", "uſ", "Ｕ"], 0.3),
+                self.mostly(self.choice(["IN", "US"]), [*ODD_TEXTS, " de", "u\u017f", "\uff35"], 0.3),
                 self.mostly(self.time() - timedelta(days=400), ODD_TIMES),
             )
             for customer_id in CUSTOMER_IDS + self.choices(CUSTOMER_IDS, k=60)

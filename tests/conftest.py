@@ -11,6 +11,7 @@ from tableproof.session import DEFAULT_SETTINGS
 from tableproof.sources.namespace import Namespace
 from tableproof.sources.values import small_table
 from tests.awkward_shop import write_awkward_shop
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -65,13 +66,9 @@ def namespace(spark: SparkSession) -> Namespace:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcasts, and many ranges."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
+    """Make small tables take the paths of large ones."""
+    for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in AS_IF_LARGE:
         spark.conf.unset(key)

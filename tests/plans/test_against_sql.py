@@ -1,31 +1,44 @@
-"""Every plan that has SQL returns what that SQL states."""
+"""Every plan that has SQL returns what that SQL states.
 
+The awkward shop is run as if it were large, so that it also takes the paths of large tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
 from tableproof.plans.catalogue import all_plans, expected_sql, has_sql
-from tests.support import assert_same_rows, open_folder
+from tests.support import AS_IF_LARGE, assert_same_rows, open_folder
 
 PLANS = all_plans()
-STATED = sorted(filter(has_sql, PLANS))
+SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE}
 
 database = cache(open_folder)
 
 
-def check(spark, folder, name):
-    result = PLANS[name](spark, folder)
-    expected = database(folder).sql(expected_sql(name))
-    assert result.columns == list(expected.columns)
-    assert_same_rows(result.collect(), expected.fetchall())
+@pytest.fixture(scope="module")
+def results(request, spark, sample_folder, awkward_folder):
+    """Start the selected plans ahead of their tests; small plans mostly wait for scheduling."""
+    folders = {"sample": sample_folder, "awkward": awkward_folder}
 
+    def run(name, shop):
+        session = spark.newSession()
+        for key, value in SETTINGS[shop].items():
+            session.conf.set(key, value)
+        result = PLANS[name](session, folders[shop])
+        return result.columns, result.collect()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_shop(spark, sample_folder, name):
-    check(spark, sample_folder, name)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["shop"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_awkward_shop(spark, awkward_folder, name):
-    check(spark, awkward_folder, name)
+@pytest.mark.parametrize("shop", SETTINGS)
+@pytest.mark.parametrize("name", sorted(filter(has_sql, PLANS)))
+def test_plan_matches_its_sql(request, results, name, shop):
+    expected = database(request.getfixturevalue(f"{shop}_folder")).sql(expected_sql(name))
+    columns, rows = results.pop((name, shop)).result()
+    assert columns == list(expected.columns)
+    assert_same_rows(rows, expected.fetchall())

@@ -10,6 +10,17 @@ import duckdb
 import pyarrow.parquet
 from pyspark.sql import DataFrame
 
+# Settings that make small tables take the paths of large ones: no broadcasts, and many ranges.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+ORDER_COLUMNS = """
+    order_id bigint, customer_id bigint, order_date timestamp_ntz,
+    shipped_date timestamp_ntz, status string, load_ts timestamp_ntz
+"""
+
 
 def open_folder(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables.
@@ -53,6 +64,11 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     )
 
 
+def failing(frame: DataFrame) -> DataFrame:
+    """The same rows, except that any task that computes one fails."""
+    return frame.repartition(1).where("assert_true(rand() < spark_partition_id()) IS NULL")
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended up with."""
     frame.collect()
