@@ -1,5 +1,7 @@
 """A whole drill: generate a clean shop, damage it, profile the damage and verify the result."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof import shop
@@ -59,22 +61,11 @@ class Drill:
         """Count the rows and violations of all ten tables, and fail if the drill is unsound.
 
         Violations are orders without a known customer and items without a positive quantity.
-        The clean tables must have none, and the manifest must name every standard defect.
+        The clean tables must have their sizes and no violations, and the run's manifest must
+        name every standard defect.
         """
         report = pin(self._measure_tables())
-        faulty = report.where(f"{is_one_of('table_name', shop.TABLES)} AND violation_count > 0")
-        problems = [
-            f"clean table {table.table_name} has {table.violation_count} violations"
-            for table in faulty.collect()
-        ]
-        standard = self._manifest_of_run().where(is_one_of("defect_type", shop.STANDARD_DEFECT_TYPES))
-        recorded = {row.defect_type for row in standard.select("defect_type").distinct().collect()}
-        problems += [
-            f"the manifest lacks {defect_type}"
-            for defect_type in shop.STANDARD_DEFECT_TYPES
-            if defect_type not in recorded
-        ]
-        if problems:
+        if problems := [*self._faults_in_clean_tables(report), *self._gaps_in_manifest()]:
             raise VerificationError("; ".join(problems))
         return report
 
@@ -93,6 +84,20 @@ class Drill:
         manifest = self.namespace.read(MANIFEST_TABLE)
         return manifest.where(f"injection_run_id = {literal(self.settings.run_id)}")
 
+    def _faults_in_clean_tables(self, report: DataFrame) -> Iterator[str]:
+        sizes = self.settings.row_counts.by_table()
+        for table, rows, violations in report.where(is_one_of("table_name", sizes)).collect():
+            if violations:
+                yield f"clean table {table} has {violations} violations"
+            if rows != sizes[table] and self.settings.write_mode != "append":
+                yield f"clean table {table} has {rows} rows instead of {sizes[table]}"
+
+    def _gaps_in_manifest(self) -> list[str]:
+        types = shop.STANDARD_DEFECT_TYPES
+        counts = [f"count_if(defect_type = {literal(defect_type)})" for defect_type in types]
+        entries = self._manifest_of_run().selectExpr(*counts).first()
+        return [f"the manifest lacks {name}" for name, count in zip(types, entries) if not count]
+
     def _measure_tables(self) -> DataFrame:
         tables = self.namespace.read_all([*shop.TABLES, *_COPIES, MANIFEST_TABLE, PROFILE_TABLE])
         damaged_orders = Relation(copy_name("orders"), "customer_id", copy_name("customers"))

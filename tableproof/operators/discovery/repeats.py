@@ -34,10 +34,8 @@ class RepeatFinder:
         """The sets estimated to tell `share` of the distinct rows apart. No row is shuffled."""
         found = [columns for columns in column_sets if self._narrowed_part(columns)]
         for batch in _batches([columns for columns in column_sets if columns not in found]):
-            sketches = [distinct_sketch(row_hash(_names(it))) for it in (self.all_columns, *batch)]
-            estimates = [f"hll_sketch_estimate({sketch})" for sketch in sketches]
-            rows, *counts = self._table.selectExpr(*estimates).first()
-            found += [columns for columns, count in zip(batch, counts) if count >= share * rows]
+            *counts, distinct_rows = self._estimate([*batch, self.all_columns])
+            found += [it for it, count in zip(batch, counts) if count >= share * distinct_rows]
         return found
 
     def narrow(self, column_sets: Sequence[ColumnSet]) -> None:
@@ -67,6 +65,16 @@ class RepeatFinder:
         )
         return counted.where("row_count > 1")
 
+    def _estimate(self, column_sets: Sequence[ColumnSet]) -> list[int]:
+        hashes = ", ".join(row_hash(_names(columns)) for columns in column_sets)
+        estimates = dict(
+            self._table.selectExpr(f"posexplode(array({hashes})) AS (set_no, hash)")
+            .groupBy("set_no")
+            .agg(*named(estimate=f"hll_sketch_estimate({distinct_sketch('hash')})"))
+            .collect()
+        )
+        return [estimates.get(set_no, 0) for set_no in range(len(column_sets))]
+
     def _narrowed_part(self, columns: ColumnSet) -> ColumnSet:
         return next((part for part in self._narrowed if set(part) <= set(columns)), ())
 

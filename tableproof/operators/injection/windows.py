@@ -10,9 +10,10 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tableproof.functions.expressions import any_of, named, quoted
-from tableproof.operators.frames import labelled, union_all
+from tableproof.functions.expressions import any_of, literal, named, quoted
+from tableproof.operators.frames import union_all
 from tableproof.operators.injection.damage import apply_damage
 from tableproof.operators.injection.keys import KeyOrder, KeySpan, KeyWindow
 from tableproof.operators.injection.manifest import Defect, Impact, Run, manifest_rows
@@ -114,14 +115,25 @@ class Injection:
 
     def ground_truth(self) -> DataFrame:
         """Per defect and hit key: its `hit_rows`, and the `changed_rows` that really differ."""
-        hit_keys = []
-        for target in self.targets:
-            defect, rows = target.defect, self.tables[target.defect.table]
-            cells = named(key_value=quoted(defect.key), changed=defect.damage.changes(rows))
-            hit = rows.where(target.hit).select(*cells)
-            hit_keys.append(labelled(hit, defect_type=defect.defect_type, table_name=defect.table))
+        columns = dict.fromkeys((target.defect.table, target.defect.key) for target in self.targets)
         return (
-            union_all(hit_keys)
+            union_all(self._hit_cells(table, key) for table, key in columns)
             .groupBy("defect_type", "table_name", "key_value")
-            .agg(*named(hit_rows="count(*)", changed_rows="count_if(changed)"))
+            .agg(*named(hit_rows="count(*)", changed_rows="count_if(is_changed)"))
         )
+
+    def _hit_cells(self, table: str, key: str) -> DataFrame:
+        """One row per table row and defect that hits it, from one scan for all defects."""
+        rows = self.hit_rows(table)
+        effects = [
+            named(
+                defect_type=literal(target.defect.defect_type),
+                is_hit=target.hit,
+                is_changed=target.defect.damage.changes(rows),
+            )
+            for target in self.targets_in(table)
+            if target.defect.key == key
+        ]
+        each_effect = F.inline(F.array(*map(F.struct, effects)))
+        located = named(table_name=literal(table), key_value=quoted(key))
+        return rows.select(*located, each_effect).where("is_hit")

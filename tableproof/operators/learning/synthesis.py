@@ -2,28 +2,25 @@
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate, count
+from itertools import count, pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tableproof.functions.expressions import literal, named, record
+from tableproof.functions.expressions import literal, named, sum_where
 from tableproof.functions.hashing import uniform
 from tableproof.functions.numbers import exact_product
 from tableproof.functions.times import EPOCH, add_micros, micros_between
 from tableproof.operators.frames import collect_at_most
 from tableproof.operators.joins import shuffle_partitions
 from tableproof.operators.ordering import running_totals
+from tableproof.session import concurrently
 
 # A time distribution is kept as this many equally likely steps, so it is off by at most 0.5%.
 _STEPS = 200
 
-# This many states are modelled. Any rarer ones share their rows out evenly among them, which
-# moves no state's share by more than 0.5%.
-_STATES = 200
-
 _ORDERS_PER_CHUNK = 10_000
+_GOLDEN_SECTION = 0.618
 
 _TIME_MEASURES = {
     "order_time": micros_between(EPOCH, "order_date"),
@@ -34,33 +31,24 @@ _TIME_MEASURES = {
 
 @dataclass(frozen=True)
 class OrderProfile:
-    """What is needed to generate look-alike orders, as three tables that can be stored.
+    """What is needed to generate look-alike orders, as two tables that can be stored.
 
-    * `customers`: each customer's orders, and how many the customers before it have.
-    * `states`: the rows per status and whether there is a ship date.
-    * `times`: one row with the quantiles of the order time and of both delays.
+    * `kinds`: the orders per customer, status and having a ship date, with running totals.
+    * `times`: the quantiles of the order time and of both delays, in microseconds.
     """
 
-    customers: DataFrame
-    states: DataFrame
+    kinds: DataFrame
     times: DataFrame
 
     @classmethod
     def learn(cls, orders: DataFrame) -> Self:
-        """Summarise a table with the six order columns, of which only `shipped_date` has nulls."""
-        per_customer = orders.groupBy("customer_id").agg(*named(orders="count(*)"))
-        states = orders.groupBy("status", *named(is_shipped="shipped_date IS NOT NULL")).count()
-        shares = f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})"
-        quantiles = {
-            name: f"transform(approx_percentile({measure}, {shares}, {5 * _STEPS}),"
-            f" knot -> least(greatest(knot, min({measure})), max({measure})))"
-            for name, measure in _TIME_MEASURES.items()
-        }
-        return cls(
-            customers=running_totals(per_customer, [], "customer_id", ["orders"]),
-            states=states.orderBy(F.desc("count"), "status", "is_shipped").limit(_STATES),
-            times=orders.agg(*named(orders="count(*)", **quantiles)),
-        )
+        """Summarise a table with the six order columns. The summary is exact, so it repeats."""
+        parts = [_count_kinds, _time_quantiles]
+        return cls(*concurrently(orders.sparkSession, lambda part: part(orders), parts))
+
+    def learned_rows(self) -> int:
+        """How many orders the profile was learned from."""
+        return self.kinds.selectExpr(sum_where("orders")).first()[0]
 
     def generate(self, row_count: int, seed: int) -> DataFrame:
         """Orders with ids from 1 to `row_count`, which rise with the order date.
@@ -68,74 +56,85 @@ class OrderProfile:
         Every draw is a hash of the seed and the order id, so a rerun, or a retried task, gives
         the same rows.
         """
-        (times,) = collect_at_most(self.times, 1, "row of time quantiles")
-        if row_count and not times["orders"]:
+        knots: dict[str, list[int]] = {name: [] for name in _TIME_MEASURES}
+        for quantile in collect_at_most(self.times, len(knots) * (_STEPS + 1), "quantiles"):
+            knots[quantile["measure"]].append(quantile["micros"])
+        if row_count and not knots["order_time"]:
             raise ValueError("orders cannot be generated from the profile of an empty table")
-        draws = {name: uniform(seed, literal(name), "order_id") for name in _TIME_MEASURES}
+        draws = {name: uniform(seed, literal(name), "order_id") for name in knots}
         draws["order_time"] = f"(order_id - 1 + {draws['order_time']}) / {max(row_count, 1)}"
-        drawn = {name: _interpolate(times[name] or [0, 0], draw) for name, draw in draws.items()}
+        drawn = {name: _interpolate(sorted(knots[name]) or [0, 0], name) for name in knots}
         order_date = add_micros(EPOCH, "order_time")
+        columns = named(
+            customer_id="kind.customer_id",
+            order_date=order_date,
+            shipped_date=f"if(kind.is_shipped, {add_micros(order_date, 'shipping_delay')}, NULL)",
+            status="kind.status",
+            load_ts=add_micros(order_date, "load_delay"),
+        )
         return (
-            self._customers_by_order(row_count, seed)
-            .select("*", *named(**drawn, state=self._draw_state(times["orders"], seed)))
-            .select(
-                "order_id",
-                "customer_id",
-                *named(
-                    order_date=order_date,
-                    shipped_date=f"if(state.is_shipped, {add_micros(order_date, 'shipping_delay')}, NULL)",
-                    status="state.status",
-                    load_ts=add_micros(order_date, "load_delay"),
-                ),
-            )
+            self._deal_order_ids(row_count, seed)
+            .select("order_id", "kind", *named(**draws))
+            .select("order_id", "kind", *named(**drawn))
+            .select("order_id", *columns)
         )
 
-    def _customers_by_order(self, row_count: int, seed: int) -> DataFrame:
-        """Give each customer its exact share of the order ids, scattered over the whole range.
+    def _deal_order_ids(self, row_count: int, seed: int) -> DataFrame:
+        """Give each kind its share of the order ids, scattered over the whole range.
 
-        A customer owns a run of tickets, and multiplying by a number coprime to `row_count`
-        turns tickets into distinct ids. Runs are cut into chunks before they are expanded, so
-        the orders of one huge customer are made by many tasks.
+        A kind owns a run of tickets, and multiplying by a number coprime to `row_count` turns
+        tickets into distinct ids. Runs are cut into chunks before they are expanded, so the
+        orders of one huge customer are made by many tasks.
         """
         size = max(row_count, 1)
-        stride = next(n for n in count(int(size * 0.618)) if math.gcd(n, size) == 1)
-
-        def scaled(orders: str) -> str:
-            return f"{exact_product(orders, str(row_count))} div orders_total"
-
+        stride = next(n for n in count(int(size * _GOLDEN_SECTION)) if math.gcd(n, size) == 1)
         order_id = f"bigint(pmod({exact_product('ticket', str(stride))} + {seed}, {size})) + 1"
+        tickets = named(
+            start=f"bigint(orders_before / orders_total * {row_count})",
+            stop=f"bigint((orders_before + orders) / orders_total * {row_count})",
+        )
         last_in_chunk = f"least(chunk + {_ORDERS_PER_CHUNK}, stop) - 1"
-        tickets = named(start=scaled("orders_before"), stop=scaled("orders_before + orders"))
         return (
-            self.customers.select("customer_id", *tickets)
+            self.kinds.select("kind", *tickets)
             .where("start < stop")
             .selectExpr("*", f"explode(sequence(start, stop - 1, {_ORDERS_PER_CHUNK})) AS chunk")
-            .repartition(shuffle_partitions(self.customers.sparkSession), "chunk")
-            .selectExpr("customer_id", f"explode(sequence(chunk, {last_in_chunk})) AS ticket")
-            .select(*named(order_id=order_id), "customer_id")
+            .repartition(shuffle_partitions(self.kinds.sparkSession), "chunk")
+            .selectExpr("kind", f"explode(sequence(chunk, {last_in_chunk})) AS ticket")
+            .select(*named(order_id=order_id), "kind")
         )
 
-    def _draw_state(self, learned_rows: int, seed: int) -> str:
-        states = collect_at_most(self.states, _STATES, "states")
-        states.sort(key=lambda state: (-state["count"], state["status"], state["is_shipped"]))
-        if not states:
-            return record(status="string(NULL)", is_shipped="false")
-        spare = (learned_rows - sum(state["count"] for state in states)) / len(states)
-        limits = accumulate((state["count"] + spare) / learned_rows for state in states[:-1])
-        draw = uniform(seed, "'state'", "order_id")
-        cases = " ".join(
-            f"WHEN {draw} < {literal(limit)} THEN"
-            f" {record(status=literal(state['status']), is_shipped=literal(state['is_shipped']))}"
-            for state, limit in zip(states, [*limits, 1.0])
-        )
-        return f"CASE {cases} END"
+
+def _count_kinds(orders: DataFrame) -> DataFrame:
+    kinds = (
+        orders.groupBy("customer_id", "status", *named(is_shipped="shipped_date IS NOT NULL"))
+        .agg(*named(orders="count(*)"))
+        .selectExpr("struct(customer_id, status, is_shipped) AS kind", "orders")
+    )
+    return running_totals(kinds, [], "kind", ["orders"])
+
+
+def _time_quantiles(orders: DataFrame) -> DataFrame:
+    """Each value is listed once for every step whose share of the rows ends on it."""
+    counts = (
+        orders.select(*named(**_TIME_MEASURES))
+        .unpivot([], None, "measure", "micros")
+        .dropna()
+        .groupBy("measure", "micros")
+        .agg(*named(n="count(*)"))
+    )
+    first = f"if(n_before = 0, 0, {_STEPS} * n_before div n_total + 1)"
+    last = f"{_STEPS} * (n_before + n) div n_total"
+    return (
+        running_totals(counts, ["measure"], "micros", ["n"])
+        .where(f"{first} <= {last}")
+        .selectExpr("measure", f"explode(sequence({first}, {last})) AS step", "micros")
+    )
 
 
 def _interpolate(knots: list[int], share: str) -> str:
     """The value at a share between 0 and 1, on the line between the two nearest quantiles."""
     steps = len(knots) - 1
     step = f"least(int({share} * {steps}), {steps - 1})"
-    widths = [high - low for low, high in zip(knots, knots[1:])]
-    width = f"{literal(widths)}[{step}]"
+    width = f"{literal([high - low for low, high in pairwise(knots)])}[{step}]"
     along = f"least(bigint(({share} * {steps} - {step}) * {width}), {width})"
     return f"{literal(knots)}[{step}] + {along}"

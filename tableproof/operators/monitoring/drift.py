@@ -35,11 +35,11 @@ def _category_distances(dated: DataFrame) -> DataFrame:
     counts = dated.groupBy("month", "category").agg(*named(rows="count(*)"))
     base = counts.where("month IS NULL").selectExpr("category", "rows AS base_rows")
     later = counts.where("month IS NOT NULL")
-    sizes = later.groupBy("month").agg(*named(row_count="sum(rows)"))
+    per_month = later.groupBy("month").agg(*named(row_count="sum(rows)"))
     gain = "rows / row_count - coalesce(base_rows, 0) / base_total"
     return (
         later.join(base, "category", "left")
-        .join(F.broadcast(sizes), "month")
+        .join(F.broadcast(per_month), "month")
         .withColumn("base_total", base.agg(F.sum("base_rows")).scalar())
         .groupBy("month", "row_count")
         .agg(*named(gained=f"sum(if({gain} < 0, 0, {gain}))"))

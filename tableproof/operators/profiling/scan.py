@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tableproof.functions.expressions import literal, named, one_row_each, quoted, record
@@ -22,10 +23,14 @@ def columns_of_type(tables: Mapping[str, DataFrame], *kinds: type) -> dict[str,
     return narrowed
 
 
-def measure_columns(tables: Mapping[str, DataFrame], measures: Measures) -> DataFrame:
+def measure_columns(
+    tables: Mapping[str, DataFrame], measures: Measures, shards: int = 1
+) -> DataFrame:
     """One row per column: its table, name, position and type, then its named aggregates.
 
     `measures` is given each column and its type. All columns share one aggregation per table.
+    With `shards`, the table is measured in up to that many parts, for the caller to merge, and
+    in one more part without rows, so that the columns of an empty table still appear.
     """
 
     def measure(rows: DataFrame) -> DataFrame:
@@ -39,7 +44,12 @@ def measure_columns(tables: Mapping[str, DataFrame], measures: Measures) -> Data
             )
             for index, field in enumerate(rows.schema)
         ]
-        return rows.toDF(*positional).selectExpr(one_row_each(records))
+        renamed = rows.toDF(*positional)
+        if shards == 1:
+            return renamed.selectExpr(one_row_each(records))
+        sharded = renamed.selectExpr("*", f"spark_partition_id() % {shards} AS _shard")
+        parts = sharded.groupBy("_shard").agg(F.expr(one_row_each(records))).drop("_shard")
+        return parts.union(renamed.limit(0).selectExpr(one_row_each(records)))
 
     return by_table({name: measure(rows) for name, rows in tables.items()})
 

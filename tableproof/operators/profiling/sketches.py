@@ -3,14 +3,21 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, NumericType
 
 from tableproof.functions.expressions import literal, named, one_row_each, quoted, record
 from tableproof.functions.hashing import distinct_sketch
 from tableproof.functions.numbers import is_finite
-from tableproof.operators.profiling.scan import columns_of_type, measure_columns
+from tableproof.operators.profiling.scan import Measures, columns_of_type, measure_columns
+
+# A huge scan has a million tasks. Their sketches are merged in this many shards first, because
+# one task that merged them all would take as long as the scan.
+_MERGE_SHARDS = 1000
+
+# A KLL sketch of this size misplaces a rank by less than 0.04%, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8000
 
 # How the label of each reporting period follows from a day.
 _PERIOD_LABELS = {
@@ -25,13 +32,16 @@ def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: exact `total_rows` and `null_count`, and an `approx_distinct` of its values."""
 
     def measures(value: str, kind: DataType) -> dict[str, str]:
-        return {
-            "total_rows": "count(*)",
-            "null_count": f"count(*) - count({value})",
-            "approx_distinct": _estimate(_sketch_of_values(value, kind), f"count({value})"),
-        }
-
-    return measure_columns(tables, measures).drop("column_position", "data_type")
+        sketch = _sketch_of_values(value, kind)
+        return {"rows": "count(*)", "filled": f"count({value})", "sketch": sketch}
+
+    return _shards_by_column(tables, measures).agg(
+        *named(
+            total_rows="sum(rows)",
+            null_count="sum(rows - filled)",
+            approx_distinct=_merged_estimate("sketch", "filled"),
+        )
+    )
 
 
 def daily_sketches(table: DataFrame, time: str, columns: Sequence[str]) -> DataFrame:
@@ -59,30 +69,33 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         .agg(
             *named(
                 value_count="sum(value_count)",
-                approx_distinct=_estimate("hll_union_agg(sketch)", "sum(value_count)"),
+                approx_distinct=_merged_estimate("sketch", "value_count"),
             )
         )
     )
 
 
-def estimate_percentiles(
-    tables: Mapping[str, DataFrame], percents: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
+def estimate_percentiles(tables: Mapping[str, DataFrame], percents: Sequence[int]) -> DataFrame:
     """Per numeric column and `pct`: a finite value of about that rank, and the `value_count`."""
-    shares = literal([percent / 100 for percent in percents])
 
     def measures(value: str, _: DataType) -> dict[str, str]:
         finite = f"if({is_finite(value)}, double({value}), NULL)"
-        return {
-            "value_count": f"count({finite})",
-            "estimates": f"approx_percentile({finite}, {shares}, {math.ceil(1 / rank_error)})",
-        }
+        sketch = f"kll_sketch_agg_double({finite}, {_QUANTILE_SKETCH_SIZE})"
+        return {"filled": f"count({finite})", "sketch": sketch}
 
+    shares = literal([percent / 100 for percent in percents])
+    quantiles = f"kll_sketch_get_quantile_double(sketch, {shares})"
+    merged = f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})"
     return (
-        measure_columns(columns_of_type(tables, NumericType), measures)
+        _shards_by_column(columns_of_type(tables, NumericType), measures)
+        .agg(*named(value_count="sum(filled)", sketch=merged))
         .selectExpr("*", f"posexplode({literal(percents)}) AS (index, pct)")
-        .selectExpr(
-            "table_name", "column_name", "pct", "value_count", "estimates[index] AS approx_value"
+        .select(
+            "table_name",
+            "column_name",
+            "pct",
+            "value_count",
+            *named(approx_value=f"if(value_count = 0, NULL, {quantiles}[index])"),
         )
     )
 
@@ -96,23 +109,28 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.005) -> Da
     reported, counters = math.ceil(2 / share), math.ceil(16 / share)
 
     def measures(value: str, _: DataType) -> dict[str, str]:
-        top = f"approx_top_k({value}, {reported}, {counters}) FILTER (WHERE {value} IS NOT NULL)"
-        as_text = "it -> struct(string(it.item) AS value_text, it.count AS approx_count)"
-        return {"value_count": f"count({value})", "heaviest": f"transform({top}, {as_text})"}
+        sketch = f"approx_top_k_accumulate(string({value}), {counters})"
+        return {"filled": f"count({value})", "sketch": sketch}
 
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})"
     return (
-        measure_columns(tables, measures)
-        .selectExpr("*", "inline(heaviest)")
-        .where(f"approx_count >= {literal(0.75 * share)} * value_count")
+        _shards_by_column(tables, measures)
+        .agg(*named(value_count="sum(filled)", heaviest=heaviest))
+        .selectExpr("*", "inline(heaviest) AS (value_text, approx_count)")
+        .where(f"value_text IS NOT NULL AND approx_count >= {literal(0.75 * share)} * value_count")
         .select("table_name", "column_name", "value_text", "value_count", "approx_count")
     )
 
 
+def _shards_by_column(tables: Mapping[str, DataFrame], measures: Measures) -> GroupedData:
+    return measure_columns(tables, measures, _MERGE_SHARDS).groupBy("table_name", "column_name")
+
+
 def _sketch_of_values(value: str, kind: DataType) -> str:
     """The sketch takes few types and skips empty strings, so it is fed hashes."""
     hashable = value if isinstance(kind, AtomicType) else f"to_json({value})"
     return distinct_sketch(f"if({value} IS NULL, NULL, xxhash64({hashable}))")
 
 
-def _estimate(sketch: str, value_count: str) -> str:
-    return f"least(hll_sketch_estimate({sketch}), {value_count})"
+def _merged_estimate(sketch: str, value_count: str) -> str:
+    return f"least(hll_sketch_estimate(hll_union_agg({sketch})), sum({value_count}))"

@@ -15,14 +15,22 @@ from tableproof.operators.checks.rows import (
 from tableproof.operators.checks.sampling import sample_offenders
 from tableproof.operators.checks.values import disallowed_values, malformed_emails
 from tableproof.operators.frames import by_table, labelled, union_all
-from tableproof.operators.injection.windows import Injection
-from tableproof.plans.inputs import PREFIX, read_shop, shop_sizes
+from tableproof.operators.joins import distinct_keys
+from tableproof.operators.profiling.scan import count_rows
+from tableproof.plans.inputs import ALL_TABLES, PREFIX, read_shop
 from tableproof.sources.folder import read_table, read_tables
 from tableproof.sources.generators import COUNTRIES, PAYMENT_METHODS, STATUSES
 
 # Money of this magnitude or more is a fault of another kind, and is left out of outlier searches.
 _MONEY_LIMIT = 1e9
 
+_PRIMARY_KEYS = {
+    "customers": "customer_id",
+    "orders": "order_id",
+    "payments": "payment_id",
+    "products": "product_id",
+}
+
 _PREDICATES = {
     "retail_order_items": {
         "quantity_not_positive": shop.QUANTITY_NOT_POSITIVE,
@@ -59,9 +67,10 @@ _SAMPLED_CHECKS = {
 
 
 def check_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which tables still have their size after the standard defects; duplicates fail it."""
-    injection = Injection.plan(read_shop(spark, sf_dir), shop.standard_defects(), strict=False)
-    return compare_row_counts(injection.damaged(), shop_sizes(spark, sf_dir).by_table())
+    """Hold each table's row count to its number of keys. Items have no key, so go unjudged."""
+    tables = read_shop(spark, sf_dir, *ALL_TABLES)
+    keys = {name: distinct_keys(tables[name], key) for name, key in _PRIMARY_KEYS.items()}
+    return compare_row_counts(tables, expected=dict(count_rows(keys).collect()))
 
 
 def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

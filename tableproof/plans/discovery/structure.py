@@ -9,6 +9,7 @@ from tableproof.operators.discovery.keys import candidate_keys, inclusions
 from tableproof.operators.feeds import infer_field_types
 from tableproof.operators.frames import by_table
 from tableproof.plans.inputs import ALL_TABLES, read_retail
+from tableproof.session import concurrently
 from tableproof.sources.folder import read_table
 
 
@@ -20,7 +21,8 @@ def discover_candidate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def discover_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How nearly each column determines each other column of its table."""
     tables = read_retail(spark, sf_dir)
-    return by_table({name: functional_dependencies(rows) for name, rows in tables.items()})
+    found = concurrently(spark, functional_dependencies, tables.values())
+    return by_table(dict(zip(tables, found)))
 
 
 def discover_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

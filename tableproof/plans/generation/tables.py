@@ -56,4 +56,4 @@ def generate_from_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace = Namespace.fresh(spark, "synthesis")
     namespace.write_all(parts)
     profile = OrderProfile(*namespace.read_all(parts).values())
-    return profile.generate(2 * profile.times.first().orders, DEFAULT_SEED)
+    return profile.generate(2 * profile.learned_rows(), DEFAULT_SEED)

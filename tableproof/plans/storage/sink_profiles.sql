@@ -1,5 +1,4 @@
 SELECT * EXCLUDE (value_rank, value_text, value_count),
        TIMESTAMP '2026-01-01' AS profiled_at, max(value_rank) AS listed_values
 FROM {{profile_dataset}}
-WHERE table_name IN ('retail_orders', 'retail_payments')
 GROUP BY ALL

@@ -57,9 +57,8 @@ def sink_manifest_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sink_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store profiles twice, and list what is left: only the second run's orders and payments."""
+    """Store the four tables' profiles, and return each with the length of its value list."""
     namespace = attach_shop(spark, sf_dir, "profiles", PREFIX)
-    store_profiles(namespace, ["retail_customers"], shop.OPENED_AT)
-    stored = store_profiles(namespace, ["retail_orders", "retail_payments"], shop.CLOSED_AT)
+    stored = store_profiles(namespace, [PREFIX + table for table in shop.TABLES], shop.CLOSED_AT)
     listed = stored.select("*", *named(listed_values="size(value_distribution)"))
     return listed.drop("value_distribution")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tableproof.functions.expressions import named, quoted
 from tableproof.operators.frames import cached
 from tableproof.sources.namespace import Namespace
-from tableproof.streaming.job import BatchLog, StreamJob, put_all, within_range_of
+from tableproof.streaming.job import BatchLog, StreamJob, put_all, relevant_history
 
 
 class FirstOccurrences(StreamJob):
@@ -29,7 +29,7 @@ class FirstOccurrences(StreamJob):
         rows = batch.selectExpr("*", "true AS _arrived")
         if self.clean.exists():
             earlier = self.clean.read(f"batch_id < {batch_id}")
-            nearby = within_range_of(earlier, batch, self._rising_column)
+            nearby = relevant_history(earlier, batch, [self._rising_column])
             rows = rows.unionByName(nearby.selectExpr("*", "false AS _arrived"))
         tallied = rows.groupBy(*columns).agg(
             *named(_arrivals="count_if(_arrived)", _is_first="bool_and(_arrived)")

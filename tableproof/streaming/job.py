@@ -1,13 +1,16 @@
 """What all streaming jobs share: a checkpoint, and tables that a batch can be rewritten in."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tableproof.functions.expressions import literal, named, quoted
+from tableproof.functions.hashing import row_hash
 from tableproof.operators.frames import collect_at_most
+from tableproof.operators.joins import is_small, lookup
 from tableproof.session import concurrently
 from tableproof.sources.namespace import Namespace
 
@@ -25,6 +28,10 @@ class StreamJob(ABC):
         self.namespace = namespace
         self.name = name
 
+    def query_settings(self) -> dict[str, str]:
+        """Settings for this query alone; it copies them from the session as it starts."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return stream
@@ -40,14 +47,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run a batch `every` interval, or else stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.namespace.location}/{self.name}.checkpoint")
             .foreachBatch(self.store)
             .trigger(**trigger)
-            .start()
         )
+        with _session_settings(self.namespace.spark, self.query_settings()):
+            return writer.start()
 
 
 class BatchLog:
@@ -77,14 +85,35 @@ def put_all(outputs: Mapping[BatchLog, DataFrame], batch_id: int) -> None:
     concurrently(spark, lambda log: log.put(outputs[log], batch_id), outputs)
 
 
-def within_range_of(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Narrow stored rows to the range that a batch has in one column, null included.
+def relevant_history(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cheaply drop most stored rows whose keys are not in the batch, and none whose keys are.
 
-    The bounds reach the file scan, so for ids or times that rise, a batch reads only the recent
-    end of the history. A late row widens the range and is still compared with all it could match.
+    The batch's range in the first key reaches the file scan, so for ids or times that rise, only
+    the recent end of the history is read. One late row widens that range; the keys of a small
+    batch are therefore broadcast too, which keeps the extra rows out of any shuffle.
     """
-    name = quoted(column)
-    measured = batch.agg(*named(low=f"min({name})", high=f"max({name})", nulls=f"any({name} IS NULL)"))
-    (found,) = collect_at_most(measured, 1, "range")
-    in_range = f"{name} >= {literal(found['low'])} AND {name} <= {literal(found['high'])}"
-    return history.where(f"{in_range} OR {name} IS NULL" if found["nulls"] else in_range)
+    first = quoted(keys[0])
+    bounds = named(low=f"min({first})", high=f"max({first})", nulls=f"any({first} IS NULL)")
+    (found,) = collect_at_most(batch.agg(*bounds), 1, "range")
+    in_range = f"{first} >= {literal(found['low'])} AND {first} <= {literal(found['high'])}"
+    nearby = history.where(f"{in_range} OR {first} IS NULL" if found["nulls"] else in_range)
+    key_hash = named(_hash=row_hash(map(quoted, keys)))
+    wanted = batch.select(*key_hash).distinct()
+    if not is_small(wanted):
+        return nearby
+    return lookup(nearby.select("*", *key_hash), wanted, "_hash", "left_semi").drop("_hash")
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,7 +9,7 @@ from tableproof.functions.times import EPOCH, in_micros, micros_between
 from tableproof.operators.frames import cached, union_all
 from tableproof.operators.joins import lookup
 from tableproof.sources.namespace import Namespace
-from tableproof.streaming.job import BatchLog, StreamJob, within_range_of
+from tableproof.streaming.job import BatchLog, StreamJob, relevant_history
 
 
 class UnmatchedChildren(StreamJob):
@@ -60,7 +60,7 @@ class UnmatchedChildren(StreamJob):
             children = batch.where("_child IS NOT NULL").selectExpr(
                 "_child.*", "_key", "_slot", "_offset", f"{batch_id}L AS _batch"
             )
-            nearby = within_range_of(self._coverage.read(), children, "_slot")
+            nearby = relevant_history(self._coverage.read(), children, ["_slot", "_key"])
             waiting = [_uncovered(children, _merged(nearby))]
             if self.namespace.has(self.name):
                 earlier = self.namespace.read(self.name).where(f"_batch < {batch_id}")

@@ -1,7 +1,6 @@
 """A running, exact profile of a stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tableproof.functions.expressions import named
 from tableproof.functions.numbers import percentage
@@ -10,7 +9,8 @@ from tableproof.operators.profiling.stack import ColumnStack
 from tableproof.sources.namespace import Namespace
 from tableproof.streaming.job import BatchLog, StreamJob
 
-# The state has one entry per distinct value, so it is kept on disk and saved as changes.
+# The state has one entry per distinct value, so unless the session says otherwise it is kept on
+# disk and saved as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,17 +34,9 @@ class RunningProfile(StreamJob):
         super().__init__(namespace, name)
         self._summaries = BatchLog(namespace, f"{name}_summaries")
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so they are put back at once."""
+    def query_settings(self) -> dict[str, str]:
         conf = self.namespace.spark.conf
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        try:
-            for key in unset:
-                conf.set(key, _STATE_SETTINGS[key])
-            return super().start(*streams, every=every)
-        finally:
-            for key in unset:
-                conf.unset(key)
+        return {key: conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Count the values, and those of a constant first column, whose count is the row count.
