@@ -43,11 +43,6 @@ def literal(value: object) -> str:
     raise TypeError(f"{type(value).__name__} values have no SQL literal")
 
 
-def as_column(expression: Expression) -> Column:
-    """Accept either SQL text or a Column."""
-    return F.expr(expression) if isinstance(expression, str) else expression
-
-
 def named(**expressions: Expression) -> list[Column]:
     """Turn `name=expression` pairs into columns for `select` or `agg`."""
     return [

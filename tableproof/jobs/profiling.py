@@ -30,7 +30,9 @@ def store_profiles(
     return namespace.read(PROFILE_TABLE)
 
 
-def refresh_months(namespace: Namespace, table: DataFrame, arrived: DataFrame, time: str) -> DataFrame:
+def refresh_months(
+    namespace: Namespace, table: DataFrame, arrived: DataFrame, time: str
+) -> DataFrame:
     """Bring the stored per-month profiles up to date, and return them.
 
     `table` is all rows and `arrived` those among them that are new. Distinct counts cannot be

@@ -1,9 +1,12 @@
-"""Comparing what was ordered with what was paid."""
+"""Comparing two records of the same thing: ordered with paid, and sent with loaded."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tableproof.functions.expressions import first_match, named, sum_where
+from tableproof.functions.expressions import first_match, named, quoted, sum_where
 from tableproof.functions.numbers import cents
+from tableproof.operators.joins import distinct_keys, flag_matches
 
 # Money of this magnitude or more is taken for a fault, not an amount.
 MONEY_LIMIT = 1e7
@@ -46,3 +49,18 @@ def order_balances(items: DataFrame, payments: DataFrame, tolerance_cents: int =
         )
         .select("*", *named(verdict=verdict))
     )
+
+
+def trace_rows(sent: DataFrame, loaded: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """Add each sent row's `outcome`: `loaded`, `loaded_differently` or `not_loaded`.
+
+    A row was loaded if some row of the other side has its key and equals it in the compared
+    columns, null included. Either side may have any number of rows per key.
+    """
+    version = named(_version=f"struct({', '.join(map(quoted, [key, *compared]))})")
+    with_key = flag_matches(sent.select("*", *version), distinct_keys(loaded, key), "_has_key")
+    with_row = flag_matches(with_key, loaded.select(*version).distinct(), "_has_row")
+    outcome = first_match(
+        {"not_loaded": "NOT _has_key", "loaded": "_has_row"}, otherwise="loaded_differently"
+    )
+    return with_row.select(*map(quoted, sent.columns), *named(outcome=outcome))

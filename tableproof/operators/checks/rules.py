@@ -68,6 +68,15 @@ class Rule:
                 return f"no timestamp column {self.table_name}.{self.other_column}"
         return None
 
+    def columns_read(self, table: str) -> set[str]:
+        """The columns of a table on which the rule's outcome depends."""
+        other_table = {"references": self.other_table, "not_before": self.table_name}
+        columns = [
+            (self.table_name, self.column_name),
+            (other_table.get(self.rule_type), self.other_column),
+        ]
+        return {column for owner, column in columns if owner == table}
+
     def row_check(self) -> str | None:
         """The condition that a violating row meets, for rules that one row alone can break."""
         value = quoted(self.column_name)
@@ -120,7 +129,10 @@ def evaluate_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
         "rule_id bigint, allowance double, problem string",
     )
     verdict = first_match(
-        {"invalid": "problem IS NOT NULL", "pass": "100 * violation_count <= allowance * total_rows"},
+        {
+            "invalid": "problem IS NOT NULL",
+            "pass": "100 * violation_count <= allowance * total_rows",
+        },
         otherwise="fail",
     )
     return terms.join(union_all([no_counts, *counts]), "rule_id", "left").selectExpr(

@@ -65,7 +65,9 @@ def derive_strict_rules(baseline: DataFrame, max_allowed: int = 10) -> DataFrame
     )
 
 
-def backtest_rules(rules: DataFrame, baseline: DataFrame, current: DataFrame, key: str) -> DataFrame:
+def backtest_rules(
+    rules: DataFrame, baseline: DataFrame, current: DataFrame, key: str
+) -> DataFrame:
     """Count each rule's violations in `current`, apart for keys the baseline knows and new ones.
 
     Violations among known keys are damage to rows that were once sound. A rule that only new
@@ -76,7 +78,8 @@ def backtest_rules(rules: DataFrame, baseline: DataFrame, current: DataFrame, ke
     for rule in collect_at_most(rules, len(_RULE_TYPES) * len(baseline.columns), "rules"):
         column, rule_type = rule["column_name"], rule["rule_type"]
         if rule_type == "unique":
-            results.append(labelled(_repeats(rows, column), column_name=column, rule_type=rule_type))
+            repeats = _repeats(rows, column)
+            results.append(labelled(repeats, column_name=column, rule_type=rule_type))
         else:
             broken = _broken(rule, baseline.schema[column].dataType.simpleString())
             counts = _counts(broken, known="int(_known)", rows="1")

@@ -33,7 +33,7 @@ def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) ->
         for columns in column_sets
     ]
     determinant = f"{literal([first for first, _ in pairs])}[pair_no]"
-    group_value = {f"c{index}": f"if({determinant} = {index}, c{index}, NULL)" for index in positions}
+    group_value = {f"c{at}": f"if({determinant} = {at}, c{at}, NULL)" for at in positions}
     is_single = f"set_no < {len(positions)}"
     repeated_groups = (
         finder.repeats(column_sets)
@@ -51,7 +51,8 @@ def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) ->
     )
     filled = table.toDF(*group_value).selectExpr(
         one_row_each(
-            record(pair_no=str(no), filled=f"count(c{first})") for no, (first, _) in enumerate(pairs)
+            record(pair_no=str(pair_no), filled=f"count(c{first})")
+            for pair_no, (first, _) in enumerate(pairs)
         )
     )
     names = [literal([table.columns[index] for index in side]) for side in zip(*pairs)]

@@ -48,7 +48,9 @@ def candidate_keys(
     return small_table(spark, [key for keys in found for key in keys], _KEY_SCHEMA)
 
 
-def inclusions(tables: Mapping[str, DataFrame], min_share: Fraction = Fraction(95, 100)) -> DataFrame:
+def inclusions(
+    tables: Mapping[str, DataFrame], min_share: Fraction = Fraction(95, 100)
+) -> DataFrame:
     """For bigint columns of different tables that share a value: how far one contains the other.
 
     A pair `is_candidate` for a foreign key if the parent holds `min_share` of the child's values

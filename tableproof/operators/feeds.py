@@ -31,7 +31,8 @@ def parse_lines(feed: DataFrame, line: str, schema: StructType) -> DataFrame:
     """
     texts = {field.name: f"_text_{index}" for index, field in enumerate(schema)}
     pieces = {
-        text: f"nullif(trim(get(_fields, {index})), '')" for index, text in enumerate(texts.values())
+        text: f"nullif(trim(get(_fields, {index})), '')"
+        for index, text in enumerate(texts.values())
     }
     values = {f"_value{texts[field.name]}": _typed(texts[field.name], field) for field in schema}
 
@@ -94,7 +95,8 @@ def _typed(text: str, field: StructField) -> str:
         case LongType():
             return f"if({matches_whole(text, _VALID_ID)}, try_cast({text} AS BIGINT), NULL)"
         case TimestampNTZType():
-            return f"if({matches_whole(text, _VALID_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
+            time = f"try_cast({text} AS TIMESTAMP_NTZ)"
+            return f"if({matches_whole(text, _VALID_TIME)}, {time}, NULL)"
         case StringType():
             return text
     raise ValueError(f"cannot parse {field.name} as {field.dataType.simpleString()}")

@@ -1,12 +1,14 @@
 """Judging checks and profiles against damage whose place is known."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import all_matches, literal, named
+from tableproof.operators.checks.rules import Rule, evaluate_rules
 from tableproof.operators.frames import labelled, union_all
+from tableproof.operators.injection.damage import Rewrite
 from tableproof.operators.injection.windows import Injection
 from tableproof.operators.profiling.comparison import column_shifts, overlay
 from tableproof.sources.values import small_table
@@ -71,7 +73,41 @@ def side_effects(
     by_defect = flagged.selectExpr("*", f"explode({all_matches(spans)}) AS defect_type")
     totals = {f"flagged_{name}": f"sum(if(stage = '{name}', flagged_rows, 0))" for name in stages}
     return (
-        union_all([by_defect, every_cell]).groupBy("defect_type", "check_name").agg(*named(**totals))
+        union_all([by_defect, every_cell])
+        .groupBy("defect_type", "check_name")
+        .agg(*named(**totals))
+    )
+
+
+def rule_coverage(injection: Injection, rules: Sequence[Rule]) -> DataFrame:
+    """Per defect, the rules that find more violations when only that defect is injected.
+
+    A defect that no rule notices keeps one row with a null `rule_id`. For each defect, only the
+    rules that read a column it can change are evaluated again.
+    """
+    tables, evaluated, tried = injection.tables, [], {}
+    for target in injection.targets:
+        defect = target.defect
+        is_rewrite = isinstance(defect.damage, Rewrite)
+        changed = {defect.damage.column} if is_rewrite else set(tables[defect.table].columns)
+        exposed = {
+            rule.rule_id: rule for rule in rules if rule.columns_read(defect.table) & changed
+        }
+        verdicts = evaluate_rules(Injection(tables, [target]).damaged(), list(exposed.values()))
+        evaluated.append(labelled(verdicts, defect_type=defect.defect_type))
+        tried |= exposed
+    before = evaluate_rules(tables, list(tried.values())).selectExpr(
+        "rule_id", "violation_count AS earlier_count", "verdict AS verdict_before"
+    )
+    noticed = union_all(evaluated).join(before, "rule_id").where("violation_count > earlier_count")
+    defect_types = [(target.defect.defect_type,) for target in injection.targets]
+    every_defect = small_table(noticed.sparkSession, defect_types, "defect_type string")
+    return every_defect.join(noticed, "defect_type", "left").selectExpr(
+        "defect_type",
+        "rule_id",
+        "violation_count - earlier_count AS added_violations",
+        "verdict_before",
+        "verdict AS verdict_after",
     )
 
 

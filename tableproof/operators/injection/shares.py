@@ -53,4 +53,6 @@ def measure_impacts(table: DataFrame, hits: Sequence[tuple[Defect, str]]) -> lis
     )
     found = {row.pop("index"): row for row in collect_at_most(counted, len(hits), "defects")}
     untouched = {"row_count": 0, "key_count": 0}
-    return [Impact(defect, **found.get(index, untouched)) for index, (defect, _) in zip(tests, hits)]
+    return [
+        Impact(defect, **found.get(index, untouched)) for index, (defect, _) in zip(tests, hits)
+    ]

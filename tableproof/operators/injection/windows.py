@@ -54,7 +54,9 @@ class Injection:
     targets: Sequence[Target]
 
     @classmethod
-    def plan(cls, tables: Mapping[str, DataFrame], aims: Sequence[Aim], strict: bool = True) -> Self:
+    def plan(
+        cls, tables: Mapping[str, DataFrame], aims: Sequence[Aim], strict: bool = True
+    ) -> Self:
         """Locate every defect, reading only the key columns, each of them once.
 
         If `strict`, a table with fewer keys than a defect asks for is an error. A window that

@@ -29,7 +29,9 @@ def is_small(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
     `how` is left, inner, left_semi or left_anti; null keys match nothing. A table of checked

@@ -89,8 +89,9 @@ def cover(
     choices = []
     while gain(best := max(candidates, key=gain)) > 0:
         hit = flags(best)
-        choices.append(Choice(best, int(bad[hit].sum()), int(good[hit].sum()), int(bad[~hit].sum())))
+        new_bad, new_good = int(bad[hit].sum()), int(good[hit].sum())
         patterns, bad, good = patterns[~hit], bad[~hit], good[~hit]
+        choices.append(Choice(best, new_bad, new_good, remaining_bad=int(bad.sum())))
     return choices
 
 

@@ -82,7 +82,9 @@ class VolumeModel:
         by_share = f"{literal(_MIN_RANGE_SHARE)} * expected"
         widest = literal(_RANGE_DEVIATIONS * self.overall_deviation)
         margin = f"least(greatest({by_noise}, {by_share}), {widest})"
-        bounds = named(low_bound=f"greatest(expected - {margin}, 0D)", high_bound=f"expected + {margin}")
+        bounds = named(
+            low_bound=f"greatest(expected - {margin}, 0D)", high_bound=f"expected + {margin}"
+        )
         return (
             volumes.select("*", *named(expected=expected))
             .select("*", *bounds)

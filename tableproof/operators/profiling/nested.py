@@ -40,7 +40,8 @@ def profile_nested(table: DataFrame) -> DataFrame:
             )
         )
     )
-    return stack.described(summary).withColumnRenamed("table_name", "field_path").drop("column_name")
+    field_path = named(field_path=stack.attribute("table_name"))
+    return summary.select(*field_path, "*").drop("column_id")
 
 
 def _paths(path: str, values: str, kind: DataType) -> Iterator[tuple[str, str]]:

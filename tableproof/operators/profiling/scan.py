@@ -18,8 +18,8 @@ def columns_of_type(tables: Mapping[str, DataFrame], *kinds: type) -> dict[str,
     """Narrow each table to its columns of the given kinds, leaving out tables with none."""
     narrowed = {}
     for name, rows in tables.items():
-        if kept := [quoted(field.name) for field in rows.schema if isinstance(field.dataType, kinds)]:
-            narrowed[name] = rows.selectExpr(*kept)
+        if kept := [field.name for field in rows.schema if isinstance(field.dataType, kinds)]:
+            narrowed[name] = rows.select(*map(quoted, kept))
     return narrowed
 
 

@@ -46,9 +46,8 @@ def text_shapes(tables: Mapping[str, DataFrame], top: int = 20) -> DataFrame:
             example_value=f"min({stack.text})",
         )
     )
-    ranked = shapes.selectExpr(
-        "*", "row_number() OVER (PARTITION BY column_id ORDER BY row_count DESC, shape) AS shape_rank"
-    ).where(f"shape_rank <= {top}")
+    shape_rank = "row_number() OVER (PARTITION BY column_id ORDER BY row_count DESC, shape)"
+    ranked = shapes.select("*", *named(shape_rank=shape_rank)).where(f"shape_rank <= {top}")
     report = ranked.join(F.broadcast(per_column), "column_id").selectExpr(
         "column_id",
         "shape_rank",

@@ -1,5 +1,6 @@
 WITH actual AS (
-    SELECT table_name, column_name, data_type AS actual_type, count(*) FILTER (is_null) AS null_count
+    SELECT table_name, column_name, data_type AS actual_type,
+           count(*) FILTER (is_null) AS null_count
     FROM {{retail_columns}} LEFT JOIN {{null_cells}} USING (table_name, column_name)
     GROUP BY ALL
 )

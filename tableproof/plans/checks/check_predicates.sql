@@ -1,4 +1,5 @@
-SELECT check_name, table_name, count(*) AS total_rows, count(*) FILTER (violates) AS violation_count,
+SELECT check_name, table_name, count(*) AS total_rows,
+       count(*) FILTER (violates) AS violation_count,
        count(*) - count(violates) AS unknown_count, violation_count = 0 AS passed
 FROM (
     SELECT 'quantity_not_positive' AS check_name, 'retail_order_items' AS table_name,

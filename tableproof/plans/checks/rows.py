@@ -79,6 +79,12 @@ def preview_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return by_table({name: preview(rows, order_by=rows.columns) for name, rows in tables.items()})
 
 
+def check_predicate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order lines with an impossible quantity or price, once for each check they fail."""
+    items = read_table(spark, sf_dir, "retail_order_items")
+    return violating_rows(items, _PREDICATES["retail_order_items"])
+
+
 def check_predicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the rows with impossible quantities, money, customers or ship dates."""
     tables = read_tables(spark, sf_dir, list(_PREDICATES))
@@ -126,7 +132,8 @@ def check_price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fit_clipped_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A plausible range of amounts for each payment method, derived from the dirty payments."""
     payments = read_table(spark, sf_dir, "retail_payments").where(f"abs(amount) < {_MONEY_LIMIT}")
-    return clipped_ranges(payments, "method", "amount").withColumnRenamed("clip_count", "round_count")
+    ranges = clipped_ranges(payments, "method", "amount")
+    return ranges.withColumnRenamed("clip_count", "round_count")
 
 
 def sample_violations_for_review(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,19 +8,21 @@ from tableproof.jobs.ingestion import ingest_feed
 from tableproof.jobs.merging import merge_valid_rows
 from tableproof.jobs.publishing import MonthlyGate
 from tableproof.jobs.quarantine import split_tables, stored_outcomes
+from tableproof.operators.checks.reconciliation import trace_rows
+from tableproof.operators.feeds import parse_lines
 from tableproof.operators.frames import by_table
 from tableproof.plans.inputs import NO_CUSTOMER, PREFIX, read_shop, with_customer_flag
 from tableproof.sources.folder import read_table
 from tableproof.sources.namespace import Namespace
 
-OWN_DEFECTS = {
+_OWN_DEFECTS = {
     "customers": any_of(["email IS NULL", shop.EMAIL_WITHOUT_AT]),
     "orders": any_of([shop.BAD_STATUS, shop.EARLY_SHIPPING]),
     "order_items": any_of(["quantity IS NULL", shop.QUANTITY_NOT_POSITIVE]),
     "payments": "amount IS NULL",
 }
 
-INVALID_ORDER = any_of(
+_INVALID_ORDER = any_of(
     [shop.NULL_CUSTOMER, "order_date IS NULL", shop.BAD_STATUS, shop.EARLY_SHIPPING]
 )
 
@@ -28,14 +30,28 @@ INVALID_ORDER = any_of(
 def ingest_order_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Parse the raw order lines into a table and a quarantine, and return each line's fate."""
     feed = read_table(spark, sf_dir, "order_feed")
-    lines = ingest_feed(Namespace.fresh(spark, "feed"), "orders", feed, "raw_line", shop.ORDER_SCHEMA)
+    namespace = Namespace.fresh(spark, "feed")
+    lines = ingest_feed(namespace, "orders", feed, "raw_line", shop.ORDER_SCHEMA)
     return lines.select("line_id", *shop.ORDER_SCHEMA.names, "reject_reason")
 
 
+def reconcile_feed_with_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per channel, the raw lines that are unreadable, lost, altered or intact in the orders."""
+    lines = parse_lines(read_table(spark, sf_dir, "order_feed"), "raw_line", shop.ORDER_SCHEMA)
+    loaded = read_table(spark, sf_dir, "retail_orders")
+    # The feed carries the load time in whole seconds only, so that column is not compared.
+    compared = ["customer_id", "order_date", "shipped_date", "status"]
+    return (
+        trace_rows(lines, loaded, "order_id", compared)
+        .groupBy("source_name", *named(outcome="if(reject_reason IS NULL, outcome, 'unreadable')"))
+        .agg(*named(line_count="count(*)", order_count="count(DISTINCT order_id)"))
+    )
+
+
 def quarantine_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the four tables into trusted and quarantined rows, and count what was stored."""
     namespace = Namespace.fresh(spark, "quarantine")
-    split_tables(namespace, read_shop(spark, sf_dir), OWN_DEFECTS, shop.RELATIONS)
+    split_tables(namespace, read_shop(spark, sf_dir), _OWN_DEFECTS, shop.RELATIONS)
 
     def count_outcomes(table: str) -> DataFrame:
         counts = named(row_count="count(*)", key_count=f"count(DISTINCT {shop.KEYS[table]})")
@@ -50,7 +66,7 @@ def upsert_valid_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace.replace("orders", read_table(spark, sf_dir, "baseline_orders"))
     loaded = read_table(spark, sf_dir, "retail_orders")
     newest_by = ["load_ts", "status", "customer_id", "order_date", "shipped_date"]
-    return merge_valid_rows(namespace, "orders", loaded, "order_id", newest_by, INVALID_ORDER)
+    return merge_valid_rows(namespace, "orders", loaded, "order_id", newest_by, _INVALID_ORDER)
 
 
 def publish_passing_months(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ WITH cells AS MATERIALIZED (
            value_text IS NULL AS passes
     FROM cells
     UNION ALL SELECT status, 'not_null', column_name, NULL, value_text IS NOT NULL FROM cells
-    UNION ALL SELECT a.status, 'not_after', a.column_name, b.column_name, a.value_text <= b.value_text
+    UNION ALL SELECT a.status, 'not_after', a.column_name, b.column_name,
+                     a.value_text <= b.value_text
               FROM cells AS a JOIN cells AS b USING (row_no, data_type)
               WHERE data_type = 'timestamp_ntz' AND a.column_name <> b.column_name
 ), tallies AS (

@@ -67,7 +67,8 @@ def inject_custom_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     rewrites = [target for target in injection.targets if target.defect.damage != Duplicate()]
     hit_count = " + ".join(f"int({target.hit})" for target in rewrites)
-    damaged = injection.damage("payments", payments.select("*", *named(hit_count=hit_count)), "is_copy")
+    counted = payments.select("*", *named(hit_count=hit_count))
+    damaged = injection.damage("payments", counted, copy_flag="is_copy")
     return damaged.withColumn("hit_count", F.expr("if(is_copy, 0, hit_count)"))
 
 

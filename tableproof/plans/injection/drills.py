@@ -13,7 +13,6 @@ from tableproof.operators.injection.manifest import Run
 from tableproof.operators.monitoring.changes import count_row_changes
 from tableproof.operators.profiling.columns import PROFILE_MEASURES
 from tableproof.operators.profiling.scan import count_rows
-from tableproof.plans.injection.standard import TARGETED_TABLES
 from tableproof.plans.inputs import PREFIX, attach_shop, shop_sizes
 from tableproof.sources import files
 from tableproof.sources.folder import read_table
@@ -30,18 +29,17 @@ def inject_defect_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def append_defect_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add a run to the manifest that earlier drills left, which gains the two key counts."""
-    namespace = attach_shop(spark, sf_dir, "manifest", tables=TARGETED_TABLES)
+    namespace = attach_shop(spark, sf_dir, "manifest", tables=shop.TARGETED_TABLES)
     namespace.replace(MANIFEST_TABLE, read_table(spark, sf_dir, "defect_log"))
-    run = Run(injected_at=shop.CLOSED_AT)
-    job = InjectionJob(namespace, TARGETED_TABLES, shop.standard_defects(), run, strict=False)
-    job.append_manifest()
+    defects, run = shop.standard_defects(), Run(injected_at=shop.CLOSED_AT)
+    InjectionJob(namespace, shop.TARGETED_TABLES, defects, run, strict=False).append_manifest()
     return namespace.read(MANIFEST_TABLE)
 
 
 def defect_ground_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store, beside the manifest, every key that a defect hits and how many of its rows change."""
-    namespace = attach_shop(spark, sf_dir, "truth", PREFIX, TARGETED_TABLES)
-    tables = [PREFIX + table for table in TARGETED_TABLES]
+    namespace = attach_shop(spark, sf_dir, "truth", PREFIX, shop.TARGETED_TABLES)
+    tables = [PREFIX + table for table in shop.TARGETED_TABLES]
     defects = shop.standard_defects(table_prefix=PREFIX)
     job = InjectionJob(namespace, tables, defects, Run(), strict=False)
     job.append_ground_truth()

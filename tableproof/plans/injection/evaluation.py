@@ -4,11 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableproof import shop
 from tableproof.operators.checks.rows import flagged_keys
+from tableproof.operators.checks.rules import read_rules
 from tableproof.operators.frames import union_all
-from tableproof.operators.injection.evaluation import profile_shifts, score_detectors, side_effects
+from tableproof.operators.injection.evaluation import (
+    profile_shifts,
+    rule_coverage,
+    score_detectors,
+    side_effects,
+)
 from tableproof.operators.injection.windows import Injection
-from tableproof.plans.injection.standard import TARGETED_TABLES
-from tableproof.plans.inputs import NO_CUSTOMER, PREFIX, read_retail, read_shop, with_customer_flag
+from tableproof.plans.inputs import (
+    ALL_TABLES,
+    NO_CUSTOMER,
+    PREFIX,
+    read_retail,
+    read_shop,
+    with_customer_flag,
+)
+from tableproof.sources.folder import read_table
 
 _ORDER_CHECKS = {
     "no_customer": NO_CUSTOMER,
@@ -30,21 +43,20 @@ _ORDER_DETECTORS = {
 def defect_side_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which checks each order defect trips or masks, besides the one that it aims at."""
     tables = read_shop(spark, sf_dir, "orders", "customers")
-    aims = [(defect, window) for defect, window in shop.standard_defects() if defect.table == "orders"]
 
     def run_checks(orders: DataFrame) -> DataFrame:
         flagged = with_customer_flag(orders, tables["customers"])
         return flagged_keys(flagged, "order_id", _ORDER_CHECKS, "repeated_key")
 
-    injection = Injection.plan(tables, aims, strict=False)
+    injection = Injection.plan(tables, shop.order_defects(), strict=False)
     return side_effects(injection, "orders", [*_ORDER_CHECKS, "repeated_key"], run_checks)
 
 
 def score_checks_against_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision and recall of the obvious detector for each standard defect."""
-    tables = read_shop(spark, sf_dir, *TARGETED_TABLES)
+    tables = read_shop(spark, sf_dir, *shop.TARGETED_TABLES)
     injection = Injection.plan(tables, shop.standard_defects(), strict=False)
-    customers, orders, items = (injection.damage(name, tables[name]) for name in TARGETED_TABLES)
+    customers, orders, items = injection.damaged().values()
     orders = with_customer_flag(orders, customers)
     flagged = [
         flagged_keys(orders, "order_id", _ORDER_DETECTORS, repeated_key="duplicate_order_id"),
@@ -54,8 +66,15 @@ def score_checks_against_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_detectors(injection, union_all(flagged))
 
 
+def measure_rule_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which stored quality rules notice each standard defect, and whether that fails them."""
+    tables = read_retail(spark, sf_dir, *ALL_TABLES)
+    injection = Injection.plan(tables, shop.standard_defects(table_prefix=PREFIX), strict=False)
+    return rule_coverage(injection, read_rules(read_table(spark, sf_dir, "quality_rules")))
+
+
 def profile_shift_after_injection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each column's profile moves under the standard defects."""
-    tables = read_retail(spark, sf_dir, *TARGETED_TABLES)
+    tables = read_retail(spark, sf_dir, *shop.TARGETED_TABLES)
     defects = shop.standard_defects(table_prefix=PREFIX)
     return profile_shifts(Injection.plan(tables, defects, strict=False))

@@ -13,8 +13,6 @@ from tableproof.operators.injection.windows import Injection
 from tableproof.plans.inputs import read_shop
 from tableproof.sources.values import small_table
 
-TARGETED_TABLES = ("customers", "orders", "order_items")
-
 _SWEEP_SCHEMA = """
     seed_offset int, defect_type string, selected_key_count bigint,
     first_key bigint, last_key bigint, affected_row_count bigint
@@ -23,11 +21,7 @@ _SWEEP_SCHEMA = """
 
 def select_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order ids that each standard order defect aims at."""
-    windows = {
-        defect.defect_type: window
-        for defect, window in shop.standard_defects()
-        if defect.table == "orders"
-    }
+    windows = {defect.defect_type: window for defect, window in shop.order_defects()}
     depth = max(window.stop for window in windows.values())
     orders = read_shop(spark, sf_dir, "orders")["orders"]
     return KeyOrder(orders, "order_id", depth).select(windows, strict=False)
@@ -81,19 +75,26 @@ def inject_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def defect_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The eight manifest rows of a run, with the keys and rows that each defect hits."""
-    tables = read_shop(spark, sf_dir, *TARGETED_TABLES)
+    tables = read_shop(spark, sf_dir, *shop.TARGETED_TABLES)
     injection = Injection.plan(tables, shop.standard_defects(), strict=False)
     return injection.manifest(Run(injected_at=shop.CLOSED_AT))
 
 
 def sweep_injection_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run of every distinct seed, to pick one that hits enough rows before a drill."""
-    sweep = [(seed, aim) for seed in range(shop.DISTINCT_SEEDS) for aim in shop.standard_defects(seed)]
-    tables = read_shop(spark, sf_dir, *TARGETED_TABLES)
-    injection = Injection.plan(tables, [aim for _, aim in sweep], strict=False)
+    seeds = range(shop.DISTINCT_SEEDS)
+    seed_of_aim = {aim: seed for seed in seeds for aim in shop.standard_defects(seed)}
+    tables = read_shop(spark, sf_dir, *shop.TARGETED_TABLES)
     rows = [
-        (seed, defect.defect_type, span.key_count, span.first_key, span.last_key, span.row_count)
-        for (seed, (defect, _)), span in zip(sweep, (target.span for target in injection.targets))
+        (
+            seed_of_aim[target.defect, target.window],
+            target.defect.defect_type,
+            target.span.key_count,
+            target.span.first_key,
+            target.span.last_key,
+            target.span.row_count,
+        )
+        for target in Injection.plan(tables, list(seed_of_aim), strict=False).targets
     ]
     return small_table(spark, rows, _SWEEP_SCHEMA)
 

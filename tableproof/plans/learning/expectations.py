@@ -23,7 +23,7 @@ def learn_order_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learn_expected_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """An expected range of orders for each day of the last quarter, learned from the days before."""
+    """An expected range of orders for each day of the last quarter, learned from earlier days."""
     orders = read_table(spark, sf_dir, "retail_orders")
     volumes = pin(daily_distinct(orders, "order_id", "order_date", _FIRST_DAY, _LAST_DAY))
     is_history = f"day < {literal(_FIRST_FORECAST_DAY)}"

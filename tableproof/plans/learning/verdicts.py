@@ -32,6 +32,10 @@ _CANDIDATE_CHECKS = {
     "null_shipped_date": "shipped_date IS NULL",
 }
 
+_CHOICE_SCHEMA = """
+    round_no int, check_name string, new_bad bigint, new_good bigint, remaining_bad bigint
+"""
+
 
 def select_covering_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The few order checks that catch the most orders ever judged bad, with few false alarms."""
@@ -47,8 +51,7 @@ def select_covering_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
         (number, str(choice.condition), choice.new_bad, choice.new_good, choice.remaining_bad)
         for number, choice in enumerate(cover(examples, "is_bad", single_conditions(checks)), 1)
     ]
-    schema = "round_no int, check_name string, new_bad bigint, new_good bigint, remaining_bad bigint"
-    return small_table(spark, chosen, schema)
+    return small_table(spark, chosen, _CHOICE_SCHEMA)
 
 
 def learn_bad_order_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every cell of the baseline and of the current orders: as text, and as a number if it has an order.
+-- Every cell of the baseline and the current orders: as text, and as a number if it has an order.
 WITH both_sides AS (
     SELECT false AS is_current, * FROM baseline_orders
     UNION ALL SELECT true, * FROM retail_orders

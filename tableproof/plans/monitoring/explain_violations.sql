@@ -7,7 +7,8 @@ WITH slices AS (
     FROM (SELECT *, date_trunc('month', load_ts)::DATE AS load_month FROM {{orders_with_country}})
     GROUP BY CUBE (load_month, status, country)
 )
-SELECT *, violation_count / row_count / (max(violation_count) OVER () / max(row_count) OVER ()) AS lift
+SELECT *,
+       violation_count / row_count / (max(violation_count) OVER () / max(row_count) OVER ()) AS lift
 FROM slices
 QUALIFY violation_count >= 2
     AND violation_count * max(row_count) OVER () >= 2 * row_count * max(violation_count) OVER ()

@@ -9,7 +9,8 @@ WITH calendar AS (
     FROM calendar LEFT JOIN retail_orders ON load_ts::DATE = load_day
     GROUP BY load_day
 )
-SELECT *, if(count(*) OVER history = 28, sum(row_count) OVER history, NULL)::BIGINT AS trailing_rows,
+SELECT *,
+       if(count(*) OVER history = 28, sum(row_count) OVER history, NULL)::BIGINT AS trailing_rows,
        CASE WHEN 56 * row_count < trailing_rows THEN 'low'
             WHEN 14 * row_count > trailing_rows THEN 'high'
             WHEN trailing_rows IS NOT NULL THEN 'ok'

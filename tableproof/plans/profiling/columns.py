@@ -14,9 +14,19 @@ from tableproof.sources.folder import read_table, read_tables
 from tableproof.sources.namespace import Namespace
 
 _COLUMN = ("table_name", "column_name")
-_UNRELATED_TABLES = ("customer", "orders", "lineitem", "nation", "events", "documents", "embeddings")
 _SECOND_LOAD_FROM = datetime(2025, 7, 1)
-_DISTRIBUTION_TEXT = "array_join(transform(value_distribution, it -> it.value || '=' || it.count), '|')"
+_DISTRIBUTION_TEXT = (
+    "array_join(transform(value_distribution, it -> it.value || '=' || it.count), '|')"
+)
+_UNRELATED_TABLES = (
+    "customer",
+    "orders",
+    "lineitem",
+    "nation",
+    "events",
+    "documents",
+    "embeddings",
+)
 
 
 def profile_row_count(spark: SparkSession, sf_dir: str) -> DataFrame:

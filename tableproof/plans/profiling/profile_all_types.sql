@@ -7,9 +7,11 @@ WITH products AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 ), lowest AS (
-    FROM (SELECT min(COLUMNS(*))::VARCHAR FROM products) UNPIVOT (low FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT min(COLUMNS(*))::VARCHAR FROM products)
+    UNPIVOT (low FOR column_name IN (COLUMNS(*)))
 ), highest AS (
-    FROM (SELECT max(COLUMNS(*))::VARCHAR FROM products) UNPIVOT (high FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT max(COLUMNS(*))::VARCHAR FROM products)
+    UNPIVOT (high FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, data_type, coalesce(sum(n), 0)::BIGINT AS total_rows,
        coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS null_count,

@@ -59,7 +59,8 @@ def stream_drop_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_orphan_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine arriving orders without a stored customer, and list the missing customers."""
     tables = read_shop(spark, sf_dir, "orders", "customers")
-    job = OrphanFilter(Namespace.fresh(spark, "stream"), "orders", tables["customers"], "customer_id")
+    namespace = Namespace.fresh(spark, "stream")
+    job = OrphanFilter(namespace, "orders", parents=tables["customers"], key="customer_id")
     summary = named(
         row_count="count(*)",
         order_count="count(DISTINCT order_id)",
@@ -105,8 +106,7 @@ def stream_inject_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Damage 3% of the arriving orders with the six standard order defects."""
     hits = [
         (defect, in_slot(defect.key, _DEFECT_SLOTS[defect.defect_type], _SLOTS))
-        for defect, _ in shop.standard_defects()
-        if defect.table == "orders"
+        for defect, _ in shop.order_defects()
     ]
     job = StreamInjection(Namespace.fresh(spark, "stream"), "orders_defective", hits, Run())
     return replay(job, read_table(spark, sf_dir, "retail_orders"))

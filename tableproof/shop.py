@@ -78,6 +78,7 @@ _STANDARD_DEFECTS = (
     ("future_order_date", "orders", 1000, set_value("order_date", FAR_FUTURE)),
 )
 
+TARGETED_TABLES = ("customers", "orders", "order_items")
 STANDARD_DEFECT_TYPES = tuple(defect_type for defect_type, *_ in _STANDARD_DEFECTS)
 
 
@@ -93,3 +94,8 @@ def standard_defects(seed: int = DEFAULT_SEED, table_prefix: str = "") -> list[A
         )
         for number, (defect_type, table, start, damage) in enumerate(_STANDARD_DEFECTS, 1)
     ]
+
+
+def order_defects(seed: int = DEFAULT_SEED) -> list[Aim]:
+    """The six standard defects that damage the orders."""
+    return [(defect, keys) for defect, keys in standard_defects(seed) if defect.table == "orders"]

@@ -34,7 +34,8 @@ class StreamInjection(StreamJob):
         with cached(batch):
             labelled = batch.select("*", *named(defect_type=defect_type))
             damaged = apply_damage(labelled, [(defect.damage, test) for defect, test in self._hits])
-            counts = manifest_rows(batch.sparkSession, measure_impacts(batch, self._hits), self._run)
+            impacts = measure_impacts(batch, self._hits)
+            counts = manifest_rows(batch.sparkSession, impacts, self._run)
             put_all({self.damaged: damaged, self.manifest: counts}, batch_id)
 
     def result(self) -> DataFrame:

@@ -11,6 +11,9 @@ from tableproof.operators.joins import lookup
 from tableproof.sources.namespace import Namespace
 from tableproof.streaming.job import BatchLog, StreamJob, relevant_history
 
+# A parent matches from its offset to the end of one slot, and until that offset in the next.
+_BOTH_SLOTS = "stack(2, _slot, _offset, NULL, _slot + 1, NULL, _offset) AS (_slot, _from, _until)"
+
 
 class UnmatchedChildren(StreamJob):
     """Keeps the table `name` current: the child rows that no parent has matched so far.
@@ -52,10 +55,7 @@ class UnmatchedChildren(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            reaches = batch.where("_child IS NULL").selectExpr(
-                "_key",
-                "stack(2, _slot, _offset, NULL, _slot + 1, NULL, _offset) AS (_slot, _from, _until)",
-            )
+            reaches = batch.where("_child IS NULL").selectExpr("_key", _BOTH_SLOTS)
             self._coverage.put(_merged(reaches), batch_id)
             children = batch.where("_child IS NOT NULL").selectExpr(
                 "_child.*", "_key", "_slot", "_offset", f"{batch_id}L AS _batch"
@@ -83,4 +83,5 @@ def _merged(reaches: DataFrame) -> DataFrame:
 
 def _uncovered(children: DataFrame, coverage: DataFrame) -> DataFrame:
     judged = lookup(children, coverage, ["_key", "_slot"])
-    return judged.where("(_offset >= _from OR _offset <= _until) IS NOT TRUE").drop("_from", "_until")
+    is_covered = "_offset >= _from OR _offset <= _until"
+    return judged.where(f"({is_covered}) IS NOT TRUE").drop("_from", "_until")

@@ -30,7 +30,17 @@ ORDER_IDS = [number for number in range(-150, 1250) if number % 17 not in (4, 5)
 HOT_CUSTOMER, HOT_ORDER, HOT_PRODUCT = 7, 120, 3
 
 STATUSES = ["PLACED", "SHIPPED", "DELIVERED", "CANCELLED"]
-ODD_TEXTS = [None, "", " ", "<NULL>", " N/A ", "un\u212anown", "it's ${x}\\", "\u00a0x", "\U0001f600"]
+ODD_TEXTS = [
+    None,
+    "",
+    " ",
+    "<NULL>",
+    " N/A ",
+    "un\N{KELVIN SIGN}nown",
+    "it's ${x}\\",
+    "\N{NO-BREAK SPACE}x",
+    "\N{GRINNING FACE}",
+]
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -3.5, 0.125, -0.125, 1.005, 1e-4, 1e7, 2.5e9]
 ODD_TIMES = [
     None,
@@ -116,7 +126,8 @@ class _Shop(random.Random):
         return self.choice(odd) if self.random() < odd_share else usual
 
     def key(self, keys: list[int], hot: int) -> int | None:
-        return self.mostly(self.mostly(self.choice(keys), [hot], 0.35), [None, 3, 4, 5, -999, 10**12])
+        known = self.mostly(self.choice(keys), [hot], 0.35)
+        return self.mostly(known, [None, 3, 4, 5, -999, 10**12])
 
     def time(self) -> datetime:
         return datetime(2024, 9, 1) + timedelta(milliseconds=10 * self.randrange(4_000_000_000))
@@ -129,7 +140,8 @@ class _Shop(random.Random):
     def sound_order(self, order_id: int) -> tuple:
         placed, status = self.time(), self.choice(STATUSES)
         shipped = placed + timedelta(hours=self.randrange(90)) if status in STATUSES[1:3] else None
-        delay = self.choice([timedelta(hours=5), timedelta(days=2), timedelta(days=2) + MICROSECOND])
+        two_days = timedelta(days=2)
+        delay = self.choice([timedelta(hours=5), two_days, two_days + MICROSECOND])
         customer = self.mostly(self.choice(CUSTOMER_IDS), [HOT_CUSTOMER], 0.35)
         return order_id, customer, placed, shipped, status, placed + delay
 
@@ -137,21 +149,26 @@ class _Shop(random.Random):
         def email() -> str | None:
             name = "".join(self.choices("ab\U0001f600", [5, 5, 1], k=self.randint(5, 10)))
             address = f"{name}@{self.choice(['x.test', 'y.test'])}"
-            return self.mostly(self.mostly(address, [f" {address.upper()} "]), ODD_EMAILS + ODD_TEXTS, 0.3)
+            as_typed = self.mostly(address, [f" {address.upper()} "])
+            return self.mostly(as_typed, ODD_EMAILS + ODD_TEXTS, 0.3)
 
+        look_alikes = ["u\N{LATIN SMALL LETTER LONG S}", "\N{FULLWIDTH LATIN CAPITAL LETTER U}"]
+        odd_countries = [*ODD_TEXTS, " de", *look_alikes]
         rows = [
             (
                 customer_id,
                 email(),
-                self.mostly(self.choice(["IN", "US"]), [*ODD_TEXTS, " de", "u\u017f", "\uff35"], 0.3),
+                self.mostly(self.choice(["IN", "US"]), odd_countries, 0.3),
                 self.mostly(self.time() - timedelta(days=400), ODD_TIMES),
             )
             for customer_id in CUSTOMER_IDS + self.choices(CUSTOMER_IDS, k=60)
         ]
-        return _table(self.with_repeats(rows), customer_id=ID, email=TEXT, country=TEXT, created_at=TIME)
+        columns = {"customer_id": ID, "email": TEXT, "country": TEXT, "created_at": TIME}
+        return _table(self.with_repeats(rows), **columns)
 
     def orders(self, sound: list[tuple]) -> pa.Table:
         hot = [self.sound_order(HOT_ORDER) for _ in range(600)]
+        odd_statuses = [*ODD_TEXTS, *STATUSES, "placed ", "INVALID_STATUS"]
         rows = []
         for order_id, customer, placed, shipped, status, loaded in sound + sound[::9] + hot:
             share = 0.004 if loaded.month % 2 else 0.12
@@ -161,7 +178,7 @@ class _Shop(random.Random):
                     self.mostly(customer, [None, 3, 14, 999_999_999], share),
                     self.mostly(placed, ODD_TIMES, share),
                     self.mostly(shipped, [None, placed, placed - MICROSECOND], share),
-                    self.mostly(status, [*ODD_TEXTS, *STATUSES, "placed ", "INVALID_STATUS"], share),
+                    self.mostly(status, odd_statuses, share),
                     self.mostly(loaded, [datetime(2025, 7, 1), datetime(2025, 3, 9, 2, 30)], 0.02),
                 )
             )
@@ -173,7 +190,9 @@ class _Shop(random.Random):
                 self.key(ORDER_IDS, HOT_ORDER),
                 self.key(list(range(130)), HOT_PRODUCT),
                 self.mostly(self.randint(1, 2), [None, 0, -1, 2**31 - 1]),
-                self.mostly(self.choice([9.99, 10.0, 10.01, 10.02, self.randrange(4000) / 100]), ODD_NUMBERS),
+                self.mostly(
+                    self.choice([9.99, 10.0, 10.01, 10.02, self.randrange(4000) / 100]), ODD_NUMBERS
+                ),
             )
             for _ in range(2400)
         ]
@@ -193,7 +212,7 @@ class _Shop(random.Random):
             )
             for number, (order_id, *_, loaded) in enumerate(self.choices(orders, k=1100))
         ]
-        columns = {"payment_id": ID, "order_id": ID, "amount": DOUBLE, "method": TEXT, "paid_at": TIME}
+        columns = dict(payment_id=ID, order_id=ID, amount=DOUBLE, method=TEXT, paid_at=TIME)
         zeros = [(2000, None, zero, None, None) for zero in (0.0, -0.0, nan, nan)]
         return _table(self.with_repeats(rows + zeros), **columns)
 
@@ -211,10 +230,13 @@ class _Shop(random.Random):
             "retired_on": (pa.date32(), [None]),
             "barcode": (pa.binary(), [None, b"", b"\xff", b"\xfe"]),
             "tags": (pa.list_(TEXT), [None, [], [None], ["a, b"], ["a", "b"], [None, "", "", "b"]]),
-            "attributes": (pa.list_(attribute), [None, [], [None], [("size", None), ("size", "M")]]),
-            "dimensions": (pa.struct(sides), [None, (None, None, None), (9, 1, None), (10, 1, None)]),
+            "attributes": (
+                pa.list_(attribute),
+                [None, [], [None], [("size", None), ("size", "M")]],
+            ),
+            "dimensions": (pa.struct(sides), [None, (None,) * 3, (9, 1, None), (10, 1, None)]),
         }
-        rows = [(number, *(self.choice(pool) for _, pool in pools.values())) for number in range(120)]
+        rows = [(key, *(self.choice(pool) for _, pool in pools.values())) for key in range(120)]
         return _table(rows, product_id=ID, **{name: kind for name, (kind, _) in pools.items()})
 
     def feed(self, orders: list[tuple]) -> pa.Table:
@@ -227,7 +249,8 @@ class _Shop(random.Random):
             clocks[source] += self.choice(pauses)
             fields = ["" if cell is None else str(cell).partition(".")[0] for cell in order]
             line = ",".join(self.mostly(field, ODD_FIELDS, 0.1) for field in fields)
-            rows.append((line_id, source, clocks[source], self.mostly(line, [None, "", ",,,,,", line + ","])))
+            as_landed = self.mostly(line, [None, "", ",,,,,", line + ","])
+            rows.append((line_id, source, clocks[source], as_landed))
         return _table(rows, line_id=ID, source_name=TEXT, received_at=TIME, raw_line=TEXT)
 
     def reviews(self) -> pa.Table:
@@ -269,7 +292,12 @@ def _rules() -> pa.Table:
         ("retail_orders", "order_id", "allowed", {"allowed_values": ["1"]}),
         ("retail_orders", "status", "between", {"low": 1.0}),
         ("retail_orders", "shipped_date", "not_before", {"other_column": "order_date"}),
-        ("retail_orders", "load_ts", "not_before", {"other_table": "x", "other_column": "order_date"}),
+        (
+            "retail_orders",
+            "load_ts",
+            "not_before",
+            {"other_table": "x", "other_column": "order_date"},
+        ),
         ("retail_orders", "shipped_date", "not_before", {"other_column": "status"}),
         ("retail_orders", "shipped_date", "not_before", {}),
         ("retail_products", "launched_on", "not_before", {"other_column": "retired_on"}),
@@ -284,7 +312,8 @@ def _rules() -> pa.Table:
         ("baseline_orders", "order_id", "unique", {}),
         ("retail_orders", "order_id", "UNIQUE", {}),
     ]
-    for column, other in [("order_id", "order_id"), ("amount", "unit_price"), ("order_id", "quantity")]:
+    links = [("order_id", "order_id"), ("amount", "unit_price"), ("order_id", "quantity")]
+    for column, other in links:
         parent = {"other_table": "retail_order_items", "other_column": other}
         rules.append(("retail_payments", column, "references", parent))
     columns = {
@@ -305,7 +334,12 @@ def _fields() -> pa.Table:
         ("retail_orders", "status", "string", False),
         ("retail_orders", "Status", "string", False),
         ("retail_orders", "order_id", "BIGINT", True),
-        ("retail_products", "attributes", "array<struct<attr_name:string,attr_value:string>>", False),
+        (
+            "retail_products",
+            "attributes",
+            "array<struct<attr_name:string,attr_value:string>>",
+            False,
+        ),
         ("baseline_orders", "order_id", "bigint", True),
     ]
     texts = dict.fromkeys(["table_name", "column_name", "data_type"], TEXT)
@@ -314,7 +348,8 @@ def _fields() -> pa.Table:
 
 
 def _defect_log() -> pa.Table:
-    entry = ("defect_001", "orders", "a,b", "null_customer_id", 100, "run_001", datetime(2025, 1, 1))
+    injected_at = datetime(2025, 1, 1)
+    entry = ("defect_001", "orders", "a,b", "null_customer_id", 100, "run_001", injected_at)
     texts = dict.fromkeys(["defect_id", "table_name", "column_name", "defect_type"], TEXT)
     rest = {"affected_row_count": pa.int32(), "injection_run_id": TEXT, "injected_at": TIME}
     return _table([entry, entry], **texts, **rest)

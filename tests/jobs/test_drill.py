@@ -77,7 +77,7 @@ def test_defects_trip_more_checks_than_they_aim_at(drill):
         ("payments", "amount", 0, 9950, "50.0", "149.49", ("100.0", 3)),
     ],
 )
-def test_stored_profiles_show_the_damage(drill, table_name, column, nulls, distinct, low, high, top):
+def test_profiles_show_the_damage(drill, table_name, column, nulls, distinct, low, high, top):
     profiles = keyed(drill.namespace.read(PROFILE_TABLE), "table_name", "column_name")
     found = profiles[copy_name(table_name), column]
     assert (found.null_count, found.distinct_count) == (nulls, distinct)
@@ -89,7 +89,8 @@ def test_verification_names_what_is_wrong(spark, small_shop, table):
     drill.inject()
     small_shop.replace(PROFILE_TABLE, table("a int"))
     small_shop.replace("order_items", small_shop.read("order_items_defective"))
-    small_shop.replace(MANIFEST_TABLE, small_shop.read(MANIFEST_TABLE).where("column_name <> 'email'"))
+    manifest = small_shop.read(MANIFEST_TABLE)
+    small_shop.replace(MANIFEST_TABLE, manifest.where("column_name <> 'email'"))
     with pytest.raises(VerificationError, match="order_items has 200 .* lacks malformed_email"):
         drill.verify()
 

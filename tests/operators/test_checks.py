@@ -35,7 +35,10 @@ def test_conditions_may_be_text_or_columns_and_null_is_no_violation(table):
 
 @pytest.mark.parametrize(("ignore_nulls", "orphans"), [(False, [None, 3, 3]), (True, [3, 3])])
 def test_null_keys_are_orphans_unless_ignored(table, ignore_nulls, orphans):
-    tables = {"child": table("parent_id int", 1, 3, 3, None), "parent": table("id bigint", 1, 1, None)}
+    tables = {
+        "child": table("parent_id int", 1, 3, 3, None),
+        "parent": table("id bigint", 1, 1, None),
+    }
     assert [key for (key,) in rows_of(orphan_rows(tables, RELATION, ignore_nulls))] == orphans
     counted = count_orphans(tables, [RELATION], ignore_nulls).first()
     assert counted[3:] == (4, len(orphans), 1, 1, False)
@@ -113,7 +116,8 @@ def test_upsert_takes_null_values_for_equal(table):
 
 def test_drift_runs_from_zero_to_one_and_needs_both_sides(table):
     months = [(1, None, 1.0), (2, None, 1.0), (3, "new", 0.5), (4, None, nan)]
-    rows = table("at timestamp_ntz, kind string, x double", *[(datetime(2025, m, 1), *r) for m, *r in months])
+    dated = [(datetime(2025, month, 1), kind, x) for month, kind, x in months]
+    rows = table("at timestamp_ntz, kind string, x double", *dated)
     assert rows_of(monthly_drift(rows, "at", datetime(2025, 2, 1), "kind", "x")) == [
         (date(2025, 2, 1), 1, 0.0, 0.0),
         (date(2025, 3, 1), 1, 1.0, 1.0),

@@ -32,7 +32,8 @@ def test_candidate_keys_equal_those_of_an_exhaustive_search(table, sizes):
 
 
 def test_dependencies_skip_null_determinants_but_count_null_dependents(table):
-    rows = table("a int, b string", (1, "x"), (1, "x"), (1, None), (2, "x"), (None, "y"), (None, "z"))
+    pairs = [(1, "x"), (1, "x"), (1, None), (2, "x"), (None, "y"), (None, "z")]
+    rows = table("a int, b string", *pairs)
     assert rows_of(functional_dependencies(rows)) == [
         ("a", "b", 4, 2, 1, 1, False),
         ("b", "a", 5, 3, 1, 1, False),
@@ -43,7 +44,8 @@ def test_dependencies_skip_null_determinants_but_count_null_dependents(table):
 
 def test_inclusions_among_more_columns_than_one_mask_holds(spark):
     wide = spark.range(10).selectExpr(*[f"id + {100 * n} AS c{n}" for n in range(70)])
-    found = keyed(inclusions({"wide": wide, "parent": spark.range(6300, 6600)}), "child_column", "parent_column")
+    tables = {"wide": wide, "parent": spark.range(6300, 6600)}
+    found = keyed(inclusions(tables), "child_column", "parent_column")
     assert {child for child, _ in found} == {"c63", "c64", "c65", "id"}
     assert found["c64", "id"].is_candidate and not found["id", "c64"].is_candidate
 
@@ -61,4 +63,5 @@ def test_emails_link_through_chains_of_single_edits_only(table):
         8: None,
     }
     accounts = table("id int, email string", *emails.items(), (3, emails[7]), (4, emails[4]))
-    assert rows_of(cluster_by_email(accounts, "id", "email")) == [(key, 1, 4) for key in (1, 2, 3, 7)]
+    clusters = cluster_by_email(accounts, "id", "email")
+    assert rows_of(clusters) == [(key, 1, 4) for key in (1, 2, 3, 7)]

@@ -40,15 +40,18 @@ def test_negative_windows_are_rejected(offset, count):
 @pytest.mark.usefixtures("as_if_large")
 def test_the_lowest_keys_of_a_large_table_are_exact(spark):
     rows = spark.range(200_000).selectExpr("id * 7919 % 100000 AS k")
-    assert KeyOrder(rows, "k", depth=150).spans([KeyWindow(50, 100)]) == [KeySpan(50, 149, 100, 200)]
+    spans = KeyOrder(rows, "k", depth=150).spans([KeyWindow(50, 100)])
+    assert spans == [KeySpan(50, 149, 100, 200)]
 
 
 def test_keys_of_any_ordered_type_can_be_hit(table):
+    times = [(datetime(2024, 3, 10, hour), 1) for hour in (1, 2, 3)]
     tables = {
         "words": table("k string, v int", ("it's", 1), ("a", 1), ("z", 1)),
-        "times": table("k timestamp_ntz, v int", *[(datetime(2024, 3, 10, h), 1) for h in (1, 2, 3)]),
+        "times": table("k timestamp_ntz, v int", *times),
     }
-    aims = [(Defect(name, "zero", name, "k", set_value("v", 0)), KeyWindow(1, 1)) for name in tables]
+    zero = set_value("v", 0)
+    aims = [(Defect(name, "zero", name, "k", zero), KeyWindow(1, 1)) for name in tables]
     for rows in Injection.plan(tables, aims).damaged().values():
         assert [value for _, value in rows_of(rows)] == [1, 0, 1]
 

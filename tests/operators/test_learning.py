@@ -45,7 +45,8 @@ def test_volume_model_is_not_moved_by_a_sale_and_an_outage(table):
         return table("day date, volume bigint", *rows)
 
     judged = VolumeModel.fit(volumes(range(200))).judge(volumes(range(200, 214))).collect()
-    assert [row.expected for row in judged] == pytest.approx(list(map(usual, range(200, 214))), 0.01)
+    wanted = [usual(day_no) for day_no in range(200, 214)]
+    assert [row.expected for row in judged] == pytest.approx(wanted, rel=0.01)
     assert [row.volume for row in judged if row.alert] == [0]
 
 

@@ -26,7 +26,7 @@ def test_an_empty_table_still_has_a_row_per_column(table):
 
 
 def test_nulls_zeros_and_look_alikes(table):
-    rows = [(None, "<NULL>", 0.0, 2), (None, None, -0.0, 10), (None, "", nan, 10), (None, "", None, 2)]
+    rows = zip([None] * 4, ["<NULL>", None, "", ""], [0.0, -0.0, nan, None], [2, 10, 10, 2])
     found = profile(table("nothing date, text string, number double, whole int", *rows))
     assert found["nothing"][3:10] == (4, 4, 100.0, 0, None, None, [("<NULL>", 4)])
     assert found["text"][4:10] == (1, 25.0, 2, None, None, [("", 2), ("<NULL>", 1), ("<NULL>", 1)])

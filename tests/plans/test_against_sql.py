@@ -29,7 +29,8 @@ def results(request, spark, sample_folder, awkward_folder):
         result = PLANS[name](session, folders[shop])
         return result.columns, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["shop"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -98,7 +98,8 @@ def test_readable_rules_explain_later_verdicts(spark, sample_folder):
         """SELECT count(DISTINCT order_id) FROM order_reviews SEMI JOIN retail_orders
            USING (order_id) WHERE is_bad AND reviewed_at >= '2025-07-01'""",
     )
-    caught, false_alarms = (sum(rule[count] for rule in rules) for count in ("test_bad", "test_good"))
+    caught = sum(rule.test_bad for rule in rules)
+    false_alarms = sum(rule.test_good for rule in rules)
     assert 3 <= len(rules) <= 15 and all(rule.rule_text.count(" AND ") <= 1 for rule in rules)
     assert caught / (caught + false_alarms) >= 0.8 and caught / bad_orders >= 0.8
 
@@ -146,7 +147,8 @@ def test_expected_volume_ignores_the_days_it_predicts(spark, awkward_folder, alt
         return order | {"order_date": datetime(2025, 10, 1)} if is_predicted else order
 
     def predictions(folder):
-        return rows_of(expectations.learn_expected_volume(spark, folder).drop("actual_orders", "alert"))
+        days = expectations.learn_expected_volume(spark, folder)
+        return rows_of(days.drop("actual_orders", "alert"))
 
     moved = altered(awkward_folder, "retail_orders", move_if_predicted)
     assert predictions(moved) == predictions(awkward_folder)

@@ -14,7 +14,8 @@ SMALL = RowCounts(customers=100, orders=250, order_items=500, payments=250)
 
 
 def test_first_rows(spark):
-    tables = {name: rows_of(rows) for name, rows in generate_shop(spark, RowCounts(2, 2, 2, 2)).items()}
+    generated = generate_shop(spark, RowCounts(2, 2, 2, 2))
+    tables = {name: rows_of(rows) for name, rows in generated.items()}
     day2, day3 = datetime(2024, 1, 2), datetime(2024, 1, 3)
     assert tables == {
         "customers": [
@@ -49,7 +50,8 @@ def test_prices_equal_their_two_decimal_amounts_across_tasks(spark):
 
 
 def test_zoned_times_show_the_same_wall_clock(spark):
-    plain, zoned = (generate_shop(spark, SMALL, kind)["orders"] for kind in ("timestamp_ntz", "timestamp"))
+    plain = generate_shop(spark, SMALL)["orders"]
+    zoned = generate_shop(spark, SMALL, time_type="timestamp")["orders"]
     assert dict(zoned.dtypes)["load_ts"] == "timestamp"
     as_text = ["string(order_date)", "string(shipped_date)", "string(load_ts)"]
     assert rows_of(zoned.selectExpr(*as_text)) == rows_of(plain.selectExpr(*as_text))

@@ -84,7 +84,8 @@ def test_late_rows_count_in_their_windows(run_with_crash, table):
 
 def test_a_late_line_joins_two_spells(run_with_crash, table):
     def make_job(namespace):
-        return ActivitySpells(namespace, "spells", "source", "at", timedelta(hours=6), {"n": "true"})
+        max_pause = timedelta(hours=6)
+        return ActivitySpells(namespace, "spells", "source", "at", max_pause, {"n": "true"})
 
     schema = "source string, at timestamp_ntz"
     first = table(schema, ("web", hour(0)), ("web", hour(12)), ("web", hour(18.5)))
