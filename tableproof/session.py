@@ -20,6 +20,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every Column call makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The default of 100 classes is less than one multi-table job generates.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Jobs add no jars, and without isolation a restarted stream reuses its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -34,6 +38,8 @@ def start_session(local_cores: int | None = None, memory: str = "4g") -> SparkSe
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.driver.memory": memory,
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
         }
     return SparkSession.builder.appName("tableproof").config(map=settings).getOrCreate()
 

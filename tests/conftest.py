@@ -19,6 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """The time zone has daylight saving, so that any dependence on it shows."""
     settings = DEFAULT_SETTINGS | {
         "spark.driver.memory": "4g",
+        # Test queries end before an optimising compiler would pay off.
+        "spark.driver.defaultJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
