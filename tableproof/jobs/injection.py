@@ -23,8 +23,8 @@ class InjectionJob:
     """One run of some defects against some tables. The inputs are never written to.
 
     The defects are located when the job is created, so a table that is missing or too small
-    fails before anything is stored. The manifest is appended last: a run that appears in it has
-    stored all its copies.
+    fails before anything is stored. `execute` and `resume` append the manifest last, so a run
+    that they recorded has stored all its copies.
     """
 
     def __init__(

@@ -24,15 +24,7 @@ _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def number_rows(rows: DataFrame, order: str, position: str) -> DataFrame:
     """Add `position`, counting from 0 in ascending `order`, whose values must be distinct."""
-    ranged = materialize(
-        rows.repartitionByRange(quoted(order))
-        .sortWithinPartitions(quoted(order))
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _range",
-            f"monotonically_increasing_id() % {2**_ROW_BITS} AS _row",
-        )
-    )
+    ranged = _in_ranges(rows, [order], _row=f"monotonically_increasing_id() % {2**_ROW_BITS}")
     sizes = [size or 0 for size in _per_range(ranged, "count(*)")]
     starts = literal(list(accumulate(sizes, initial=0)))
     return ranged.withColumn(position, F.expr(f"{starts}[_range] + _row")).drop("_range", "_row")
@@ -58,8 +50,8 @@ def running_totals(
     `w_before` sums the rows with a lower `order`, and `w_total` the whole group. There may be
     any number of groups, of any size; null is a group like any other.
     """
-    group = ", ".join(map(quoted, by))
-    pieces = _in_ranges(rows, [*by, order]).selectExpr("*", f"struct({group}) AS _group")
+    group = f"struct({', '.join(map(quoted, by))})" if by else "0"
+    pieces = _in_ranges(rows, [*by, order], _group=group)
     earlier_pieces = f"OVER (PARTITION BY _group ORDER BY _range {_EARLIER_ROWS})"
     earlier_rows = f"OVER (PARTITION BY _group, _range ORDER BY {quoted(order)} {_EARLIER_ROWS})"
     sums, carries, completed = {}, {}, {}
@@ -98,9 +90,11 @@ def exact_percentiles(
     return totals.groupBy(*map(quoted, by)).agg(*named(**picks, row_count="sum(row_count)"))
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    ranged = rows.repartitionByRange(*map(quoted, order))
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+def _in_ranges(rows: DataFrame, order: Sequence[str], **extra: str) -> DataFrame:
+    """Store the rows sorted, each with the number of its `_range` and any extra columns."""
+    columns = [quoted(name) for name in order]
+    ranged = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return materialize(ranged.select("*", *named(_range="spark_partition_id()", **extra)))
 
 
 def _per_range(ranged: DataFrame, aggregate: str) -> list:

@@ -39,7 +39,7 @@ def column_statistics(
     Besides `PROFILE_MEASURES` it gives `top_count`, the rows of the most frequent value, and
     `top_rows`, those of the `top` most frequent together. Null competes as a value in both.
     """
-    stack = ColumnStack(tables, carry=by)
+    stack = ColumnStack(tables, carry=by, digest_long=True)
     frequencies = stack.frequencies(by) if by else stack.padded(stack.frequencies())
     summary = _summarise(stack, frequencies, by, top).drop("lowest_top_count")
     return stack.described(summary, "column_position", "data_type")

@@ -86,5 +86,5 @@ def compare_columns(baseline: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def _paired_frequencies(overlays: Mapping[str, DataFrame]) -> tuple[ColumnStack, DataFrame]:
-    stack = ColumnStack(overlays, carry=["_before", "_after"])
+    stack = ColumnStack(overlays, carry=["_before", "_after"], digest_long=True)
     return stack, stack.padded(stack.frequencies(before="sum(_before)", after="sum(_after)"))

@@ -14,6 +14,8 @@ TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 # The types whose minimum and maximum say something about a column.
 BOUNDED_TYPES = (T.NumericType, T.DateType, *TIME_TYPES)
 
+_DIGEST_LENGTH = 64
+
 
 @dataclass(frozen=True)
 class StackedColumn:
@@ -34,10 +36,15 @@ class ColumnStack:
     `['a', 'b']`, -0.0 equals 0.0, and 2 comes before 10. Only the few values that a report
     shows are ever turned into text.
 
-    The `carry` columns are not stacked but repeated beside each cell of their row.
+    The `carry` columns are not stacked but repeated beside each cell of their row. A caller
+    that shows no values can set `digest_long`: long texts and byte strings then travel as the
+    SHA-256 of their whole content.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> None:
+    def __init__(
+        self, tables: Mapping[str, DataFrame], carry: Sequence[str] = (), digest_long: bool = False
+    ) -> None:
+        self._digest_long = digest_long
         self.columns: list[StackedColumn] = []
         self.slots: dict[T.DataType, str] = {}
         self.cells = union_all(self._stack(name, rows, carry) for name, rows in tables.items())
@@ -107,6 +114,8 @@ class ColumnStack:
                 carried.append(f"{positional[index]} AS {quoted(field.name)}")
                 continue
             value, kind = _groupable(positional[index], field.dataType)
+            if self._digest_long:
+                value = _digest_if_long(value, kind)
             slot = self.slots.setdefault(kind, f"_slot_{len(self.slots)}")
             cells.append((len(self.columns), slot, value))
             is_bounded = isinstance(field.dataType, BOUNDED_TYPES)
@@ -138,3 +147,11 @@ def _groupable(value: str, kind: T.DataType) -> tuple[str, T.DataType]:
     if isinstance(kind, (T.StringType, T.NullType)):
         return f"CAST({value} AS STRING COLLATE UTF8_BINARY)", T.StringType()
     return value, kind
+
+
+def _digest_if_long(value: str, kind: T.DataType) -> str:
+    """What is left as it is must be shorter than a digest, so that it cannot equal one."""
+    if not isinstance(kind, (T.StringType, T.BinaryType)):
+        return value
+    digest = f"CAST(sha2({value}, 256) AS {kind.simpleString()})"
+    return f"if(octet_length({value}) >= {_DIGEST_LENGTH}, {digest}, {value})"

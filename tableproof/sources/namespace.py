@@ -17,14 +17,15 @@ from tableproof.functions.expressions import literal, quoted
 from tableproof.session import concurrently
 from tableproof.sources import files
 from tableproof.sources.scratch import unused_path
+from tableproof.sources.values import small_table
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
 # Formats that are plain files. Any other is taken to commit a replacement atomically itself.
 FILE_FORMATS = ("parquet", "orc")
 
-_LABEL_PROPERTY = "tableproof.label"
-_FORMAT_PROPERTY = "tableproof.format"
+_PROPERTY_PREFIX = "tableproof."
+_BY_PARTITION = {"partitionOverwriteMode": "dynamic"}
 
 
 class Namespace:
@@ -33,7 +34,7 @@ class Namespace:
     A table of plain files is replaced by writing a new folder and then pointing the catalog
     at it. Readers therefore never see half a table, a stopped job leaves the earlier table
     in place, and a query may replace a table that it reads. Of the versions that it wrote
-    itself, a `Namespace` keeps the last two. It deletes nothing that other runs wrote;
+    itself, a `Namespace` keeps the last two. It leaves the versions of other runs alone;
     `superseded_folders` lists those for whoever manages retention.
     """
 
@@ -142,11 +143,7 @@ class Namespace:
         else:
             writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
             writer.saveAsTable(identifier, mode="overwrite")
-        self.spark.sql(
-            f"ALTER TABLE {identifier} SET TBLPROPERTIES ("
-            f"'{_LABEL_PROPERTY}' = {literal(label or '')},"
-            f"'{_FORMAT_PROPERTY}' = {literal(self.table_format)})"
-        )
+        self._set_properties(table, label=label or "", format=self.table_format)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name.
@@ -176,27 +173,23 @@ class Namespace:
         Spark stages the new files and moves them in on commit, so repeating a call never
         doubles rows and a partition is not visible until it is complete.
         """
-        if self.has(table):
-            aligned = rows.select(*map(quoted, self.read(table).columns))
-            writer = aligned.write.option("partitionOverwriteMode", "dynamic")
-            writer.insertInto(self.identifier(table), overwrite=True)
-            self.spark.catalog.refreshTable(self.identifier(table))
+        if not self.has(table):
+            self._create_partitioned(table, rows, column)
             return
-        writer = rows.write.format(self.table_format).partitionBy(column)
-        if self.table_format in FILE_FORMATS:
-            folder = self._new_folder(table)
-            writer.save(folder)
-            self._register(table, folder, rows.schema, column)
-        else:
-            writer.saveAsTable(self.identifier(table))
+        # Spark takes the overwrite mode from the table, and by default would clear all of it.
+        if self._properties(table).get("partitioned_by") != column:
+            raise ValueError(f"table {table} was not created to be replaced by {column}")
+        aligned = rows.select(*map(quoted, self.read(table).columns))
+        aligned.write.options(**_BY_PARTITION).insertInto(self.identifier(table), overwrite=True)
+        self.spark.catalog.refreshTable(self.identifier(table))
 
     def empty_partition(self, table: str, column: str, value: object) -> None:
         """Replace one partition with no rows."""
-        nothing = self.spark.createDataFrame([], self.read(table).drop(column).schema)
+        nothing = small_table(self.spark, [], self.read(table).drop(column).schema)
         partition = f"PARTITION ({quoted(column)} = {literal(value)})"
         self.spark.sql(
             f"INSERT OVERWRITE {self.identifier(table)} {partition} SELECT * FROM {{nothing}}",
-            nothing=nothing.limit(0),
+            nothing=nothing,
         )
 
     def superseded_folders(self) -> list[str]:
@@ -214,14 +207,21 @@ class Namespace:
         return found
 
     def _properties(self, table: str) -> dict[str, str]:
+        """What `_set_properties` noted about a table; nothing if the table is missing."""
         if not self.has(table):
             return {}
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(table)}").collect())
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier(table)}").collect()
+        own = [(key, value) for key, value in listed if key.startswith(_PROPERTY_PREFIX)]
+        return {key.removeprefix(_PROPERTY_PREFIX): value for key, value in own}
+
+    def _set_properties(self, table: str, **properties: str) -> None:
+        pairs = _pairs(properties, _PROPERTY_PREFIX)
+        self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET TBLPROPERTIES ({pairs})")
 
     def _point_at(self, table: str, folder: str, rows: DataFrame) -> None:
         """Switch a table to a folder: in one catalog step, unless its definition changes."""
         identifier = self.identifier(table)
-        same_format = self._properties(table).get(_FORMAT_PROPERTY) == self.table_format
+        same_format = self._properties(table).get("format") == self.table_format
         if same_format and self.read(table).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {literal(folder)}")
             self.spark.catalog.refreshTable(identifier)
@@ -229,16 +229,29 @@ class Namespace:
             self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
             self._register(table, folder, rows.schema)
 
+    def _create_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
+        writer = rows.write.format(self.table_format).partitionBy(column)
+        if self.table_format in FILE_FORMATS:
+            folder = self._new_folder(table)
+            writer.save(folder)
+            self._register(table, folder, rows.schema, column)
+        else:
+            writer.saveAsTable(self.identifier(table), **_BY_PARTITION)
+            self._set_properties(table, partitioned_by=column)
+
     def _register(
         self, table: str, folder: str, schema: StructType, partition_column: str | None = None
     ) -> None:
         identifier = self.identifier(table)
-        layout = f"PARTITIONED BY ({quoted(partition_column)})" if partition_column else ""
-        self.spark.sql(
-            f"CREATE TABLE {identifier} ({schema.toNullable().toDDL()})"
-            f" USING {self.table_format} OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" {layout} LOCATION {literal(folder)}"
-        )
+        clauses = [f"USING {self.table_format}", f"LOCATION {literal(folder)}"]
+        if partition_column:
+            clauses += [
+                f"PARTITIONED BY ({quoted(partition_column)})",
+                f"OPTIONS ({_pairs(_BY_PARTITION)})",
+                f"TBLPROPERTIES ({_pairs({'partitioned_by': partition_column}, _PROPERTY_PREFIX)})",
+            ]
+        columns = schema.toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {identifier} ({columns}) {' '.join(clauses)}")
         if partition_column:
             self.spark.catalog.recoverPartitions(identifier)
 
@@ -251,3 +264,7 @@ class Namespace:
                 reader = self.spark.read.format(self.table_format).option("mergeSchema", "true")
                 column = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
                 self._register(table, folder, reader.load(folder).schema, column)
+
+
+def _pairs(values: Mapping[str, str], prefix: str = "") -> str:
+    return ", ".join(f"{literal(prefix + key)} = {literal(value)}" for key, value in values.items())

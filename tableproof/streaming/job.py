@@ -14,6 +14,8 @@ from tableproof.operators.joins import is_small, lookup
 from tableproof.session import concurrently
 from tableproof.sources.namespace import Namespace
 
+_SMALL_STATE_PARTITIONS = 4
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint in one namespace.
@@ -30,7 +32,11 @@ class StreamJob(ABC):
 
     def query_settings(self) -> dict[str, str]:
         """Settings for this query alone; it copies them from the session as it starts."""
-        return {}
+        if self.output_mode == "complete":
+            # Such a job's state is small, and every state partition is saved with every batch.
+            return {"spark.sql.shuffle.partitions": str(_SMALL_STATE_PARTITIONS)}
+        # Lets a small cached batch shrink to few partitions, and so to few files.
+        return {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""

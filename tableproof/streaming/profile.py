@@ -45,7 +45,7 @@ class RunningProfile(StreamJob):
         repeated. A value is therefore new exactly if it was first and last seen at one time.
         """
         rows = stream.selectExpr("0L AS _row", "*", "current_timestamp() AS _batch_time")
-        self._stack = ColumnStack({self.name: rows}, carry=["_batch_time"])
+        self._stack = ColumnStack({self.name: rows}, carry=["_batch_time"], digest_long=True)
         return self._stack.frequencies(
             row_count="count(*)", is_new="int(min(_batch_time) = max(_batch_time))"
         )

@@ -35,10 +35,6 @@ class WindowedChecks(StreamJob):
         self._alert_percent = alert_percent
         self._counted = {"row_count": "true", **checks, "faulty_rows": any_of(checks.values())}
 
-    def query_settings(self) -> dict[str, str]:
-        """Every state partition is saved with every batch, and a calendar needs few of them."""
-        return {"spark.sql.shuffle.partitions": "2"}
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = {name: f"count_if({test})" for name, test in self._counted.items()}
         return stream.groupBy(*named(day=f"date({quoted(self._time)})")).agg(*named(**counts))

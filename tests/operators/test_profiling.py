@@ -1,5 +1,6 @@
 """Profiles of unusual tables."""
 
+from hashlib import sha256
 from math import nan
 
 import pytest
@@ -63,6 +64,14 @@ def test_values_are_compared_in_their_own_type(spark):
     assert found["bytes"].value_distribution == [("FE", 1), ("FF", 1)]
 
 
+def test_long_values_are_told_apart_by_their_last_character_and_from_their_digest(table):
+    long = "word " * 10_000
+    texts = [long + "a", long + "a", long + "b", sha256(f"{long}a".encode()).hexdigest(), None]
+    rows = table("text string, bytes binary", *[(text, text and text.encode()) for text in texts])
+    found = column_statistics({"t": rows}).select("null_count", "distinct_count", "top_count")
+    assert rows_of(found) == [(1, 3, 2)] * 2
+
+
 def test_a_wide_table_is_profiled(spark):
     rows = spark.range(200).selectExpr(*[f"id % {n} AS c{n}" for n in range(1, 121)])
     found = column_statistics({"t": rows}).collect()

@@ -75,6 +75,25 @@ def test_partitions_are_replaced_one_by_one(namespace, table):
     assert rows_of(namespace.read("t").select("p", "a")) == [(1, "a"), (2, "B"), (4, "D")]
 
 
+def test_partitions_of_a_foreign_table_are_not_touched(namespace, table):
+    rows = table("a string, p int", ("a", 1), ("b", 2))
+    rows.write.partitionBy("p").saveAsTable(namespace.identifier("t"))
+    with pytest.raises(ValueError, match="not created to be replaced by p"):
+        namespace.replace_partitions("t", rows.where("p = 2"), "p")
+    assert namespace.read("t").count() == 2
+
+
+def test_other_formats_are_left_to_the_catalog(spark, namespace, table):
+    other = Namespace(spark, namespace.name, table_format="json")
+    other.replace("t", table("old int", 1))
+    other.replace("t", table("a int", 2), label="second")
+    other.append("t", table("b string", "x"))
+    assert rows_of(other.read("t")) == [(None, "x"), (2, None)] and other.label("t") == "second"
+    for rows in ([("a", 1), ("b", 2)], [("B", 2)]):
+        other.replace_partitions("split", table("a string, p int", *rows), "p")
+    assert rows_of(other.read("split")) == [("B", 2), ("a", 1)]
+
+
 def test_missing_and_unsafe_names_are_reported(namespace, table):
     with pytest.raises(MissingTableError, match="payments"):
         namespace.read("payments")
