@@ -109,7 +109,7 @@ class Namespace:
 
     def label(self, table: str) -> str | None:
         """The label given when the table was last replaced, if it exists and has one."""
-        return self._properties(table).get(_LABEL_PROPERTY) or None
+        return self._properties(table).get("label") or None
 
     def attach(self, table: str, path: str) -> None:
         """Register existing Parquet files as a table, without copying them."""
