@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from pathlib import Path
@@ -28,6 +29,8 @@ _STAGES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the settings or the data are at fault."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tableproof").setLevel(logging.INFO)
     try:
         arguments.handler(arguments)
     except (ValueError, OSError, MissingTableError, VerificationError) as error:

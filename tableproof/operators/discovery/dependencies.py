@@ -1,10 +1,12 @@
 """Measuring how nearly one column determines another."""
 
+from collections.abc import Sequence
 from itertools import combinations, permutations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tableproof.functions.expressions import literal, named, one_row_each, record, sum_where
+from tableproof.functions.expressions import literal, named, one_row_each, quoted, record, sum_where
 from tableproof.operators.discovery.repeats import RepeatFinder
 from tableproof.operators.frames import union_all
 
@@ -12,6 +14,13 @@ from tableproof.operators.frames import union_all
 _WORTH_NARROWING = 0.75
 
 
+class _Pair(NamedTuple):
+    """The positions of two columns."""
+
+    determinant: int
+    dependent: int
+
+
 def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) -> DataFrame:
     """One row per ordered pair of columns, `determinant` and `dependent`.
 
@@ -22,48 +31,23 @@ def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) ->
     A value, or pair of values, that occurs once can cause no conflict and win no majority. So
     everything follows from the repeated ones, which are usually few.
     """
-    finder = RepeatFinder(table)
-    positions = finder.all_columns
-    finder.narrow(finder.nearly_unique(list(combinations(positions, 1)), _WORTH_NARROWING))
-    pairs = list(permutations(positions, 2))
-    column_sets = [*combinations(positions, 1), *combinations(positions, 2)]
-    # A column's counts size the groups of all its dependents; a pair's serve both directions.
-    uses = [
-        [no for no, pair in enumerate(pairs) if columns in (pair[:1], tuple(sorted(pair)))]
-        for columns in column_sets
-    ]
-    determinant = f"{literal([first for first, _ in pairs])}[pair_no]"
-    group_value = {f"c{at}": f"if({determinant} = {at}, c{at}, NULL)" for at in positions}
-    is_single = f"set_no < {len(positions)}"
-    repeated_groups = (
-        finder.repeats(column_sets)
-        .selectExpr("*", f"explode({literal(uses)}[set_no]) AS pair_no")
-        .select("pair_no", "set_no", "row_count", *named(**group_value))
-        .where(" OR ".join(f"{column} IS NOT NULL" for column in group_value))
-        .groupBy("pair_no", *group_value)
-        .agg(
-            *named(
-                size=f"max(if({is_single}, row_count, 0))",
-                majority=f"max(if({is_single}, 1, row_count))",
-            )
-        )
-        .select("pair_no", "size", "majority")
-    )
-    filled = table.toDF(*group_value).selectExpr(
-        one_row_each(
-            record(pair_no=str(pair_no), filled=f"count(c{first})")
-            for pair_no, (first, _) in enumerate(pairs)
-        )
+    if len(table.columns) < 2:
+        raise ValueError("a dependency needs two columns")
+    pairs = [_Pair(*positions) for positions in permutations(range(len(table.columns)), 2)]
+    determinants = [table.columns[pair.determinant] for pair in pairs]
+    dependents = [table.columns[pair.dependent] for pair in pairs]
+    filled = one_row_each(
+        record(pair_no=str(pair_no), filled=f"count({quoted(name)})")
+        for pair_no, name in enumerate(determinants)
     )
-    names = [literal([table.columns[index] for index in side]) for side in zip(*pairs)]
     few_exceptions = f"100 * exception_rows <= {max_exception_percent} * row_count"
     return (
-        union_all([repeated_groups, filled])
+        union_all([_groups_of_several(table, pairs), table.selectExpr(filled)])
         .groupBy("pair_no")
         .agg(
             *named(
-                determinant=f"{names[0]}[pair_no]",
-                dependent=f"{names[1]}[pair_no]",
+                determinant=f"{literal(determinants)}[pair_no]",
+                dependent=f"{literal(dependents)}[pair_no]",
                 row_count="sum(filled)",
                 group_count=f"sum(filled) - {sum_where('size - 1')}",
                 conflicting_groups="count_if(majority < size)",
@@ -73,3 +57,33 @@ def functional_dependencies(table: DataFrame, max_exception_percent: int = 1) ->
         .select("*", *named(holds=f"row_count > 0 AND {few_exceptions}"))
         .drop("pair_no")
     )
+
+
+def _groups_of_several(table: DataFrame, pairs: Sequence[_Pair]) -> DataFrame:
+    """Per `pair_no` and repeated determinant value: its `size`, and the `majority` that agrees."""
+    finder = RepeatFinder(table)
+    singles = list(combinations(finder.all_columns, 1))
+    finder.narrow(finder.nearly_unique(singles, _WORTH_NARROWING))
+    column_sets = [*singles, *combinations(finder.all_columns, 2)]
+    # One column's counts size the groups of all its dependents; two columns' serve both ways.
+    served_pairs = [
+        [no for no, pair in enumerate(pairs) if set(columns) in ({pair.determinant}, set(pair))]
+        for columns in column_sets
+    ]
+    determinant = f"{literal([pair.determinant for pair in pairs])}[pair_no]"
+    group_value = {f"c{at}": f"if({determinant} = {at}, c{at}, NULL)" for at in finder.all_columns}
+    is_single = f"set_no < {len(singles)}"
+    return (
+        finder.repeats(column_sets)
+        .selectExpr("*", f"explode({literal(served_pairs)}[set_no]) AS pair_no")
+        .select("pair_no", "set_no", "row_count", *named(**group_value))
+        .where(" OR ".join(f"{column} IS NOT NULL" for column in group_value))
+        .groupBy("pair_no", *group_value)
+        .agg(
+            *named(
+                size=f"max(if({is_single}, row_count, 0))",
+                majority=f"max(if({is_single}, 1, row_count))",
+            )
+        )
+        .select("pair_no", "size", "majority")
+    )

@@ -1,18 +1,12 @@
-"""Discovering candidate keys and foreign keys from values alone."""
+"""Discovering the sets of columns that identify a table's rows."""
 
-import math
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from tableproof.functions.expressions import named
 from tableproof.operators.discovery.repeats import ColumnSet, RepeatFinder
-from tableproof.operators.profiling.scan import columns_of_type
-from tableproof.operators.profiling.stack import ColumnStack
 from tableproof.session import concurrently
 from tableproof.sources.values import small_table
 
@@ -20,7 +14,6 @@ _KEY_SCHEMA = """
     table_name string, key_columns string, column_count int,
     distinct_count bigint, distinct_rows bigint, is_exact boolean
 """
-_MASK_BITS = 64
 
 # A set is counted unless its estimate falls short by more than twelve standard errors.
 _ESTIMATE_MARGIN = 0.85
@@ -32,100 +25,41 @@ def candidate_keys(
     """Every minimal set of columns that tells `min_share` of a table's distinct rows apart.
 
     Null is a value. Sets are tried by rising size and counted exactly. A set is skipped if it
-    contains a key already found, or if a sketch shows that it is nowhere near being one.
+    contains a key already found, or if a sketch shows that it is nowhere near being one. The
+    number of sets doubles with each column, so give a wide table only its plausible columns.
     """
     spark = next(iter(tables.values())).sparkSession
 
     def search(name: str) -> list[tuple]:
-        columns = tables[name].columns
-        rows, keys = _minimal_keys(tables[name], min_share)
+        columns, finder = tables[name].columns, RepeatFinder(tables[name])
+        keys = _minimal_keys(finder, min_share)
+        rows, *counts = finder.distinct_counts([finder.all_columns, *keys])
         return [
             (name, ",".join(columns[index] for index in key), len(key), count, rows, count == rows)
-            for key, count in keys.items()
+            for key, count in zip(keys, counts)
         ]
 
     found = concurrently(spark, search, tables)
     return small_table(spark, [key for keys in found for key in keys], _KEY_SCHEMA)
 
 
-def inclusions(
-    tables: Mapping[str, DataFrame], min_share: Fraction = Fraction(95, 100)
-) -> DataFrame:
-    """For bigint columns of different tables that share a value: how far one contains the other.
-
-    A pair `is_candidate` for a foreign key if the parent holds `min_share` of the child's values
-    and is itself that close to unique.
-
-    Values are shuffled once, to learn the set of columns that each occurs in. Values with the
-    same set are counted together, and only those few sets are expanded into column pairs.
-    """
-    stack = ColumnStack(columns_of_type(tables, LongType))
-    cells = stack.cells.toDF("column_id", "value").where("value IS NOT NULL")
-    masks = ", ".join(
-        f"bit_or(if(column_id div {_MASK_BITS} = {word}, shiftleft(1L, column_id), 0L))"
-        for word in range(math.ceil(len(stack.columns) / _MASK_BITS))
-    )
-    is_member = f"id -> getbit(masks[id div {_MASK_BITS}], id % {_MASK_BITS}) = 1"
-    column_sets = (
-        cells.groupBy("value")
-        .agg(*named(masks=f"array({masks})"))
-        .groupBy("masks")
-        .agg(*named(n="count(*)"))
-        .selectExpr("n", f"filter(sequence(0, {len(stack.columns) - 1}), {is_member}) AS members")
-        .selectExpr("n", "members", "explode(members) AS column_id")
-    )
-    shared = (
-        column_sets.selectExpr("n", "column_id AS child_id", "explode(members) AS parent_id")
-        .groupBy("child_id", "parent_id")
-        .agg(*named(shared_values="sum(n)"))
-    )
-    per_column = (
-        column_sets.groupBy("column_id")
-        .agg(*named(values="sum(n)"))
-        .join(cells.groupBy("column_id").agg(*named(rows="count(*)")), "column_id")
-        .selectExpr("*", stack.attribute("table_name"), stack.attribute("column_name"))
-    )
-    for side in ("child", "parent"):
-        names = [f"{side}_{name}" for name in ("id", "values", "rows", "table", "column")]
-        shared = shared.join(F.broadcast(per_column.toDF(*names)), f"{side}_id")
-    top, bottom = min_share.as_integer_ratio()
-    return shared.where("child_table <> parent_table").selectExpr(
-        "child_table",
-        "child_column",
-        "parent_table",
-        "parent_column",
-        "child_values",
-        "parent_values",
-        "shared_values",
-        "shared_values / child_values AS containment",
-        "parent_values / parent_rows AS parent_uniqueness",
-        f"{bottom} * shared_values >= {top} * child_values"
-        f" AND {bottom} * parent_values >= {top} * parent_rows AS is_candidate",
-    )
-
-
-def _minimal_keys(table: DataFrame, min_share: Fraction) -> tuple[int, dict[ColumnSet, int]]:
-    """The number of distinct rows, and the distinct count of each minimal key."""
-    finder, row_count = RepeatFinder(table), table.count()
-    counts: dict[ColumnSet, int] = {}
-    keys: dict[ColumnSet, int] = {}
-    level = [(position,) for position in finder.all_columns] if row_count else []
+def _minimal_keys(finder: RepeatFinder, min_share: Fraction) -> list[ColumnSet]:
+    keys: list[ColumnSet] = []
+    level = [(position,) for position in finder.all_columns] if finder.row_count else []
     while level:
-        promising = finder.nearly_unique(level, float(min_share) * _ESTIMATE_MARGIN)
-        finder.narrow(promising)
-        uncounted = sorted({finder.all_columns, *promising} - counts.keys()) if promising else []
-        if uncounted:
-            by_set = finder.repeats(uncounted).groupBy("set_no").agg(F.expr("sum(row_count - 1)"))
-            surplus = dict(by_set.collect())
-            counts |= {it: row_count - surplus.get(no, 0) for no, it in enumerate(uncounted)}
-        for columns in promising:
-            if counts[columns] >= min_share * counts[finder.all_columns]:
-                keys[columns] = counts[columns]
-        level = _extensions(set(level) - keys.keys(), len(table.columns))
-    return counts.get(finder.all_columns, 0), keys
+        if promising := finder.nearly_unique(level, float(min_share) * _ESTIMATE_MARGIN):
+            finder.narrow(promising)
+            rows, *counts = finder.distinct_counts([finder.all_columns, *promising])
+            keys += [key for key, count in zip(promising, counts) if count >= min_share * rows]
+        level = _extensions(set(level).difference(keys), len(finder.all_columns))
+    return keys
 
 
 def _extensions(non_keys: set[ColumnSet], column_count: int) -> list[ColumnSet]:
     """The sets that are one column larger and contain no key."""
-    larger = [(*it, added) for it in sorted(non_keys) for added in range(it[-1] + 1, column_count)]
-    return [it for it in larger if non_keys.issuperset(combinations(it, len(it) - 1))]
+    return [
+        (*columns, added)
+        for columns in sorted(non_keys)
+        for added in range(columns[-1] + 1, column_count)
+        if non_keys.issuperset(combinations((*columns, added), len(columns)))
+    ]

@@ -1,6 +1,7 @@
 """Finding the value combinations that repeat, for many sets of a table's columns."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,12 @@ class RepeatFinder:
         self.all_columns = tuple(range(len(table.columns)))
         self._table = table.toDF(*_names(self.all_columns))
         self._narrowed: dict[ColumnSet, DataFrame] = {}
+        self._distinct_counts: dict[ColumnSet, int] = {}
+
+    @cached_property
+    def row_count(self) -> int:
+        """The table's rows, repeats included."""
+        return self._table.count()
 
     def nearly_unique(self, column_sets: Sequence[ColumnSet], share: float) -> list[ColumnSet]:
         """The sets estimated to tell `share` of the distinct rows apart. No row is shuffled."""
@@ -65,6 +72,15 @@ class RepeatFinder:
         )
         return counted.where("row_count > 1")
 
+    def distinct_counts(self, column_sets: Sequence[ColumnSet]) -> list[int]:
+        """The exact number of different combinations of each set. None is counted twice."""
+        if new := sorted(set(column_sets) - self._distinct_counts.keys()):
+            by_set = self.repeats(new).groupBy("set_no").agg(*named(surplus="sum(row_count - 1)"))
+            surplus = dict(by_set.collect())
+            for set_no, columns in enumerate(new):
+                self._distinct_counts[columns] = self.row_count - surplus.get(set_no, 0)
+        return [self._distinct_counts[columns] for columns in column_sets]
+
     def _estimate(self, column_sets: Sequence[ColumnSet]) -> list[int]:
         hashes = ", ".join(row_hash(_names(columns)) for columns in column_sets)
         estimates = dict(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableproof import shop
 from tableproof.operators.discovery.dependencies import functional_dependencies
 from tableproof.operators.discovery.duplicates import cluster_by_email
-from tableproof.operators.discovery.keys import candidate_keys, inclusions
+from tableproof.operators.discovery.inclusions import inclusions
+from tableproof.operators.discovery.keys import candidate_keys
 from tableproof.operators.feeds import infer_field_types
 from tableproof.operators.frames import by_table
 from tableproof.plans.inputs import ALL_TABLES, read_retail

@@ -1,5 +1,6 @@
 """Reading and writing the catalog tables of one schema."""
 
+import logging
 import re
 import time
 import uuid
@@ -19,6 +20,8 @@ from tableproof.sources import files
 from tableproof.sources.scratch import unused_path
 from tableproof.sources.values import small_table
 
+_log = logging.getLogger(__name__)
+
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 
 # Formats that are plain files. Any other is taken to commit a replacement atomically itself.
@@ -63,6 +66,7 @@ class Namespace:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace._schema} {place}")
         if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
             namespace._register_finished_tables()
+        _log.info("namespace %s is at %s", name, namespace.location)
         return namespace
 
     @classmethod
@@ -144,6 +148,7 @@ class Namespace:
             writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
             writer.saveAsTable(identifier, mode="overwrite")
         self._set_properties(table, label=label or "", format=self.table_format)
+        _log.info("stored %s.%s", self.name, table)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name.
@@ -166,6 +171,7 @@ class Namespace:
             self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD COLUMNS ({columns})")
         aligned.write.insertInto(self.identifier(table))
         self.spark.catalog.refreshTable(self.identifier(table))
+        _log.info("appended to %s.%s", self.name, table)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` has values for, and keep all others.

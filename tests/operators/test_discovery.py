@@ -8,7 +8,8 @@ import pytest
 
 from tableproof.operators.discovery.dependencies import functional_dependencies
 from tableproof.operators.discovery.duplicates import cluster_by_email
-from tableproof.operators.discovery.keys import candidate_keys, inclusions
+from tableproof.operators.discovery.inclusions import inclusions
+from tableproof.operators.discovery.keys import candidate_keys
 from tests.support import keyed, rows_of
 
 
