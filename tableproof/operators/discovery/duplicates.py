@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tableproof.functions.expressions import named, quoted
+from tableproof.functions.expressions import named, one_row_each, quoted, record
 from tableproof.functions.text import lower_ascii
 from tableproof.operators.components import connected_components
 from tableproof.operators.joins import lookup, rows_that_may_repeat
@@ -43,10 +43,42 @@ def _near_links(addresses: DataFrame) -> DataFrame:
     addresses are distinct, so a stem has at most one per position and character.
     """
     without_character = "concat(left(address, position - 1), substring(address, position + 1))"
-    stems = addresses.selectExpr(
-        "*", "explode(sequence(0, instr(address, '@') - 1)) AS position"
-    ).selectExpr("first_id", "position", f"{without_character} AS stem")
+    stems = _possible_edits(addresses).selectExpr(
+        "first_id", "position", f"{without_character} AS stem"
+    )
     shorter = "min(if(position = 0, first_id, NULL)) OVER (PARTITION BY stem)"
     same_length = "min(first_id) OVER (PARTITION BY stem, position)"
-    shared_stems = rows_that_may_repeat(stems, ["stem"])
-    return shared_stems.selectExpr("first_id", f"coalesce({shorter}, {same_length}) AS partner")
+    return stems.selectExpr("first_id", f"coalesce({shorter}, {same_length}) AS partner")
+
+
+def _possible_edits(addresses: DataFrame) -> DataFrame:
+    """Each address with every `position` at which it could differ from another.
+
+    One edit leaves one half of the longer name intact. So a half needs trying only if some other
+    address, as long or one shorter, shares the other half. Most addresses share neither.
+    """
+
+    def halves(longer_length: str, is_longer: bool) -> list[str]:
+        middle = f"int(({longer_length}) div 2)"
+        edits_by_intact_half = {
+            f"left(name, {middle})": (f"{middle} + 1", longer_length),
+            f"right(name, {longer_length} - {middle})": ("1", middle),
+        }
+        return [
+            record(
+                longer_length=longer_length,
+                side=str(side),
+                half=half,
+                first=first if is_longer else "0",
+                last=last if is_longer else "0",
+            )
+            for side, (half, (first, last)) in enumerate(edits_by_intact_half.items())
+        ]
+
+    roles = halves("length(name)", is_longer=True) + halves("length(name) + 1", is_longer=False)
+    parts = named(
+        name="substring_index(address, '@', 1)", domain="substring_index(address, '@', -1)"
+    )
+    split = addresses.select("*", *parts).selectExpr("*", one_row_each(roles))
+    sharing = rows_that_may_repeat(split, ["domain", "longer_length", "side", "half"])
+    return sharing.selectExpr("first_id", "address", "explode(sequence(first, last)) AS position")

@@ -51,6 +51,27 @@ def test_inclusions_among_more_columns_than_one_mask_holds(spark):
     assert found["c64", "id"].is_candidate and not found["id", "c64"].is_candidate
 
 
+def test_email_clusters_equal_those_from_comparing_all_pairs(table):
+    def is_one_edit_apart(a, b):
+        short, long = sorted((a, b), key=len)
+        if len(short) == len(long):
+            return sum(x != y for x, y in zip(short, long)) <= 1
+        return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+    draw = random.Random(3)
+    names = ["".join(draw.choices("abc", k=draw.randint(6, 9))) for _ in range(500)]
+    clusters = [{key} for key in range(len(names))]
+    for a, b in combinations(range(len(names)), 2):
+        if is_one_edit_apart(names[a], names[b]):
+            for key in (merged := clusters[a] | clusters[b]):
+                clusters[key] = merged
+    expected = [(key, min(own), len(own)) for key, own in enumerate(clusters) if len(own) > 1]
+    # Addresses made up for the test.
+    accounts = table("id int, email string", *enumerate(f"{name}@x.test" for name in names))
+    assert len({cluster for _, cluster, _ in expected}) > 20
+    assert rows_of(cluster_by_email(accounts, "id", "email")) == expected
+
+
 def test_emails_link_through_chains_of_single_edits_only(table):
     # Addresses made up for the test.
     emails = {

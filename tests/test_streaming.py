@@ -28,8 +28,9 @@ def hour(number):
 
 @pytest.fixture
 def run_with_crash(spark, namespace, tmp_path):
-    """Stream two batches. The job dies after storing the second but before Spark commits it,
-    and a new job object, as in a new process, has to repeat that batch.
+    """Stream two batches, and let the job die between storing the second and committing it.
+
+    A new job then has to repeat that batch. Like a new process, it knows only what is in storage.
     """
 
     def run(make_job, first, second):
@@ -53,7 +54,7 @@ def run_with_crash(spark, namespace, tmp_path):
         doomed.store = store_and_die
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             start(doomed, second)
-        return start(make_job(Namespace(spark, namespace.name)))
+        return start(make_job(Namespace.open(spark, f"{namespace.name}_again", namespace.location)))
 
     return run
 
