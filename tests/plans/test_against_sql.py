@@ -4,18 +4,15 @@ The awkward shop is run as if it were large, so that it also takes the paths of
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 
 import pytest
 
 from tableproof.plans.catalogue import all_plans, expected_sql, has_sql
-from tests.support import AS_IF_LARGE, assert_same_rows, open_folder
+from tests.support import AS_IF_LARGE, assert_same_rows, shared_database
 
 PLANS = all_plans()
 SETTINGS = {"sample": {}, "awkward": AS_IF_LARGE}
 
-database = cache(open_folder)
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, sample_folder, awkward_folder):
@@ -26,8 +23,7 @@ def results(request, spark, sample_folder, awkward_folder):
         session = spark.newSession()
         for key, value in SETTINGS[shop].items():
             session.conf.set(key, value)
-        result = PLANS[name](session, folders[shop])
-        return result.columns, result.collect()
+        return PLANS[name](session, folders[shop]).toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
@@ -39,7 +35,9 @@ def results(request, spark, sample_folder, awkward_folder):
 @pytest.mark.parametrize("shop", SETTINGS)
 @pytest.mark.parametrize("name", sorted(filter(has_sql, PLANS)))
 def test_plan_matches_its_sql(request, results, name, shop):
-    expected = database(request.getfixturevalue(f"{shop}_folder")).sql(expected_sql(name))
-    columns, rows = results.pop((name, shop)).result()
-    assert columns == list(expected.columns)
-    assert_same_rows(rows, expected.fetchall())
+    database = shared_database(request.getfixturevalue(f"{shop}_folder"))
+    database.register("actual", results.pop((name, shop)).result())
+    sides = ("FROM actual", expected_sql(name))
+    got, wanted = ([row[:2] for row in database.sql(f"DESCRIBE {sql}").fetchall()] for sql in sides)
+    assert got == wanted
+    assert_same_rows(*(database.sql(sql).fetchall() for sql in sides))

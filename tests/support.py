@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -34,9 +35,15 @@ def open_folder(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@cache
+def shared_database(folder: str) -> duckdb.DuckDBPyConnection:
+    """One `open_folder` per folder, for all tests that only read it."""
+    return open_folder(folder)
+
+
 def query(folder: str, sql: str) -> list[tuple]:
     """The rows of a DuckDB query over the folder's tables."""
-    return open_folder(folder).sql(sql).fetchall()
+    return shared_database(folder).sql(sql).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -54,14 +61,11 @@ def keyed(frame: DataFrame, *keys: str) -> dict:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare repeat for repeat, in any order; floats may differ in their last digits."""
-    left, right = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    if len(left) == len(right) and all(all(map(_is_close, a, b)) for a, b in zip(left, right)):
-        return
-    got, wanted = Counter(map(repr, left)), Counter(map(repr, right))
-    raise AssertionError(
-        f"{len(left)} rows instead of {len(right)}\n"
-        f"unexpected: {list(got - wanted)[:4]}\nmissing: {list(wanted - got)[:4]}"
-    )
+    got, wanted = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    extra = sorted((got - wanted).elements(), key=_sort_key)
+    missing = sorted((wanted - got).elements(), key=_sort_key)
+    pair_up = all(all(map(_is_close, a, b)) for a, b in zip(extra, missing))
+    assert len(extra) == len(missing) and pair_up, f"got {extra[:4]} instead of {missing[:4]}"
 
 
 def failing(frame: DataFrame) -> DataFrame:
