@@ -72,7 +72,9 @@ def first_match(cases: Mapping[str, str], otherwise: str | None = None) -> str:
 def all_matches(cases: Mapping[str, str]) -> str:
     """An array with the names of all conditions that are true, in the given order."""
     names = ", ".join(f"if({test}, {literal(name)}, NULL)" for name, test in cases.items())
-    return f"array_except(array({names}), array(string(NULL)))"
+    matches = f"array_except(array({names}), array(string(NULL)))"
+    # Most rows match nothing, and testing for that first spares them building an array.
+    return f"if({any_of(cases.values())}, {matches}, array())"
 
 
 def bitmask(conditions: Sequence[str]) -> str:

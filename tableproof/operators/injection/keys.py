@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableproof.functions.expressions import literal, named, quoted, record
+from tableproof.functions.expressions import all_matches, literal, named, quoted
 from tableproof.operators.frames import collect_at_most
 from tableproof.operators.joins import is_small
 from tableproof.operators.ordering import number_rows
@@ -78,14 +78,14 @@ class KeyOrder:
         """
         if strict:
             self._require(self.size, list(windows.values()))
-        ranges = ", ".join(
-            record(name=literal(name), start=f"{window.offset}L", stop=f"{window.stop}L")
-            for name, window in windows.items()
+        covering = all_matches(
+            {
+                name: f"key_position >= {window.offset} AND key_position < {window.stop}"
+                for name, window in windows.items()
+            }
         )
-        covering = f"filter(array({ranges}), it -> key_position BETWEEN it.start AND it.stop - 1)"
-        reach = max(window.stop for window in windows.values())
-        return self.numbered.where(f"key_position < {reach}").selectExpr(
-            f"explode({covering}.name) AS window_name", "key_position", "key_value", "row_count"
+        return self.numbered.selectExpr(
+            f"explode({covering}) AS window_name", "key_position", "key_value", "row_count"
         )
 
     def spans(self, windows: Sequence[KeyWindow], strict: bool = True) -> list[KeySpan]:

@@ -1,5 +1,10 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,22 +30,6 @@ def make_folder(spark: SparkSession, folder: str, *, temporary: bool = False) ->
         file_system.deleteOnExit(path)
 
 
-class OwnFolders:
-    """Folders that this process wrote itself, of which only the newest few are worth keeping."""
-
-    def __init__(self, spark: SparkSession, keep: int) -> None:
-        self._spark = spark
-        self._keep = keep
-        self._folders: list[str] = []
-
-    def add(self, folder: str) -> None:
-        """Note a folder that was just created, and remove the noted ones that are now too old."""
-        self._folders.append(folder)
-        while len(self._folders) > self._keep:
-            file_system, path = _resolve(self._spark, self._folders.pop(0))
-            file_system.delete(path, True)
-
-
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, path = _resolve(spark, source)
@@ -66,3 +55,26 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+class VersionFolders:
+    """Hands out new, uniquely named folders that sort by age.
+
+    Only the last `keep` of those that it handed out are kept. It never touches any other.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, keep: int) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._keep = keep
+        self._written: list[str] = []
+
+    @contextmanager
+    def new(self) -> Iterator[str]:
+        """A path for a block to write. Older versions are removed only if the block succeeds."""
+        folder = f"{self._parent}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+        yield folder
+        self._written.append(folder)
+        if len(self._written) > self._keep:
+            file_system, oldest = _resolve(self._spark, self._written.pop(0))
+            file_system.delete(oldest, True)

@@ -2,11 +2,8 @@
 
 import logging
 import re
-import time
-import uuid
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cached_property
 from typing import Self
 
@@ -46,7 +43,7 @@ class Namespace:
         self.name = name
         self.table_format = table_format
         self._schema = ".".join(map(quoted, name.split(".")))
-        self._own_versions = defaultdict(lambda: files.OwnFolders(spark, keep=2))
+        self._versions: dict[str, files.VersionFolders] = {}
 
     @classmethod
     def open(
@@ -140,10 +137,9 @@ class Namespace:
         """Replace a table's data and schema. `label` records which run wrote it."""
         identifier = self.identifier(table)
         if self.table_format in FILE_FORMATS:
-            folder = self._new_folder(table)
-            rows.write.format(self.table_format).save(folder)
-            self._point_at(table, folder, rows)
-            self._own_versions[table].add(folder)
+            with self._new_folder(table) as folder:
+                rows.write.format(self.table_format).save(folder)
+                self._point_at(table, folder, rows)
         else:
             writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
             writer.saveAsTable(identifier, mode="overwrite")
@@ -202,8 +198,9 @@ class Namespace:
         """Folders that hold a finished but since replaced version of some table."""
         return [folder for found in self._finished_folders().values() for folder in found[:-1]]
 
-    def _new_folder(self, table: str) -> str:
-        return f"{self.location}/{table}/v{time.time_ns()}_{uuid.uuid4().hex[:8]}"
+    def _new_folder(self, table: str) -> AbstractContextManager[str]:
+        versions = files.VersionFolders(self.spark, f"{self.location}/{table}", keep=2)
+        return self._versions.setdefault(table, versions).new()
 
     def _finished_folders(self) -> dict[str, list[str]]:
         """The committed folders of each table, oldest first."""
@@ -238,9 +235,9 @@ class Namespace:
     def _create_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
         writer = rows.write.format(self.table_format).partitionBy(column)
         if self.table_format in FILE_FORMATS:
-            folder = self._new_folder(table)
-            writer.save(folder)
-            self._register(table, folder, rows.schema, column)
+            with self._new_folder(table) as folder:
+                writer.save(folder)
+                self._register(table, folder, rows.schema, column)
         else:
             writer.saveAsTable(self.identifier(table), **_BY_PARTITION)
             self._set_properties(table, partitioned_by=column)

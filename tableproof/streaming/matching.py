@@ -55,8 +55,8 @@ class UnmatchedChildren(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            reaches = batch.where("_child IS NULL").selectExpr("_key", _BOTH_SLOTS)
-            self._coverage.put(_merged(reaches), batch_id)
+            new_coverage = _merged(batch.where("_child IS NULL").selectExpr("_key", _BOTH_SLOTS))
+            self._coverage.put(new_coverage, batch_id)
             children = batch.where("_child IS NOT NULL").selectExpr(
                 "_child.*", "_key", "_slot", "_offset", f"{batch_id}L AS _batch"
             )
@@ -64,7 +64,7 @@ class UnmatchedChildren(StreamJob):
             waiting = [_uncovered(children, _merged(nearby))]
             if self.namespace.has(self.name):
                 earlier = self.namespace.read(self.name).where(f"_batch < {batch_id}")
-                waiting.append(_uncovered(earlier, self._coverage.read(f"batch_id = {batch_id}")))
+                waiting.append(_uncovered(earlier, new_coverage))
             self.namespace.replace(self.name, union_all(waiting))
 
     def result(self) -> DataFrame:

@@ -26,6 +26,7 @@ class ActivitySpells(StreamJob):
     The state is one row per source and time slot of length `max_pause`; rows in one slot always
     share a spell. A busy source is thus reduced before the shuffle, which a session window
     cannot do, and a late row that bridges two spells simply merges them at the next batch.
+    All spells are rewritten with each batch, which suits channels but not millions of devices.
     """
 
     output_mode = "complete"
