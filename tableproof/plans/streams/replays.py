@@ -59,15 +59,19 @@ def stream_drop_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_orphan_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine arriving orders without a stored customer, and list the missing customers."""
     tables = read_shop(spark, sf_dir, "orders", "customers")
-    namespace = Namespace.fresh(spark, "stream")
-    job = OrphanFilter(namespace, "orders", parents=tables["customers"], key="customer_id")
-    summary = named(
-        row_count="count(*)",
-        order_count="count(DISTINCT order_id)",
-        first_load="min(load_ts)",
-        last_load="max(load_ts)",
+    job = OrphanFilter(
+        Namespace.fresh(spark, "stream"),
+        "orders",
+        parents=tables["customers"],
+        key="customer_id",
+        measures={
+            "row_count": "count(*)",
+            "order_count": "count(DISTINCT order_id)",
+            "first_load": "min(load_ts)",
+            "last_load": "max(load_ts)",
+        },
     )
-    return replay(job, tables["orders"]).groupBy("customer_id").agg(*summary)
+    return replay(job, tables["orders"])
 
 
 def stream_unmatched_payments(spark: SparkSession, sf_dir: str) -> DataFrame:

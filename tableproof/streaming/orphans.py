@@ -1,7 +1,10 @@
 """Checking a stream's foreign key against a stored parent table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from tableproof.functions.expressions import named, quoted
 from tableproof.operators.frames import cached
 from tableproof.operators.joins import distinct_keys, flag_matches
 from tableproof.sources.namespace import Namespace
@@ -12,11 +15,24 @@ from tableproof.streaming.job import BatchLog, StreamJob, put_all
 class OrphanFilter(StreamJob):
     """Appends rows with a parent to `<name>_accepted`, and the others to `<name>_quarantine`.
 
+    It also keeps `<name>_missing` current: one row per key without a parent, null included, with
+    the aggregates in `measures`. They are taken over the whole quarantine after each batch, so
+    they may be ones that cannot be added up, such as exact distinct counts.
+
     The parent table is taken as complete: its keys are read once, when the job is created.
     """
 
-    def __init__(self, namespace: Namespace, name: str, parents: DataFrame, key: str) -> None:
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        parents: DataFrame,
+        key: str,
+        measures: Mapping[str, str],
+    ) -> None:
         super().__init__(namespace, name)
+        self._key = key
+        self._measures = measures
         self._parent_keys = materialize(distinct_keys(parents, key))
         self.accepted = BatchLog(namespace, f"{name}_accepted")
         self.quarantine = BatchLog(namespace, f"{name}_quarantine")
@@ -28,7 +44,8 @@ class OrphanFilter(StreamJob):
                 self.quarantine: rows.where("NOT _has_parent").drop("_has_parent"),
             }
             put_all(outputs, batch_id)
+        missing = self.quarantine.read().groupBy(quoted(self._key)).agg(*named(**self._measures))
+        self.namespace.replace(f"{self.name}_missing", missing)
 
     def result(self) -> DataFrame:
-        """The rows whose key is null or has no parent."""
-        return self.quarantine.read()
+        return self.namespace.read(f"{self.name}_missing")

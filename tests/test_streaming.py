@@ -20,6 +20,8 @@ from tableproof.streaming.spells import ActivitySpells
 from tableproof.streaming.windows import WindowedChecks
 from tests.support import assert_same_rows, rows_of
 
+ROW_COUNT = {"row_count": "count(*)"}
+
 
 def hour(number):
     """A time on the night when clocks in the session's zone go forward."""
@@ -110,11 +112,12 @@ def test_copies_are_recognised_across_batches(run_with_crash, table):
 
 def test_every_row_is_accepted_or_quarantined_once(run_with_crash, table):
     job = run_with_crash(
-        lambda namespace: OrphanFilter(namespace, "rows", table("k int", 1, 1), "k"),
+        lambda namespace: OrphanFilter(namespace, "rows", table("k int", 1, 1), "k", ROW_COUNT),
         [table("k int", 1, 1)],
         [table("k int", 1, 2, None)],
     )
-    assert job.accepted.read().count() == 3 and rows_of(job.result()) == [(None,), (2,)]
+    assert job.accepted.read().count() == 3 and rows_of(job.quarantine.read()) == [(None,), (2,)]
+    assert rows_of(job.result()) == [(None, 1), (2, 1)]
 
 
 def test_a_match_counts_whichever_side_comes_first(run_with_crash, table):
@@ -150,6 +153,6 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, namespace, rows,
             super().store(batch, batch_id)
 
     seen = []
-    job = Counting(namespace, "rows", spark.range(0), "id")
+    job = Counting(namespace, "rows", spark.range(0), "id", ROW_COUNT)
     assert replay(job, spark.range(0, rows, numPartitions=1)).count() == rows
     assert seen == batch_sizes
