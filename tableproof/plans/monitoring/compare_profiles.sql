@@ -16,4 +16,6 @@ FROM (
            max(number) FILTER (NOT is_current) OVER (PARTITION BY column_name) AS high
     FROM {{compared_cells}}
 )
+RIGHT JOIN (SELECT column_name FROM {{shop_columns}} WHERE table_name = 'orders')
+    USING (column_name)
 GROUP BY column_name

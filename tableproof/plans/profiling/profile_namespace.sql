@@ -6,11 +6,15 @@ WITH all_rows AS (
     UNION ALL BY NAME SELECT 'events' AS table_name, COLUMNS(*)::VARCHAR FROM events
     UNION ALL BY NAME SELECT 'documents' AS table_name, COLUMNS(*)::VARCHAR FROM documents
     UNION ALL BY NAME SELECT 'embeddings' AS table_name, COLUMNS(*)::VARCHAR FROM embeddings
+), cells AS (
+    FROM all_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
 ), counted AS (
     SELECT table_name, column_name, ordinal_position::INTEGER AS column_position,
-           if(data_type = 'DOUBLE' AND cell = '-0.0', '0.0', cell) AS value_text, count(*) AS n
-    FROM all_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
-    JOIN information_schema.columns USING (table_name, column_name)
+           if(data_type = 'DOUBLE' AND cell = '-0.0', '0.0', cell) AS value_text,
+           count(cells.table_name) AS n
+    FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+    WHERE table_name IN ('customer', 'orders', 'lineitem', 'nation', 'events', 'documents',
+                         'embeddings')
     GROUP BY ALL
 )
 SELECT table_name, column_name, column_position, sum(n)::BIGINT AS total_rows,

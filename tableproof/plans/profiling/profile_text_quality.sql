@@ -9,6 +9,6 @@ SELECT table_name, column_name, count(cell) AS value_count,
            lower(trim(cell, ' ')) IN ('n/a', 'none', 'null', '<null>', 'unknown', '-')
            AND NOT regexp_matches(cell, '[^\x00-\x7F]')
        ) AS placeholder_count
-FROM {{text_values}}
-WHERE table_name <> 'order_feed'
+FROM {{retail_columns}} LEFT JOIN {{text_values}} USING (table_name, column_name)
+WHERE data_type = 'string'
 GROUP BY ALL

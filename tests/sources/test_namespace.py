@@ -1,6 +1,7 @@
 """Storing tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -141,6 +142,14 @@ def test_the_shared_folder_follows_the_session(spark, tmp_path):
     assert shared_folder(session) == str(tmp_path)
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_folder(spark, str(tmp_path), temporary=True)
