@@ -20,6 +20,6 @@ WITH all_rows AS (
 SELECT table_name, column_name, column_position, sum(n)::BIGINT AS total_rows,
        sum(if(value_text IS NULL, n, 0))::BIGINT AS null_count, count(value_text) AS distinct_count,
        max(n) AS top_count, list_sum(max(n, 10))::BIGINT AS top_ten_rows,
-       distinct_count = total_rows AS is_key
+       total_rows > 0 AND distinct_count = total_rows AS is_key
 FROM counted
 GROUP BY table_name, column_name, column_position
