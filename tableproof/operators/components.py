@@ -6,7 +6,7 @@ time, so chains of any length take a logarithmic number of steps (Bögeholz, Bra
 "In-database connected component analysis", ICDE 2020).
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,11 +20,16 @@ from tableproof.sources.values import small_table
 REMAINDER_EDGES = 50_000
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    remainder_edges: int = REMAINDER_EDGES,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Label the nodes of a two-column edge list.
 
     Returns `node`, `component` (its lowest node) and `component_size`. Nodes that are linked
-    only to themselves are left out.
+    only to themselves are left out. `finish` turns the last few edges into a `node` and `label`
+    table; by default they are fetched for that.
     """
     edges = materialize(_simplified(edges))
     steps = []
@@ -33,7 +38,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
         edges = materialize(_contracted(edges, steps[-1]))
         if edges.count() <= remainder_edges:
             break
-    labels = small_table(edges.sparkSession, _merge(edges.collect()).items(), steps[0].schema)
+    labels = (finish or _finish_here)(edges)
     for groups in reversed(steps):
         merged = lookup(groups, labels.toDF("label", "later_label"), "label")
         labels = merged.selectExpr("node", "coalesce(later_label, label) AS label")
@@ -59,8 +64,13 @@ def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return _simplified(edges.select("a_label", "b_label"))
 
 
-def _merge(edges: Iterable[tuple]) -> dict:
-    """Union-find: map every node to one node of its component."""
+def _finish_here(edges: DataFrame) -> DataFrame:
+    schema = edges.toDF("node", "label").schema
+    return small_table(edges.sparkSession, union_find(edges.collect()).items(), schema)
+
+
+def union_find(edges: Iterable[tuple]) -> dict:
+    """Map every node of a small graph to one node of its component."""
     parents: dict = {}
 
     def root(node: object) -> object:

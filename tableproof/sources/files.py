@@ -14,6 +14,18 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, which means the same in every process."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, path = _resolve(spark, pattern)
@@ -30,6 +42,17 @@ def make_folder(spark: SparkSession, folder: str, *, temporary: bool = False) ->
         file_system.deleteOnExit(path)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create a folder that does not exist yet, and remove it again when the block ends."""
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder within one file system."""
     file_system, path = _resolve(spark, source)
@@ -49,10 +72,15 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Write a small UTF-8 file that does not exist yet."""
+    write_bytes(spark, file, text.encode())
+
+
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     file_system, path = _resolve(spark, file)
     stream = file_system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
