@@ -37,6 +37,11 @@ def digest_of(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def unused_name(purpose: str) -> str:
+    """A name for a working column that no input has."""
+    return f"{purpose}_{uuid.uuid4().int}"
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in tasks, whether or not it is installed on the executors."""
     if spark.sparkContext in _shipped_to:
@@ -120,7 +125,7 @@ def add_columns(
 
     columns = [F.expr(value) if isinstance(value, str) else value for value in inputs]
     packed = F.struct(*[column.alias(f"input_{i}") for i, column in enumerate(columns)])
-    result = f"result_{uuid.uuid4().hex}"
+    result = unused_name("result")
     # Spark would otherwise copy the call into every filter on its result.
     computed = rows.withColumn(result, run.asNondeterministic()(packed))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
