@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableproof.functions.expressions import named
 from tableproof.llm.decontamination.removal import decontaminate
+from tableproof.llm.toxicity.scoring import score_toxicity
+from tableproof.llm.toxicity.training import train_toxicity_model
 from tableproof.sources.folder import read_table
 
 # DuckDB SQL for the result of `find_benchmark_leaks`.
@@ -38,6 +40,16 @@ GROUP BY id
 """
 
 
+def score_toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out to judge that by."""
+    held_out = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(documents, labels.where(f"NOT {held_out}"))
+    return score_toxicity(documents, model).select(
+        "doc_id", *named(held_out=held_out), "score", "predicted", "n_toxic_windows"
+    )
+
+
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's words within ten of a benchmark item, or a whole shorter item."""
     documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
