@@ -47,7 +47,7 @@ class Sharding:
 
     shard_bytes: int = 2 << 20
     # What a task may use for sorting. A shard that needs more is sorted on disk.
-    memory_bytes: int = 192 << 20
+    memory_bytes: int = 256 << 20
     # An anchor of more stretches is a home by itself; a home of more passages is dealt again.
     crowded_anchor: int = 256
     crowded_home: int = 2048

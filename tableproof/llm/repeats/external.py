@@ -12,6 +12,9 @@ import numpy as np
 from tableproof.llm.support.arrays import offsets_of
 from tableproof.llm.support.storage import open_location
 
+# What an array costs beside its elements; a queue may hold very many small ones.
+_ARRAY_OVERHEAD = 160
+
 
 @dataclass
 class Workspace:
@@ -23,13 +26,13 @@ class Workspace:
 
     @property
     def buffer_bytes(self) -> int:
-        """What one array or queue may hold; a sort has about six at a time."""
-        return self.memory_bytes // 6
+        """What one array or queue may hold; a sort has up to eight at a time."""
+        return self.memory_bytes // 8
 
     @property
     def batch_size(self) -> int:
         """How many elements are worked on at once."""
-        return max(4, self.memory_bytes // 3072)
+        return max(4, self.memory_bytes // 4096)
 
     def spill(self, arrays: list[np.ndarray]) -> list["_Spilled"]:
         """Write arrays to one new file, which is removed once nothing refers to any of them."""
@@ -77,9 +80,9 @@ class PagedArray:
         self._batch_size = space.batch_size
         self._pages: list[np.ndarray | _Spilled] = []
         pending, size = [], 0
-        for batch in batches:
+        for batch in filter(np.size, batches):
             pending.append(batch)
-            size += batch.nbytes
+            size += batch.nbytes + _ARRAY_OVERHEAD
             if size >= space.buffer_bytes:
                 self._pages += space.spill([np.concatenate(pending, axis=-1)])
                 pending, size = [], 0
@@ -136,7 +139,7 @@ class DiskQueue:
         bands = np.flatnonzero(cuts[1:] > cuts[:-1])
         for band, start, end in zip(bands.tolist(), cuts[bands].tolist(), cuts[bands + 1].tolist()):
             self._in_memory[band].append(tuples[:, start:end].copy())
-        self._buffered += tuples.nbytes
+        self._buffered += tuples.nbytes + len(bands) * _ARRAY_OVERHEAD
         if self._buffered > self._space.buffer_bytes:
             self._write_run()
 
@@ -160,7 +163,7 @@ class DiskQueue:
                 pieces.append(_loaded(on_disk.popleft()))
             else:
                 pieces.append(in_memory.popleft())
-                self._buffered -= pieces[-1].nbytes
+                self._buffered -= pieces[-1].nbytes + _ARRAY_OVERHEAD
             wanted -= pieces[-1].shape[1]
         return np.concatenate(pieces, axis=1)
 
