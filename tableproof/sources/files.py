@@ -75,6 +75,12 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
     write_bytes(spark, file, text.encode())
 
 
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    """Like `write_text`, but the file appears whole or not at all."""
+    write_text(spark, f"{file}.partial", text)
+    move(spark, f"{file}.partial", file)
+
+
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     file_system, path = _resolve(spark, file)

@@ -2,10 +2,12 @@
 
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import cached_property
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,8 +16,9 @@ from tableproof.errors import MissingTableError
 from tableproof.functions.expressions import literal, quoted
 from tableproof.session import concurrently
 from tableproof.sources import files
-from tableproof.sources.scratch import unused_path
+from tableproof.sources.scratch import materialize, unused_path
 from tableproof.sources.values import small_table
+from tableproof.sources.versions import Definition, finished_versions, versions_folder
 
 _log = logging.getLogger(__name__)
 
@@ -35,7 +38,8 @@ class Namespace:
     at it. Readers therefore never see half a table, a stopped job leaves the earlier table
     in place, and a query may replace a table that it reads. Of the versions that it wrote
     itself, a `Namespace` keeps the last two. It leaves the versions of other runs alone;
-    `superseded_folders` lists those for whoever manages retention.
+    `superseded_folders` lists those for whoever manages retention. A managed table that
+    something else created can be replaced too; its catalog then deletes the earlier files.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet") -> None:
@@ -108,6 +112,11 @@ class Namespace:
         """Read several tables, keyed by name in the given order."""
         return {table: self.read(table) for table in tables}
 
+    def follow(self, table: str) -> DataFrame:
+        """Read a table that only grows as a stream, or fail with its name."""
+        self.read(table)
+        return self.spark.readStream.table(self.identifier(table))
+
     def label(self, table: str) -> str | None:
         """The label given when the table was last replaced, if it exists and has one."""
         return self._properties(table).get("label") or None
@@ -118,34 +127,50 @@ class Namespace:
             f"CREATE TABLE {self.identifier(table)} USING parquet LOCATION {literal(path)}"
         )
 
-    def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Store rows; `mode` says what happens to an existing table, as in `DataFrameWriter`."""
+    def check_mode(self, table: str, mode: str) -> None:
+        """Fail now if `write` would refuse this mode for this table."""
         if mode not in WRITE_MODES:
             raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
+        if mode == "error" and self.has(table):
+            raise FileExistsError(f"table {table} already exists in {self.name}")
+
+    def write(self, table: str, rows: DataFrame, mode: str = "overwrite") -> None:
+        """Store rows; `mode` says what happens to an existing table, as in `DataFrameWriter`."""
+        self.check_mode(table, mode)
         if mode == "overwrite" or not self.has(table):
             self.replace(table, rows)
         elif mode == "append":
             self.append(table, rows)
-        elif mode == "error":
-            raise FileExistsError(f"table {table} already exists in {self.name}")
 
     def write_all(self, tables: Mapping[str, DataFrame], mode: str = "overwrite") -> None:
         """Store several tables at once. Each commits on its own."""
         concurrently(self.spark, lambda table: self.write(table, tables[table], mode), tables)
 
-    def replace(self, table: str, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, label: str = "") -> None:
         """Replace a table's data and schema. `label` records which run wrote it."""
         identifier = self.identifier(table)
         if self.table_format in FILE_FORMATS:
-            with self._new_folder(table) as folder:
-                rows.write.format(self.table_format).save(folder)
-                self._point_at(table, folder, rows)
+            self._store_version(table, rows, Definition(rows.schema, self.table_format, "", label))
         else:
             writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
             writer.saveAsTable(identifier, mode="overwrite")
-        self._set_properties(table, label=label or "", format=self.table_format)
+            self._set_properties(table, label=label)
         _log.info("stored %s.%s", self.name, table)
 
+    def replace_keeping(self, table: str, rows: DataFrame, notes: Sequence[str]) -> DataFrame:
+        """Replace a table with `rows` less the columns `notes`, and return the rows with them.
+
+        Plain files hold the notes as columns that the table does not list, so the rows are
+        written once. What is returned can be read for as long as this version is kept.
+        """
+        if self.table_format not in FILE_FORMATS:
+            rows = materialize(rows)
+            self.replace(table, rows.drop(*notes))
+            return rows
+        definition = Definition(rows.drop(*notes).schema, self.table_format)
+        folder = self._store_version(table, rows, definition)
+        return self.spark.read.load(folder, self.table_format, rows.schema)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name.
 
@@ -165,6 +190,9 @@ class Namespace:
         if added := combined.schema.fields[width:]:
             columns = StructType(added).toNullable().toDDL()
             self.spark.sql(f"ALTER TABLE {self.identifier(table)} ADD COLUMNS ({columns})")
+            if folder := self._properties(table).get("folder"):
+                stored_as = Definition.load(self.spark, folder)
+                replace(stored_as, schema=combined.schema).store(self.spark, folder)
         aligned.write.insertInto(self.identifier(table))
         self.spark.catalog.refreshTable(self.identifier(table))
         _log.info("appended to %s.%s", self.name, table)
@@ -196,18 +224,8 @@ class Namespace:
 
     def superseded_folders(self) -> list[str]:
         """Folders that hold a finished but since replaced version of some table."""
-        return [folder for found in self._finished_folders().values() for folder in found[:-1]]
-
-    def _new_folder(self, table: str) -> AbstractContextManager[str]:
-        versions = files.VersionFolders(self.spark, f"{self.location}/{table}", keep=2)
-        return self._versions.setdefault(table, versions).new()
-
-    def _finished_folders(self) -> dict[str, list[str]]:
-        """The committed folders of each table, oldest first."""
-        found: dict[str, list[str]] = {}
-        for marker in files.find(self.spark, f"{self.location}/*/v[0-9]*/_SUCCESS"):
-            found.setdefault(marker.split("/")[-3], []).append(marker.rpartition("/")[0])
-        return found
+        finished = finished_versions(self.spark, self.location)
+        return [folder for folders in finished.values() for folder in folders[:-1]]
 
     def _properties(self, table: str) -> dict[str, str]:
         """What `_set_properties` noted about a table; nothing if the table is missing."""
@@ -221,52 +239,72 @@ class Namespace:
         pairs = _pairs(properties, _PROPERTY_PREFIX)
         self.spark.sql(f"ALTER TABLE {self.identifier(table)} SET TBLPROPERTIES ({pairs})")
 
-    def _point_at(self, table: str, folder: str, rows: DataFrame) -> None:
-        """Switch a table to a folder: in one catalog step, unless its definition changes."""
-        identifier = self.identifier(table)
-        same_format = self._properties(table).get("format") == self.table_format
-        if same_format and self.read(table).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {literal(folder)}")
-            self.spark.catalog.refreshTable(identifier)
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-            self._register(table, folder, rows.schema)
+    def _store_version(self, table: str, rows: DataFrame, definition: Definition) -> str:
+        """Write a new folder, switch the table to it, and return it."""
+        identifier, parent = self.identifier(table), versions_folder(self.location, table)
+        is_own = "folder" in self._properties(table)
+        if not is_own and self.has(table):
+            self._require_apart(table, parent)
+        versions = self._versions.setdefault(table, files.VersionFolders(self.spark, parent, keep=2))
+        with versions.new() as folder:
+            rows.write.save(folder, self.table_format, partitionBy=definition.partition_column or None)
+            definition.store(self.spark, folder)
+            if is_own and self._is_defined_as(table, definition):
+                self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {literal(folder)}")
+                self._set_properties(table, folder=folder, label=definition.label)
+                self.spark.catalog.refreshTable(identifier)
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
+                # Reading the definition back proves that the drop has left the new files alone.
+                self._register(table, folder, Definition.load(self.spark, folder))
+        return folder
+
+    def _require_apart(self, table: str, folder: str) -> None:
+        """Refuse to write where dropping the earlier table could delete."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(table)}").collect()
+        location = {row.col_name: row.data_type for row in described}.get("Location")
+        if location and f"{unquote(folder)}/".startswith(f"{unquote(location).rstrip('/')}/"):
+            raise ValueError(f"table {table} cannot be replaced: its own folder holds {folder}")
+
+    def _is_defined_as(self, table: str, definition: Definition) -> bool:
+        properties, columns = self._properties(table), self.read(table).schema.simpleString()
+        return (properties["format"], properties["partitioned_by"], columns) == (
+            definition.table_format,
+            definition.partition_column,
+            definition.schema.simpleString(),
+        )
 
     def _create_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
-        writer = rows.write.format(self.table_format).partitionBy(column)
         if self.table_format in FILE_FORMATS:
-            with self._new_folder(table) as folder:
-                writer.save(folder)
-                self._register(table, folder, rows.schema, column)
+            self._store_version(table, rows, Definition(rows.schema, self.table_format, column))
         else:
+            writer = rows.write.format(self.table_format).partitionBy(column)
             writer.saveAsTable(self.identifier(table), **_BY_PARTITION)
             self._set_properties(table, partitioned_by=column)
 
-    def _register(
-        self, table: str, folder: str, schema: StructType, partition_column: str | None = None
-    ) -> None:
-        identifier = self.identifier(table)
-        clauses = [f"USING {self.table_format}", f"LOCATION {literal(folder)}"]
-        if partition_column:
-            clauses += [
-                f"PARTITIONED BY ({quoted(partition_column)})",
-                f"OPTIONS ({_pairs(_BY_PARTITION)})",
-                f"TBLPROPERTIES ({_pairs({'partitioned_by': partition_column}, _PROPERTY_PREFIX)})",
-            ]
-        columns = schema.toNullable().toDDL()
+    def _register(self, table: str, folder: str, definition: Definition) -> None:
+        identifier, column = self.identifier(table), definition.partition_column
+        properties = {
+            "folder": folder,
+            "format": definition.table_format,
+            "label": definition.label,
+            "partitioned_by": column,
+        }
+        clauses = [
+            f"USING {definition.table_format} LOCATION {literal(folder)}",
+            f"TBLPROPERTIES ({_pairs(properties, _PROPERTY_PREFIX)})",
+        ]
+        if column:
+            clauses.append(f"PARTITIONED BY ({quoted(column)}) OPTIONS ({_pairs(_BY_PARTITION)})")
+        columns = definition.schema.toNullable().toDDL()
         self.spark.sql(f"CREATE TABLE {identifier} ({columns}) {' '.join(clauses)}")
-        if partition_column:
+        if column:
             self.spark.catalog.recoverPartitions(identifier)
 
     def _register_finished_tables(self) -> None:
-        for table, (*_, folder) in self._finished_folders().items():
-            if self.has(table):
-                continue
-            partitions = files.find(self.spark, f"{folder}/*=*")
-            if partitions or files.find(self.spark, f"{folder}/part-00000*"):
-                reader = self.spark.read.format(self.table_format).option("mergeSchema", "true")
-                column = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
-                self._register(table, folder, reader.load(folder).schema, column)
+        for table, (*_, folder) in finished_versions(self.spark, self.location).items():
+            if not self.has(table):
+                self._register(table, folder, Definition.load(self.spark, folder))
 
 
 def _pairs(values: Mapping[str, str], prefix: str = "") -> str:

@@ -2,25 +2,32 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableproof.functions.expressions import quoted
 from tableproof.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "tableproof.scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder, which
+    is removed with all that it holds when the application exits.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tableproof-"))
+    folder = f"{tempfile.gettempdir()}/tableproof-{uuid.uuid4().hex}"
+    files.make_folder(spark, folder, temporary=True)
+    spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -29,10 +36,26 @@ def unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tableproof/{label}_{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared folder; it is removed when the application exits."""
-    folder = unused_path(spark, label)
-    files.make_folder(spark, folder, temporary=True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, as a long session should.
+
+    DataFrames that were built in the block must be written or fetched within it.
+    """
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    with files.working_folder(spark, unused_path(spark, "scope")) as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
+def temporary_folder(spark: SparkSession, label: str, *, scoped: bool = True) -> str:
+    """Make a new shared folder. It lasts as long as the `scratch_scope`, or the application."""
+    scope = scoped and spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    folder = f"{scope}/{label}_{uuid.uuid4().hex}" if scope else unused_path(spark, label)
+    files.make_folder(spark, folder, temporary=not scope)
     return folder
 
 
@@ -46,3 +69,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{temporary_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, identifier: str) -> DataFrame:
+    """Like `materialize`, but no later join on `key` has to shuffle the rows again.
+
+    Only a catalog can tell Spark so, and the rows therefore replace the table `identifier`.
+    """
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, quoted(key)).write.bucketBy(buckets, key)
+    path = f"{temporary_folder(spark, 'buckets')}/rows"
+    writer.saveAsTable(identifier, "parquet", "overwrite", path=path)
+    return spark.table(identifier)

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tableproof.errors import MissingTableError
+from tableproof.session import concurrently
 from tableproof.sources import files
 from tableproof.sources.namespace import Namespace
-from tableproof.sources.scratch import materialize, shared_folder
+from tableproof.sources.scratch import materialize, scratch_scope, shared_folder
+from tableproof.sources.versions import versions_folder
 from tests.support import failing, rows_of
 
 
@@ -58,6 +60,20 @@ def test_appending_adds_fills_and_widens_columns(namespace, table):
     assert rows_of(namespace.read("t")) == [(1, "x", None), (2, None, 0.5), (2**40, None, None)]
 
 
+def test_a_table_whose_folder_would_hold_the_new_version_is_not_replaced(namespace, table):
+    table("a int", 1).write.saveAsTable(namespace.identifier("t"), path=namespace.location)
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        namespace.replace("t", table("a int", 2))
+    assert rows_of(namespace.read("t")) == [(1,)]
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "json"])
+def test_notes_come_back_but_are_not_part_of_the_table(spark, namespace, table, table_format):
+    other = Namespace(spark, namespace.name, table_format)
+    noted = other.replace_keeping("t", table("note string, a int", ("new", 1)), ["note"])
+    assert rows_of(noted) == [("new", 1)] and rows_of(other.read("t")) == [(1,)]
+
+
 def test_write_modes(namespace, table):
     namespace.write("t", table("a int", 1), "error")
     namespace.write("t", table("a int", 2), "ignore")
@@ -114,16 +130,18 @@ def test_finished_tables_are_found_again_without_a_metastore(spark, table, tmp_p
     location = str(tmp_path / "a folder")
     first = Namespace.open(spark, f"first_{table_format}", location, table_format)
     first.replace("plain", table("a int", 1))
-    first.replace("plain", table("a int", 2))
+    first.replace("plain", table("a int", 2), label="second")
     first.append("plain", table("b string", "x"))
     first.replace("empty", table("a int"))
     first.replace_partitions("split", table("a int, p int", (1, 7)), "p")
-    table("a int", 9).write.format(table_format).save(f"{location}/plain/v9_stopped")
-    (Path(location) / "plain/v9_stopped/_SUCCESS").unlink()
+    first.replace_partitions("unfilled", table("a int, p date"), "p")
+    table("a int", 9).write.save(f"{versions_folder(location, 'plain')}/v9_stopped", table_format)
 
     second = Namespace.open(spark, f"second_{table_format}", location, table_format)
     assert rows_of(second.read("plain").select("a", "b")) == [(None, "x"), (2, None)]
-    assert second.read("empty").isEmpty()
+    assert second.read("empty").isEmpty() and second.label("plain") == "second"
+    assert second.read("unfilled").dtypes == [("a", "int"), ("p", "date")]
+    assert second.read("unfilled").isEmpty()
     second.replace_partitions("split", table("a int, p int", (2, 8)), "p")
     assert rows_of(second.read("split")) == [(1, 7), (2, 8)]
 
@@ -135,6 +153,17 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert all(urlparse(file).path.startswith(shared) for file in rows.inputFiles())
 
 
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    def is_stored(rows):
+        return all(Path(urlparse(file).path).exists() for file in rows.inputFiles())
+
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (within,) = concurrently(spark, materialize, [spark.range(1)])
+        assert is_stored(within)
+    assert is_stored(before) and not is_stored(within) and is_stored(materialize(spark.range(1)))
+
+
 def test_the_shared_folder_follows_the_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

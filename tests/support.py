@@ -1,15 +1,18 @@
 """Comparing results, and looking at plans."""
 
+import json
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make small tables take the paths of large ones: no broadcasts, and many ranges.
 AS_IF_LARGE = {
@@ -79,6 +82,31 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that a block's tasks `read` and `shuffled`, from an event log of its own."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    with TemporaryDirectory() as folder:
+        location, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", no_attempt, location, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "log").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                work["read"] += task["Input Metrics"]["Records Read"]
+                work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def count_nodes(plan: str, node: str) -> int:
     """How many nodes of a kind the plan has."""
     return len(re.findall(rf"(?<![A-Za-z]){node}\b", plan))
