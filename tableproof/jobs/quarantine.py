@@ -75,7 +75,7 @@ def _judge(
             .groupBy(*named(**{relation.column: quoted(relation.parent_key)}))
             .agg(*named(**{flag: "bool_or(outcome = 'accepted')"}))
         )
-        rows = lookup(rows, verdicts, relation.column)
+        rows = lookup(rows, verdicts, relation.column, keys_like=table)
     outcome = first_match(
         {
             "own_defect": own_defect,

@@ -59,9 +59,10 @@ def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    labelled = edges
     for end in ("a", "b"):
-        edges = lookup(edges, groups.toDF(end, f"{end}_label"), end)
-    return _simplified(edges.select("a_label", "b_label"))
+        labelled = lookup(labelled, groups.toDF(end, f"{end}_label"), end, keys_like=edges)
+    return _simplified(labelled.select("a_label", "b_label"))
 
 
 def _finish_here(edges: DataFrame) -> DataFrame:

@@ -30,19 +30,29 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
     `how` is left, inner, left_semi or left_anti; null keys match nothing. A table of checked
     size is broadcast. Otherwise both sides are shuffled, the rows of each hot key are spread
     over all tasks, and only those keys' table rows are copied to meet them.
+
+    Hot keys are found in a sample of `keys_like`, which is any cheap input whose keys are spread
+    as those of `rows` are. By default that is `rows`, which are first stored if computing them
+    takes a shuffled join, so that no such join runs twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         joined = rows.join(F.broadcast(table), keys, how)
     else:
-        joined = _salted_join(rows, table, keys, how)
+        if keys_like is None:
+            keys_like = rows = materialize(rows) if _has_shuffled_join(rows) else rows
+        joined = _salted_join(rows, table, keys, how, keys_like)
     found = [name for name in table.columns if name not in keys and name in joined.columns]
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *found])))
 
@@ -70,9 +80,16 @@ def rows_that_may_repeat(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lookup(hashed, repeated, "_hash", "left_semi").drop("_hash")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _has_shuffled_join(rows: DataFrame) -> bool:
+    planned = rows._jdf.queryExecution().sparkPlan().toString()
+    return not rows.is_cached and ("SortMergeJoin" in planned or "ShuffledHashJoin" in planned)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame
+) -> DataFrame:
     key_hash = _common_hash(rows, table, keys)
-    hot_hashes = _hot_hashes(rows, key_hash)
+    hot_hashes = _hot_hashes(keys_like, key_hash)
     if not hot_hashes:
         return rows.join(table, keys, how)
     salts = f"if({is_one_of('_key_hash', hot_hashes)}, {shuffle_partitions(rows.sparkSession)}, 1)"
