@@ -5,7 +5,7 @@ few discrete traits, and scores the summed surprise of meeting each in the basel
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import Self
@@ -13,51 +13,62 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, LongType, NumericType, StringType, StructType
 
-from tableproof.functions.expressions import literal, named, quoted
+from tableproof.functions.expressions import is_one_of, literal, named, quoted
 from tableproof.functions.times import micros_between
-from tableproof.operators.frames import collect_at_most
+from tableproof.operators.frames import collect_at_most, pin
+from tableproof.operators.joins import lookup
 from tableproof.operators.profiling.stack import TIME_TYPES
 
-# A trait value is remembered if at least one baseline row in this many has it. That bounds the
-# model; rarer values are as surprising as those never seen.
-_RAREST_KNOWN = 10_000
-_UNKNOWN_SURPRISE = math.log(100 * _RAREST_KNOWN)
+# A value that was never seen is taken to be this many times rarer than one seen once.
+_UNSEEN_RARITY = 100
+# A trait with at most this many values is scored from a constant, and any other by a join.
+_FEW_VALUES = 200
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """For each trait, given as an expression: the surprise of each of its known values."""
+    """The `counts` of the baseline's rows for each `trait`, by number, and each of its values."""
 
-    surprises: Mapping[str, Mapping[int, float]]
+    traits: Sequence[str]
+    counts: DataFrame
+    baseline_rows: int
 
     @classmethod
     def fit(cls, baseline: DataFrame) -> Self:
-        """Count the traits that the baseline's schema suggests, in one scan."""
+        """Count the traits that the baseline's schema suggests, in one scan. No value is lost."""
         traits = _traits(baseline.schema)
-        rows = baseline.count()
-        common = (
+        counts = (
             baseline.selectExpr(f"posexplode(array({', '.join(traits)})) AS (trait, value)")
             .groupBy("trait", "value")
             .agg(*named(rows="count(*)"))
-            .where(f"rows * {_RAREST_KNOWN} >= {rows}")
         )
-        surprises: dict[str, dict[int, float]] = {trait: {} for trait in traits}
-        found = collect_at_most(common, len(traits) * _RAREST_KNOWN, "trait values")
-        for entry in sorted(found, key=lambda entry: -entry["rows"]):
-            surprises[traits[entry["trait"]]][entry["value"]] = math.log(rows / entry["rows"])
-        return cls(surprises)
-
-    @property
-    def score(self) -> str:
-        """A finite score that depends on the row alone and grows with its strangeness."""
-        terms = []
-        for trait, known in self.surprises.items():
-            table = f"map_from_arrays({literal(list(known))}, {literal(list(known.values()))})"
-            surprise = f"try_element_at({table}, {trait})" if known else "NULL"
-            terms.append(f"coalesce({surprise}, {literal(_UNKNOWN_SURPRISE)})")
-        return " + ".join(terms)
+        return cls(traits, pin(counts), baseline.count())
+
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add a finite `score` that depends on the row alone and grows with its strangeness."""
+        surprises = self.counts.select("*", *named(surprise=f"ln({self.baseline_rows} / rows)"))
+        sizes = dict(surprises.groupBy("trait").count().collect())
+        many = [trait for trait, size in sizes.items() if size > _FEW_VALUES]
+        few = surprises.where(f"NOT {is_one_of('trait', many)}")
+        constants = collect_at_most(few, len(self.traits) * _FEW_VALUES, "trait values")
+        constants.sort(key=lambda entry: entry["surprise"])
+        described = rows.select("*", *named(**{f"_trait_{n}": it for n, it in enumerate(self.traits)}))
+        joined, terms = described, []
+        for number in range(len(self.traits)):
+            value, term = f"_trait_{number}", f"_surprise_{number}"
+            if number in many:
+                own = surprises.where(f"trait = {number}").select("value", "surprise")
+                joined = lookup(joined, own.toDF(value, term), value, keys_like=described)
+            else:
+                known = {it["value"]: it["surprise"] for it in constants if it["trait"] == number}
+                table = f"map_from_arrays({literal(list(known))}, {literal(list(known.values()))})"
+                term = f"try_element_at({table}, {value})" if known else "NULL"
+            terms.append(term)
+        unseen = literal(math.log(_UNSEEN_RARITY * (self.baseline_rows + 1)))
+        score = " + ".join(f"coalesce({term}, {unseen})" for term in terms)
+        return joined.select(*map(quoted, rows.columns), *named(score=score))
 
 
 def _traits(schema: StructType) -> list[str]:

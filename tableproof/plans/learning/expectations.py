@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableproof.functions.expressions import literal, named
+from tableproof.functions.expressions import literal
 from tableproof.operators.frames import pin
 from tableproof.operators.learning.anomalies import AnomalyModel
 from tableproof.operators.learning.volume import VolumeModel, daily_distinct
@@ -19,7 +19,7 @@ _LAST_DAY = date(2025, 12, 31)
 def learn_order_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order row with a score that is higher the less it resembles the clean baseline."""
     baseline, current = read_baseline_and_current(spark, sf_dir)
-    return current.select("*", *named(score=AnomalyModel.fit(baseline).score))
+    return AnomalyModel.fit(baseline).scored(current)
 
 
 def learn_expected_volume(spark: SparkSession, sf_dir: str) -> DataFrame:

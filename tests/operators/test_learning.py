@@ -31,10 +31,18 @@ def test_covering_finds_an_exception_to_a_signal(table):
 def test_anomalies_are_odd_sizes_and_not_new_ids(spark, table):
     model = AnomalyModel.fit(spark.range(100).selectExpr("id", "double(20 + id % 9) AS price"))
     rows = table("id bigint, price double", (5, 21.0), (10**9, 22.5), (5, 2100.0))
-    usual, new_id, odd_price = (score for (score,) in rows.selectExpr(model.score).collect())
+    usual, new_id, odd_price = (row.score for row in model.scored(rows).collect())
     assert usual == new_id < odd_price
 
 
+@pytest.mark.parametrize("common_values", [3, 20_000])
+def test_a_rare_value_of_a_large_baseline_is_less_odd_than_a_new_one(spark, table, common_values):
+    status = f"if(id < 2, 'rare', string(id % {common_values})) AS status"
+    model = AnomalyModel.fit(spark.range(100_000).selectExpr(status))
+    scores = dict(model.scored(table("status string", "2", "rare", "new", None)).collect())
+    assert scores["2"] < scores["rare"] < scores["new"] < scores[None]
+
+
 def test_volume_model_is_not_moved_by_a_sale_and_an_outage(table):
     def usual(day_no):
         return (1000 + 2 * day_no) * (3 if day_no % 7 == 5 else 2)
