@@ -4,26 +4,27 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tableproof.functions.expressions import named, quoted
-from tableproof.operators.joins import lookup
 from tableproof.sources.scratch import materialize
 
 # With three keys to a 64-bit word and six bits to a key, about 0.2% of absent keys pass.
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
 
+# The missing bits are folded into at most this many words, to be sent to every task.
+_FOLDED_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class KeySummary:
     """A set of keys as a table of 64-bit words, in which each key sets some bits of one word.
 
-    A key whose bits are not all set is certainly absent. Integer keys that lie close together,
-    as ids from a sequence do, each get a bit of their own, and then no absent key is overlooked
-    either. Other keys are hashed into a blocked Bloom filter.
-
-    Being a table, the summary is broadcast only while it is small, and has no size limit.
+    A key whose bits are not all set is certainly absent. Integer keys, however far apart, each
+    get a bit of their own, so no absent one is overlooked either, and there are never more words
+    than keys. Keys of other types are hashed into a blocked Bloom filter.
     """
 
     words: DataFrame
@@ -34,25 +35,36 @@ class KeySummary:
     def of(cls, table: DataFrame, key: str) -> Self:
         """Summarise the non-null values of a column."""
         keys = _keys(table, key)
-        count, low, high = keys.selectExpr("count(*)", "min(key)", "max(key)").first()
-        word_count = count // _KEYS_PER_WORD + 1
-        if type(low) is int and high - low < 64 * word_count:
+        if isinstance(keys.schema["key"].dataType, IntegralType):
             word, bits = "shiftright(key, 6)", _bit("key")
         else:
-            word = f"pmod(xxhash64(key), {word_count})"
+            word = f"pmod(xxhash64(key), {keys.count() // _KEYS_PER_WORD + 1})"
             draws = [f"shiftright(xxhash64(1, key), {6 * index})" for index in range(_BITS_PER_KEY)]
             bits = " | ".join(map(_bit, draws))
         words = keys.groupBy(*named(word=word)).agg(*named(bits=f"bit_or({bits})"))
         return cls(materialize(words), word, bits)
 
     def absent_keys(self, table: DataFrame, key: str) -> DataFrame:
-        """The non-null keys of a table that are certainly absent, each with its `row_count`."""
-        probes = _keys(table, key).select("key", *named(word=self.word_of_key))
+        """The non-null keys of a table that are certainly absent, each with its `row_count`.
+
+        The table's keys are folded into words before they are shuffled. Rows are then counted
+        only for the few keys that have one of the bits which the summary lacks.
+        """
+        probes = _keys(table, key).select("*", *named(word=self.word_of_key, own=self.bits_of_key))
+        both = probes.drop("key").unionByName(self.words, allowMissingColumns=True)
+        gaps = both.groupBy("word").agg(*named(missing="bit_or(own) & ~coalesce(bit_or(bits), 0)"))
+        missing = materialize(gaps.where("missing <> 0"))
+        fold = named(fold=f"pmod(word, {_FOLDED_WORDS})")
+        folded = missing.groupBy(*fold).agg(*named(suspect="bit_or(missing)"))
         return (
-            lookup(probes, self.words, "word")
-            .where(f"({self.bits_of_key}) & ~coalesce(bits, 0) <> 0")
-            .groupBy(*named(**{key: "key"}))
+            probes.select("*", *fold)
+            .join(F.broadcast(folded), "fold")
+            .where("own & suspect <> 0")
+            .groupBy("key", "word", "own")
             .agg(*named(row_count="count(*)"))
+            .join(missing, "word")
+            .where("own & missing <> 0")
+            .select(*named(**{key: "key"}), "row_count")
         )
 
 
