@@ -1,6 +1,6 @@
 """Discovering the sets of columns that identify a table's rows."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from itertools import combinations
 
@@ -15,8 +15,8 @@ _KEY_SCHEMA = """
     distinct_count bigint, distinct_rows bigint, is_exact boolean
 """
 
-# A set is counted unless its estimate falls short by more than twelve standard errors.
-_ESTIMATE_MARGIN = 0.85
+# A set is first taken for a key unless its estimate falls short by about three standard errors.
+_ESTIMATE_MARGIN = 0.97
 
 
 def candidate_keys(
@@ -24,15 +24,16 @@ def candidate_keys(
 ) -> DataFrame:
     """Every minimal set of columns that tells `min_share` of a table's distinct rows apart.
 
-    Null is a value. Sets are tried by rising size and counted exactly. A set is skipped if it
-    contains a key already found, or if a sketch shows that it is nowhere near being one. The
-    number of sets doubles with each column, so give a wide table only its plausible columns.
+    Null is a value. Sketches of all sets propose where the border between keys and other sets
+    lies, and the sets on both sides of it are counted exactly. A wrong estimate thus costs one
+    more pass and never a key. The number of sets doubles with each column, so give a wide table
+    only its plausible columns.
     """
     spark = next(iter(tables.values())).sparkSession
 
     def search(name: str) -> list[tuple]:
         columns, finder = tables[name].columns, RepeatFinder(tables[name])
-        keys = _minimal_keys(finder, min_share)
+        keys = _minimal_keys(finder, min_share) if finder.row_count else []
         rows, *counts = finder.distinct_counts([finder.all_columns, *keys])
         return [
             (name, ",".join(columns[index] for index in key), len(key), count, rows, count == rows)
@@ -44,22 +45,26 @@ def candidate_keys(
 
 
 def _minimal_keys(finder: RepeatFinder, min_share: Fraction) -> list[ColumnSet]:
-    keys: list[ColumnSet] = []
-    level = [(position,) for position in finder.all_columns] if finder.row_count else []
-    while level:
-        if promising := finder.nearly_unique(level, float(min_share) * _ESTIMATE_MARGIN):
-            finder.narrow(promising)
-            rows, *counts = finder.distinct_counts([finder.all_columns, *promising])
-            keys += [key for key, count in zip(promising, counts) if count >= min_share * rows]
-        level = _extensions(set(level).difference(keys), len(finder.all_columns))
-    return keys
+    """Every superset of a key is one and no subset of another set is, so the border proves all."""
+    whole = finder.all_columns
+    sets = [columns for size in range(len(whole)) for columns in combinations(whole, size + 1)]
+    estimates = finder.estimates(sets)
+    enough = float(min_share) * _ESTIMATE_MARGIN * estimates[-1]
+    is_key: dict[ColumnSet, bool] = {}
+    for columns, estimate in zip(sets, estimates):
+        is_key[columns] = estimate >= enough or any(map(is_key.get, _one_smaller(columns)))
+    while True:
+        smallest = [it for it in sets if is_key[it] and not any(map(is_key.get, _one_smaller(it)))]
+        others = {it for it in sets if not is_key[it]}
+        border = [*smallest, *others.difference(*map(_one_smaller, others))]
+        rows, *counts = finder.distinct_counts([whole, *border])
+        counted = {it: count >= min_share * rows for it, count in zip(border, counts)}
+        if counted.items() <= is_key.items():
+            return smallest
+        for known, verdict in counted.items():
+            follows = set(known).issubset if verdict else set(known).issuperset
+            is_key |= dict.fromkeys(filter(follows, sets), verdict)
 
 
-def _extensions(non_keys: set[ColumnSet], column_count: int) -> list[ColumnSet]:
-    """The sets that are one column larger and contain no key."""
-    return [
-        (*columns, added)
-        for columns in sorted(non_keys)
-        for added in range(columns[-1] + 1, column_count)
-        if non_keys.issuperset(combinations((*columns, added), len(columns)))
-    ]
+def _one_smaller(columns: ColumnSet) -> Iterator[ColumnSet]:
+    return combinations(columns, len(columns) - 1)

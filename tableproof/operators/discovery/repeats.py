@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tableproof.functions.expressions import named
+from tableproof.functions.expressions import literal, named
 from tableproof.functions.hashing import distinct_sketch, row_hash
 from tableproof.operators.frames import union_all
 from tableproof.operators.joins import is_small, rows_that_may_repeat
@@ -16,6 +16,7 @@ from tableproof.sources.scratch import materialize
 ColumnSet = tuple[int, ...]
 
 _SETS_PER_SCAN = 30
+_SKETCHES_PER_SCAN = 256
 
 
 class RepeatFinder:
@@ -37,14 +38,23 @@ class RepeatFinder:
         """The table's rows, repeats included."""
         return self._table.count()
 
-    def nearly_unique(self, column_sets: Sequence[ColumnSet], share: float) -> list[ColumnSet]:
-        """The sets estimated to tell `share` of the distinct rows apart. No row is shuffled."""
-        found = [columns for columns in column_sets if self._narrowed_part(columns)]
-        for batch in _batches([columns for columns in column_sets if columns not in found]):
-            *counts, distinct_rows = self._estimate([*batch, self.all_columns])
-            found += [it for it, count in zip(batch, counts) if count >= share * distinct_rows]
+    def estimates(self, column_sets: Sequence[ColumnSet]) -> list[int]:
+        """About how many different combinations each set has. No row is shuffled.
+
+        Each column is hashed once, and the hashes of a set's columns are combined.
+        """
+        hashes = {name: row_hash([literal(name), name]) for name in self._table.columns}
+        hashed, found = self._table.select(*named(**hashes)), []
+        for batch in _batches(list(column_sets), _SKETCHES_PER_SCAN):
+            sketches = (distinct_sketch(" ^ ".join(_names(columns))) for columns in batch)
+            found += hashed.selectExpr(*(f"hll_sketch_estimate({it})" for it in sketches)).first()
         return found
 
+    def nearly_unique(self, column_sets: Sequence[ColumnSet], share: float) -> list[ColumnSet]:
+        """The sets estimated to tell `share` of the distinct rows apart."""
+        *counts, distinct_rows = self.estimates([*column_sets, self.all_columns])
+        return [it for it, count in zip(column_sets, counts) if count >= share * distinct_rows]
+
     def narrow(self, column_sets: Sequence[ColumnSet]) -> None:
         """Set aside the rows that repeat in each set. For a small table that would not pay."""
         if is_small(self._table):
@@ -81,16 +91,6 @@ class RepeatFinder:
                 self._distinct_counts[columns] = self.row_count - surplus.get(set_no, 0)
         return [self._distinct_counts[columns] for columns in column_sets]
 
-    def _estimate(self, column_sets: Sequence[ColumnSet]) -> list[int]:
-        hashes = ", ".join(row_hash(_names(columns)) for columns in column_sets)
-        estimates = dict(
-            self._table.selectExpr(f"posexplode(array({hashes})) AS (set_no, hash)")
-            .groupBy("set_no")
-            .agg(*named(estimate=f"hll_sketch_estimate({distinct_sketch('hash')})"))
-            .collect()
-        )
-        return [estimates.get(set_no, 0) for set_no in range(len(column_sets))]
-
     def _narrowed_part(self, columns: ColumnSet) -> ColumnSet:
         return next((part for part in self._narrowed if set(part) <= set(columns)), ())
 
@@ -99,8 +99,8 @@ def _names(columns: Sequence[int]) -> list[str]:
     return [f"c{position}" for position in columns]
 
 
-def _batches(items: list) -> list[list]:
-    return [items[start : start + _SETS_PER_SCAN] for start in range(0, len(items), _SETS_PER_SCAN)]
+def _batches(items: list, size: int = _SETS_PER_SCAN) -> list[list]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def _count_combinations(rows: DataFrame, column_sets: dict[int, ColumnSet]) -> DataFrame:

@@ -10,11 +10,20 @@ from tableproof.operators.discovery.dependencies import functional_dependencies
 from tableproof.operators.discovery.duplicates import cluster_by_email
 from tableproof.operators.discovery.inclusions import inclusions
 from tableproof.operators.discovery.keys import candidate_keys
+from tableproof.operators.discovery.repeats import RepeatFinder
 from tests.support import keyed, rows_of
 
 
 @pytest.mark.parametrize("sizes", [(2, 30, 30, 30, 30), (1, 3, 900, 4000, 10**9), (2, 2, 2, 2, 2)])
-def test_candidate_keys_equal_those_of_an_exhaustive_search(table, sizes):
+@pytest.mark.parametrize("wrong_estimates", [None, (0,), (0, 400)])
+def test_candidate_keys_equal_those_of_an_exhaustive_search(
+    table, monkeypatch, sizes, wrong_estimates
+):
+    def estimates(_, sets):
+        return [*draw.choices(wrong_estimates, k=len(sets) - 1), 400]
+
+    if wrong_estimates:
+        monkeypatch.setattr(RepeatFinder, "estimates", estimates)
     draw = random.Random(sum(sizes))
     rows = [tuple(draw.randrange(size) or None for size in sizes) for _ in range(400)]
     rows += [rows[0]] * 200
