@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import first_match, named, quoted, sum_where
 from tableproof.functions.numbers import cents
-from tableproof.operators.joins import distinct_keys, flag_matches
+from tableproof.operators.joins import lookup
+from tableproof.sources.scratch import materialize
 
 # Money of this magnitude or more is taken for a fault, not an amount.
 MONEY_LIMIT = 1e7
@@ -55,12 +56,26 @@ def trace_rows(sent: DataFrame, loaded: DataFrame, key: str, compared: Sequence[
     """Add each sent row's `outcome`: `loaded`, `loaded_differently` or `not_loaded`.
 
     A row was loaded if some row of the other side has its key and equals it in the compared
-    columns, null included. Either side may have any number of rows per key.
+    columns, null included. Either side may have any number of rows per key. Both go through an
+    aggregation by version and one by key; only the few versions that were not loaded are joined.
     """
     version = named(_version=f"struct({', '.join(map(quoted, [key, *compared]))})")
-    with_key = flag_matches(sent.select("*", *version), distinct_keys(loaded, key), "_has_key")
-    with_row = flag_matches(with_key, loaded.select(*version).distinct(), "_has_row")
+    offered = sent.select("*", *version)
+    arrived = loaded.where(f"{quoted(key)} IS NOT NULL").select(*version, *named(is_loaded="true"))
+    versions = (
+        arrived.union(offered.select("_version", *named(is_loaded="false")))
+        .groupBy("_version")
+        .agg(*named(is_loaded="bool_or(is_loaded)"))
+        .select("*", *named(key_value=f"_version.{quoted(key)}"))
+    )
+    keys = versions.groupBy("key_value").agg(*named(is_lost="NOT bool_or(is_loaded)"))
+    outcomes = (
+        versions.where("NOT is_loaded")
+        .join(keys.where("is_lost"), "key_value", "left")
+        .select("_version", *named(_is_lost="is_lost IS NOT NULL OR key_value IS NULL"))
+    )
     outcome = first_match(
-        {"not_loaded": "NOT _has_key", "loaded": "_has_row"}, otherwise="loaded_differently"
+        {"loaded": "_is_lost IS NULL", "not_loaded": "_is_lost"}, otherwise="loaded_differently"
     )
-    return with_row.select(*map(quoted, sent.columns), *named(outcome=outcome))
+    traced = lookup(offered, materialize(outcomes), "_version")
+    return traced.select(*map(quoted, sent.columns), *named(outcome=outcome))
