@@ -1,15 +1,21 @@
-"""Running a rule catalogue and keeping a history of its verdicts."""
+"""Running a rule catalogue: a history of its verdicts, and the rows behind them."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from tableproof.functions.times import utc_now
-from tableproof.operators.checks.rules import evaluate_rules, read_rules
+from tableproof.operators.checks.rule_counts import evaluate_rules, rule_terms
+from tableproof.operators.checks.rule_tags import tag_rows
+from tableproof.operators.checks.rules import read_rules
 from tableproof.operators.frames import labelled, pin
 from tableproof.sources.namespace import Namespace
 
+_log = logging.getLogger(__name__)
+
 RESULTS_TABLE = "rule_results"
+SKIPPED_TABLE = "skipped_rules"
 
 
 def run_rule_catalogue(
@@ -20,3 +26,24 @@ def run_rule_catalogue(
     history = labelled(verdicts, run_id=run_id, evaluated_at=utc_now())
     namespace.append(RESULTS_TABLE, history.coalesce(1))
     return verdicts
+
+
+def tagged_name(table: str) -> str:
+    """The name of a table's copy that lists the rules each row breaks."""
+    return f"{table}_tagged"
+
+
+def store_tagged_copies(
+    namespace: Namespace, tables: Mapping[str, DataFrame], catalogue: DataFrame
+) -> dict[str, DataFrame]:
+    """Replace each table's tagged copy, and return the copies as read back.
+
+    Rules that do not fit the tables are logged, and listed with their `problem` in a table.
+    """
+    rules = read_rules(catalogue)
+    skipped = rule_terms(tables, rules).where("problem IS NOT NULL").select("rule_id", "problem")
+    for rule_id, problem in skipped.collect():
+        _log.info("skipped rule %s: %s", rule_id, problem)
+    copies = {tagged_name(table): rows for table, rows in tag_rows(tables, rules).items()}
+    namespace.write_all(copies | {SKIPPED_TABLE: skipped.coalesce(1)})
+    return {table: namespace.read(tagged_name(table)) for table in tables}

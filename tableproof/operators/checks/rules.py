@@ -1,4 +1,4 @@
-"""Evaluating a catalogue of stored rules."""
+"""Stored rules: what each expects of a column, and whether it fits the tables."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -7,20 +7,9 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tableproof.functions.expressions import (
-    any_of,
-    first_match,
-    is_one_of,
-    literal,
-    named,
-    quoted,
-    sum_where,
-)
-from tableproof.operators.checks.relations import Relation, key_usage
-from tableproof.operators.checks.rows import count_violations
-from tableproof.operators.frames import collect_at_most, labelled, union_all
+from tableproof.functions.expressions import any_of, is_one_of, literal, quoted
+from tableproof.operators.frames import collect_at_most
 from tableproof.operators.profiling.stack import TIME_TYPES
-from tableproof.sources.values import small_table
 
 MAX_RULES = 10_000
 
@@ -68,15 +57,6 @@ class Rule:
                 return f"no timestamp column {self.table_name}.{self.other_column}"
         return None
 
-    def columns_read(self, table: str) -> set[str]:
-        """The columns of a table on which the rule's outcome depends."""
-        other_table = {"references": self.other_table, "not_before": self.table_name}
-        columns = [
-            (self.table_name, self.column_name),
-            (other_table.get(self.rule_type), self.other_column),
-        ]
-        return {column for owner, column in columns if owner == table}
-
     def row_check(self) -> str | None:
         """The condition that a violating row meets, for rules that one row alone can break."""
         value = quoted(self.column_name)
@@ -102,59 +82,6 @@ def read_rules(catalogue: DataFrame) -> list[Rule]:
     ]
 
 
-def evaluate_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """A `verdict` per rule: pass, fail, or invalid with the `problem` and no counts.
-
-    All row checks of a table share one scan. `unique` and `references` rules each count their
-    column's values.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    valid = [rule for rule in rules if rule.problem(tables) is None]
-    counts = [
-        labelled(_count_by_value(tables, rule), rule_id=rule.rule_id)
-        for rule in valid
-        if rule.row_check() is None
-    ]
-    for name, table in tables.items():
-        own = [rule for rule in valid if rule.table_name == name and rule.row_check()]
-        if own:
-            counted = count_violations(table, {str(rule.rule_id): rule.row_check() for rule in own})
-            counts.append(
-                counted.selectExpr("bigint(check_name) AS rule_id", "total_rows", "violation_count")
-            )
-    no_counts = small_table(spark, [], "rule_id bigint, total_rows bigint, violation_count bigint")
-    terms = small_table(
-        spark,
-        [(rule.rule_id, rule.max_violation_pct or 0.0, rule.problem(tables)) for rule in rules],
-        "rule_id bigint, allowance double, problem string",
-    )
-    verdict = first_match(
-        {
-            "invalid": "problem IS NOT NULL",
-            "pass": "100 * violation_count <= allowance * total_rows",
-        },
-        otherwise="fail",
-    )
-    return terms.join(union_all([no_counts, *counts]), "rule_id", "left").selectExpr(
-        "rule_id", "total_rows", "violation_count", f"{verdict} AS verdict", "problem"
-    )
-
-
-def _count_by_value(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    if rule.rule_type == "references":
-        relation = Relation(rule.table_name, rule.column_name, rule.other_table, rule.other_column)
-        values, violates = key_usage(tables, relation), "NOT has_parent"
-    else:
-        grouped = tables[rule.table_name].groupBy(*named(key_value=quoted(rule.column_name)))
-        values, violates = grouped.agg(*named(child_rows="count(*)")), "child_rows > 1"
-    return values.agg(
-        *named(
-            total_rows=sum_where("child_rows"),
-            violation_count=sum_where("child_rows", f"key_value IS NOT NULL AND {violates}"),
-        )
-    )
-
-
 def _column_type(
     tables: Mapping[str, DataFrame], table: str | None, column: str | None
 ) -> DataType | None:

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import all_matches, literal, named
-from tableproof.operators.checks.rules import Rule, evaluate_rules
-from tableproof.operators.frames import labelled, union_all
+from tableproof.operators.checks.rule_counts import (
+    count_changes,
+    evaluate_rules,
+    rule_terms,
+    verdict_of,
+)
+from tableproof.operators.checks.rules import Rule
+from tableproof.operators.frames import labelled, pin, union_all
 from tableproof.operators.injection.damage import Rewrite
 from tableproof.operators.injection.windows import Injection
 from tableproof.operators.profiling.comparison import column_shifts, overlay
@@ -82,33 +88,39 @@ def side_effects(
 def rule_coverage(injection: Injection, rules: Sequence[Rule]) -> DataFrame:
     """Per defect, the rules that find more violations when only that defect is injected.
 
-    A defect that no rule notices keeps one row with a null `rule_id`. For each defect, only the
-    rules that read a column it can change are evaluated again.
+    A defect that no rule notices keeps one row with a null `rule_id`. The catalogue is evaluated
+    once; what each defect changes follows from its own few rows, before and after the damage.
     """
-    tables, evaluated, tried = injection.tables, [], {}
-    for target in injection.targets:
-        defect = target.defect
-        is_rewrite = isinstance(defect.damage, Rewrite)
-        changed = {defect.damage.column} if is_rewrite else set(tables[defect.table].columns)
-        exposed = {
-            rule.rule_id: rule for rule in rules if rule.columns_read(defect.table) & changed
-        }
-        verdicts = evaluate_rules(Injection(tables, [target]).damaged(), list(exposed.values()))
-        evaluated.append(labelled(verdicts, defect_type=defect.defect_type))
-        tried |= exposed
-    before = evaluate_rules(tables, list(tried.values())).selectExpr(
-        "rule_id", "violation_count AS earlier_count", "verdict AS verdict_before"
+    tables = injection.tables
+    before = evaluate_rules(tables, rules).selectExpr(
+        "rule_id", "total_rows AS rows", "violation_count AS violations", "verdict AS verdict_before"
     )
-    noticed = union_all(evaluated).join(before, "rule_id").where("violation_count > earlier_count")
-    defect_types = [(target.defect.defect_type,) for target in injection.targets]
-    every_defect = small_table(noticed.sparkSession, defect_types, "defect_type string")
-    return every_defect.join(noticed, "defect_type", "left").selectExpr(
-        "defect_type",
+    changes = {table: _changed_rows(injection, table) for table in tables}
+    noticed = count_changes(tables, changes, rules).where("violation_count > 0")
+    terms = rule_terms(tables, rules).join(before, "rule_id")
+    judged = noticed.join(terms, "rule_id").selectExpr(
+        "_scenario AS defect_type",
         "rule_id",
-        "violation_count - earlier_count AS added_violations",
+        "violation_count AS added_violations",
         "verdict_before",
-        "verdict AS verdict_after",
+        f"{verdict_of('violations + violation_count', 'rows + total_rows')} AS verdict_after",
     )
+    defect_types = [(target.defect.defect_type,) for target in injection.targets]
+    every_defect = small_table(noticed.sparkSession, defect_types, "defect_type string")
+    return every_defect.join(judged, "defect_type", "left")
+
+
+def _changed_rows(injection: Injection, table: str) -> DataFrame:
+    """Each defect as a scenario that removes the rows it hits and adds their damaged forms."""
+    targets, hit = injection.targets_in(table), injection.hit_rows(table)
+    hit = pin(hit) if targets else hit
+    parts = [labelled(hit.limit(0), _scenario="", _weight=0)]
+    for target in targets:
+        own, scenario = hit.where(target.hit), target.defect.defect_type
+        damaged = Injection(injection.tables, [target]).damage(table, own)
+        parts.append(labelled(own, _scenario=scenario, _weight=-1))
+        parts.append(labelled(damaged, _scenario=scenario, _weight=1))
+    return union_all(parts)
 
 
 def profile_shifts(injection: Injection) -> DataFrame:

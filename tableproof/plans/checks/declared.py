@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableproof.jobs.rules import run_rule_catalogue
+from tableproof.functions.expressions import named, quoted
+from tableproof.jobs.rules import run_rule_catalogue, store_tagged_copies
 from tableproof.operators.checks.schemas import check_declared_fields
+from tableproof.operators.frames import by_table
 from tableproof.plans.inputs import ALL_TABLES, read_retail
 from tableproof.sources.folder import read_table
 from tableproof.sources.namespace import Namespace
@@ -21,3 +23,21 @@ def evaluate_rule_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     catalogue = read_table(spark, sf_dir, "quality_rules")
     verdicts = run_rule_catalogue(Namespace.fresh(spark, "rules"), tables, catalogue, "run_001")
     return verdicts.drop("problem")
+
+
+def tag_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every row with the quality rules that it breaks, and list the rows that break any."""
+
+    def offenders(rows: DataFrame) -> DataFrame:
+        return rows.where("size(broken_rules) > 0").select(
+            *named(
+                key_value=f"bigint({quoted(rows.columns[0])})",
+                broken_rules="array_join(CAST(broken_rules AS array<string>), ',')",
+                rule_count="size(broken_rules)",
+            )
+        )
+
+    tables = read_retail(spark, sf_dir, *ALL_TABLES)
+    catalogue = read_table(spark, sf_dir, "quality_rules")
+    copies = store_tagged_copies(Namespace.fresh(spark, "tags"), tables, catalogue)
+    return by_table({table: offenders(rows) for table, rows in copies.items()})

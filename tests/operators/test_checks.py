@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tableproof.operators.checks.outliers import clipped_ranges, robust_outliers
 from tableproof.operators.checks.relations import Relation, count_orphans, key_gaps, orphan_rows
 from tableproof.operators.checks.rows import compare_row_counts, count_violations, flagged_keys
-from tableproof.operators.checks.rules import Rule, evaluate_rules
+from tableproof.operators.checks.rule_counts import evaluate_rules
+from tableproof.operators.checks.rules import Rule
 from tableproof.operators.checks.sampling import sample_offenders
 from tableproof.operators.checks.screening import KeySummary
 from tableproof.operators.monitoring.changes import upsert
