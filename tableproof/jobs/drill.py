@@ -45,12 +45,12 @@ class Drill:
 
     def inject(self) -> DataFrame:
         """Store damaged copies of the clean tables and add the run to the manifest."""
-        self._injection_job().execute()
+        self._injection_job().execute(self.settings.manifest_mode)
         return self._manifest_of_run()
 
     def resume(self) -> DataFrame:
         """Finish an injection that stopped, without repeating what it completed."""
-        self._injection_job().resume()
+        self._injection_job().resume(self.settings.manifest_mode)
         return self._manifest_of_run()
 
     def profile(self) -> DataFrame:

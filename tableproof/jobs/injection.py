@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tableproof.functions.expressions import literal
+from tableproof.jobs.attempts import Attempt
 from tableproof.operators.frames import labelled
 from tableproof.operators.injection.manifest import Run
 from tableproof.operators.injection.windows import Aim, Injection
@@ -23,8 +25,9 @@ class InjectionJob:
     """One run of some defects against some tables. The inputs are never written to.
 
     The defects are located when the job is created, so a table that is missing or too small
-    fails before anything is stored. `execute` and `resume` append the manifest last, so a run
-    that they recorded has stored all its copies.
+    fails before anything is stored. `execute` and `resume` write the manifest last, so a run
+    that they recorded has stored all its copies. A `manifest_mode` says what happens to an
+    existing manifest: `append`, `overwrite`, `ignore` or `error`.
     """
 
     def __init__(
@@ -38,38 +41,51 @@ class InjectionJob:
         self.namespace = namespace
         self.run = run
         self.injection = Injection.plan(namespace.read_all(tables), aims, strict)
+        self._plan = repr((list(self.injection.tables), self.injection.targets))
+        self._attempt: Attempt | None = None
 
-    def execute(self) -> None:
-        """Replace every copy, also those without defects, and append the manifest."""
+    def execute(self, manifest_mode: str = "append") -> None:
+        """Replace every copy, also those without defects, and write the manifest.
+
+        A mode that is unknown, or that refuses the manifest, fails before any copy is touched.
+        """
+        self.namespace.check_mode(MANIFEST_TABLE, manifest_mode)
+        self._begin_attempt()
         self.store_copies(self.injection.tables)
-        self.append_manifest()
+        self.write_manifest(manifest_mode)
 
-    def resume(self) -> None:
-        """Do what an earlier attempt at this run left undone; nothing, if it finished.
+    def resume(self, manifest_mode: str = "append") -> None:
+        """Do what the namespace's latest attempt left undone; nothing, if it finished.
 
-        Attempts are recognised by the run id, so a run that may be resumed needs its own.
+        If that attempt had another run id, seed or input, none of its copies fit this run, which
+        is then done from the start.
         """
-        if self.is_recorded():
+        latest = Attempt.latest(self.namespace)
+        if latest is None or (latest.run_id, latest.plan) != (self.run.run_id, self._plan):
+            self.execute(manifest_mode)
             return
+        self._attempt, self.run = latest, latest.run
         self.store_copies(
             table
             for table in self.injection.tables
-            if self.namespace.label(copy_name(table)) != self.run.run_id
+            if self.namespace.label(copy_name(table)) != latest.attempt_id
         )
-        self.append_manifest()
+        if not self.is_recorded():
+            self.write_manifest(manifest_mode)
 
     def store_copies(self, tables: Iterable[str]) -> None:
-        """Replace some of the copies. Each is labelled with the run id once it is complete."""
+        """Replace some of the copies. Each is labelled with the attempt once it is complete."""
+        attempt = self._attempt or self._begin_attempt()
 
         def store(table: str) -> None:
             damaged = self.injection.damage(table, self.injection.tables[table])
-            self.namespace.replace(copy_name(table), damaged, label=self.run.run_id)
+            self.namespace.replace(copy_name(table), damaged, label=attempt.attempt_id)
 
         concurrently(self.namespace.spark, store, tables)
 
-    def append_manifest(self) -> None:
-        """Add one row per defect to the manifest, which keeps earlier runs."""
-        self.namespace.append(MANIFEST_TABLE, self.injection.manifest(self.run))
+    def write_manifest(self, mode: str = "append") -> None:
+        """Record one row per defect. A missing manifest is created whatever the mode."""
+        self.namespace.write(MANIFEST_TABLE, self.injection.manifest(self.run), mode)
 
     def append_ground_truth(self) -> None:
         """Add the hit keys, which the manifest only counts, to a table beside it."""
@@ -77,12 +93,25 @@ class InjectionJob:
         self.namespace.append(GROUND_TRUTH_TABLE, keys)
 
     def is_recorded(self) -> bool:
-        """Whether the manifest has rows of this run."""
-        if not self.namespace.has(MANIFEST_TABLE):
-            return False
-        manifest = self.namespace.read(MANIFEST_TABLE)
-        return not manifest.where(manifest.injection_run_id == self.run.run_id).isEmpty()
+        """Whether the manifest has gained the rows of the attempt that this job works on."""
+        return self._attempt is not None and self._rows_of_run() > self._attempt.earlier_rows
 
     def stored_copies(self) -> dict[str, DataFrame]:
         """The copies as read back, under their stored names."""
         return self.namespace.read_all(map(copy_name, self.injection.tables))
+
+    def _begin_attempt(self) -> Attempt:
+        began = self.run.utc_time.isoformat()
+        self._attempt = Attempt(self.run.run_id, began, self._plan, self._rows_of_run())
+        self._attempt.store(self.namespace)
+        return self._attempt
+
+    def _rows_of_run(self) -> int:
+        if not self.namespace.has(MANIFEST_TABLE):
+            return 0
+        manifest = self.namespace.read(MANIFEST_TABLE)
+        stamps = {"injection_run_id": self.run.run_id, "injected_at": self.run.utc_time}
+        if not stamps.keys() <= set(manifest.columns):
+            return 0
+        same = " AND ".join(f"{column} = {literal(value)}" for column, value in stamps.items())
+        return manifest.where(same).count()

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from tableproof.functions.expressions import named
 from tableproof.operators.checks.rows import preview
-from tableproof.operators.frames import by_table
+from tableproof.operators.frames import by_table, pin
 from tableproof.session import concurrently
 from tableproof.sources.namespace import Namespace
 from tableproof.sources.values import small_table
@@ -20,10 +20,12 @@ def inspect_tables(namespace: Namespace, tables: Sequence[str], rows: int = 5) -
 
     def inspect(table: DataFrame) -> DataFrame:
         row_count = table.count()
-        shown = [(row_count, no, *row) for no, row in enumerate(preview(table, rows).collect(), 1)]
-        header = StructType.fromDDL("row_count bigint, preview_no int")
-        schema = StructType([*header, *table.schema.toNullable()])
-        return small_table(namespace.spark, shown or [(0, 0, *[None] * len(table.columns))], schema)
+        if row_count:
+            shown, number = pin(preview(table, rows)).coalesce(1), "monotonically_increasing_id() + 1"
+        else:
+            nulls = [None] * len(table.columns)
+            shown, number = small_table(namespace.spark, [nulls], table.schema.toNullable()), "0"
+        return shown.select(*named(row_count=f"{row_count}L", preview_no=f"int({number})"), "*")
 
     with namespace.selected():
         stored = namespace.read_all(tables)

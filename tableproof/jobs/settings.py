@@ -15,8 +15,8 @@ from tableproof.sources.namespace import WRITE_MODES
 class Settings:
     """Where a drill stores its tables, how large they are, and how they are damaged.
 
-    `write_mode` applies to the clean tables. Damaged copies and profiles are always replaced,
-    and the manifest is always appended to.
+    `write_mode` applies to the clean tables and `manifest_mode` to the manifest. Damaged copies
+    and profiles are always replaced.
     """
 
     namespace: str
@@ -24,6 +24,7 @@ class Settings:
     location: str | None = None
     table_format: str = "parquet"
     write_mode: str = "overwrite"
+    manifest_mode: str = "append"
     seed: int = DEFAULT_SEED
     run_id: str = "run_001"
 
@@ -32,8 +33,8 @@ class Settings:
             value = getattr(self, field.name)
             if isinstance(value, bool) or not isinstance(value, field.type):
                 raise ValueError(f"setting {field.name} has the wrong type: {value!r}")
-        if self.write_mode not in WRITE_MODES:
-            raise ValueError(f"write_mode must be one of {WRITE_MODES}, not {self.write_mode!r}")
+            if field.name.endswith("_mode") and value not in WRITE_MODES:
+                raise ValueError(f"{field.name} must be one of {WRITE_MODES}, not {value!r}")
 
     @classmethod
     def from_yaml(cls, text: str) -> Self:

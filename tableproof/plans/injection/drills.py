@@ -1,5 +1,7 @@
 """Drills that store damaged copies, a manifest and profiles."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof import shop
@@ -8,7 +10,7 @@ from tableproof.jobs.drill import Drill
 from tableproof.jobs.injection import GROUND_TRUTH_TABLE, MANIFEST_TABLE, InjectionJob, copy_name
 from tableproof.jobs.profiling import store_profiles
 from tableproof.jobs.settings import Settings
-from tableproof.operators.frames import by_table, union_all
+from tableproof.operators.frames import by_table, labelled, pin, union_all
 from tableproof.operators.injection.manifest import Run
 from tableproof.operators.monitoring.changes import count_row_changes
 from tableproof.operators.profiling.columns import PROFILE_MEASURES
@@ -16,6 +18,7 @@ from tableproof.operators.profiling.scan import count_rows
 from tableproof.plans.inputs import PREFIX, attach_shop, shop_sizes
 from tableproof.sources import files
 from tableproof.sources.folder import read_table
+from tableproof.sources.namespace import WRITE_MODES
 from tableproof.sources.scratch import unused_path
 
 
@@ -32,10 +35,28 @@ def append_defect_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     namespace = attach_shop(spark, sf_dir, "manifest", tables=shop.TARGETED_TABLES)
     namespace.replace(MANIFEST_TABLE, read_table(spark, sf_dir, "defect_log"))
     defects, run = shop.standard_defects(), Run(injected_at=shop.CLOSED_AT)
-    InjectionJob(namespace, shop.TARGETED_TABLES, defects, run, strict=False).append_manifest()
+    InjectionJob(namespace, shop.TARGETED_TABLES, defects, run, strict=False).write_manifest()
     return namespace.read(MANIFEST_TABLE)
 
 
+def write_manifest_by_mode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Record one run in a catalog's own manifest under each write mode, and show what it holds."""
+    namespace = attach_shop(spark, sf_dir, "modes", tables=shop.TARGETED_TABLES)
+    defects, run = shop.standard_defects(seed=7), Run("run_002", datetime(2026, 1, 2))
+    job = InjectionJob(namespace, shop.TARGETED_TABLES, defects, run, strict=False)
+    earlier, manifests = read_table(spark, sf_dir, "defect_log"), []
+    for mode in WRITE_MODES:
+        earlier.write.saveAsTable(namespace.identifier(MANIFEST_TABLE), mode="overwrite")
+        try:
+            job.write_manifest(mode)
+            refused = False
+        except FileExistsError:
+            refused = True
+        stored = pin(namespace.read(MANIFEST_TABLE).select(earlier.columns))
+        manifests.append(labelled(stored, write_mode=mode, refused=refused))
+    return union_all(manifests)
+
+
 def defect_ground_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store, beside the manifest, every key that a defect hits and how many of its rows change."""
     namespace = attach_shop(spark, sf_dir, "truth", PREFIX, shop.TARGETED_TABLES)
@@ -43,7 +64,7 @@ def defect_ground_truth(spark: SparkSession, sf_dir: str) -> DataFrame:
     defects = shop.standard_defects(table_prefix=PREFIX)
     job = InjectionJob(namespace, tables, defects, Run(), strict=False)
     job.append_ground_truth()
-    job.append_manifest()
+    job.write_manifest()
     return namespace.read(GROUND_TRUTH_TABLE).drop("injection_run_id")
 
 

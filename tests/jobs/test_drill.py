@@ -1,5 +1,6 @@
 """Whole drills, their settings and their command line."""
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -129,6 +130,45 @@ def test_resuming_keeps_its_own_copies_and_replaces_older_ones(small_shop):
     assert stopped.is_recorded() and small_shop.read("orders_defective").count() == 298
 
 
+@pytest.mark.parametrize(("resumed_seed", "rows", "keeps_copies"), [(7, 293, True), (42, 298, False)])
+def test_a_stopped_rerun_under_the_same_id_resumes_to_one_state(
+    spark, small_shop, resumed_seed, rows, keeps_copies
+):
+    job(small_shop, seed=42).execute()
+    job(small_shop, seed=7).store_copies(["customers", "orders"])
+    finished_files = set(small_shop.read("orders_defective").inputFiles())
+    reopened = Namespace.open(spark, f"{small_shop.name}_again", small_shop.location)
+    for _ in range(2):
+        job(reopened, seed=resumed_seed).resume()
+    orders, manifest = reopened.read("orders_defective"), reopened.read(MANIFEST_TABLE)
+    negative = reopened.read("order_items_defective").where("quantity < 0")
+    assert (orders.count(), min(rows_of(negative))[0]) == (rows, 21 + resumed_seed % 10)
+    assert (set(orders.inputFiles()) == finished_files) == keeps_copies
+    copied = manifest.where("defect_type = 'duplicate_order_id'").orderBy("injected_at")
+    assert [row.affected_row_count for row in copied.collect()] == [48, rows - 250]
+
+
+def test_a_refused_or_unknown_manifest_mode_fails_before_anything_is_written(small_shop):
+    with pytest.raises(ValueError, match="merge"):
+        job(small_shop).execute("merge")
+    job(small_shop).write_manifest("error")
+    with pytest.raises(FileExistsError):
+        job(small_shop).execute("error")
+    assert not small_shop.has("orders_defective") and small_shop.read(MANIFEST_TABLE).count() == 8
+
+
+def test_previews_keep_zoned_times_whatever_the_zone_of_the_process(spark, namespace):
+    namespace.replace("t", spark.sql("SELECT timestamp_seconds(1700000000) AS at"))
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setenv("TZ", "EST5")
+            time.tzset()
+            shown = inspect_tables(namespace, ["t"]).selectExpr("unix_seconds(at)")
+            assert rows_of(shown) == [(1_700_000_000,)]
+    finally:
+        time.tzset()
+
+
 def test_inspection_of_short_empty_and_missing_tables(namespace, table):
     namespace.write_all({"short": table("a int", 7, 7), "empty": table("b string")})
     assert rows_of(inspect_tables(namespace, ["short", "empty"])) == [
