@@ -1,116 +1,61 @@
 """The shop's tables replayed through the streaming jobs, in three batches with one restart."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tableproof import shop
 from tableproof.functions.expressions import first_match, named
-from tableproof.operators.injection.manifest import Run
-from tableproof.operators.injection.shares import in_slot
 from tableproof.plans.inputs import read_shop
 from tableproof.sources.folder import read_table
 from tableproof.sources.namespace import Namespace
-from tableproof.streaming.duplicates import FirstOccurrences
-from tableproof.streaming.injection import StreamInjection
-from tableproof.streaming.matching import UnmatchedChildren
-from tableproof.streaming.orphans import OrphanFilter
-from tableproof.streaming.profile import RunningProfile
+from tableproof.streaming import monitors
 from tableproof.streaming.replay import replay
-from tableproof.streaming.spells import ActivitySpells
-from tableproof.streaming.windows import WindowedChecks
-
-_WINDOW_CHECKS = {
-    "null_customer_rows": shop.NULL_CUSTOMER,
-    "bad_status_rows": shop.BAD_STATUS,
-    "early_shipping_rows": shop.EARLY_SHIPPING,
-}
-
-# Order ids are dealt into this many slots, of which each order defect takes one.
-_SLOTS = 200
-_DEFECT_SLOTS = {
-    "null_customer_id": 2,
-    "duplicate_order_id": 22,
-    "shipped_before_order": 42,
-    "invalid_status": 62,
-    "orphan_customer_id": 82,
-    "future_order_date": 102,
-}
 
 
 def stream_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep an exact profile of the payments current as they arrive."""
-    job = RunningProfile(Namespace.fresh(spark, "stream"), "payment_profile")
+    job = monitors.payment_profile(Namespace.fresh(spark, "stream"))
     return replay(job, read_table(spark, sf_dir, "retail_payments"))
 
 
 def stream_windowed_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Watch the share of faulty orders over sliding weeks, and alert above 5%."""
-    job = WindowedChecks(Namespace.fresh(spark, "stream"), "order_weeks", "load_ts", _WINDOW_CHECKS)
+    job = monitors.order_weeks(Namespace.fresh(spark, "stream"))
     return replay(job, read_table(spark, sf_dir, "retail_orders"))
 
 
 def stream_drop_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass each arriving payment on once, and count the redelivered copies."""
-    job = FirstOccurrences(Namespace.fresh(spark, "stream"), "payments", "payment_id")
+    job = monitors.payment_copies(Namespace.fresh(spark, "stream"))
     return replay(job, read_table(spark, sf_dir, "retail_payments"))
 
 
 def stream_orphan_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine arriving orders without a stored customer, and list the missing customers."""
     tables = read_shop(spark, sf_dir, "orders", "customers")
-    job = OrphanFilter(
-        Namespace.fresh(spark, "stream"),
-        "orders",
-        parents=tables["customers"],
-        key="customer_id",
-        measures={
-            "row_count": "count(*)",
-            "order_count": "count(DISTINCT order_id)",
-            "first_load": "min(load_ts)",
-            "last_load": "max(load_ts)",
-        },
-    )
+    job = monitors.orphan_orders(Namespace.fresh(spark, "stream"), tables["customers"])
     return replay(job, tables["orders"])
 
 
 def stream_unmatched_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The payments whose order was not loaded within 72 hours of them, and why."""
     tables = read_shop(spark, sf_dir, "payments", "orders")
-    job = UnmatchedChildren(
-        Namespace.fresh(spark, "stream"),
-        "unmatched_payments",
-        key="order_id",
-        child_time="paid_at",
-        parent_time="load_ts",
-        tolerance=timedelta(hours=72),
-    )
+    job = monitors.unmatched_payments(Namespace.fresh(spark, "stream"))
     reason = first_match(
         {"null_order": "order_id IS NULL", "null_time": "paid_at IS NULL"},
         otherwise="no_order_in_time",
     )
     unmatched = replay(job, tables["payments"], tables["orders"])
-    return unmatched.select("payment_id", "order_id", "paid_at", *named(reason=reason))
+    report = unmatched.select("payment_id", "order_id", "paid_at", *named(reason=reason))
+    job.namespace.replace(job.name, report)
+    return job.namespace.read(job.name)
 
 
 def stream_feed_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each channel's spells of activity, and the silences of over six hours between them."""
-    job = ActivitySpells(
-        Namespace.fresh(spark, "stream"),
-        "feed_spells",
-        source="source_name",
-        time="received_at",
-        max_pause=timedelta(hours=6),
-        counters={"line_count": "true", "blank_lines": "raw_line IS NULL OR raw_line = ''"},
-    )
+    job = monitors.feed_spells(Namespace.fresh(spark, "stream"))
     return replay(job, read_table(spark, sf_dir, "order_feed"))
 
 
 def stream_inject_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Damage 3% of the arriving orders with the six standard order defects."""
-    hits = [
-        (defect, in_slot(defect.key, _DEFECT_SLOTS[defect.defect_type], _SLOTS))
-        for defect, _ in shop.order_defects()
-    ]
-    job = StreamInjection(Namespace.fresh(spark, "stream"), "orders_defective", hits, Run())
+    job = monitors.damaged_orders(Namespace.fresh(spark, "stream"))
     return replay(job, read_table(spark, sf_dir, "retail_orders"))

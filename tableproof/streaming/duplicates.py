@@ -5,50 +5,43 @@ from pyspark.sql import DataFrame
 from tableproof.functions.expressions import named, quoted
 from tableproof.operators.frames import cached
 from tableproof.sources.namespace import Namespace
-from tableproof.streaming.job import BatchLog, StreamJob, put_all, relevant_history
+from tableproof.streaming.job import BATCH_TIME, BatchLog, KeyedStateJob, put_all
 
 
-class FirstOccurrences(StreamJob):
+class FirstOccurrences(KeyedStateJob):
     """Appends first occurrences to `<name>_clean` and further copies to `<name>_quarantine`.
 
-    Rows are copies if all columns are equal, null and NaN included. The quarantine keeps a
-    batch's copies of a row as that row and their number, `copies_dropped`.
+    Rows are copies if all columns are equal, null and NaN included. A batch with copies of a row
+    adds that row to the quarantine, with the number of its `copies_dropped` so far.
 
-    A copy may come at any time, so nothing can ever be forgotten. Instead of holding every row
-    a second time in a state store, the job looks in the clean table, narrowed by `rising_column`.
+    A copy may come at any time, so the state counts every different row for good.
     """
 
-    def __init__(self, namespace: Namespace, name: str, rising_column: str) -> None:
+    def __init__(self, namespace: Namespace, name: str) -> None:
         super().__init__(namespace, name)
-        self._rising_column = rising_column
         self.clean = BatchLog(namespace, f"{name}_clean")
         self.quarantine = BatchLog(namespace, f"{name}_quarantine")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        columns = [quoted(name) for name in batch.columns]
-        rows = batch.selectExpr("*", "true AS _arrived")
-        if self.clean.exists():
-            earlier = self.clean.read(f"batch_id < {batch_id}")
-            nearby = relevant_history(earlier, batch, [self._rising_column])
-            rows = rows.unionByName(nearby.selectExpr("*", "false AS _arrived"))
-        tallied = rows.groupBy(*columns).agg(
-            *named(_arrivals="count_if(_arrived)", _is_first="bool_and(_arrived)")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            stream.select("*", *named(_seen=BATCH_TIME))
+            .groupBy(*map(quoted, stream.columns))
+            .agg(*named(copies_dropped="count(*) - 1", _is_new="min(_seen) = max(_seen)"))
         )
-        with cached(tallied.where("_arrivals > 0")) as arrivals:
-            copies = arrivals.select(*columns, *named(copies_dropped="_arrivals - int(_is_first)"))
-            put_all(
-                {
-                    self.clean: arrivals.where("_is_first").select(*columns),
-                    self.quarantine: copies.where("copies_dropped > 0"),
-                },
-                batch_id,
-            )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            outputs = {
+                self.clean: batch.where("_is_new").drop("copies_dropped", "_is_new"),
+                self.quarantine: batch.where("copies_dropped > 0").drop("_is_new"),
+            }
+            put_all(outputs, batch_id)
 
     def result(self) -> DataFrame:
         """The clean rows, each with the number of its `copies_dropped`."""
         clean = self.clean.read()
         row = named(_row=f"struct({', '.join(map(quoted, clean.columns))})")
-        dropped = self.quarantine.read().groupBy(*row).agg(*named(_dropped="sum(copies_dropped)"))
+        dropped = self.quarantine.read().groupBy(*row).agg(*named(_dropped="max(copies_dropped)"))
         return (
             clean.select(*row)
             .join(dropped, "_row", "left")

@@ -1,21 +1,31 @@
 """What all streaming jobs share: a checkpoint, and tables that a batch can be rewritten in."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tableproof.functions.expressions import literal, named, quoted
-from tableproof.functions.hashing import row_hash
-from tableproof.operators.frames import collect_at_most
-from tableproof.operators.joins import is_small, lookup
+from tableproof.functions.expressions import named
 from tableproof.session import concurrently
 from tableproof.sources.namespace import Namespace
 
+# In a stream, the current time is that of the batch, and is the same when the batch is repeated.
+# A key is therefore new exactly if it was first and last seen at one time.
+BATCH_TIME = "current_timestamp()"
+
 _SMALL_STATE_PARTITIONS = 4
 
+# Unless the session says otherwise, a large state is kept on disk and saved as changes.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint in one namespace.
@@ -64,6 +74,20 @@ class StreamJob(ABC):
             return writer.start()
 
 
+class KeyedStateJob(StreamJob):
+    """A job whose state has an entry for every key ever seen, so that no row is ever too late.
+
+    Spark reports only the entries that a batch touched. The cost of a batch therefore depends on
+    its own size, and not on the history.
+    """
+
+    output_mode = "update"
+
+    def query_settings(self) -> dict[str, str]:
+        conf = self.namespace.spark.conf
+        return {key: conf.get(key, default) for key, default in _LARGE_STATE_SETTINGS.items()}
+
+
 class BatchLog:
     """A table that grows by one partition per batch, so that a repeated batch replaces itself."""
 
@@ -91,25 +115,6 @@ def put_all(outputs: Mapping[BatchLog, DataFrame], batch_id: int) -> None:
     concurrently(spark, lambda log: log.put(outputs[log], batch_id), outputs)
 
 
-def relevant_history(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cheaply drop most stored rows whose keys are not in the batch, and none whose keys are.
-
-    The batch's range in the first key reaches the file scan, so for ids or times that rise, only
-    the recent end of the history is read. One late row widens that range; the keys of a small
-    batch are therefore broadcast too, which keeps the extra rows out of any shuffle.
-    """
-    first = quoted(keys[0])
-    bounds = named(low=f"min({first})", high=f"max({first})", nulls=f"any({first} IS NULL)")
-    (found,) = collect_at_most(batch.agg(*bounds), 1, "range")
-    in_range = f"{first} >= {literal(found['low'])} AND {first} <= {literal(found['high'])}"
-    nearby = history.where(f"{in_range} OR {first} IS NULL" if found["nulls"] else in_range)
-    key_hash = named(_hash=row_hash(map(quoted, keys)))
-    wanted = batch.select(*key_hash).distinct()
-    if not is_small(wanted):
-        return nearby
-    return lookup(nearby.select("*", *key_hash), wanted, "_hash", "left_semi").drop("_hash")
-
-
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in settings}

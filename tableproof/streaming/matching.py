@@ -9,21 +9,24 @@ from tableproof.functions.times import EPOCH, in_micros, micros_between
 from tableproof.operators.frames import cached, union_all
 from tableproof.operators.joins import lookup
 from tableproof.sources.namespace import Namespace
-from tableproof.streaming.job import BatchLog, StreamJob, relevant_history
+from tableproof.streaming.job import BATCH_TIME, BatchLog, KeyedStateJob, put_all
 
 # A parent matches from its offset to the end of one slot, and until that offset in the next.
 _BOTH_SLOTS = "stack(2, _slot, _offset, NULL, _slot + 1, NULL, _offset) AS (_slot, _from, _until)"
+_COVERAGE = {"_from": "min(_from)", "_until": "max(_until)"}
 
 
-class UnmatchedChildren(StreamJob):
-    """Keeps the table `name` current: the child rows that no parent has matched so far.
+class UnmatchedChildren(KeyedStateJob):
+    """Keeps track of the child rows that no parent has matched so far.
 
     A parent matches a child with its key whose time is within `tolerance` of its own, whichever
     arrives first. Start the job with the child stream and then the parent stream.
 
     Time is cut into slots twice as long as the tolerance. The times that a parent matches are
     then the end of one slot and the start of the next, so all parents of a key reduce to two
-    numbers per slot. A child is judged by one equi-join and never meets its parents one by one.
+    numbers per slot, and those are the state. A batch appends to `<name>_opened` its children
+    that they do not cover, and to `<name>_matched` the numbers of the slots in which its parents
+    follow earlier children. It never reads either table.
     """
 
     def __init__(
@@ -42,33 +45,38 @@ class UnmatchedChildren(StreamJob):
         self._child_time = micros_between(EPOCH, quoted(child_time))
         self._reach_start = f"{micros_between(EPOCH, quoted(parent_time))} - {in_micros(tolerance)}"
         self._slot_length = 2 * in_micros(tolerance)
-        self._coverage = BatchLog(namespace, f"{name}_coverage")
+        self._opened = BatchLog(namespace, f"{name}_opened")
+        self._matched = BatchLog(namespace, f"{name}_matched")
 
     def prepare(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        """Merge both streams, so that they share batches and a checkpoint."""
-        return union_all(
-            [
-                children.select(*self._placed(self._child_time), *named(_child="struct(*)")),
-                parents.select(*self._placed(self._reach_start)),
-            ]
+        """A batch is its children, and the state of each slot that it touches."""
+        placed = children.select(*self._placed(self._child_time), *named(_child="struct(*)"))
+        reaches = parents.select(*self._placed(self._reach_start)).selectExpr("_key", _BOTH_SLOTS)
+        arrivals = [
+            placed.select("_key", "_slot", *named(_child_seen=BATCH_TIME)),
+            reaches.select("*", *named(_parent_seen=BATCH_TIME)),
+        ]
+        slots = (
+            union_all(arrivals)
+            .where("_key IS NOT NULL AND _slot IS NOT NULL")
+            .groupBy("_key", "_slot")
+            .agg(*named(**_COVERAGE, _is_late="max(_parent_seen) > min(_child_seen)"))
         )
+        return union_all([slots, placed])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            new_coverage = _merged(batch.where("_child IS NULL").selectExpr("_key", _BOTH_SLOTS))
-            self._coverage.put(new_coverage, batch_id)
-            children = batch.where("_child IS NOT NULL").selectExpr(
-                "_child.*", "_key", "_slot", "_offset", f"{batch_id}L AS _batch"
-            )
-            nearby = relevant_history(self._coverage.read(), children, ["_slot", "_key"])
-            waiting = [_uncovered(children, _merged(nearby))]
-            if self.namespace.has(self.name):
-                earlier = self.namespace.read(self.name).where(f"_batch < {batch_id}")
-                waiting.append(_uncovered(earlier, new_coverage))
-            self.namespace.replace(self.name, union_all(waiting))
+            children = batch.where("_child IS NOT NULL").select("_child", "_key", "_slot", "_offset")
+            coverage = ["_key", "_slot", *_COVERAGE]
+            outputs = {
+                self._opened: _uncovered(children, batch.where("_child IS NULL").select(coverage)),
+                self._matched: batch.where("_is_late").select(coverage),
+            }
+            put_all(outputs, batch_id)
 
     def result(self) -> DataFrame:
-        return self.namespace.read(self.name).drop("_key", "_slot", "_offset", "_batch")
+        matched = self._matched.read().groupBy("_key", "_slot").agg(*named(**_COVERAGE))
+        return _uncovered(self._opened.read(), matched).select("_child.*")
 
     def _placed(self, micros: str) -> list[Column]:
         offset = f"pmod({micros}, {self._slot_length}L)"
@@ -76,12 +84,7 @@ class UnmatchedChildren(StreamJob):
         return named(_key=self._key, _slot=slot, _offset=offset)
 
 
-def _merged(reaches: DataFrame) -> DataFrame:
-    """Per key and slot: the offset from which, and that until which, some parent matches."""
-    return reaches.groupBy("_key", "_slot").agg(*named(_from="min(_from)", _until="max(_until)"))
-
-
 def _uncovered(children: DataFrame, coverage: DataFrame) -> DataFrame:
     judged = lookup(children, coverage, ["_key", "_slot"])
     is_covered = "_offset >= _from OR _offset <= _until"
-    return judged.where(f"({is_covered}) IS NOT TRUE").drop("_from", "_until")
+    return judged.where(f"({is_covered}) IS NOT TRUE").drop(*_COVERAGE)

@@ -1,25 +1,32 @@
 """Checking a stream's foreign key against a stored parent table."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tableproof.functions.expressions import named, quoted
-from tableproof.operators.frames import cached
+from tableproof.functions.expressions import literal, named, quoted
+from tableproof.operators.frames import cached, pin, union_all
 from tableproof.operators.joins import distinct_keys, flag_matches
 from tableproof.sources.namespace import Namespace
-from tableproof.sources.scratch import materialize
-from tableproof.streaming.job import BatchLog, StreamJob, put_all
+from tableproof.sources.scratch import materialize_bucketed
+from tableproof.streaming.job import BatchLog, KeyedStateJob, put_all
 
+_DISTINCT_COUNT = re.compile(r"count\(DISTINCT (.+)\)")
+# How the values of an aggregate over several batches give its value over all.
+_COMBINED_BY = {"count": "sum", "count_if": "sum", "sum": "sum", "min": "min", "max": "max"}
 
-class OrphanFilter(StreamJob):
+
+class OrphanFilter(KeyedStateJob):
     """Appends rows with a parent to `<name>_accepted`, and the others to `<name>_quarantine`.
 
-    It also keeps `<name>_missing` current: one row per key without a parent, null included, with
-    the aggregates in `measures`. They are taken over the whole quarantine after each batch, so
-    they may be ones that cannot be added up, such as exact distinct counts.
+    The result has one row per key without a parent, null included, with the aggregates in
+    `measures`: each one `count`, `count_if`, `sum`, `min`, `max` or `count(DISTINCT ...)`. A batch
+    adds its own share of them to `<name>_missing`, and reads nothing that earlier ones stored.
+    For a distinct count, the state tells which pairs of key and value are new.
 
-    The parent table is taken as complete: its keys are read once, when the job is created.
+    The parent table is taken as complete: its keys are read and bucketed once, when the job is
+    created, so that no batch shuffles them.
     """
 
     def __init__(
@@ -31,21 +38,55 @@ class OrphanFilter(StreamJob):
         measures: Mapping[str, str],
     ) -> None:
         super().__init__(namespace, name)
+        functions = {measure: sql.partition("(")[0] for measure, sql in measures.items()}
+        if unknown := set(functions.values()) - _COMBINED_BY.keys():
+            raise ValueError(f"these aggregates cannot be added up over batches: {sorted(unknown)}")
+        found = {measure: _DISTINCT_COUNT.fullmatch(sql) for measure, sql in measures.items()}
+        self._counted_once = {measure: match[1] for measure, match in found.items() if match}
+        self._additive = {measure: sql for measure, sql in measures.items() if not found[measure]}
+        self._totals = {it: f"{_COMBINED_BY[functions[it]]}({quoted(it)})" for it in measures}
         self._key = key
-        self._measures = measures
-        self._parent_keys = materialize(distinct_keys(parents, key))
+        self._parent_keys = materialize_bucketed(
+            distinct_keys(parents, key), key, namespace.identifier(f"{name}_parent_keys")
+        )
+        self._missing = BatchLog(namespace, f"{name}_missing")
         self.accepted = BatchLog(namespace, f"{name}_accepted")
         self.quarantine = BatchLog(namespace, f"{name}_quarantine")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """A batch is its rows, and the key of each value that is `_new_in` a distinct count."""
+        new_values = [
+            stream.select(quoted(self._key), *named(_value=value))
+            .where("_value IS NOT NULL")
+            .dropDuplicates()
+            .select(quoted(self._key), *named(_new_in=literal(measure)))
+            for measure, value in self._counted_once.items()
+        ]
+        return union_all([stream.select("*", *named(_new_in="string(NULL)")), *new_values])
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(flag_matches(batch, self._parent_keys, "_has_parent")) as rows:
+        key = quoted(self._key)
+        with cached(batch):
+            keys = distinct_keys(batch, self._key)
+            unknown = pin(keys.join(self._parent_keys, self._key, "left_anti"))
+            flagged, is_orphan = flag_matches(batch, unknown, "_unknown"), f"_unknown OR {key} IS NULL"
+            rows, helpers = flagged.where("_new_in IS NULL"), ["_unknown", "_new_in"]
             outputs = {
-                self.accepted: rows.where("_has_parent").drop("_has_parent"),
-                self.quarantine: rows.where("NOT _has_parent").drop("_has_parent"),
+                self.accepted: rows.where(f"NOT ({is_orphan})").drop(*helpers),
+                self.quarantine: rows.where(is_orphan).drop(*helpers),
+                self._missing: self._shares(flagged.where(is_orphan)),
             }
             put_all(outputs, batch_id)
-        missing = self.quarantine.read().groupBy(quoted(self._key)).agg(*named(**self._measures))
-        self.namespace.replace(f"{self.name}_missing", missing)
 
     def result(self) -> DataFrame:
-        return self.namespace.read(f"{self.name}_missing")
+        totals = self._missing.read().groupBy(quoted(self._key)).agg(*named(**self._totals))
+        return totals.fillna(0, list(self._counted_once))
+
+    def _shares(self, orphans: DataFrame) -> DataFrame:
+        new_values = {it: f"count_if(_new_in = {literal(it)})" for it in self._counted_once}
+        kinds = {"_new_in IS NULL": self._additive, "_new_in IS NOT NULL": new_values}
+        return union_all(
+            orphans.where(kind).groupBy(quoted(self._key)).agg(*named(**measures))
+            for kind, measures in kinds.items()
+            if measures
+        )

@@ -7,44 +7,23 @@ from tableproof.functions.numbers import percentage
 from tableproof.operators.frames import pin, union_all
 from tableproof.operators.profiling.stack import ColumnStack
 from tableproof.sources.namespace import Namespace
-from tableproof.streaming.job import BatchLog, StreamJob
+from tableproof.streaming.job import BATCH_TIME, BatchLog, KeyedStateJob
 
-# The state has one entry per distinct value, so unless the session says otherwise it is kept on
-# disk and saved as changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-class RunningProfile(StreamJob):
+class RunningProfile(KeyedStateJob):
     """Keeps the table `name` current: one row per column with its counts and bounds.
 
-    Spark's state store counts each value and reports only the counts that a batch changed.
-    Every measure follows from those and the previous summary, so the cost of a batch depends
-    on its own size and not on the history.
+    The state counts each value. Every measure follows from the counts that a batch changed and
+    the previous summary.
     """
 
-    output_mode = "update"
-
     def __init__(self, namespace: Namespace, name: str) -> None:
         super().__init__(namespace, name)
         self._summaries = BatchLog(namespace, f"{name}_summaries")
 
-    def query_settings(self) -> dict[str, str]:
-        conf = self.namespace.spark.conf
-        return {key: conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
-
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Count the values, and those of a constant first column, whose count is the row count.
-
-        In a stream, the current time is that of the batch and is the same when the batch is
-        repeated. A value is therefore new exactly if it was first and last seen at one time.
-        """
-        rows = stream.selectExpr("0L AS _row", "*", "current_timestamp() AS _batch_time")
+        """Count the values, and those of a constant first column, whose count is the row count."""
+        rows = stream.selectExpr("0L AS _row", "*", f"{BATCH_TIME} AS _batch_time")
         self._stack = ColumnStack({self.name: rows}, carry=["_batch_time"], digest_long=True)
         return self._stack.frequencies(
             row_count="count(*)", is_new="int(min(_batch_time) = max(_batch_time))"

@@ -18,7 +18,7 @@ from tableproof.streaming.profile import RunningProfile
 from tableproof.streaming.replay import replay
 from tableproof.streaming.spells import ActivitySpells
 from tableproof.streaming.windows import WindowedChecks
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, measured_work, rows_of
 
 ROW_COUNT = {"row_count": "count(*)"}
 
@@ -102,7 +102,7 @@ def test_a_late_line_joins_two_spells(run_with_crash, table):
 def test_copies_are_recognised_across_batches(run_with_crash, table):
     schema = "id int, x double"
     job = run_with_crash(
-        lambda namespace: FirstOccurrences(namespace, "rows", "id"),
+        lambda namespace: FirstOccurrences(namespace, "rows"),
         [table(schema, (1, nan), (1, nan), (None, 0.0), (9, None))],
         [table(schema, (1, nan), (1, 1.0), (None, -0.0))],
     )
@@ -120,6 +120,46 @@ def test_every_row_is_accepted_or_quarantined_once(run_with_crash, table):
     assert rows_of(job.result()) == [(None, 1), (2, 1)]
 
 
+def test_distinct_counts_of_orphans_are_exact_across_batches(run_with_crash, table):
+    measures = {**ROW_COUNT, "different": "count(DISTINCT v)", "lowest": "min(v)"}
+    job = run_with_crash(
+        lambda namespace: OrphanFilter(namespace, "rows", table("k int", 1), "k", measures),
+        [table("k int, v int", (1, 5), (2, 5), (2, 5), (None, 7), (3, None))],
+        [table("k int, v int", (2, 5), (2, 4), (None, 7))],
+    )
+    assert rows_of(job.result()) == [(None, 2, 1, 7), (2, 4, 2, 4), (3, 1, 0, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("kind", ["copies", "orphans", "unmatched"])
+def test_a_late_batch_costs_what_an_early_one_does(spark, namespace, tmp_path, kind):
+    """Most rows are new and stay unmatched, and each batch has one row from the very beginning."""
+    for batch in range(10):
+        keys = spark.range(1000 * batch, 1000 * (batch + 1)).union(spark.range(1)).toDF("k")
+        rows = keys.selectExpr("k", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, k) AS at")
+        rows.coalesce(1).write.parquet(str(tmp_path), mode="append")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
+    streams, shuffled = [stream], []
+    if kind == "copies":
+        job = FirstOccurrences(namespace, "rows")
+    elif kind == "orphans":
+        parents = spark.range(0, 500_000, 10).toDF("k")
+        job = OrphanFilter(namespace, "rows", parents, "k", {"times": "count(DISTINCT at)"})
+    else:
+        job = UnmatchedChildren(namespace, "rows", "k", "at", "at", timedelta(hours=1))
+        streams.append(stream.where("k % 10 = 0"))
+    store = job.store
+
+    def store_and_measure(batch, batch_id):
+        with measured_work(spark) as work:
+            store(batch, batch_id)
+        shuffled.append(work["shuffled"])
+
+    job.store = store_and_measure
+    job.start(*streams).awaitTermination()
+    assert len(shuffled) == 10 and 0 < shuffled[9] <= 1.05 * shuffled[1] < 20_000
+
+
 def test_a_match_counts_whichever_side_comes_first(run_with_crash, table):
     def make_job(namespace):
         return UnmatchedChildren(namespace, "unmatched", "k", "at", "at", timedelta(hours=3))
