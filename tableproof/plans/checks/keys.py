@@ -1,9 +1,13 @@
 """Checks on keys, and on what must agree between tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof import shop
+from tableproof.functions.numbers import is_finite
 from tableproof.operators.checks.reconciliation import order_balances
+from tableproof.operators.checks.recurrence import repeated_events
 from tableproof.operators.checks.relations import (
     count_orphans,
     earlier_than_parent,
@@ -15,6 +19,7 @@ from tableproof.operators.checks.uniqueness import repeated_keys
 from tableproof.operators.frames import by_table, labelled, union_all
 from tableproof.plans.inputs import ALL_RELATIONS, ALL_TABLES, PREFIX, read_retail, read_shop
 from tableproof.session import concurrently
+from tableproof.sources.folder import read_table
 
 
 def check_foreign_key(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,6 +49,16 @@ def check_unique_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return by_table({PREFIX + name: keys for name, keys in zip(tables, found)})
 
 
+def check_double_charges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments taken again under a new id within five minutes, and the first that each repeats."""
+    payments = read_table(spark, sf_dir, "retail_payments")
+    charges = payments.where(f"order_id IS NOT NULL AND amount > 0 AND {is_finite('amount')}")
+    repeats = repeated_events(
+        charges, "payment_id", "paid_at", ["order_id", "amount", "method"], timedelta(minutes=5)
+    )
+    return repeats.toDF(*payments.columns, "earlier_payment_id", "earlier_paid_at")
+
+
 def check_key_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holes in the customer and order ids, and how many children still point into each."""
     tables = read_shop(spark, sf_dir, "customers", "orders", "order_items")

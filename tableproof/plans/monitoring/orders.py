@@ -9,6 +9,7 @@ from tableproof.functions.expressions import named
 from tableproof.functions.times import month_of
 from tableproof.operators.monitoring.changes import diff_by_key
 from tableproof.operators.monitoring.drift import monthly_drift
+from tableproof.operators.monitoring.periods import fault_periods
 from tableproof.operators.monitoring.slices import concentrated_slices
 from tableproof.operators.monitoring.volume import daily_volume
 from tableproof.operators.profiling.comparison import compare_columns
@@ -46,6 +47,16 @@ def monitor_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     return days.withColumnRenamed("day", "load_day")
 
 
+def locate_fault_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days on which each kind of order fault broke out and ended, and so which loads to redo."""
+    checks = {
+        "null_customer": shop.NULL_CUSTOMER,
+        "bad_status": shop.BAD_STATUS,
+        "early_shipping": shop.EARLY_SHIPPING,
+    }
+    return fault_periods(read_table(spark, sf_dir, "retail_orders"), "load_ts", checks)
+
+
 def explain_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The months, statuses and countries in which orders ship before they are placed."""
     orders = with_country(**read_shop(spark, sf_dir, "orders", "customers"))
