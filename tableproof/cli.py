@@ -1,10 +1,11 @@
-"""The command line: drill stages from a settings file, and plans over a folder of tables."""
+"""The command line: drill stages, jobs on a namespace's tables, and plans over a folder."""
 
 import argparse
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame
 from tableproof.errors import MissingTableError, VerificationError
 from tableproof.jobs.drill import Drill
 from tableproof.jobs.settings import Settings
+from tableproof.jobs.upkeep import Upkeep
 from tableproof.plans.catalogue import all_plans
 from tableproof.session import start_session
+from tableproof.sources.namespace import WRITE_MODES, Namespace
+from tableproof.streaming.monitors import MONITORS
 
 _STAGES = {
     "generate": Drill.generate,
@@ -25,6 +29,15 @@ _STAGES = {
     "drill": Drill.run,
 }
 
+# The parameters of each method are its command's arguments, after the namespace.
+_UPKEEP = {
+    "load": Upkeep.load,
+    "profile-tables": Upkeep.profile,
+    "ingest": Upkeep.ingest,
+    "publish": Upkeep.publish,
+    "refresh": Upkeep.refresh,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the settings or the data are at fault."""
@@ -51,8 +64,26 @@ def _parser() -> argparse.ArgumentParser:
     for name, stage in _STAGES.items():
         command = commands.add_parser(name, parents=[common], help=_summary(stage))
         command.add_argument("settings", type=Path, help="a YAML settings file")
+        command.add_argument("--manifest-mode", choices=WRITE_MODES, help="overrides the setting")
         command.set_defaults(handler=_run_stage, stage=stage)
 
+    stored = argparse.ArgumentParser(add_help=False, parents=[common])
+    stored.add_argument("namespace", help="schema or catalog.schema")
+    stored.add_argument("--location", metavar="FOLDER", help="where a missing schema is kept")
+    stored.add_argument("--table-format", default="parquet", help="of the tables that are written")
+
+    for name, job in _UPKEEP.items():
+        command = commands.add_parser(name, parents=[stored], help=_summary(job))
+        _, *parameters = inspect.signature(job).parameters
+        for parameter in parameters:
+            command.add_argument(parameter, nargs="+" if parameter == "tables" else None)
+        command.set_defaults(handler=_run_upkeep, job=job, parameters=parameters)
+
+    stream = commands.add_parser("stream", parents=[stored], help="Let a streaming job catch up.")
+    stream.add_argument("monitor", choices=MONITORS)
+    stream.add_argument("tables", nargs="+", help="its inputs; streamed ones must only grow")
+    stream.set_defaults(handler=_run_monitor)
+
     run = commands.add_parser("run", parents=[common], help="Run a plan over a folder of tables.")
     run.add_argument("plan", help="a name from the plans command")
     run.add_argument("folder", help="the folder that holds the Parquet tables")
@@ -64,9 +95,25 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_stage(arguments: argparse.Namespace) -> None:
     settings = Settings.from_yaml(arguments.settings.read_text(encoding="utf-8"))
+    settings = replace(settings, manifest_mode=arguments.manifest_mode or settings.manifest_mode)
     _deliver(arguments.stage(Drill(start_session(arguments.local), settings)), arguments)
 
 
+def _run_upkeep(arguments: argparse.Namespace) -> None:
+    values = [getattr(arguments, name) for name in arguments.parameters]
+    _deliver(arguments.job(Upkeep(_open_namespace(arguments)), *values), arguments)
+
+
+def _run_monitor(arguments: argparse.Namespace) -> None:
+    monitor = MONITORS[arguments.monitor]
+    _deliver(monitor.catch_up(_open_namespace(arguments), arguments.tables), arguments)
+
+
+def _open_namespace(arguments: argparse.Namespace) -> Namespace:
+    spark = start_session(arguments.local)
+    return Namespace.open(spark, arguments.namespace, arguments.location, arguments.table_format)
+
+
 def _run_plan(arguments: argparse.Namespace) -> None:
     plan = all_plans().get(arguments.plan)
     if plan is None:

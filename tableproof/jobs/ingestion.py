@@ -1,16 +1,14 @@
 """Turning a raw feed into a typed table and a quarantine."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableproof.errors import VerificationError
 from tableproof.functions.expressions import quoted
 from tableproof.jobs.quarantine import quarantine_name
 from tableproof.operators.feeds import parse_lines
-from tableproof.operators.profiling.scan import count_rows
+from tableproof.operators.frames import cached
 from tableproof.sources.namespace import Namespace
-from tableproof.sources.scratch import materialize
 
 
 def ingest_feed(
@@ -21,14 +19,13 @@ def ingest_feed(
     Rejected lines go to the table's quarantine with their raw text and reason. Both tables are
     replaced, so a rerun adds no rows, and together they must account for every line.
     """
-    text_if_rejected = F.expr(f"if(reject_reason IS NULL, NULL, {quoted(line)})")
-    parsed = materialize(parse_lines(feed, line, schema).withColumn(line, text_if_rejected))
-    outputs = {
-        table: parsed.where("reject_reason IS NULL").selectExpr(*map(quoted, schema.names)),
-        quarantine_name(table): parsed.where("reject_reason IS NOT NULL").drop(*schema.names),
-    }
-    namespace.write_all(outputs)
-    stored = sum(table.row_count for table in count_rows(namespace.read_all(outputs)).collect())
-    if stored != (read := feed.count()):
+    parsed, quarantine = parse_lines(feed, line, schema), quarantine_name(table)
+    notes = [name for name in feed.columns if name != line]
+    with cached(parsed):
+        sound = parsed.where("reject_reason IS NULL").drop(line, "reject_reason")
+        accepted = namespace.replace_keeping(table, sound, notes)
+        namespace.replace(quarantine, parsed.where("reject_reason IS NOT NULL").drop(*schema.names))
+    outcomes = accepted.unionByName(namespace.read(quarantine), allowMissingColumns=True)
+    if (stored := outcomes.count()) != (read := feed.count()):
         raise VerificationError(f"{read} lines were read but {stored} were stored")
-    return parsed
+    return outcomes.select(*map(quoted, parsed.columns))

@@ -8,7 +8,6 @@ from tableproof.functions.expressions import any_of, quoted
 from tableproof.jobs.quarantine import quarantine_name
 from tableproof.operators.monitoring.changes import latest_per_key, upsert
 from tableproof.sources.namespace import Namespace
-from tableproof.sources.scratch import materialize
 
 
 def merge_valid_rows(
@@ -18,19 +17,26 @@ def merge_valid_rows(
     key: str,
     newest_by: Sequence[str],
     invalid: str,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Merge a load into `table`, and return the new table with each row's `merge_action`.
 
-    Rows that meet `invalid` go to the table's quarantine, which holds those of the latest load.
-    Of the others, each key offers its greatest row by `newest_by`, whose first column is the
-    version. It replaces a stored row that differs and has no later version, so merging the same
-    load again changes nothing. Readers see the earlier table until the new one is complete.
+    Rows that meet `invalid` are added to `rejects`, by default the table's quarantine, unless it
+    already holds them as often. Of the others, each key offers its greatest row by `newest_by`,
+    whose first column is the version. It replaces a stored row that differs and has no later
+    version. Merging the same load again thus changes neither table, and readers see the earlier
+    table until the new one is complete.
     """
     is_invalid, version = any_of([invalid]), quoted(newest_by[0])
     candidates = latest_per_key(loaded.where(f"NOT {is_invalid}"), key, newest_by)
     is_newer = f"new.{version} >= old.{version} AND new <> old"
-    merged = materialize(upsert(namespace.read(table), candidates, [key], is_newer))
-    namespace.write_all(
-        {quarantine_name(table): loaded.where(is_invalid), table: merged.drop("merge_action")}
-    )
-    return merged
+    merged = upsert(namespace.read(table), candidates, [key], is_newer)
+    _add_new_rows(namespace, rejects or quarantine_name(table), loaded.where(is_invalid))
+    return namespace.replace_keeping(table, merged, ["merge_action"])
+
+
+def _add_new_rows(namespace: Namespace, table: str, rows: DataFrame) -> None:
+    if namespace.has(table):
+        stored = rows.limit(0).unionByName(namespace.read(table), allowMissingColumns=True)
+        rows = rows.exceptAll(stored.select(*map(quoted, rows.columns)))
+    namespace.append(table, rows)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import named, quoted, record
 from tableproof.functions.times import month_of
-from tableproof.operators.frames import pin
-from tableproof.operators.joins import lookup
+from tableproof.operators.frames import collect_at_most, pin
 from tableproof.operators.monitoring.changes import upsert
 from tableproof.operators.profiling.columns import column_statistics, profile_tables
 from tableproof.sources.namespace import Namespace
@@ -17,6 +16,7 @@ from tableproof.sources.namespace import Namespace
 PROFILE_TABLE = "dq_profiles"
 MONTHLY_PROFILE_TABLE = "monthly_profiles"
 
+_CALENDAR_MONTHS = 12 * 10_000
 _MONTHLY_KEYS = ("_segment", "column_name")
 _MONTHLY_MEASURES = ("total_rows", "null_count", "distinct_count", "top_count")
 
@@ -36,25 +36,46 @@ def refresh_months(
     """Bring the stored per-month profiles up to date, and return them.
 
     `table` is all rows and `arrived` those among them that are new. Distinct counts cannot be
-    added up, so each month that a new row falls in is profiled again in full; other months are
-    neither shuffled nor changed. Rows without a time form the month null.
+    added up, so each month that a new row falls in is profiled again in full. Those months reach
+    the scan as time ranges, so files of other months are skipped, and their profiles stay as they
+    are. Rows without a time form the month null.
 
     `refresh_action` is `kept` for a profile from the first load, and `added` or `replaced` for
     one that a refresh wrote. A refresh that finds the same measures writes nothing.
     """
     segment = _segment(month_of(quoted(time)))
-    touched = pin(arrived.select(segment).distinct())
-    rows = lookup(table.select("*", segment), touched, "_segment", "left_semi")
+    rows = rows_in_months_of(table, arrived, time).select("*", segment)
     profiles = column_statistics({"rows": rows}, by=["_segment"]).select(
         *_MONTHLY_KEYS, *_MONTHLY_MEASURES, *named(refresh_action="'kept'")
     )
     if namespace.has(MONTHLY_PROFILE_TABLE):
         stored = namespace.read(MONTHLY_PROFILE_TABLE)
-        profiles = _merge_months(stored.select(_segment("month"), "*").drop("month"), profiles)
+        merged = pin(_merge_months(stored.select(_segment("month"), "*").drop("month"), profiles))
+        if merged.where("merge_action <> 'unchanged'").isEmpty():
+            return stored
+        profiles = merged.drop("merge_action").coalesce(1)
     namespace.replace(MONTHLY_PROFILE_TABLE, profiles.select("_segment.*", "*").drop("_segment"))
     return namespace.read(MONTHLY_PROFILE_TABLE)
 
 
+def rows_in_months_of(table: DataFrame, others: DataFrame, time: str) -> DataFrame:
+    """The rows whose month is that of some of the others, by a filter that reaches the scan."""
+    column = quoted(time)
+    numbered = others.select(*named(month=f"12 * year({column}) + month({column}) - 1")).distinct()
+    months = {row["month"] for row in collect_at_most(numbered, _CALENDAR_MONTHS, "months")}
+    firsts = sorted(month for month in months - {None} if month - 1 not in months)
+    afters = sorted(month + 1 for month in months - {None} if month + 1 not in months)
+    ranges = [
+        f"{column} >= {_first_day(first)} AND {column} < {_first_day(after)}"
+        for first, after in zip(firsts, afters)
+    ]
+    return table.where(" OR ".join([*ranges, f"{column} IS NULL" if None in months else "false"]))
+
+
+def _first_day(month: int) -> str:
+    return f"make_date({month // 12}, {month % 12 + 1}, 1)"
+
+
 def _segment(month: str) -> Column:
     """Wrapped in a struct, the month null joins like any other."""
     return F.expr(record(month=month)).alias("_segment")
@@ -63,5 +84,4 @@ def _segment(month: str) -> Column:
 def _merge_months(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     differs = " OR ".join(f"old.{measure} <> new.{measure}" for measure in _MONTHLY_MEASURES)
     action = "decode(merge_action, 'inserted', 'added', 'updated', 'replaced', refresh_action)"
-    merged = upsert(stored, fresh, _MONTHLY_KEYS, differs)
-    return merged.withColumn("refresh_action", F.expr(action)).drop("merge_action")
+    return upsert(stored, fresh, _MONTHLY_KEYS, differs).withColumn("refresh_action", F.expr(action))

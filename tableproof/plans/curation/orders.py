@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof import shop
-from tableproof.functions.expressions import any_of, named
+from tableproof.functions.expressions import any_of, literal, named
 from tableproof.jobs.ingestion import ingest_feed
-from tableproof.jobs.merging import merge_valid_rows
-from tableproof.jobs.publishing import MonthlyGate
 from tableproof.jobs.quarantine import split_tables, stored_outcomes
+from tableproof.jobs.repairing import store_repairs
+from tableproof.jobs.upkeep import Upkeep, merge_orders, publish_orders
 from tableproof.operators.checks.reconciliation import trace_rows
 from tableproof.operators.feeds import parse_lines
-from tableproof.operators.frames import by_table
-from tableproof.plans.inputs import NO_CUSTOMER, PREFIX, read_shop, with_customer_flag
+from tableproof.operators.frames import by_table, labelled, pin, union_all
+from tableproof.operators.repairs import Repair, tidied_category, tidied_email
+from tableproof.plans.inputs import PREFIX, SECOND_LOAD_FROM, attach_shop, read_shop
 from tableproof.sources.folder import read_table
+from tableproof.sources.generators import COUNTRIES, PAYMENT_METHODS, STATUSES
 from tableproof.sources.namespace import Namespace
 
 _OWN_DEFECTS = {
@@ -22,9 +24,11 @@ _OWN_DEFECTS = {
     "payments": "amount IS NULL",
 }
 
-_INVALID_ORDER = any_of(
-    [shop.NULL_CUSTOMER, "order_date IS NULL", shop.BAD_STATUS, shop.EARLY_SHIPPING]
-)
+_FIXES = {
+    "customers": {"email": tidied_email("email"), "country": tidied_category("country", COUNTRIES)},
+    "orders": {"status": tidied_category("status", STATUSES)},
+    "payments": {"method": tidied_category("method", PAYMENT_METHODS)},
+}
 
 
 def ingest_order_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,20 +64,49 @@ def quarantine_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     return by_table({PREFIX + table: count_outcomes(table) for table in shop.TABLES})
 
 
+def repair_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tidy emails and categories, fill gaps in orders from the baseline, and merge equal rows."""
+    repairs = {
+        PREFIX + name: Repair.of(rows, shop.KEYS[name], _FIXES[name])
+        for name, rows in read_shop(spark, sf_dir, *_FIXES).items()
+    }
+    repairs["retail_orders"] = repairs["retail_orders"].filled_from(
+        read_table(spark, sf_dir, "baseline_orders"), ["customer_id", "order_date"]
+    )
+    stored = by_table(store_repairs(Namespace.fresh(spark, "repair"), repairs))
+    counts = ["source_rows", "repaired_rows"]
+    return stored.select(*stored.drop(*counts).columns, *counts)
+
+
 def upsert_valid_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the latest valid version of each loaded order into the trusted baseline."""
     namespace = Namespace.fresh(spark, "merge")
     namespace.replace("orders", read_table(spark, sf_dir, "baseline_orders"))
-    loaded = read_table(spark, sf_dir, "retail_orders")
-    newest_by = ["load_ts", "status", "customer_id", "order_date", "shipped_date"]
-    return merge_valid_rows(namespace, "orders", loaded, "order_id", newest_by, _INVALID_ORDER)
+    return merge_orders(namespace, "orders", read_table(spark, sf_dir, "retail_orders"))
+
+
+def maintain_existing_namespace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load two deliveries, then the first again, into a catalog's table; profile it each time."""
+    namespace = attach_shop(spark, sf_dir, "upkeep", PREFIX, ["orders"])
+    read_table(spark, sf_dir, "baseline_orders").write.saveAsTable(namespace.identifier("orders"))
+    for delivery, comparison in {"first_delivery": "<", "second_delivery": ">="}.items():
+        spark.sql(
+            f"CREATE VIEW {namespace.identifier(delivery)} AS "
+            f"SELECT * FROM {namespace.identifier('retail_orders')} "
+            f"WHERE load_ts {comparison} {literal(SECOND_LOAD_FROM)}"
+        )
+    reports = []
+    for run_no, delivery in enumerate(["first_delivery", "second_delivery", "first_delivery"], 1):
+        upkeep = Upkeep(Namespace(spark, namespace.name))
+        upkeep.load(delivery, "orders", "rejected_orders")
+        reports.append(labelled(pin(upkeep.profile(["orders", "rejected_orders"])), run_no=run_no))
+    return union_all(reports).select(
+        *("run_no", "table_name", "column_name", "total_rows", "null_count", "distinct_count"),
+        *named(top_count="coalesce(get(value_distribution, 0).count, 0)"),
+    )
 
 
 def publish_passing_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the load months with at most 4% faulty order rows, and hold back the others."""
     tables = read_shop(spark, sf_dir, "orders", "customers")
-    gate = MonthlyGate(Namespace.fresh(spark, "gate"), "orders", time="load_ts")
-    faulty = any_of([NO_CUSTOMER, shop.BAD_STATUS])
-    verdicts = gate.judge(with_customer_flag(**tables), faulty, max_faulty_percent=4)
-    gate.release(tables["orders"], verdicts)
-    return gate.report()
+    return publish_orders(Namespace.fresh(spark, "gate"), "orders", **tables)

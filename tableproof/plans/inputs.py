@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ from tableproof.sources.namespace import Namespace
 PREFIX = "retail_"
 ALL_TABLES = (*shop.TABLES, "products")
 
+# Plans that rehearse a later load split the orders at this time.
+SECOND_LOAD_FROM = datetime(2025, 7, 1)
+
 # A condition on `with_customer_flag`: the customer is null or unknown.
 NO_CUSTOMER = "NOT has_customer"
 

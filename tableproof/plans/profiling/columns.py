@@ -1,7 +1,5 @@
 """The standard column profile: whole, one measure at a time, and by segment."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof import shop
@@ -9,12 +7,18 @@ from tableproof.functions.expressions import literal, named
 from tableproof.jobs.profiling import refresh_months, store_profiles
 from tableproof.operators.profiling.columns import column_statistics, listed_values, profile_tables
 from tableproof.operators.profiling.scan import column_bounds, count_nulls, count_rows
-from tableproof.plans.inputs import PREFIX, attach_shop, read_retail, read_shop, with_country
+from tableproof.plans.inputs import (
+    PREFIX,
+    SECOND_LOAD_FROM,
+    attach_shop,
+    read_retail,
+    read_shop,
+    with_country,
+)
 from tableproof.sources.folder import read_table, read_tables
 from tableproof.sources.namespace import Namespace
 
 _COLUMN = ("table_name", "column_name")
-_SECOND_LOAD_FROM = datetime(2025, 7, 1)
 _DISTRIBUTION_TEXT = (
     "array_join(transform(value_distribution, it -> it.value || '=' || it.count), '|')"
 )
@@ -136,7 +140,7 @@ def profile_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_monthly_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile the orders loaded until mid-2025 by month, then refresh what later loads touch."""
     orders = read_table(spark, sf_dir, "retail_orders")
-    in_first_load = f"load_ts < {literal(_SECOND_LOAD_FROM)}"
+    in_first_load = f"load_ts < {literal(SECOND_LOAD_FROM)}"
     first_load, second_load = orders.where(in_first_load), orders.where(f"NOT {in_first_load}")
     namespace = Namespace.fresh(spark, "monthly")
     refresh_months(namespace, first_load, arrived=first_load, time="order_date")

@@ -8,13 +8,21 @@ from pyspark.errors import PySparkException
 from tableproof import shop
 from tableproof.jobs.ingestion import ingest_feed
 from tableproof.jobs.merging import merge_valid_rows
-from tableproof.jobs.profiling import refresh_months
+from tableproof.jobs.profiling import MONTHLY_PROFILE_TABLE, refresh_months, rows_in_months_of
 from tableproof.jobs.publishing import MonthlyGate
 from tableproof.jobs.quarantine import split_tables
-from tableproof.jobs.rules import RESULTS_TABLE, run_rule_catalogue
+from tableproof.jobs.repairing import LOG_TABLE, store_repairs
+from tableproof.jobs.rules import (
+    RESULTS_TABLE,
+    SKIPPED_TABLE,
+    run_rule_catalogue,
+    store_tagged_copies,
+)
 from tableproof.operators.checks.relations import Relation
+from tableproof.operators.repairs import Repair, tidied_category, tidied_email
 from tableproof.sources.folder import read_table
-from tests.support import ORDER_COLUMNS, failing, rows_of
+from tableproof.sources.namespace import Namespace
+from tests.support import ORDER_COLUMNS, failing, final_plan, rows_of
 
 JANUARY, FEBRUARY, MARCH = (datetime(2025, month, 5) for month in (1, 2, 3))
 
@@ -68,6 +76,54 @@ def test_merging_is_repeatable_and_survives_a_stop(namespace, table):
     assert rows_of(namespace.read("t_quarantine")) == [(2, 7, -1)]
 
 
+def test_rejected_rows_accumulate_and_a_repeated_load_adds_none(namespace, table):
+    schema = "k int, version int, v int"
+    namespace.replace("t", table(schema))
+    first, second = table(schema, (1, 1, -1), (1, 1, -1)), table(schema, (None, 2, -2))
+    for load in (first, second, first):
+        merge_valid_rows(namespace, "t", load, "k", ["version"], "v < 0")
+    assert rows_of(namespace.read("t_quarantine")) == [(None, 2, -2), (1, 1, -1), (1, 1, -1)]
+
+
+def test_merged_and_ingested_rows_are_written_once(namespace, table):
+    namespace.replace("t", table("k int, version int", (1, 1)))
+    merged = merge_valid_rows(namespace, "t", namespace.read("t"), "k", ["version"], "false")
+    assert set(merged.inputFiles()) == set(namespace.read("t").inputFiles())
+    # Lines made up for the test.
+    feed = table("line_id int, line string", (1, "7,,,,,2025-01-05 00:00:00"), (2, ""))
+    lines = ingest_feed(namespace, "orders", feed, "line", shop.ORDER_SCHEMA)
+    stored = namespace.read_all(["orders", "orders_quarantine"]).values()
+    assert set(lines.inputFiles()) == {file for rows in stored for file in rows.inputFiles()}
+
+
+def test_repairs_are_logged_and_repairing_again_changes_nothing(namespace, table):
+    def repair(rows):
+        fixes = {"email": tidied_email("email"), "kind": tidied_category("kind", ["GOLD"])}
+        planned = Repair.of(rows, "k", fixes).filled_from(table("k int, n int", (1, 7)), ["n"])
+        return store_repairs(namespace, {"t": planned})["t"]
+
+    # Addresses made up for the test.
+    rows = [(1, " É@X.test", " gold", None), (1, "É@x.test", "GOLD", 7), (2, " ", " tin", None)]
+    given = table("k int, email string, kind string, n int", *rows)
+    assert rows_of(repair(given)) == [(1, "É@x.test", "GOLD", 7, 2, 1), (2, None, " tin", None, 1, 1)]
+    assert rows_of(namespace.read(LOG_TABLE)) == [
+        ("t", 1, "email", " É@X.test", "É@x.test"),
+        ("t", 1, "kind", " gold", "GOLD"),
+        ("t", 1, "n", None, "7"),
+        ("t", 2, "email", " ", None),
+    ]
+    assert namespace.read("t_repaired").dtypes == given.dtypes
+    assert {row[-2:] for row in repair(namespace.read("t_repaired")).collect()} == {(1, 0)}
+    assert namespace.read(LOG_TABLE).isEmpty()
+
+
+def test_a_gate_that_held_nothing_still_reports_after_a_restart(spark, namespace, table):
+    gate, rows = MonthlyGate(namespace, "t", "at"), table("at timestamp_ntz", JANUARY)
+    gate.release(rows, gate.judge(rows, "false", 0))
+    reopened = Namespace.open(spark, f"{namespace.name}_again", namespace.location)
+    assert rows_of(MonthlyGate(reopened, "t", "at").report()) == [(date(2025, 1, 1), 1, 0, True, 1, 0)]
+
+
 def test_months_move_between_published_and_held_without_doubling(namespace, table):
     gate = MonthlyGate(namespace, "t", "at")
 
@@ -111,6 +167,32 @@ def test_a_refresh_profiles_only_touched_months_and_can_be_repeated(namespace, t
         ]
 
 
+def test_a_refresh_that_changes_nothing_writes_nothing(namespace, table):
+    rows = table("at timestamp_ntz", JANUARY, None)
+    files = refresh_months(namespace, rows, rows, "at").inputFiles()
+    refresh_months(namespace, rows, rows, "at")
+    assert namespace.read(MONTHLY_PROFILE_TABLE).inputFiles() == files
+
+
+def test_touched_months_reach_the_scan(namespace, table):
+    edges = [datetime(2024, 11, 30, 23, 59), datetime(2024, 12, 1), datetime(2025, 2, 1)]
+    namespace.replace("t", table("at timestamp_ntz", *edges, JANUARY, MARCH, None))
+    arrived = table("at timestamp_ntz", datetime(2024, 12, 31), JANUARY, MARCH, None)
+    rows = rows_in_months_of(namespace.read("t"), arrived, "at")
+    assert rows_of(rows) == [(None,), (edges[1],), (JANUARY,), (MARCH,)]
+    assert "GreaterThanOrEqual(at,2024-12-01" in final_plan(rows).partition("PushedFilters")[2]
+
+
+def test_tagged_copies_keep_every_row_and_report_skipped_rules(spark, namespace, table, awkward_folder):
+    catalogue = read_table(spark, awkward_folder, "quality_rules")
+    for _ in range(2):
+        orders = {"retail_orders": table("customer_id bigint", 1, None, None)}
+        (tagged,) = store_tagged_copies(namespace, orders, catalogue).values()
+    assert rows_of(tagged) == [(None, [0, 1]), (None, [0, 1]), (1, [])]
+    skipped = dict(namespace.read(SKIPPED_TABLE).collect())
+    assert 0 not in skipped and any(problem.startswith("no column") for problem in skipped.values())
+
+
 def test_rule_verdicts_are_kept_for_every_run(spark, namespace, table, awkward_folder):
     catalogue = read_table(spark, awkward_folder, "quality_rules")
     for run_id, customer in (("good day", 1), ("bad day", None)):
