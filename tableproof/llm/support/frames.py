@@ -50,7 +50,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in root.rglob("*.py"):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    file = f"{temporary_folder(spark, 'library')}/tableproof-{uuid.uuid4().hex}.zip"
+    file = f"{temporary_folder(spark, 'library', scoped=False)}/tableproof-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, file, content.getvalue())
     spark.sparkContext.addPyFile(file)
     _shipped_to.add(spark.sparkContext)
