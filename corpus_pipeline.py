@@ -12,12 +12,13 @@ from tableproof.llm.decontamination.removal import decontaminate
 from tableproof.llm.jaccard.join import drop_near_duplicates
 from tableproof.llm.plans.tokens import RANKS_FILE
 from tableproof.llm.repeats.dedup import remove_repeats
-from tableproof.llm.support.storage import store_result
+from tableproof.llm.support.storage import Steps, working_steps
 from tableproof.llm.tokens.bpe import RankedVocabulary, encode_texts
 from tableproof.llm.tokens.tokenizer import vocabulary_file
 from tableproof.llm.toxicity.scoring import score_toxicity
 from tableproof.llm.toxicity.training import train_toxicity_model
 from tableproof.sources.folder import read_table
+from tableproof.sources.scratch import scratch_scope, temporary_folder
 
 # A document with more than this share of benchmark words is dropped instead of cut.
 MAX_LEAKED_SHARE = 0.5
@@ -66,11 +67,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, writing each result as Parquet for the next to read.
 
-    Texts that are null or empty pass every stage unchanged, and an empty table stays empty.
+    Texts that are null or empty pass every stage unchanged, and an empty table stays empty. Only
+    the last result is kept, in the shared folder, until the application exits.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_result(stage(spark, docs, sf_dir))
+    docs, final = read_table(spark, sf_dir, "documents"), Steps(temporary_folder(spark, "corpus"))
+    with working_steps(spark) as between:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            with scratch_scope(spark):
+                docs = (final if number == len(STAGES) else between).store(stage(spark, docs, sf_dir))
     return docs
 
 
