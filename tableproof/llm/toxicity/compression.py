@@ -15,8 +15,8 @@ from tableproof.llm.support.words import NOT_ALPHANUMERIC, WordCache, split_word
 # Savings are told apart up to this many bytes.
 LARGEST_SAVING = 8
 
-# Short matches must count, because words are short.
-_SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 4}
+# Words are short and many begin alike, so short matches count and the search for the best is deep.
+_SEARCH = {"strategy": zstandard.STRATEGY_BTLAZY2, "min_match": 4, "search_log": 8}
 _TABLES = {"window_log": 17, "hash_log": 15, "chain_log": 15}
 # zstandard stores a few bytes as they are. This filler makes every window worth compressing, at
 # the same cost under both dictionaries.

@@ -29,7 +29,7 @@ from tableproof.llm.toxicity.scoring import Calibration, ToxicityModel
 
 # One example in so many is kept for calibration.
 _CALIBRATION_FOLDS = 4
-# A window is suspect if at least this share of the examples that hold it are toxic.
+# A window is suspect if several toxic examples hold it, and are this share of all that do.
 _SUSPECT_SHARE = 0.7
 # A suspect enters the dictionary if it explains at least this much of one label.
 _LEAST_BLAME = 0.2
@@ -85,7 +85,7 @@ def _train_dictionaries(examples: DataFrame, training: Training, steps: Steps) -
         top = windows.orderBy(F.desc(by), "window").limit(training.max_windows).toArrow()
         return top["window"].combine_chunks(), top[by].to_numpy()
 
-    is_suspect = f"toxic >= {_SUSPECT_SHARE} * (toxic + ordinary)"
+    is_suspect = f"toxic >= greatest(2, {_SUSPECT_SHARE} * (toxic + ordinary))"
     common, frequency = most_held(holders.where(f"NOT {is_suspect}"), "ordinary")
     suspects, support = most_held(holders.where(is_suspect), "toxic")
     blame = _blame(_suspects_by_example(examples.where("toxic"), suspects, training), support)
