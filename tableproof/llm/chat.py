@@ -3,11 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import is_one_of, literal, named, quoted, record
+from tableproof.llm.support.arrays import list_array
+from tableproof.llm.support.frames import Columns, add_columns, text_bytes
 from tableproof.llm.support.spans import SPANS_TYPE
 from tableproof.llm.support.storage import store_result
+from tableproof.llm.tokens.tokenizer import BatchTokenizer
 from tableproof.operators.joins import lookup
 from tableproof.operators.ordering import running_totals
 
@@ -78,6 +83,25 @@ def rotate_perspectives(
     return rendered.select("*", *named(n_trained_chars=trained))
 
 
+def add_token_masks(examples: DataFrame, tokenizer: BatchTokenizer) -> DataFrame:
+    """Add to rendered examples their `token_ids`, and a `loss_mask` with one flag for each.
+
+    A text is encoded whole, and a token is trained on if it touches one of the `loss_spans`.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def mask(texts: pa.Array, spans: pa.Array) -> Columns:
+        tokens = shared.value.encode_placed(texts)
+        shift = np.repeat(tokens.text_starts[:-1], spans.value_lengths().to_numpy())
+        starts, ends = (shift + bound.to_numpy() for bound in spans.flatten().flatten())
+        begun = np.searchsorted(starts, tokens.ends, "left")
+        is_trained = begun > np.searchsorted(ends, tokens.starts, "right")
+        return [list_array(values, tokens.offsets) for values in (tokens.ids, is_trained)]
+
+    schema = "token_ids array<int>, loss_mask array<boolean>"
+    return add_columns(examples, [text_bytes("text"), "loss_spans"], mask, schema)
+
+
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     """Add `part`. Turns of long conversations are numbered range by range, without their text."""
     sizes = rows.groupBy("conversation").count()

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof.functions.expressions import named
-from tableproof.llm.chat import rotate_perspectives
+from tableproof.llm.chat import add_token_masks, rotate_perspectives
 from tableproof.llm.html.extraction import extract_main_text
 from tableproof.llm.html.weights import label_by_markup, learn_weights
+from tableproof.llm.plans.tokens import TOKENIZER_FILE
+from tableproof.llm.tokens.tokenizer import BatchTokenizer, vocabulary_file
 from tableproof.sources.folder import read_table
 
 
@@ -17,5 +19,6 @@ def extract_page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def format_chats_for_each_speaker(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each conversation in ChatML, once for every participant as the assistant."""
-    return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+    """Each conversation in ChatML, with its tokens and loss mask, once for every participant."""
+    examples = rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+    return add_token_masks(examples, BatchTokenizer.from_file(vocabulary_file(TOKENIZER_FILE)))

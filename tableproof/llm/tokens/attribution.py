@@ -110,14 +110,12 @@ def _count_batch(
     tokenizer: BatchTokenizer, texts: pa.Array, sections: pa.Array, crossing: Crossing
 ) -> Columns:
     """Places count through all texts of the batch, so that one join serves them all."""
-    text_starts = offsets_of(pc.utf8_length(texts).to_numpy())
+    _, *spans, token_offsets, text_starts = tokenizer.encode_placed(texts)
     section_offsets = offsets_of(sections.value_lengths().fill_null(0).to_numpy())
     owners = row_numbers(section_offsets)
     shift = text_starts[owners]
     names, placed = _disjoint(sections.flatten(), _Intervals(shift, text_starts[owners + 1]))
     filled = np.flatnonzero(placed.ends > placed.starts)
-
-    *spans, token_offsets = tokenizer.character_spans(texts)
     charged, touched = _join(
         _Intervals(*spans), _Intervals(placed.starts[filled], placed.ends[filled]), crossing
     )

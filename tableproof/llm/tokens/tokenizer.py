@@ -5,7 +5,7 @@ import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,17 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+class PlacedTokens(NamedTuple):
+    """The tokens of several texts, with their spans in code points of the concatenated texts."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    # Text `i` has the tokens from `offsets[i]` to `offsets[i + 1]`, and starts at `text_starts[i]`.
+    offsets: np.ndarray
+    text_starts: np.ndarray
+
+
 class BatchTokenizer:
     """A tokenizer that can be broadcast, so that executors need no copy of its file.
 
@@ -50,22 +61,22 @@ class BatchTokenizer:
         ids = [encoding.ids for encoding in self._encode_whole(texts)]
         return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(map(len, ids))
 
-    def character_spans(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's start and end in the concatenated texts, and each text's first token.
-
-        Tokens that hold parts of one character all span that character.
-        """
-        data, text_starts = flat_bytes(texts)
+    def encode_placed(self, texts: pa.Array) -> PlacedTokens:
+        """Like `encode`, with spans. Tokens that hold parts of one character all span it."""
+        data, first_bytes = flat_bytes(texts)
         characters_before = offsets_of((data & 0xC0) != 0x80)
+        text_starts = characters_before[first_bytes]
         if self._is_plain_byte_level:
             ids, offsets = self.encode(texts)
             edges = offsets_of(self._token_bytes[ids])
-            return characters_before[edges[:-1] + 1] - 1, characters_before[edges[1:]], offsets
-        spans = [encoding.offsets for encoding in self._encode_whole(texts)]
-        offsets = offsets_of(map(len, spans))
-        starts, ends = np.array(list(chain.from_iterable(spans)), np.int64).reshape(-1, 2).T
-        shift = np.repeat(characters_before[text_starts[:-1]], np.diff(offsets))
-        return starts + shift, ends + shift, offsets
+            starts, ends = characters_before[edges[:-1] + 1] - 1, characters_before[edges[1:]]
+            return PlacedTokens(ids, starts, ends, offsets, text_starts)
+        encodings = self._encode_whole(texts)
+        offsets = offsets_of(map(len, encodings))
+        tokens = [(token, *span) for it in encodings for token, span in zip(it.ids, it.offsets)]
+        ids, starts, ends = np.array(tokens, np.int32).reshape(-1, 3).T
+        shift = np.repeat(text_starts[:-1], np.diff(offsets))
+        return PlacedTokens(ids, starts + shift, ends + shift, offsets, text_starts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -37,8 +37,9 @@ def outcome(row):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, NORMALISING_FILE])
 @given(st.lists(AWKWARD | st.text(), max_size=4))
 def test_ids_and_offsets_are_those_of_whole_texts(name, texts):
-    ids, _ = batch_tokenizer(name).encode(pa.array(texts, pa.string()))
-    starts, ends, offsets = batch_tokenizer(name).character_spans(pa.array(texts, pa.string()))
+    batch = pa.array(texts, pa.string())
+    ids, starts, ends, offsets, _ = batch_tokenizer(name).encode_placed(batch)
+    assert batch_tokenizer(name).encode(batch)[0].tolist() == ids.tolist()
     for row, text in enumerate(texts):
         own, shift = slice(offsets[row], offsets[row + 1]), len("".join(texts[:row]))
         whole = encode_whole(text, name)

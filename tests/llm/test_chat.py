@@ -2,8 +2,9 @@
 
 import pytest
 
-from tableproof.llm.chat import ChatTemplate, rotate_perspectives
+from tableproof.llm.chat import ChatTemplate, add_token_masks, rotate_perspectives
 from tableproof.llm.plans.sources import format_chats_for_each_speaker
+from tests.llm.vocabularies import batch_tokenizer, encode_whole
 from tests.support import keyed, query
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -70,8 +71,18 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_no_turn(table):
     assert trained(views[2, 0, "a"]) == ["y;", "x;"]
 
 
+def test_a_token_is_trained_on_if_it_touches_the_speakers_words(table):
+    rows = [(1, 0, "a", "\nHé 🙂"), (1, 1, "b", None), (1, 2, "a", "Bye"), (2, 0, "system", "x")]
+    masked = add_token_masks(rotate_perspectives(table(SCHEMA, *rows)), batch_tokenizer()).collect()
+    assert sorted(any(row.loss_mask) for row in masked) == [False, True, True]
+    for row in masked:
+        whole, own = encode_whole(row.text), {at for span in row.loss_spans for at in range(*span)}
+        assert row.token_ids == whole.ids
+        assert row.loss_mask == [not own.isdisjoint(range(*span)) for span in whole.offsets]
+
+
 def test_no_turns_give_no_rows(table):
-    assert rotate_perspectives(table(SCHEMA)).collect() == []
+    assert add_token_masks(rotate_perspectives(table(SCHEMA)), batch_tokenizer()).collect() == []
 
 
 def test_every_sample_turn_is_trained_on_exactly_once(spark, sample_folder):
