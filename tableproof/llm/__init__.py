@@ -5,6 +5,7 @@ Nothing else in the library depends on this package. Its operators share three c
 * An operator on documents returns every input row with its columns, and adds its own. An input
   column that has the name of an added one is replaced; no other name is reserved.
 * A null text is an empty text. Texts are always processed whole.
+* The input may be read more than once, so it must give the same rows each time.
 * Whatever a task holds at once is bounded by a parameter or by the longest single text.
 
 `plans` applies each operator to a folder of tables.

@@ -93,6 +93,6 @@ def _report(texts: pa.Array, words: Words, findings: dict[int, Finding]) -> Colu
             finding.longest,
             sorted(frozenset().union(*finding.item_sets)),
             spans,
-            b"".join(outside(texts[row].as_py(), spans)).decode(errors="replace"),
+            b"".join(outside(texts[row].as_py(), spans)).decode(),
         )
     return [np.diff(words.offsets), *zip(*rows)]

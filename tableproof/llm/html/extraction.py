@@ -30,7 +30,7 @@ def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") ->
 
     def extract(sources: pa.Array) -> Columns:
         score = cache(shared.value.score)
-        decoded = (source.decode("utf-8-sig", "replace") for source in python_values(sources))
+        decoded = (source.decode("utf-8-sig") for source in python_values(sources))
         return [[main_text(source, score) for source in decoded]]
 
     return add_columns(pages, [text_bytes(html)], extract, "text string")

@@ -52,14 +52,11 @@ def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
     Adds the `content_start` and `content_end` of what lies inside it. Weights do not record
     whether a word was in an article, so they carry over to pages that have none.
     """
-    page, opening, closing = quoted(html), r"r'(?i)<article[\s>]'", r"r'(?i)</article[\s>]'"
-    marked = pages.where(f"regexp_count({page}, {opening}) = 1").withColumns(
-        {
-            "content_start": F.expr(f"regexp_instr({page}, {opening})"),
-            "content_end": F.expr(f"regexp_instr({page}, {closing}) - 1"),
-        }
+    opened, closed = (F.split(quoted(html), rf"(?i)<{slash}article[\s>]") for slash in ("", "/"))
+    marked = pages.where((F.size(opened) == 2) & (F.size(closed) == 2))
+    return marked.withColumns(
+        {"content_start": F.length(opened[0]) + 1, "content_end": F.length(closed[0])}
     )
-    return marked.where("content_end > content_start")
 
 
 def learn_weights(labelled: DataFrame, html: str = "html", max_features: int = 100_000) -> Weights:

@@ -45,7 +45,7 @@ class Similarity:
         n_words = np.diff(words.offsets)
         starts = words.offsets[:-1] + np.arange(len(texts)) * (self.words - 1)
         ends = starts + np.maximum(n_words - self.words + 1, n_words > 0)
-        return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        return [_distinct(shingles[start:end]) for start, end in zip(starts, ends)]
 
     def links(self, overlap: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:
         """Whether two sets with this overlap and this sum of sizes are linked."""

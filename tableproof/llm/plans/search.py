@@ -28,7 +28,9 @@ QUALIFY rank <= 5
 def find_nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every fiftieth id, the five other vectors with the highest inner product.
 
-    Components are counted in 256ths, so scores are integers and the same on any machine.
+    Components are counted in 256ths, so scores are integers and the same on any machine. A vector
+    takes no part if it is null, has a null or non-finite component, or is so long that its scores
+    could overflow.
     """
     fixed_point = "transform(embedding, x -> if(abs(x) < 1e15, floor(256 * double(x)), NULL))"
     vectors = read_table(spark, sf_dir, "embeddings").select(

@@ -150,8 +150,8 @@ class _Search:
     def _spans_of_passages(self, passages: DataFrame, may_split: bool) -> DataFrame:
         if not may_split:
             return self._sorted_spans(passages)
-        sizes = passages.groupBy("home").count()
-        crowded = self.steps.store(sizes.where(f"count > {self.sharding.crowded_home}").drop("count"))
+        sizes = passages.groupBy("home").count().where(f"count > {self.sharding.crowded_home}")
+        crowded = self.steps.store(sizes.select("home"))
         if crowded.isEmpty():
             return self._sorted_spans(passages)
         dealt_again = self.steps.store(lookup(passages, crowded, "home", "left_semi").drop("home"))

@@ -60,7 +60,9 @@ def _numbered_shards(rows: Iterable[tuple], shard_bytes: int) -> Iterator[tuple]
             number, size = number + 1, 0
 
 
-def _repeats_in_shard(passages: Iterable[tuple], length: int, space: Workspace) -> Iterator[Columns]:
+def _repeats_in_shard(
+    passages: Iterable[tuple], length: int, space: Workspace
+) -> Iterator[Columns]:
     digests, copied, edges = [], [], array("q", [0])
 
     def contents() -> Iterator[np.ndarray]:

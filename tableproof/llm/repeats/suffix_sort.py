@@ -245,8 +245,8 @@ def _induced_prefixes(
         for level, (below, row) in enumerate(zip(minima, minima[1:])):
             np.minimum(below[: -(1 << level)], below[1 << level :], out=row[: -(1 << level)])
         rows = levels * len(lcps) + 1
-        halves = minima.take(rows + sources[far]), minima.take(rows + sources[far + 1] - (1 << levels))
-        least[far] = np.minimum(*halves)
+        from_start, up_to_end = rows + sources[far], rows + sources[far + 1] - (1 << levels)
+        least[far] = np.minimum(minima.take(from_start), minima.take(up_to_end))
     return np.append(_UNKNOWN, np.where(neighbours, np.minimum(least + 1, depth), _UNKNOWN))
 
 

@@ -28,8 +28,8 @@ _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def text_bytes(column: str) -> Column:
-    """A text column as UTF-8 bytes; null is empty."""
-    return F.expr(f"coalesce(binary(string({quoted(column)})), X'')")
+    """A text column as UTF-8 bytes; null is empty, and what is not UTF-8 becomes U+FFFD."""
+    return F.expr(f"coalesce(binary(make_valid_utf8(string({quoted(column)}))), X'')")
 
 
 def digest_of(content: Column) -> Column:

@@ -41,11 +41,11 @@ class Steps:
 def working_steps(spark: SparkSession) -> Iterator[Steps]:
     """Steps that are removed when the block ends."""
     with files.working_folder(spark, unused_path(spark, "steps")) as folder:
-        yield Steps(folder)
+        yield Steps(files.qualified(spark, folder))
 
 
 def store_result(rows: DataFrame) -> DataFrame:
-    """Store a step that a returned DataFrame reads; it is removed when the application exits."""
+    """Store a step that a returned DataFrame reads; it lasts as a temporary folder does."""
     return Steps(temporary_folder(rows.sparkSession, "result")).store(rows)
 
 

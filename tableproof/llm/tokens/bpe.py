@@ -16,6 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,7 @@ from tableproof.llm.support.arrays import (
     offsets_of,
     python_values,
 )
-from tableproof.llm.support.frames import add_columns, text_bytes
+from tableproof.llm.support.frames import Columns, add_columns, text_bytes
 from tableproof.llm.tokens.pieces import SPLIT_PATTERN, PieceEncoder
 
 _NO_RANK = -1
@@ -56,7 +57,8 @@ class RankedVocabulary:
         """The bytes of each list of ids; an id that is null or unknown gives U+FFFD."""
         ids = sequences.flatten().fill_null(-1).to_numpy()
         unknown = len(self._tokens) - 1
-        data, offsets = flat_bytes(self._tokens.take(np.where(ids < 0, unknown, ids.clip(0, unknown))))
+        ids = np.where((0 <= ids) & (ids < unknown), ids, unknown)
+        data, offsets = flat_bytes(self._tokens.take(ids))
         firsts = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
         return binary_array(data, offsets[firsts])
 
@@ -109,7 +111,8 @@ def replay_merges(words: list[bytes], vocabulary: RankedVocabulary) -> list[byte
     data = np.frombuffer(text, np.uint8)
     is_start = np.zeros(len(text) + 1, bool)
     is_start[word_starts] = True
-    first_pairs = np.where(is_start[1:], _NO_RANK, vocabulary.byte_pair_ranks[data, np.roll(data, -1)])
+    first_pairs = vocabulary.byte_pair_ranks[data, np.roll(data, -1)]
+    first_pairs[is_start[1:]] = _NO_RANK
 
     positions_of = _inverted(first_pairs)
     due = sorted(positions_of)
@@ -159,21 +162,22 @@ def _inverted(pairs: np.ndarray) -> dict[int, list[int]]:
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: RankedVocabulary, text: str = "text"
+    documents: DataFrame, vocabulary: RankedVocabulary, text: str = "text", verify: bool = False
 ) -> DataFrame:
     """Add `token_ids`, equal to those of `tiktoken`'s `encode_ordinary`.
 
     A null or empty text has no tokens, and repeated rows are each encoded. Nothing is shuffled:
     each task replays the merges over the words of its documents that it has not met before.
+    To `verify`, the ids are decoded at once, and `round_trips` says if that gave the text.
     """
     shared = documents.sparkSession.sparkContext.broadcast(RankedVocabulary(vocabulary.ranks))
-    return add_columns(
-        documents,
-        [text_bytes(text)],
-        lambda texts: [shared.value.encode(texts)],
-        "token_ids array<int>",
-        _BLOCK_BYTES,
-    )
+
+    def encode(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return [ids, pc.equal(shared.value.decode(ids), texts)] if verify else [ids]
+
+    schema = "token_ids array<int>" + (", round_trips boolean" if verify else "")
+    return add_columns(documents, [text_bytes(text)], encode, schema, _BLOCK_BYTES)
 
 
 def decode_tokens(

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import named, quoted
 from tableproof.llm.support.arrays import list_array, offsets_of, python_values, row_numbers
-from tableproof.llm.support.frames import Columns, add_columns, in_slices, map_partitions, text_bytes
+from tableproof.llm.support.frames import (
+    Columns,
+    add_columns,
+    in_slices,
+    map_partitions,
+    text_bytes,
+)
 from tableproof.llm.support.storage import Steps, working_steps
 from tableproof.llm.toxicity.compression import (
     LARGEST_SAVING,
@@ -125,7 +131,8 @@ def _suspects_by_example(examples: DataFrame, suspects: pa.Array, training: Trai
         windows, offsets = windows_of(texts, training.window_words)
         numbers = pc.index_in(windows, suspects.cast(windows.type)).fill_null(-1).to_numpy()
         rows, numbers = _distinct_pairs(row_numbers(offsets)[numbers >= 0], numbers[numbers >= 0])
-        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < training.max_suspects_per_example
+        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        kept = places < training.max_suspects_per_example
         return [list_array(numbers[kept], np.searchsorted(rows[kept], np.arange(len(offsets))))]
 
     found = add_columns(examples, ["text"], find, "suspects array<int>")

@@ -63,6 +63,13 @@ def test_odd_rows_make_the_round_trip(spark):
     assert encode_texts(documents_of(spark, []), vocabulary()).collect() == []
 
 
+def test_bytes_that_are_not_utf8_count_as_a_replacement_character(table):
+    # The text is corrupted on purpose.
+    broken = table("text binary", b"a\xffb").selectExpr("string(text) AS text")
+    (row,) = encode_texts(broken, vocabulary(), verify=True).drop("text").collect()
+    assert row == (library_encoder(vocabulary()).encode_ordinary("a\ufffdb"), True)
+
+
 def test_missing_and_unknown_ids_are_decoded_without_failing(table):
     known = vocabulary().ranks[b"a"]
     sequences = table("token_ids array<bigint>", None, [], [known, None, -1, 10**12, known])

@@ -41,13 +41,17 @@ def brute_force(text, items, limits):
 def test_the_automaton_tracks_the_longest_match(items, stream):
     matches = SuffixAutomaton(item.encode() for item in items).longest_matches(stream.encode())
     for end, (_, length) in enumerate(matches, 1):
-        lengths = [n for n in range(end + 1) if any(stream[end - n : end] in item for item in items)]
-        assert length == max(lengths, default=0)
+        found = [n for n in range(end + 1) for item in items if stream[end - n : end] in item]
+        assert length == max(found, default=0)
 
 
 def test_ten_words_count_nine_do_not_and_short_items_count_whole(spark, table):
     items = table(ITEMS, (2, "a b c d e f g h i j k l"), (10, "Ünï two?"), (11, "j k l m n o"))
-    texts = ["Keep: A-b, c d e f g h i J k. End", "a b c d e f g h i", "Ünï (TWO) c d e f g h i j k l"]
+    texts = [
+        "Keep: A-b, c d e f g h i J k. End",
+        "a b c d e f g h i",
+        "Ünï (TWO) c d e f g h i j k l",
+    ]
     result = decontaminate(documents_of(spark, enumerate(texts)).coalesce(1), items)
     found = keyed(result, "doc_id")
     assert [found[0][name] for name in ("n_words", "n_hit", "longest_match")] == [13, 11, 11]

@@ -77,10 +77,17 @@ def test_weights_learn_a_layout_that_has_no_telling_names(table):
     assert main_text(unseen, weights.score) == expected != untrained(unseen)
 
 
+def test_a_page_with_one_article_labels_itself_in_code_points(table):
+    unmarked = ["<article></article>" * 2, "<article>", None]
+    pages = table("html string", "🙂<ARTICLE>é</article>", *unmarked)
+    assert [row[1:] for row in label_by_markup(pages).collect()] == [(2, 11)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     long = prose(4, 100_000)
     texts = {None: "", "": "", "<p> </p>": "", f"﻿<article><p>{long}</p></article>": long}
-    pages = documents_of(spark, [(None, html) for html in [*texts] * 2]).selectExpr("*", "text html")
+    rows = [(None, html) for html in texts] * 2
+    pages = documents_of(spark, rows).selectExpr("*", "text AS html")
     weights = learn_weights(label_by_markup(pages))
     found = collect_with_own_columns(extract_main_text(pages, weights))
     assert len(found) == 8 and {row.html: row.text for row in found} == texts

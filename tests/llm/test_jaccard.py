@@ -22,7 +22,7 @@ from tableproof.llm.plans.duplicates import NEAR_DUPLICATES_SQL, find_near_dupli
 from tests.llm.corpus import ODD_TEXTS, collect_with_own_columns, documents_of, edited, prose
 from tests.support import assert_same_rows, query
 
-SETS = st.sets(st.integers(0, 300), min_size=1).map(lambda items: np.array(sorted(items), np.uint64))
+SETS = st.sets(st.integers(0, 300), min_size=1).map(sorted).map(np.uint64)
 
 
 def shingles(text, size=5):

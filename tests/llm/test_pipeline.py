@@ -62,6 +62,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
             for key, text in texts.items()
         }
     encoded = keyed(encode(spark, docs, str(tmp_path)), "doc_id")
+    assert all(row.round_trips for row in encoded.values())
     decode = library_encoder(vocabulary()).decode
     assert {key: decode(row.token_ids) for key, row in encoded.items()} == {
         key: text or "" for key, text in texts.items()
@@ -71,7 +72,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_no_documents_give_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"] and result.isEmpty()
 
 
 @pytest.mark.parametrize("name", ["tableproof.llm", "corpus_pipeline"])

@@ -28,7 +28,8 @@ ROWS = [
 def folder(spark, tmp_path_factory):
     """Many small shards, beside a file like one that a lost executor leaves."""
     folder = tmp_path_factory.mktemp("token records")
-    write_token_records(documents_of(spark, ROWS), str(folder), batch_tokenizer(), 2, shard_bytes=999)
+    documents = documents_of(spark, ROWS)
+    write_token_records(documents, str(folder), batch_tokenizer(), 2, shard_bytes=999)
     (folder / "shards" / "000000-0000-lost.records").write_bytes(b"half a rec")
     return folder
 

@@ -27,7 +27,7 @@ from tests.support import assert_same_rows, keyed
 def brute_force(texts, length):
     """The spans and kept bytes of each text."""
     contents = [(text or "").encode() for text in texts]
-    windows = [[data[at : at + length] for at in range(len(data) - length + 1)] for data in contents]
+    windows = [[it[at : at + length] for at in range(len(it) - length + 1)] for it in contents]
     counts = Counter(window for own in windows for window in own)
     for data, own in zip(contents, windows):
         removed = bytearray(len(data))
@@ -56,7 +56,7 @@ def test_equal_windows_always_have_a_recurring_anchor(texts, length, spacing):
     stretches = find_stretches(pa.array(texts, pa.string()), length, min(spacing, length))
     places = {}
     for row, (text, own) in enumerate(zip(texts, stretches.to_pylist())):
-        starts = [(at, stretch) for stretch in own for at in range(stretch["start"], stretch["stop"])]
+        starts = [(at, it) for it in own for at in range(it["start"], it["stop"])]
         assert [at for at, _ in starts] == list(range(len(text) - length + 1))
         for at, stretch in starts:
             places.setdefault(text[at : at + length], []).append((row, *stretch.values()))

@@ -2,6 +2,7 @@
 
 import os
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ def paged(text, space):
 
 def brute_force(text, depth):
     order = sorted(range(len(text)), key=lambda position: text[position:])
-    shared = (os.path.commonprefix([text[a:], text[b:]]) for a, b in zip([len(text), *order], order))
+    shared = (os.path.commonprefix([text[a:], text[b:]]) for a, b in pairwise([len(text), *order]))
     return [(position, min(depth, len(prefix))) for position, prefix in zip(order, shared)]
 
 
