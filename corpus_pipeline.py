@@ -50,9 +50,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `token_ids` and `n_tokens`; a null text has no tokens."""
-    encoded = encode_texts(docs, RankedVocabulary.from_file(vocabulary_file(RANKS_FILE)))
-    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens")
+    """Each document's ids and whether decoding them gives its text; a null text has no tokens."""
+    vocabulary = RankedVocabulary.from_file(vocabulary_file(RANKS_FILE))
+    return encode_texts(docs, vocabulary, verify=True).selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips"
+    )
 
 
 STAGES = [
@@ -73,8 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, final = read_table(spark, sf_dir, "documents"), Steps(temporary_folder(spark, "corpus"))
     with working_steps(spark) as between:
         for number, (_, stage) in enumerate(STAGES, 1):
+            results = final if number == len(STAGES) else between
             with scratch_scope(spark):
-                docs = (final if number == len(STAGES) else between).store(stage(spark, docs, sf_dir))
+                docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
