@@ -21,11 +21,12 @@ def inspect_tables(namespace: Namespace, tables: Sequence[str], rows: int = 5) -
     def inspect(table: DataFrame) -> DataFrame:
         row_count = table.count()
         if row_count:
-            shown, number = pin(preview(table, rows)).coalesce(1), "monotonically_increasing_id() + 1"
+            shown = pin(preview(table, rows)).coalesce(1)
         else:
             nulls = [None] * len(table.columns)
-            shown, number = small_table(namespace.spark, [nulls], table.schema.toNullable()), "0"
-        return shown.select(*named(row_count=f"{row_count}L", preview_no=f"int({number})"), "*")
+            shown = small_table(namespace.spark, [nulls], table.schema.toNullable())
+        number = "int(monotonically_increasing_id()) + 1" if row_count else "0"
+        return shown.select(*named(row_count=f"{row_count}L", preview_no=number), "*")
 
     with namespace.selected():
         stored = namespace.read_all(tables)

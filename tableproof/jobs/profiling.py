@@ -84,4 +84,5 @@ def _segment(month: str) -> Column:
 def _merge_months(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     differs = " OR ".join(f"old.{measure} <> new.{measure}" for measure in _MONTHLY_MEASURES)
     action = "decode(merge_action, 'inserted', 'added', 'updated', 'replaced', refresh_action)"
-    return upsert(stored, fresh, _MONTHLY_KEYS, differs).withColumn("refresh_action", F.expr(action))
+    merged = upsert(stored, fresh, _MONTHLY_KEYS, differs)
+    return merged.withColumn("refresh_action", F.expr(action))

@@ -33,7 +33,8 @@ def publish_orders(
     namespace: Namespace, name: str, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Publish the load months in which few orders lack a customer or a valid status."""
-    tables, gate = {"orders": orders, "customers": customers}, MonthlyGate(namespace, name, "load_ts")
+    gate = MonthlyGate(namespace, name, "load_ts")
+    tables = {"orders": orders, "customers": customers}
     flagged = flag_parents(tables, shop.ORDER_CUSTOMER, "has_customer")
     faulty = any_of(["NOT has_customer", shop.BAD_STATUS])
     gate.release(orders, gate.judge(flagged, faulty, _MAX_FAULTY_PERCENT))

@@ -39,7 +39,8 @@ def repeated_events(
     )
     backwards = (
         f"OVER (PARTITION BY {', '.join(map(quoted, alike))}, _slot "
-        "ORDER BY _at DESC, _event DESC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        "ORDER BY _at DESC, _event DESC NULLS LAST "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     next_of_other_id = f"last(if(_event.id <> _next.id, _next, NULL), true) {backwards}"
     answered = (

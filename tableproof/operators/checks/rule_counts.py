@@ -37,14 +37,18 @@ class KeyRules:
 
     def __init__(self, tables: Tables, rules: Sequence[Rule]) -> None:
         self.rules = [rule for rule in rules if rule.row_check() is None]
-        roots = union_find(map(_both_columns, self.rules))
-        groups = [[it for it in roots if roots[it] == root] for root in dict.fromkeys(roots.values())]
+        domains: dict[TableColumn, list[TableColumn]] = {}
+        for column, root in union_find(map(_both_columns, self.rules)).items():
+            domains.setdefault(root, []).append(column)
         self._places = {
             column: (domain, f"rows_{index}")
-            for domain, group in enumerate(groups)
-            for index, column in enumerate(group)
+            for domain, columns in enumerate(domains.values())
+            for index, column in enumerate(columns)
+        }
+        types = {
+            (table, name): tables[table].schema.toNullable()[name].dataType
+            for table, name in self._places
         }
-        types = {(table, name): tables[table].schema.toNullable()[name].dataType for table, name in roots}
         slots = {kind: f"value_{index}" for index, kind in enumerate(dict.fromkeys(types.values()))}
         self._slots = {column: slots[kind] for column, kind in types.items()}
         self._nulls = {slot: F.lit(None).cast(kind) for kind, slot in slots.items()}

@@ -93,7 +93,10 @@ def rule_coverage(injection: Injection, rules: Sequence[Rule]) -> DataFrame:
     """
     tables = injection.tables
     before = evaluate_rules(tables, rules).selectExpr(
-        "rule_id", "total_rows AS rows", "violation_count AS violations", "verdict AS verdict_before"
+        "rule_id",
+        "total_rows AS rows",
+        "violation_count AS violations",
+        "verdict AS verdict_before",
     )
     changes = {table: _changed_rows(injection, table) for table in tables}
     noticed = count_changes(tables, changes, rules).where("violation_count > 0")

@@ -54,11 +54,12 @@ class AnomalyModel:
         few = surprises.where(f"NOT {is_one_of('trait', many)}")
         constants = collect_at_most(few, len(self.traits) * _FEW_VALUES, "trait values")
         constants.sort(key=lambda entry: entry["surprise"])
-        described = rows.select("*", *named(**{f"_trait_{n}": it for n, it in enumerate(self.traits)}))
+        values = {f"_trait_{number}": trait for number, trait in enumerate(self.traits)}
+        described = rows.select("*", *named(**values))
         joined, terms = described, []
-        for number in range(len(self.traits)):
-            value, term = f"_trait_{number}", f"_surprise_{number}"
+        for number, value in enumerate(values):
             if number in many:
+                term = f"_surprise_{number}"
                 own = surprises.where(f"trait = {number}").select("value", "surprise")
                 joined = lookup(joined, own.toDF(value, term), value, keys_like=described)
             else:

@@ -48,7 +48,7 @@ def monitor_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def locate_fault_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The days on which each kind of order fault broke out and ended, and so which loads to redo."""
+    """The days on which each kind of order fault broke out and ended, whose loads to redo."""
     checks = {
         "null_customer": shop.NULL_CUSTOMER,
         "bad_status": shop.BAD_STATUS,

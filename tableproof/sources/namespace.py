@@ -245,9 +245,10 @@ class Namespace:
         is_own = "folder" in self._properties(table)
         if not is_own and self.has(table):
             self._require_apart(table, parent)
-        versions = self._versions.setdefault(table, files.VersionFolders(self.spark, parent, keep=2))
-        with versions.new() as folder:
-            rows.write.save(folder, self.table_format, partitionBy=definition.partition_column or None)
+        versions = files.VersionFolders(self.spark, parent, keep=2)
+        with self._versions.setdefault(table, versions).new() as folder:
+            column = definition.partition_column or None
+            rows.write.save(folder, self.table_format, partitionBy=column)
             definition.store(self.spark, folder)
             if is_own and self._is_defined_as(table, definition):
                 self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {literal(folder)}")

@@ -66,7 +66,7 @@ class UnmatchedChildren(KeyedStateJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            children = batch.where("_child IS NOT NULL").select("_child", "_key", "_slot", "_offset")
+            children = batch.where("_child IS NOT NULL").drop(*_COVERAGE, "_is_late")
             coverage = ["_key", "_slot", *_COVERAGE]
             outputs = {
                 self._opened: _uncovered(children, batch.where("_child IS NULL").select(coverage)),

@@ -65,11 +65,11 @@ class OrphanFilter(KeyedStateJob):
         return union_all([stream.select("*", *named(_new_in="string(NULL)")), *new_values])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        key = quoted(self._key)
+        is_orphan = f"_unknown OR {quoted(self._key)} IS NULL"
         with cached(batch):
             keys = distinct_keys(batch, self._key)
             unknown = pin(keys.join(self._parent_keys, self._key, "left_anti"))
-            flagged, is_orphan = flag_matches(batch, unknown, "_unknown"), f"_unknown OR {key} IS NULL"
+            flagged = flag_matches(batch, unknown, "_unknown")
             rows, helpers = flagged.where("_new_in IS NULL"), ["_unknown", "_new_in"]
             outputs = {
                 self.accepted: rows.where(f"NOT ({is_orphan})").drop(*helpers),

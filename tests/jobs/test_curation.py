@@ -105,7 +105,10 @@ def test_repairs_are_logged_and_repairing_again_changes_nothing(namespace, table
     # Addresses made up for the test.
     rows = [(1, " É@X.test", " gold", None), (1, "É@x.test", "GOLD", 7), (2, " ", " tin", None)]
     given = table("k int, email string, kind string, n int", *rows)
-    assert rows_of(repair(given)) == [(1, "É@x.test", "GOLD", 7, 2, 1), (2, None, " tin", None, 1, 1)]
+    assert rows_of(repair(given)) == [
+        (1, "É@x.test", "GOLD", 7, 2, 1),
+        (2, None, " tin", None, 1, 1),
+    ]
     assert rows_of(namespace.read(LOG_TABLE)) == [
         ("t", 1, "email", " É@X.test", "É@x.test"),
         ("t", 1, "kind", " gold", "GOLD"),
@@ -121,7 +124,8 @@ def test_a_gate_that_held_nothing_still_reports_after_a_restart(spark, namespace
     gate, rows = MonthlyGate(namespace, "t", "at"), table("at timestamp_ntz", JANUARY)
     gate.release(rows, gate.judge(rows, "false", 0))
     reopened = Namespace.open(spark, f"{namespace.name}_again", namespace.location)
-    assert rows_of(MonthlyGate(reopened, "t", "at").report()) == [(date(2025, 1, 1), 1, 0, True, 1, 0)]
+    report = MonthlyGate(reopened, "t", "at").report()
+    assert rows_of(report) == [(date(2025, 1, 1), 1, 0, True, 1, 0)]
 
 
 def test_months_move_between_published_and_held_without_doubling(namespace, table):
@@ -183,7 +187,7 @@ def test_touched_months_reach_the_scan(namespace, table):
     assert "GreaterThanOrEqual(at,2024-12-01" in final_plan(rows).partition("PushedFilters")[2]
 
 
-def test_tagged_copies_keep_every_row_and_report_skipped_rules(spark, namespace, table, awkward_folder):
+def test_tagging_keeps_every_row_and_reports_skipped_rules(spark, namespace, table, awkward_folder):
     catalogue = read_table(spark, awkward_folder, "quality_rules")
     for _ in range(2):
         orders = {"retail_orders": table("customer_id bigint", 1, None, None)}

@@ -130,7 +130,9 @@ def test_resuming_keeps_its_own_copies_and_replaces_older_ones(small_shop):
     assert stopped.is_recorded() and small_shop.read("orders_defective").count() == 298
 
 
-@pytest.mark.parametrize(("resumed_seed", "rows", "keeps_copies"), [(7, 293, True), (42, 298, False)])
+@pytest.mark.parametrize(
+    ("resumed_seed", "rows", "keeps_copies"), [(7, 293, True), (42, 298, False)]
+)
 def test_a_stopped_rerun_under_the_same_id_resumes_to_one_state(
     spark, small_shop, resumed_seed, rows, keeps_copies
 ):

@@ -41,7 +41,8 @@ def test_a_drill_replaces_and_widens_managed_tables_without_losing_rows(spark, n
     for name in ("orders", "orders_defective", PROFILE_TABLE):
         save(name, "stale int", 1)
     save(MANIFEST_TABLE, "defect_id string, affected_row_count int", ("earlier", 5))
-    counts = dict(Drill(spark, Settings(namespace.name, SMALL)).run().drop("violation_count").collect())
+    report = Drill(spark, Settings(namespace.name, SMALL)).run()
+    counts = dict(report.drop("violation_count").collect())
     names = ("orders", "orders_defective", PROFILE_TABLE, MANIFEST_TABLE)
     assert [counts[name] for name in names] == [250, 298, 19, 9]
     assert rows_of(namespace.read(MANIFEST_TABLE))[-1][:2] == ("earlier", 5)

@@ -1,7 +1,7 @@
 """Repeated events and fault periods, against trying every pair and every period."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -29,10 +29,12 @@ def test_an_event_repeats_the_earliest_of_another_id_within_reach(table):
         earlier = [
             (time, other)
             for other, time, other_kind in events
-            if other_kind == kind and other != own_id and (at - reach, -1) < (time, other) < (at, own_id)
+            if other_kind == kind and other != own_id
+            if time >= at - reach and (time, other) < (at, own_id)
         ]
         expected += [(own_id, at, kind, *min(earlier)[::-1])] if earlier else []
-    rows = table("id int, at timestamp_ntz, kind string", *events, (None, START, "a"), (1, None, "a"))
+    unusable = [(None, START, "a"), (1, None, "a")]
+    rows = table("id int, at timestamp_ntz, kind string", *events, *unusable)
     assert_same_rows(repeated_events(rows, "id", "at", ["kind"], reach).collect(), expected)
 
 
@@ -63,9 +65,10 @@ def test_periods_equal_those_of_an_exhaustive_search(table, seed):
 
 @pytest.mark.parametrize(("clean_rows", "periods"), [(28, 1), (27, 0)])
 def test_an_excess_of_exactly_three_counts(table, clean_rows, periods):
-    rows = table("at timestamp_ntz, bad boolean", *[(START, True)] * 4, *[(None, None)] * clean_rows)
-    day = date(2024, 3, 10)
-    assert rows_of(fault_periods(rows, "at", {"c": "bad"})) == [("c", 1, day, day, 4, 4, 8.0)] * periods
+    loaded = [(START, True)] * 4 + [(None, None)] * clean_rows
+    rows = table("at timestamp_ntz, bad boolean", *loaded)
+    period = ("c", 1, START.date(), START.date(), 4, 4, 8.0)
+    assert rows_of(fault_periods(rows, "at", {"c": "bad"})) == [period] * periods
     assert fault_periods(rows.limit(0), "at", {"c": "bad"}).isEmpty()
 
 

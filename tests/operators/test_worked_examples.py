@@ -40,8 +40,8 @@ def without_names(profile):
 
 
 def test_fanout_buckets_start_at_powers_of_two(table):
-    children = [key for key, count in {2: 1, 3: 2, 4: 3, 5: 3, 6: 4, 99: 9}.items() for _ in range(count)]
-    tables = {"child": table("k int", *children, None), "parent": table("k int", 1, 1, 2, 3, 4, 5, 6)}
+    children = table("k int", 2, 3, 3, 4, 4, 4, 5, 5, 5, 6, 6, 6, 6, *[99] * 9, None)
+    tables = {"child": children, "parent": table("k int", 1, 1, 2, 3, 4, 5, 6)}
     assert [row[2:] for row in rows_of(fanout(tables, [RELATION]))] == [
         (0, 1, 0, 0, 1),
         (1, 1, 1, 1, 2),
@@ -51,9 +51,9 @@ def test_fanout_buckets_start_at_powers_of_two(table):
 
 
 def test_a_child_is_early_only_before_its_earliest_parent_row(table):
-    children = [(1, 7, NOON), (2, 7, NOON - TICK), (3, 7, NOON - timedelta(seconds=90.5)), (4, 8, NOON)]
+    children = [(1, 7, NOON), (2, 7, NOON - TICK), (3, 7, NOON - timedelta(seconds=90.5))]
     tables = {
-        "child": table("id int, k int, at timestamp_ntz", *children, (5, 7, None)),
+        "child": table("id int, k int, at timestamp_ntz", *children, (4, 8, NOON), (5, 7, None)),
         "parent": table("k int, at timestamp_ntz", (7, NOON), (7, NOON + timedelta(1)), (8, None)),
     }
     early = earlier_than_parent(tables, RELATION, "id", "at", "at")
@@ -62,10 +62,10 @@ def test_a_child_is_early_only_before_its_earliest_parent_row(table):
 
 def test_one_cent_of_difference_is_tolerated_and_two_are_not(table):
     items = [*((order, 3, 3.35) for order in range(1, 7)), (8, 1, nan)]
-    payments = [(1, 10.04), (2, 10.03), (3, 10.06), (4, 10.07), (5, 10.05), (5, 10.05), (7, 1.0), (8, 1.0)]
+    payments = [(1, 10.04), (2, 10.03), (3, 10.06), (4, 10.07), (5, 10.05), (5, 10.05)]
     balances = order_balances(
         table("order_id int, quantity int, unit_price double", *items),
-        table("order_id int, amount double", *payments),
+        table("order_id int, amount double", *payments, (7, 1.0), (8, 1.0)),
     )
     verdicts = [None, "underpaid", None, "overpaid", None, "no_payment", "no_items", "incomplete"]
     assert [row[-1] for row in rows_of(balances)] == verdicts
@@ -85,7 +85,8 @@ def test_a_sent_row_is_loaded_if_any_version_equals_it(table):
 
 def test_declared_fields_get_the_first_verdict_that_applies(table):
     fields = table(
-        "field_id int, table_name string, column_name string, data_type string, is_required boolean",
+        "field_id int, table_name string, column_name string, "
+        "data_type string, is_required boolean",
         (1, "t", "a", "int", True),
         (2, "t", "a", "int", False),
         (3, "t", "a", "bigint", True),
@@ -98,14 +99,14 @@ def test_declared_fields_get_the_first_verdict_that_applies(table):
 
 
 def test_only_outer_spaces_and_ascii_case_lead_to_a_suggestion(table):
-    rows = table("k int, v string", (1, "IS"), (3, " is "), (2, " is "), (2, " is "), (4, "ıs"), (5, None))
-    found = disallowed_values(rows, "v", ["IS"], "k")
+    rows = [(1, "IS"), (3, " is "), (2, " is "), (2, " is "), (4, "ıs"), (5, None)]
+    found = disallowed_values(table("k int, v string", *rows), "v", ["IS"], "k")
     assert rows_of(found) == [(" is ", 3, 2, 2, "IS"), ("ıs", 1, 1, 4, None)]
 
 
 def test_repeated_keys_tell_copies_from_versions(table):
-    rows = [(1, 1, "x"), *[(2, 1, None)] * 2, (3, 1, "x"), (3, 1, None), (3, 1, None), *[(None, 0, "")] * 2]
-    found = repeated_keys(table("k int, a int, b string", *rows), "k")
+    rows = [(1, 1, "x"), *[(2, 1, None)] * 2, (3, 1, "x"), (3, 1, None), (3, 1, None)]
+    found = repeated_keys(table("k int, a int, b string", *rows, *[(None, 0, "")] * 2), "k")
     assert rows_of(found) == [(2, 2, 1, ""), (3, 3, 2, "b")]
 
 
@@ -115,8 +116,9 @@ def test_a_row_is_listed_once_per_check_that_is_true(table):
 
 
 def test_differences_by_key_and_by_row(table):
-    before = table("k int, a int, b int", (1, 1, None), (2, 1, 1), (3, 1, 1), (4, 1, 1))
-    after = table("k int, a int, b int", (1, 1, None), (2, 1, None), (3, 1, 1), (3, 1, 1), (5, 1, 1))
+    schema = "k int, a int, b int"
+    before = table(schema, (1, 1, None), (2, 1, 1), (3, 1, 1), (4, 1, 1))
+    after = table(schema, (1, 1, None), (2, 1, None), (3, 1, 1), (3, 1, 1), (5, 1, 1))
     assert rows_of(diff_by_key(before, after, "k")) == [
         (2, "changed", 1, "b"),
         (3, "duplicated", 2, None),
@@ -131,7 +133,8 @@ def test_alerts_begin_on_day_29_and_need_more_than_a_factor_of_two(table, last_d
     counts = [4] * 26 + [8, 0, last_day]
     times = [NOON + timedelta(day) for day, count in enumerate(counts) for _ in range(count)]
     days = rows_of(daily_volume(table("at timestamp_ntz", *times, None), "at", {}))
-    assert days[27:] == [(date(2025, 1, 28), 0, None, None), (date(2025, 1, 29), last_day, 112, alert)]
+    assert days[27] == (date(2025, 1, 28), 0, None, None)
+    assert days[28:] == [(date(2025, 1, 29), last_day, 112, alert)]
 
 
 def test_a_load_after_exactly_48_hours_is_not_late(spark, table, tmp_path):

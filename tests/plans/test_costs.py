@@ -36,8 +36,8 @@ def rules_of(*columns):
 
 
 def test_more_rules_take_no_more_scans(stored):
-    plans = [final_plan(evaluate_rules({"t": stored}, rules_of(*names))) for names in ("b", "abcab")]
-    assert [count_nodes(plan, "FileScan") for plan in plans] == [2, 2]
+    for rules in (rules_of("b"), rules_of(*"abcab")):
+        assert count_nodes(final_plan(evaluate_rules({"t": stored}, rules)), "FileScan") == 2
 
 
 def test_more_defects_take_no_more_scans(stored):

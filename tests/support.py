@@ -91,7 +91,8 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
         settings.set(f"spark.eventLog.{feature}", "false")
     with TemporaryDirectory() as folder:
         location, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
-        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", no_attempt, location, settings)
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener
+        log = listener("log", no_attempt, location, settings)
         log.start()
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)

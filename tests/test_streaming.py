@@ -138,7 +138,8 @@ def test_a_late_batch_costs_what_an_early_one_does(spark, namespace, tmp_path, k
         keys = spark.range(1000 * batch, 1000 * (batch + 1)).union(spark.range(1)).toDF("k")
         rows = keys.selectExpr("k", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, k) AS at")
         rows.coalesce(1).write.parquet(str(tmp_path), mode="append")
-    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(str(tmp_path))
     streams, shuffled = [stream], []
     if kind == "copies":
         job = FirstOccurrences(namespace, "rows")
