@@ -17,8 +17,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tableproof.functions.expressions import quoted
 from tableproof.llm.support.arrays import (
@@ -89,7 +90,9 @@ class RankedVocabulary:
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """A match of the split pattern that is itself a token is that token; others are merged."""
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, map(bytes.decode, pieces)))
+        # Unlike the `regex` package, this engine agrees with tiktoken on what a letter is.
+        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+        matches = [[word for word, _ in split(piece.decode())] for piece in pieces]
         ids, to_merge = {}, []
         for word in set(chain.from_iterable(matches)):
             if (rank := self.ranks.get(word.encode())) is None:

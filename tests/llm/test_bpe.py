@@ -34,13 +34,20 @@ def library_encoder(ranked):
 
 
 @settings(max_examples=300)
-@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cn", "Cs"])), max_size=4))
+@given(st.lists(AWKWARD | st.text(), max_size=4))
 def test_any_text_is_encoded_as_the_library_does_and_decoded_again(texts):
     ids = vocabulary().encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(library_encoder(vocabulary()).encode_ordinary, texts))
     assert vocabulary().decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_code_points_of_every_age_are_split_as_the_library_does():
+    codes = [code for code in range(0, 0x34000, 23) if not 0xD800 <= code < 0xE000]
+    text = "".join(f"{chr(code)}'s" for code in codes)
+    (ids,) = vocabulary().encode(pa.array([text])).to_pylist()
+    assert ids == library_encoder(vocabulary()).encode_ordinary(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     draw = random.Random(seed)
