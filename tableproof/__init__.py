@@ -7,6 +7,7 @@ The package is layered; each layer uses only those listed before it.
 * ``operators``: transformations of arbitrary DataFrames.
 * ``jobs`` and ``streaming``: work that reads and writes the tables of a namespace.
 * ``plans``: ready-made runs over a folder that holds a shop's tables.
+* ``llm``: optional operators that prepare text for training language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
