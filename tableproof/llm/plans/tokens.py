@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableproof.functions.expressions import named
 from tableproof.llm.support.frames import Columns, add_columns
 from tableproof.llm.tokens.attribution import SENTENCES, count_tokens
-from tableproof.llm.tokens.bpe import RankedVocabulary, decode_tokens, encode_texts
+from tableproof.llm.tokens.bpe import decode_tokens, encode_texts
+from tableproof.llm.tokens.merges import RankedVocabulary
 from tableproof.llm.tokens.records import read_token_records, write_token_records
 from tableproof.llm.tokens.tokenizer import BatchTokenizer, vocabulary_file
 from tableproof.sources.folder import read_table

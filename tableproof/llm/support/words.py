@@ -14,6 +14,8 @@ Value = TypeVar("Value")
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+LONGEST_CACHED_WORD = 48
+
 
 class Words(NamedTuple):
     """The words of several texts, in order."""
@@ -45,21 +47,21 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 class WordCache(Generic[Value]):
     """Computes a value once per different word, and remembers a bounded number of them.
 
-    When it is full, the newer half is forgotten: frequent words are met early, so they stay.
+    When it is full, the newer half is forgotten: frequent words are met early, so they stay, and
+    so do those that were `known` from the start.
     """
 
-    _LONGEST_KEPT = 48
-
     def __init__(
         self,
         compute: Callable[[list[bytes]], Iterable[Value]],
         value_type: pa.DataType,
+        known: Iterable[tuple[bytes, Value]] = (),
         capacity: int = 600_000,
     ) -> None:
         self._compute = compute
         self._value_type = value_type
-        self._capacity = capacity
-        self._known: dict[bytes, Value] = {}
+        self._known = dict(known)
+        self._capacity = max(capacity, 2 * len(self._known))
 
     def values_of(self, words: pa.Array) -> pa.Array:
         """The value of each word. All that are new are computed in one call."""
@@ -69,7 +71,7 @@ class WordCache(Generic[Value]):
         new = [number for number, value in enumerate(values) if value is None]
         for number, value in zip(new, self._compute([distinct[number] for number in new])):
             values[number] = value
-            if len(distinct[number]) <= self._LONGEST_KEPT:
+            if len(distinct[number]) <= LONGEST_CACHED_WORD:
                 self._known[distinct[number]] = value
         if len(self._known) > self._capacity:
             for _ in range(len(self._known) - self._capacity // 2):

@@ -1,183 +1,56 @@
-"""Byte-level BPE by replaying the merges over many words at once, and decoding its ids.
+"""Encoding a corpus by byte-level BPE, and decoding its ids.
 
-An ordinary encoder searches each word for its best merge, again and again. Here the different
-words of a whole block of documents are laid out once, with an inverted index from each pair of
-tokens to the positions that hold it. The merges are then applied in rank order, as in training,
-and each looks only at the two neighbours of the positions that it changes.
+Merges are replayed over the different words of the corpus, not over its documents. Spark counts
+the words, tasks replay the merges over the common ones, and that bounded table is broadcast.
+Only the rare words are left to be replayed, block by block, by the tasks that meet them.
 """
 
-import base64
-from array import array
-from functools import cached_property
-from heapq import heappop, heappush
-from itertools import chain, pairwise
-from pathlib import Path
-from typing import Self
+from collections.abc import Iterator
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
-
-from tableproof.functions.expressions import quoted
-from tableproof.llm.support.arrays import (
-    binary_array,
-    flat_bytes,
-    list_array,
-    offsets_of,
-    python_values,
+
+from tableproof.functions.expressions import named, quoted
+from tableproof.llm.support.arrays import python_values
+from tableproof.llm.support.frames import (
+    Columns,
+    add_columns,
+    in_slices,
+    map_partitions,
+    text_bytes,
 )
-from tableproof.llm.support.frames import Columns, add_columns, text_bytes
-from tableproof.llm.tokens.pieces import SPLIT_PATTERN, PieceEncoder
+from tableproof.llm.support.storage import working_steps
+from tableproof.llm.support.words import LONGEST_CACHED_WORD
+from tableproof.llm.tokens.merges import RankedVocabulary
+from tableproof.llm.tokens.pieces import split_pieces
+from tableproof.operators.joins import shuffle_partitions
 
-_NO_RANK = -1
 _BLOCK_BYTES = 2 << 20
-
-
-class RankedVocabulary:
-    """Byte strings by rank. A token's rank is its id, and the priority of merging into it."""
-
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
-
-    @classmethod
-    def from_file(cls, path: str | Path) -> Self:
-        """Load a `.tiktoken` file: one base64 token and its rank per line."""
-        lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        return list_array(*self._pieces.encode(texts))
-
-    def decode(self, sequences: pa.Array) -> pa.Array:
-        """The bytes of each list of ids; an id that is null or unknown gives U+FFFD."""
-        ids = sequences.flatten().fill_null(-1).to_numpy()
-        unknown = len(self._tokens) - 1
-        ids = np.where((0 <= ids) & (ids < unknown), ids, unknown)
-        data, offsets = flat_bytes(self._tokens.take(ids))
-        firsts = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
-        return binary_array(data, offsets[firsts])
-
-    @cached_property
-    def byte_ranks(self) -> np.ndarray:
-        """The rank of each single byte."""
-        return np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
-
-    @cached_property
-    def byte_pair_ranks(self) -> np.ndarray:
-        """The rank of each two bytes that are a token."""
-        table = np.full((256, 256), _NO_RANK, np.int32)
-        for token, rank in self.ranks.items():
-            if len(token) == 2:
-                table[tuple(token)] = rank
-        return table
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        tokens = ["�".encode()] * (max(self.ranks.values()) + 2)
-        for token, rank in self.ranks.items():
-            tokens[rank] = token
-        return pa.array(tokens, pa.large_binary())
-
-    @cached_property
-    def _pieces(self) -> PieceEncoder:
-        return PieceEncoder(self._encode_pieces)
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """A match of the split pattern that is itself a token is that token; others are merged."""
-        # Unlike the `regex` package, this engine agrees with tiktoken on what a letter is.
-        split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-        matches = [[word for word, _ in split(piece.decode())] for piece in pieces]
-        ids, to_merge = {}, []
-        for word in set(chain.from_iterable(matches)):
-            if (rank := self.ranks.get(word.encode())) is None:
-                to_merge.append(word)
-            else:
-                ids[word] = array("i", [rank]).tobytes()
-        ids.update(zip(to_merge, replay_merges(list(map(str.encode, to_merge)), self)))
-        return [b"".join(map(ids.get, words)) for words in matches]
-
-
-def replay_merges(words: list[bytes], vocabulary: RankedVocabulary) -> list[bytes]:
-    """Apply all merges to all words, and return the bytes of each word's int32 ids.
-
-    A token is known by the position of its first byte, and a pair by the rank of the token
-    that it would form. The lowest rank always goes first and, within it, the leftmost position,
-    even if a merge has only just made that pair.
-    """
-    text, word_starts = b"".join(words), offsets_of(map(len, words))
-    data = np.frombuffer(text, np.uint8)
-    is_start = np.zeros(len(text) + 1, bool)
-    is_start[word_starts] = True
-    first_pairs = vocabulary.byte_pair_ranks[data, np.roll(data, -1)]
-    first_pairs[is_start[1:]] = _NO_RANK
-
-    positions_of = _inverted(first_pairs)
-    due = sorted(positions_of)
-    token_at = array("i", vocabulary.byte_ranks[data].tobytes())
-    pair_at = array("i", first_pairs.tobytes())
-    before, after = array("i", range(-1, len(text))), array("i", range(1, len(text) + 1))
-    starts_word, rank_of = is_start.tobytes(), vocabulary.ranks.get
-
-    def index_pair(start: int, end: int) -> None:
-        pair_at[start] = rank = rank_of(text[start:end], _NO_RANK)
-        if rank in positions_of:
-            heappush(positions_of[rank], start)
-        elif rank != _NO_RANK:
-            positions_of[rank] = [start]
-            heappush(due, rank)
-
-    while due:
-        merge = due[0]
-        positions = positions_of[merge]
-        left = heappop(positions)
-        if not positions:
-            del positions_of[heappop(due)]
-        if pair_at[left] != merge:
-            continue
-        right = after[left]
-        end = after[left] = after[right]
-        before[end], token_at[left] = left, merge
-        token_at[right] = pair_at[right] = pair_at[left] = _NO_RANK
-        if not starts_word[left]:
-            index_pair(before[left], end)
-        if not starts_word[end]:
-            index_pair(left, after[end])
-
-    tokens = np.frombuffer(token_at, np.int32)
-    remains = tokens != _NO_RANK
-    offsets = offsets_of(remains)[word_starts] * tokens.itemsize
-    return python_values(binary_array(tokens[remains], offsets))
-
-
-def _inverted(pairs: np.ndarray) -> dict[int, list[int]]:
-    """The positions of each pair in ascending order, which makes each list a heap."""
-    held = np.flatnonzero(pairs != _NO_RANK)
-    ordered = held[np.argsort(pairs[held], kind="stable")]
-    ranks, firsts = np.unique(pairs[ordered], return_index=True)
-    positions, runs = ordered.tolist(), pairwise([*firsts.tolist(), len(ordered)])
-    return {rank: positions[start:end] for rank, (start, end) in zip(ranks.tolist(), runs)}
+_COUNTED_BYTES = 8 << 20
 
 
 def encode_texts(
-    documents: DataFrame, vocabulary: RankedVocabulary, text: str = "text", verify: bool = False
+    documents: DataFrame,
+    vocabulary: RankedVocabulary,
+    text: str = "text",
+    verify: bool = False,
+    common_words: int = 300_000,
 ) -> DataFrame:
     """Add `token_ids`, equal to those of `tiktoken`'s `encode_ordinary`.
 
-    A null or empty text has no tokens, and repeated rows are each encoded. Nothing is shuffled:
-    each task replays the merges over the words of its documents that it has not met before.
-    To `verify`, the ids are decoded at once, and `round_trips` says if that gave the text.
+    A null or empty text has no tokens, and repeated rows are each encoded. Only word counts are
+    shuffled, and at most `common_words` are broadcast; that number never changes the ids. To
+    `verify`, the ids are decoded at once, and `round_trips` says if that gave the text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(RankedVocabulary(vocabulary.ranks))
+    texts = documents.select(*named(text=text_bytes(text)))
+    common = _encode_common_words(texts, vocabulary, common_words)
+    shared = texts.sparkSession.sparkContext.broadcast(RankedVocabulary(vocabulary.ranks, common))
 
-    def encode(texts: pa.Array) -> Columns:
-        ids = shared.value.encode(texts)
-        return [ids, pc.equal(shared.value.decode(ids), texts)] if verify else [ids]
+    def encode(contents: pa.Array) -> Columns:
+        ids = shared.value.encode(contents)
+        return [ids, pc.equal(shared.value.decode(ids), contents)] if verify else [ids]
 
     schema = "token_ids array<int>" + (", round_trips boolean" if verify else "")
     return add_columns(documents, [text_bytes(text)], encode, schema, _BLOCK_BYTES)
@@ -194,3 +67,33 @@ def decode_tokens(
     return add_columns(
         sequences, [quoted(token_ids)], lambda ids: [shared.value.decode(ids)], "decoded binary"
     )
+
+
+def _encode_common_words(texts: DataFrame, vocabulary: RankedVocabulary, most: int) -> pa.Table:
+    """The `word` and `ids` of the words above the lowest count that leaves at most so many."""
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(RankedVocabulary(vocabulary.ranks))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (contents,) in in_slices(batches, _COUNTED_BYTES):
+            pieces, _ = split_pieces(contents)
+            yield pieces.value_counts().flatten()
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (words,) in in_slices(batches):
+            yield words, shared.value.encode_pieces(python_values(words))
+
+    with working_steps(spark) as steps:
+        counted = steps.store(
+            map_partitions(texts, count, "word binary, uses bigint")
+            .where(f"length(word) <= {LONGEST_CACHED_WORD}")
+            .groupBy("word")
+            .agg(*named(uses="sum(uses)"))
+            .where("uses > 1")
+        )
+        levels = counted.groupBy("uses").count().orderBy("uses", ascending=False).take(most + 1)
+        reached = accumulate(words for _, words in levels)
+        too_low = next((uses for (uses, _), words in zip(levels, reached) if words > most), 0)
+        common = counted.where(f"uses > {too_low}").select("word")
+        spread = common.repartition(shuffle_partitions(spark), "word")
+        return map_partitions(spread, replay, "word binary, ids binary").toArrow()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-from tableproof.llm.support.arrays import binary_array, flat_bytes
+from tableproof.llm.support.arrays import binary_array, flat_bytes, python_rows
 from tableproof.llm.support.words import WordCache
 
 # The split pattern of the common byte-level vocabularies.
@@ -35,8 +35,12 @@ for _space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
     _ENDS_WIDE_SPACE[tuple(_space.encode()[-2:])] = True
 
 
-def piece_offsets(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space begins, and where punctuation follows a letter."""
+def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all the texts, and the offset of each text's first.
+
+    Texts are cut where white space begins, and where punctuation follows a letter.
+    """
+    data, text_starts = flat_bytes(texts)
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     cut = np.zeros(len(data) + 1, bool)
@@ -45,19 +49,24 @@ def piece_offsets(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     cut[doubtful] = ~_ENDS_WIDE_SPACE[data[doubtful - 2], data[doubtful - 1]]
     cut[1:-1] |= (after == _PUNCTUATION) & (before == _LETTER)
     cut[text_starts] = True
-    return np.flatnonzero(cut)
+    cuts = np.flatnonzero(cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, text_starts)
 
 
 class PieceEncoder:
     """Encodes batches of texts, given a way to turn pieces into the bytes of their int32 ids."""
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[bytes]]) -> None:
-        self._cache = WordCache(encode_pieces, pa.large_binary())
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[bytes]], Iterable[bytes]],
+        encoded: pa.Table | None = None,
+    ) -> None:
+        known = () if encoded is None else python_rows(encoded.to_batches())
+        self._cache = WordCache(encode_pieces, pa.large_binary(), known)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the offset of each text's first id."""
-        data, text_starts = flat_bytes(texts)
-        cuts = piece_offsets(data, text_starts)
-        packed, offsets = flat_bytes(self._cache.values_of(binary_array(data, cuts)))
+        pieces, firsts = split_pieces(texts)
+        packed, offsets = flat_bytes(self._cache.values_of(pieces))
         ids = packed.view(np.int32)
-        return ids, offsets[np.searchsorted(cuts, text_starts)] // ids.itemsize
+        return ids, offsets[firsts] // ids.itemsize

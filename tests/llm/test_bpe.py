@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableproof.llm.plans.tokens import RANKS_FILE, encode_and_decode_documents
-from tableproof.llm.tokens.bpe import RankedVocabulary, decode_tokens, encode_texts
+from tableproof.llm.tokens.bpe import decode_tokens, encode_texts
+from tableproof.llm.tokens.merges import RankedVocabulary
 from tableproof.llm.tokens.pieces import SPLIT_PATTERN
 from tableproof.llm.tokens.tokenizer import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, collect_with_own_columns, documents_of, stored_rows
@@ -59,10 +60,11 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
     assert ranked.encode(pa.array(words)).to_pylist() == expected
 
 
-def test_odd_rows_make_the_round_trip(spark):
+@pytest.mark.parametrize("common_words", [0, 5, 1000])
+def test_odd_rows_make_the_round_trip(spark, common_words):
     rows = [*enumerate(ODD_TEXTS), *[(None, "twice")] * 2]
-    result = decode_tokens(encode_texts(documents_of(spark, rows), vocabulary()), vocabulary())
-    found = collect_with_own_columns(result)
+    encoded = encode_texts(documents_of(spark, rows), vocabulary(), common_words=common_words)
+    found = collect_with_own_columns(decode_tokens(encoded, vocabulary()))
     assert len(found) == len(rows)
     for row in found:
         assert row.token_ids == library_encoder(vocabulary()).encode_ordinary(row.text or "")
