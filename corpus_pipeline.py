@@ -13,7 +13,8 @@ from tableproof.llm.jaccard.join import drop_near_duplicates
 from tableproof.llm.plans.tokens import RANKS_FILE
 from tableproof.llm.repeats.dedup import remove_repeats
 from tableproof.llm.support.storage import Steps, working_steps
-from tableproof.llm.tokens.bpe import RankedVocabulary, encode_texts
+from tableproof.llm.tokens.bpe import encode_texts
+from tableproof.llm.tokens.merges import RankedVocabulary
 from tableproof.llm.tokens.tokenizer import vocabulary_file
 from tableproof.llm.toxicity.scoring import score_toxicity
 from tableproof.llm.toxicity.training import train_toxicity_model
