@@ -5,9 +5,12 @@ import weakref
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import prod
 
 import numpy as np
+import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
 
 from tableproof.llm.support.arrays import offsets_of
 from tableproof.llm.support.storage import open_location
@@ -50,6 +53,18 @@ class _File:
         self.system, self.path = open_location(location)
         weakref.finalize(self, self.system.delete_file, self.path)
 
+    def read(self, offset: int, size: int) -> bytes | pa.Buffer:
+        """On a mounted folder this is a mapping, of which only what is touched gets read."""
+        if isinstance(self.system, LocalFileSystem):
+            return self._mapped.slice(offset, size)
+        with self.system.open_input_file(self.path) as stream:
+            return stream.read_at(size, offset)
+
+    @cached_property
+    def _mapped(self) -> pa.Buffer:
+        with pa.memory_map(self.path) as mapping:
+            return mapping.read_buffer()
+
 
 @dataclass(frozen=True, slots=True)
 class _Spilled:
@@ -62,8 +77,7 @@ class _Spilled:
 def _loaded(piece: np.ndarray | _Spilled) -> np.ndarray:
     if isinstance(piece, np.ndarray):
         return piece
-    with piece.file.system.open_input_file(piece.file.path) as stream:
-        content = stream.read_at(prod(piece.shape) * piece.dtype.itemsize, piece.offset)
+    content = piece.file.read(piece.offset, prod(piece.shape) * piece.dtype.itemsize)
     return np.frombuffer(content, piece.dtype).reshape(piece.shape)
 
 
@@ -106,12 +120,13 @@ class PagedArray:
         """Some elements of a flat array, in one sweep over the pages that hold them."""
         if len(self._pages) == 1:
             return _loaded(self._pages[0]).take(indices)
-        taken = np.empty(indices.shape, self._pages[0].dtype)
-        numbers = np.searchsorted(self._starts, indices, "right") - 1
-        for number in np.flatnonzero(np.bincount(numbers.ravel())):
-            here = numbers == number
-            taken[here] = _loaded(self._pages[number])[indices[here] - self._starts[number]]
-        return taken
+        taken, order = np.empty(indices.size, self._pages[0].dtype), stable_order(indices.ravel())
+        ascending = indices.take(order)
+        cuts = np.searchsorted(ascending, self._starts)
+        for number in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+            here, page = slice(cuts[number], cuts[number + 1]), _loaded(self._pages[number])
+            taken[order[here]] = page.take(ascending[here] - self._starts[number])
+        return taken.reshape(indices.shape)
 
 
 class DiskQueue:

@@ -11,8 +11,8 @@ The queues carry tuples `(key, position, lcp)`. The key is twice the suffix's fi
 one for the seeds of a scan, which follow the suffixes that it induces. `lcp` is the common
 prefix with the tuple before; `~n` stands for "at least n" and is settled when it is popped.
 
-Every array and queue spills beyond its buffer. A text that has itself spilled is swept once for
-each batch, so time then grows faster than the shard while memory stays bounded.
+Every array and queue spills beyond its buffer. A text that has itself spilled is read in one
+ascending sweep per batch, which is cheap on a mounted folder and slow on an object store.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
+from tableproof.llm.repeats import external
 from tableproof.llm.repeats.external import DiskQueue, PagedArray, Workspace
 from tableproof.llm.repeats.suffix_sort import sort_suffixes
 from tests.llm.corpus import prose
@@ -41,12 +43,15 @@ def test_order_and_common_prefixes(tmp_path_factory, pieces, times, depth, memor
     assert [pair for batch in batches for pair in zip(*batch)] == brute_force(text, depth)
 
 
-@pytest.mark.parametrize("memory_bytes", [100_000, 1 << 24])
-def test_a_fibonacci_word_recurses_to_the_bottom(tmp_path, memory_bytes):
+@pytest.mark.parametrize("storage", ["memory", "mounted", "remote"])
+def test_a_fibonacci_word_recurses_to_the_bottom(tmp_path, monkeypatch, storage):
+    if storage == "remote":
+        unmappable = SubTreeFileSystem("/", LocalFileSystem())
+        monkeypatch.setattr(external, "open_location", lambda path: (unmappable, path))
     shorter, text = b"b", b"a"
     while len(text) < 1500:
         shorter, text = text, text + shorter
-    space = Workspace(str(tmp_path), memory_bytes)
+    space = Workspace(str(tmp_path), 1 << 24 if storage == "memory" else 12_000)
     batches = sort_suffixes(paged(text, space), 2000, space)
     assert [pair for batch in batches for pair in zip(*batch)] == brute_force(text, 2000)
 
