@@ -39,7 +39,7 @@ _CALIBRATION_FOLDS = 4
 _SUSPECT_SHARE = 0.7
 # A suspect enters the dictionary if it explains at least this much of one label.
 _LEAST_BLAME = 0.2
-_BLAME_ROUNDS = 3
+_BLAME_STEPS = 3
 _RIDGE = 0.1
 _LONGEST_WINDOW_WORD = 64
 
@@ -67,8 +67,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents whose id has a label, 1 for toxic or 0.
 
-    Null ids and null labels are ignored. An id with both labels is toxic, and equal texts are
-    one example. Without examples of both kinds, the model predicts that nothing is toxic.
+    Null ids and null labels are ignored. An id with both labels is toxic, one with several texts
+    stands for the greatest, and equal texts are one example. Without examples of both kinds, the
+    model predicts that nothing is toxic.
     """
     known = labels.select(*named(id=quoted(doc_id), toxic=f"int({quoted(label)}) > 0")).dropna()
     chosen = known.groupBy("id").agg(*named(toxic="max(toxic)")).orderBy(F.xxhash64("id"))
@@ -76,6 +77,8 @@ def train_toxicity_model(
     with working_steps(documents.sparkSession) as steps:
         examples = steps.store(
             texts.join(F.broadcast(chosen.limit(training.max_examples)), "id")
+            .groupBy("id", "toxic")
+            .agg(*named(text="max(text)"))
             .groupBy("text")
             .agg(*named(toxic="max(toxic)"))
             .select("*", *named(calibrates=f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0"))
@@ -153,7 +156,7 @@ def _blame(suspects_by_example: pa.Array, support: np.ndarray) -> np.ndarray:
     suspects = suspects_by_example.flatten().to_numpy()
     examples = row_numbers(offsets_of(suspects_by_example.value_lengths().to_numpy()))
     blame = support.astype(np.float64)
-    for _ in range(_BLAME_ROUNDS):
+    for _ in range(_BLAME_STEPS):
         shares = blame[suspects] / np.bincount(examples, blame[suspects])[examples]
         blame = np.bincount(suspects, shares, minlength=len(support))
     return blame
