@@ -5,7 +5,7 @@ few discrete traits, and scores the summed surprise of meeting each in the basel
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 from typing import Self
@@ -21,6 +21,8 @@ from tableproof.operators.profiling.stack import TIME_TYPES
 
 # A value that was never seen is taken to be this many times rarer than one seen once.
 _UNSEEN_RARITY = 100
+# A rare value makes many combinations new, so a new value counts for this many of those.
+_NEW_VALUE_WEIGHT = 3
 # A trait with at most this many values is scored from a constant, and any other by a join.
 _FEW_VALUES = 200
 
@@ -31,7 +33,8 @@ _MICROS_PER_HOUR = 3_600_000_000
 class AnomalyModel:
     """The `counts` of the baseline's rows for each `trait`, by number, and each of its values."""
 
-    traits: Sequence[str]
+    # Each trait's expression, with the weight of a value that it has never had.
+    traits: Mapping[str, int]
     counts: DataFrame
     baseline_rows: int
 
@@ -67,12 +70,13 @@ class AnomalyModel:
                 table = f"map_from_arrays({literal(list(known))}, {literal(list(known.values()))})"
                 term = f"try_element_at({table}, {value})" if known else "NULL"
             terms.append(term)
-        unseen = literal(math.log(_UNSEEN_RARITY * (self.baseline_rows + 1)))
-        score = " + ".join(f"coalesce({term}, {unseen})" for term in terms)
+        unseen = math.log(_UNSEEN_RARITY * (self.baseline_rows + 1))
+        weighted = zip(terms, self.traits.values())
+        score = " + ".join(f"coalesce({it}, {literal(weight * unseen)})" for it, weight in weighted)
         return joined.select(*map(quoted, rows.columns), *named(score=score))
 
 
-def _traits(schema: StructType) -> list[str]:
+def _traits(schema: StructType) -> dict[str, int]:
     """Describe a row in ways that do not age, each hashed to a number.
 
     Ids (bigint) and absolute times always move on, so they count only by being null or not.
@@ -93,10 +97,6 @@ def _traits(schema: StructType) -> list[str]:
         f"{micros_between(start, end)} / {_MICROS_PER_HOUR}"
         for start, end in combinations(columns(*TIME_TYPES), 2)
     ]
-    described = [
-        nulls,
-        *categories,
-        *(f"{category}, {nulls}" for category in categories),
-        *map(rough_size, measures + delays),
-    ]
-    return [f"xxhash64({parts})" for parts in described]
+    alone = [nulls, *categories, *map(rough_size, measures + delays)]
+    weights = dict.fromkeys(alone, _NEW_VALUE_WEIGHT) | {f"{it}, {nulls}": 1 for it in categories}
+    return {f"xxhash64({parts})": weight for parts, weight in weights.items()}

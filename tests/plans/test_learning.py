@@ -8,8 +8,12 @@ from statistics import mean, pstdev
 import pyarrow
 import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
+from tableproof import shop
+from tableproof.operators.learning.anomalies import AnomalyModel
 from tableproof.plans.catalogue import expected_sql
+from tableproof.plans.inputs import read_baseline_and_current
 from tableproof.plans.learning import expectations, verdicts
 from tests.support import assert_same_rows, chance_of_outscoring, keyed, query, rows_of
 
@@ -152,3 +156,21 @@ def test_expected_volume_ignores_the_days_it_predicts(spark, awkward_folder, alt
 
     moved = altered(awkward_folder, "retail_orders", move_if_predicted)
     assert predictions(moved) == predictions(awkward_folder)
+
+
+def test_faults_stand_out_when_a_rare_status_of_a_large_baseline_has_spread(spark, sample_folder):
+    larger_folder = str(Path(sample_folder).with_name("sf0.1"))
+    baseline, current = read_baseline_and_current(spark, larger_folder)
+    five = baseline.orderBy("order_id").limit(5).withColumn("status", F.lit("RETURNED"))
+    spread = current.withColumn("status", F.expr("if(order_id % 10 < 7, 'RETURNED', status)"))
+    kinds = [
+        "customer_id IS NULL OR order_date IS NULL",
+        f"{shop.BAD_STATUS} AND NOT status <=> 'RETURNED'",
+        shop.EARLY_SHIPPING,
+    ]
+    scored = AnomalyModel.fit(baseline.union(five)).scored(spread)
+    rows = scored.selectExpr("round(score)", *kinds).collect()
+    ordinary = [score for score, *faults in rows if not any(faults)]
+    for kind in range(len(kinds)):
+        faulty = [score for score, *faults in rows if faults[kind]]
+        assert chance_of_outscoring(faulty, ordinary) >= 0.85
