@@ -14,7 +14,6 @@ from tableproof.operators.checks.rule_counts import (
 )
 from tableproof.operators.checks.rules import Rule
 from tableproof.operators.frames import labelled, pin, union_all
-from tableproof.operators.injection.damage import Rewrite
 from tableproof.operators.injection.windows import Injection
 from tableproof.operators.profiling.comparison import column_shifts, overlay
 from tableproof.sources.values import small_table

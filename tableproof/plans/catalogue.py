@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,10 @@ from tableproof import plans
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
-def all_plans() -> dict[str, Plan]:
-    """Every plan, keyed by its function's name."""
+def all_plans(package: ModuleType = plans) -> dict[str, Plan]:
+    """Every plan of a package, keyed by its function's name."""
     found = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         for name, member in vars(importlib.import_module(module.name)).items():
             is_public = inspect.isfunction(member) and not name.startswith("_")
             if is_public and list(inspect.signature(member).parameters) == ["spark", "sf_dir"]:
