@@ -11,6 +11,7 @@ INLINE = frozenset(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small
     span strike strong sub sup time tt u var wbr""".split()
 )
+ARTICLES = frozenset(["article", "main"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
 _NEVER_SHOWN = "script|style|title|textarea|noscript|template|iframe"
@@ -147,5 +148,5 @@ def _setting_inside(outer: Setting, name: str, hinted: str, style: str) -> Setti
         furniture=furniture,
         style=style or outer.style,
         in_link=name == "a" or outer.in_link,
-        in_article=name in ("article", "main") or outer.in_article,
+        in_article=name in ARTICLES or outer.in_article,
     )

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import named, quoted
-from tableproof.llm.html.markup import INLINE, Setting, tokenize
+from tableproof.llm.html.markup import ARTICLES, INLINE, Setting, tokenize
 from tableproof.llm.support.arrays import python_values
 from tableproof.llm.support.frames import Columns, in_slices, map_partitions
 
 # The block elements that running text is made of.
 _PROSE = frozenset("blockquote br dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table td th tr ul".split())
+_PROSE_CHANCE = 0.95
 
 # An expectation counts as so many observations, and no chance is nearer to 0 or 1 than this.
 _PRIOR_WEIGHT = 5
@@ -36,12 +37,15 @@ class Weights:
         """A word scores its chance of being content, and a tag the logarithm of its own.
 
         So words are positive and tags negative: nearly free for those that structure prose,
-        and several words' worth for those that are only seen around it.
+        and several words' worth for those that are only seen around it. No tag within an
+        article costs much, so that an advert in its midst does not cut it in two.
         """
         chance = _expectation(tag, setting)
         for feature in _features(tag, setting):
             content, total = self.counts.get(feature, (0, 0))
             chance = (content + _PRIOR_WEIGHT * chance) / (total + _PRIOR_WEIGHT)
+        if tag and setting.in_article and tag.removeprefix("/") not in ARTICLES:
+            chance = max(chance, _PROSE_CHANCE)
         chance = min(max(chance, _LEAST_DOUBT), 1 - _LEAST_DOUBT)
         return log(chance) if tag else chance
 
@@ -62,9 +66,9 @@ def label_by_markup(pages: DataFrame, html: str = "html") -> DataFrame:
 def learn_weights(labelled: DataFrame, html: str = "html", max_features: int = 100_000) -> Weights:
     """Count the tokens of all pages that have a `content_start` and `content_end`.
 
-    These bound the main content, in code points of the page from 0; furniture within them is
-    not content. The model keeps the `max_features` most frequent kinds of token, and judges
-    any other by its more general kind.
+    These bound the main content, in code points of the page from 0; the words of furniture
+    within them are not content. The model keeps the `max_features` most frequent kinds of token,
+    and judges any other by its more general kind.
     """
     pages = labelled.select(
         *named(html=f"string({quoted(html)})"), "content_start", "content_end"
@@ -89,7 +93,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (tag, setting, inside), count in seen.items():
             for feature in _features(tag, setting):
                 total[feature] += count
-                content[feature] += count if inside and not setting.furniture else 0
+                content[feature] += count if inside and (tag or not setting.furniture) else 0
         yield list(total), list(content.values()), list(total.values())
 
 
@@ -106,4 +110,4 @@ def _expectation(tag: str, setting: Setting) -> float:
     if not tag:
         return 0.1 if setting.in_link else 0.8
     name = tag.removeprefix("/")
-    return 0.9 if name in _PROSE or name in INLINE else 0.1
+    return _PROSE_CHANCE if name in _PROSE or name in INLINE else 0.1

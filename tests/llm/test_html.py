@@ -40,6 +40,12 @@ def test_furniture_around_and_inside_the_article_is_left_out(element):
     assert untrained(page) == f"Title {FIRST} {SECOND} End."
 
 
+def test_an_advert_does_not_cut_off_the_short_ends_of_an_article():
+    advert = '<div class="ad"><a href="/buy"><img src="x"><b>Buy</b></a></div>'
+    page = f"<article><h1>Title</h1>{advert}<p>{FIRST}</p>{advert}<p>End.</p></article>"
+    assert untrained(page) == f"Title {FIRST} End."
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -85,7 +91,7 @@ def test_a_page_with_one_article_labels_itself_in_code_points(table):
 
 def test_odd_rows_and_empty_tables(spark):
     long = prose(4, 100_000)
-    texts = {None: "", "": "", "<p> </p>": "", f"﻿<article><p>{long}</p></article>": long}
+    texts = {None: "", "": "", "<p> </p>": "", f"\ufeff<article><p>{long}</p></article>": long}
     rows = [(None, html) for html in texts] * 2
     pages = documents_of(spark, rows).selectExpr("*", "text AS html")
     weights = learn_weights(label_by_markup(pages))
