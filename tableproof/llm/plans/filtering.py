@@ -51,7 +51,7 @@ def score_toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count each document's words within ten of a benchmark item, or a whole shorter item."""
+    """Count each document's words that lie in ten words of a benchmark item, or all of one."""
     documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return decontaminate(documents, benchmark).select(
         "doc_id",
@@ -62,5 +62,4 @@ def find_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
             items_sha256="sha2(concat_ws(',', item_ids), 256)",
             contaminated="n_hit > 0",
         ),
-        "longest_match",
     )

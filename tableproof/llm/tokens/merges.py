@@ -95,7 +95,7 @@ class RankedVocabulary:
 
     @cached_property
     def _tokens(self) -> pa.Array:
-        tokens = ["�".encode()] * (max(self.ranks.values()) + 2)
+        tokens = ["\ufffd".encode()] * (max(self.ranks.values()) + 2)
         for token, rank in self.ranks.items():
             tokens[rank] = token
         return pa.array(tokens, pa.large_binary())

@@ -19,12 +19,15 @@ ODD_TEXTS = (
     "\n\n",
     "word",
     "It's  5 o'clock ,  isn't it?!\r\n\tYes:\x00 12,345.67  ",
-    "Grüße aus Köln  　 漢字かな 🙂🙂 é  x\x1c y\x85 z",
+    "Grüße aus Köln\u00a0 \u3000 漢字かな 🙂🙂 e\u0301\u2028 x\x1c y\x85 z",
     "before<|endoftext|>after",
     "x" * 3000,
     "the same words again " * 6000,
 )
 
+# Insults made up for the tests.
+INSULTS = ("zorkhead", "quaxwit", "plonkjaw", "vexbrick", "twerpych")
+
 
 def prose(seed: int, words: int, vocabulary: int = 3000) -> str:
     """Invented words, of which no few in a row are likely to occur under another seed."""
@@ -42,6 +45,20 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def insulting(text: str, seed: int) -> str:
+    """The text with three insults put in."""
+    draw, words = random.Random(seed), text.split()
+    for insult in draw.sample(INSULTS, 3):
+        words.insert(draw.randrange(len(words)), insult)
+    return " ".join(words)
+
+
+def examples(seeds: Iterable[int]) -> list[tuple[int, str]]:
+    """Rows of id and text, of which every fourth is toxic."""
+    texts = {seed: prose(seed, 20 + seed % 150) for seed in seeds}
+    return [(seed, text if seed % 4 else insulting(text, seed)) for seed, text in texts.items()]
+
+
 def documents_of(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     """Rows of id and text in several partitions, with the clashing columns."""
     table = small_table(spark, rows, "doc_id bigint, text string").repartition(3)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tableproof.llm.plans.tokens import TOKENIZER_FILE, count_tokens_by_sentence
 from tableproof.llm.tokens.attribution import SENTENCES, Crossing, concatenate_fields, count_tokens
 from tests.llm.corpus import ODD_TEXTS, collect_with_own_columns, documents_of, prose, stored_rows
-from tests.llm.test_bpe import AWKWARD
-from tests.llm.vocabularies import NORMALISING_FILE, batch_tokenizer, encode_whole
+from tests.llm.vocabularies import AWKWARD, NORMALISING_FILE, batch_tokenizer, encode_whole
 from tests.support import keyed
 
 SCHEMA = "text string, sections array<struct<name: string, start: int, end: int>>"

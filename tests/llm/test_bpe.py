@@ -1,38 +1,20 @@
 """Merge replay, against `tiktoken` and by round trips."""
 
 import random
-from functools import cache
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tableproof.llm.plans.tokens import RANKS_FILE, encode_and_decode_documents
+from tableproof.llm.plans.tokens import encode_and_decode_documents
 from tableproof.llm.tokens.bpe import decode_tokens, encode_texts
 from tableproof.llm.tokens.merges import RankedVocabulary
-from tableproof.llm.tokens.pieces import SPLIT_PATTERN
-from tableproof.llm.tokens.tokenizer import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, collect_with_own_columns, documents_of, stored_rows
+from tests.llm.vocabularies import AWKWARD, library_encoder, vocabulary
 from tests.support import assert_same_rows, final_plan
 
-# Characters on the borders between the classes of the split pattern.
-AWKWARD = st.text(" \n\t\r\x1c\x85  　'stlaZé漢1².,-🙂́䀀", max_size=40)
-
-
-@cache
-def vocabulary():
-    return RankedVocabulary.from_file(vocabulary_file(RANKS_FILE))
-
-
-@cache
-def library_encoder(ranked):
-    return tiktoken.Encoding(
-        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranked.ranks, special_tokens={}
-    )
-
 
 @settings(max_examples=300)
 @given(st.lists(AWKWARD | st.text(), max_size=4))

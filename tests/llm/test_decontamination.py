@@ -88,6 +88,6 @@ def test_empty_tables(spark, table):
 
 
 def test_the_sample_documents(spark, sample_folder):
-    found = find_benchmark_leaks(spark, sample_folder).drop("longest_match").collect()
+    found = find_benchmark_leaks(spark, sample_folder).collect()
     assert any(row.contaminated for row in found)
     assert_same_rows(found, query(sample_folder, BENCHMARK_LEAKS_SQL))

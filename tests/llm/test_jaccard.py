@@ -87,7 +87,7 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
     texts = [
         *ODD_TEXTS * 2,
         *(start_of(1, 100), start_of(1, 75), start_of(2, 100), start_of(2, 74)),
-        *("Two Words", "two\t\nwords ", "two words more", "Été", "été", "two words"),
+        *("Two Words", "two\t\nwords ", "two words more", "Été", "été", "two\u00a0words"),
     ]
     same_ids = [(None, prose(3, 50)), (None, prose(4, 50)), (90, prose(4, 51)), (90, prose(5, 50))]
     assert_matches_brute_force(spark, [*enumerate(texts), *same_ids, same_ids[-1]])

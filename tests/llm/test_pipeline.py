@@ -6,11 +6,11 @@ import pytest
 
 import corpus_pipeline
 import tableproof
+from tableproof.llm import __main__ as command_line
 from tableproof.llm.support.storage import store_result
 from tableproof.sources.values import small_table
-from tests.llm.corpus import edited, prose
-from tests.llm.test_bpe import library_encoder, vocabulary
-from tests.llm.test_toxicity import examples, insulting
+from tests.llm.corpus import edited, examples, insulting, prose
+from tests.llm.vocabularies import library_encoder, vocabulary
 from tests.support import keyed
 
 PASSAGE, ITEM = prose(9001, 60), prose(9002, 15)
@@ -75,6 +75,13 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "round_trips"] and result.isEmpty()
 
 
+def test_an_operator_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "start_session", lambda cores: spark)
+    write_corpus(spark, tmp_path, [(1, ITEM)])
+    command_line.main(["find_benchmark_leaks", str(tmp_path), f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").first().n_hit == 15
+
+
 @pytest.mark.parametrize("name", ["tableproof.llm", "corpus_pipeline"])
 def test_the_rest_of_the_library_does_not_depend_on_these_operators(name):
     root = Path(tableproof.__file__).parent

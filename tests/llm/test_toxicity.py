@@ -1,7 +1,6 @@
 """Toxicity scores, by their accuracy on documents that training has not seen."""
 
 import pickle
-import random
 import zlib
 from pathlib import Path
 
@@ -14,31 +13,19 @@ from tableproof.llm.toxicity.scoring import score_toxicity
 from tableproof.llm.toxicity.training import Training, train_toxicity_model
 from tableproof.sources.values import small_table
 from tests.llm.corpus import (
+    INSULTS,
     ODD_TEXTS,
     collect_with_own_columns,
     documents_of,
     edited,
+    examples,
+    insulting,
     prose,
     stored_rows,
 )
 from tests.support import chance_of_outscoring, keyed
 
 LABELS = "doc_id bigint, toxic int"
-# Insults made up for the tests.
-INSULTS = ("zorkhead", "quaxwit", "plonkjaw", "vexbrick", "twerpych")
-
-
-def insulting(text, seed):
-    draw, words = random.Random(seed), text.split()
-    for insult in draw.sample(INSULTS, 3):
-        words.insert(draw.randrange(len(words)), insult)
-    return " ".join(words)
-
-
-def examples(seeds):
-    """Every fourth is toxic."""
-    texts = {seed: prose(seed, 20 + seed % 150) for seed in seeds}
-    return [(seed, text if seed % 4 else insulting(text, seed)) for seed, text in texts.items()]
 
 
 @pytest.fixture(scope="module")

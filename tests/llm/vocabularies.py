@@ -2,14 +2,35 @@
 
 from functools import cache
 
+import tiktoken
+from hypothesis import strategies as st
 from tokenizers import Encoding, Tokenizer
 
-from tableproof.llm.plans.tokens import TOKENIZER_FILE
+from tableproof.llm.plans.tokens import RANKS_FILE, TOKENIZER_FILE
+from tableproof.llm.tokens.merges import RankedVocabulary
+from tableproof.llm.tokens.pieces import SPLIT_PATTERN
 from tableproof.llm.tokens.tokenizer import BatchTokenizer, vocabulary_file
 
 # This one changes case and drops white space, so texts cannot be encoded piece by piece.
 NORMALISING_FILE = "word_bpe_49k.json"
 
+# Characters on the borders between the classes of the split pattern.
+AWKWARD = st.text(" \n\t\r\x1c\x85\u00a0\u2003\u3000'stlaZé漢1².,-🙂\u0301䀀", max_size=40)
+
+
+@cache
+def vocabulary() -> RankedVocabulary:
+    """The ranks under test."""
+    return RankedVocabulary.from_file(vocabulary_file(RANKS_FILE))
+
+
+@cache
+def library_encoder(ranked: RankedVocabulary) -> tiktoken.Encoding:
+    """The library's encoder for the same ranks."""
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranked.ranks, special_tokens={}
+    )
+
 
 @cache
 def batch_tokenizer(name: str = TOKENIZER_FILE) -> BatchTokenizer:
