@@ -5,6 +5,8 @@ last return the columns that they were given, with `n_chars` kept true. `sf_dir`
 the tables `documents`, `labels` and `benchmark`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tableproof.llm.tokens.merges import RankedVocabulary
 from tableproof.llm.tokens.tokenizer import vocabulary_file
 from tableproof.llm.toxicity.scoring import score_toxicity
 from tableproof.llm.toxicity.training import train_toxicity_model
+from tableproof.session import start_session
 from tableproof.sources.folder import read_table
 from tableproof.sources.scratch import scratch_scope, temporary_folder
 
@@ -82,6 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="the folder that holds the Parquet tables")
+    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    arguments = parser.parse_args()
+    run(start_session(arguments.local), arguments.folder).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Inside a struct, no column of a document can be replaced by one that an operator adds."""
     return docs.select(F.struct("*").alias("document"), "text")
@@ -95,3 +108,7 @@ def _rewritten(rows: DataFrame, changed: str, text: str) -> DataFrame:
             value = F.expr(f"if({changed}, {new}, document.{field.name})").cast(field.dataType)
             document = document.withField(field.name, value)
     return rows.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()
