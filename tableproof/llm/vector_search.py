@@ -6,6 +6,7 @@ vectors by ascending lower bound of distance can stop as soon as the next bound
 k-th result (Weber, Schek and Blott, VLDB 1998).
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tableproof.functions.expressions import named, quoted
-from tableproof.llm.support.arrays import list_array
 from tableproof.llm.support.frames import Columns, in_slices, map_partitions, ship_library
 from tableproof.llm.support.storage import store_result
 
@@ -44,6 +44,20 @@ class Block:
         cells = [np.searchsorted(cuts[1:-1], values) for cuts, values in zip(marks.T, vectors.T)]
         return cls(ids, marks, np.stack(cells, axis=1).astype(np.uint8), vectors)
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Self:
+        """Read a stored block."""
+        with np.load(io.BytesIO(content)) as arrays:
+            return cls(**arrays)
+
+    def to_bytes(self) -> bytes:
+        """The block as a NumPy archive, with its vectors in the narrowest type that is exact."""
+        content, exact = io.BytesIO(), self.exact
+        if exact.dtype.kind == "i":
+            exact = exact.astype(np.min_scalar_type(-np.abs(exact).max() - 1))
+        np.savez(content, ids=self.ids, marks=self.marks, cells=self.cells, exact=exact)
+        return content.getvalue()
+
     def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the least and the greatest distance that each vector's cells allow."""
         marks = self.marks.astype(np.float64)
@@ -86,19 +100,15 @@ def build_index(
     """
     if not 1 <= bits <= 8:
         raise ValueError(f"a cell number takes 1 to 8 bits, not {bits}")
+    number = _number_type(vectors, vector)
 
     def approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for lists, ids in in_slices(batches):
             width = max(1, lists.value_lengths().to_numpy().max())
             block = Block.approximate(ids.to_numpy(), _matrix(lists, width), bits)
-            ids, marks, exact = (
-                list_array(values.ravel(), np.array([0, values.size]))
-                for values in (block.ids, block.marks, block.exact)
-            )
-            yield ids, marks, [block.cells.tobytes()], exact
+            yield [block.to_bytes()], [len(ids)], [number == "bigint"]
 
-    number = _number_type(vectors, vector)
-    schema = f"ids array<bigint>, marks array<{number}>, cells binary, exact array<{number}>"
+    schema = "content binary, n_vectors bigint, is_integral boolean"
     blocks = map_partitions(_usable(vectors, vec_id, vector, number), approximate, schema)
     return store_result(blocks.withColumn("block", F.monotonically_increasing_id()))
 
@@ -121,11 +131,11 @@ def search(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     ship_library(index.sparkSession)
-    types = {_number_type(index, "exact"), _number_type(queries, vector)}
-    number = "double" if "double" in types else "bigint"
+    shards, fractional = index.selectExpr("greatest(count(*), 1)", "any(NOT is_integral)").first()
+    number = "double" if fractional else _number_type(queries, vector)
     usable = _usable(queries, query_id, vector, number)
     asked = store_result(usable.withColumn("query", F.monotonically_increasing_id()))
-    batches, shards = ceil(asked.count() / queries_per_task) or 1, index.count() or 1
+    batches = ceil(asked.count() / queries_per_task) or 1
 
     def search_tile(blocks: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(blocks, batch, k, skip_own_id)
@@ -171,21 +181,11 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _stored_blocks(blocks: pa.Table) -> Iterator[Block]:
-    for ids, marks, cells, exact in zip(*blocks.select(["ids", "marks", "cells", "exact"])):
-        width = len(exact) // len(ids)
-        yield Block(
-            ids.values.to_numpy(),
-            marks.values.to_numpy().reshape(-1, width),
-            np.frombuffer(cells.as_buffer(), np.uint8).reshape(-1, width),
-            exact.values.to_numpy().reshape(-1, width),
-        )
-
-
 def _search_tile(blocks: pa.Table, batch: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     lists, query_ids = batch["vector"].combine_chunks(), batch["id"].to_numpy()
     askers, found, scores = [], [], []
-    for block in _stored_blocks(blocks) if len(batch) else ():
+    for content in blocks["content"] if len(batch) else ():
+        block = Block.from_bytes(content.as_py())
         queries, all_rows = _matrix(lists, block.exact.shape[1]), np.arange(len(block.ids))
         for row, (lower, upper) in enumerate(block.bounds(queries)):
             rows = all_rows[block.ids != query_ids[row]] if skip_own_id else all_rows
