@@ -1,5 +1,6 @@
 """Marking and cutting the passages that documents share with a benchmark."""
 
+from collections.abc import Iterable
 from math import ceil
 
 import numpy as np
@@ -9,15 +10,22 @@ from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import named, quoted
 from tableproof.llm.decontamination.matching import Finding, ItemMatcher, Limits, normalised_words
-from tableproof.llm.support.frames import Columns, add_columns, text_bytes
+from tableproof.llm.support.frames import Columns, add_columns, digest_of, join_by_text, text_bytes
 from tableproof.llm.support.spans import SPANS_TYPE, merged, outside
 from tableproof.llm.support.storage import store_result
 from tableproof.llm.support.words import Words
+from tableproof.operators.frames import union_all
 
 _RESULT = f"""
     n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
     leaked_spans {SPANS_TYPE}, clean_text string
 """
+# How the findings of several shards are put together.
+_COMBINED = {
+    "longest_match": "max(longest_match)",
+    "item_ids": "flatten(collect_list(item_ids))",
+    "leaked_spans": "flatten(collect_list(leaked_spans))",
+}
 
 
 def decontaminate(
@@ -40,23 +48,38 @@ def decontaminate(
     Items with the same id count as one; one without an id is removed but not listed. Repeated
     documents are each treated alike.
 
-    Documents are never shuffled. About `shard_bytes` of items are broadcast at a time, which
-    takes about a hundred times as much memory in each task. A larger benchmark takes one pass
-    over the documents per shard, with the same result.
+    About `shard_bytes` of items are broadcast at a time, which takes about a hundred times as
+    much memory in each task; no document is shuffled. A larger benchmark takes one pass over the
+    documents per shard and one join with what those found, with the same result.
     """
     items = benchmark.select(
         *named(item_id=f"string({quoted(item_id)})", text=text_bytes(item_text))
     ).distinct()
     (size,) = items.selectExpr("sum(length(text) + coalesce(octet_length(item_id), 0))").first()
     shards = ceil((size or 1) / shard_bytes)
-    for shard in range(shards):
+
+    def matcher(shard: int) -> ItemMatcher:
         some = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}").toArrow()
-        matcher = ItemMatcher(some["item_id"].to_pylist(), some["text"].combine_chunks(), limits)
-        documents = _scan(store_result(documents) if shard else documents, text, matcher, shard > 0)
+        return ItemMatcher(some["item_id"].to_pylist(), some["text"].combine_chunks(), limits)
+
+    if shards > 1:
+        hits = _hits_by_text(documents, text, map(matcher, range(1, shards)))
+        documents = join_by_text(documents, text, hits)
+    documents = _scan(documents, text, matcher(0), continued=shards > 1)
     whole = f"coalesce(string({quoted(text)}), '')"
     return documents.withColumn("clean_text", F.expr(f"coalesce(clean_text, {whole})"))
 
 
+def _hits_by_text(documents: DataFrame, text: str, matchers: Iterable[ItemMatcher]) -> DataFrame:
+    """What some shards find, per `digest` of a text with a hit. One is in memory at a time."""
+    texts, found = documents.select(*named(text=quoted(text))), []
+    for matcher in matchers:
+        hit = _scan(texts, "text", matcher, continued=False).where("n_hit > 0")
+        by_text = hit.select(*named(digest=digest_of(text_bytes("text"))), *_COMBINED)
+        found.append(store_result(by_text.distinct()))
+    return store_result(union_all(found).groupBy("digest").agg(*named(**_COMBINED)))
+
+
 def _scan(documents: DataFrame, text: str, matcher: ItemMatcher, continued: bool) -> DataFrame:
     """One pass. Only texts that change come back from it; the others' clean text is null."""
     shared = documents.sparkSession.sparkContext.broadcast(matcher)
@@ -68,14 +91,14 @@ def _scan(documents: DataFrame, text: str, matcher: ItemMatcher, continued: bool
             _add_earlier(findings, words, *earlier)
         return _report(texts, words, findings)
 
-    carried = ["longest_match", "item_ids", "leaked_spans"] if continued else []
+    carried = _COMBINED if continued else ()
     return add_columns(documents, [text_bytes(text), *carried], scan, _RESULT)
 
 
 def _add_earlier(
     findings: dict[int, Finding], words: Words, longest: pa.Array, ids: pa.Array, spans: pa.Array
 ) -> None:
-    for row in np.flatnonzero(longest.to_numpy()).tolist():
+    for row in np.flatnonzero(longest.fill_null(0).to_numpy()).tolist():
         finding = findings.setdefault(row, Finding())
         finding.longest = max(finding.longest, longest[row].as_py())
         finding.item_sets.add(frozenset(ids[row].as_py()))
