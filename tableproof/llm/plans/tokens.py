@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableproof.functions.expressions import named
 from tableproof.llm.support.frames import Columns, add_columns
 from tableproof.llm.tokens.attribution import SENTENCES, count_tokens
-from tableproof.llm.tokens.bpe import decode_tokens, encode_texts
+from tableproof.llm.tokens.bpe import encode_texts
 from tableproof.llm.tokens.merges import RankedVocabulary
 from tableproof.llm.tokens.records import read_token_records, write_token_records
 from tableproof.llm.tokens.tokenizer import BatchTokenizer, vocabulary_file
@@ -40,8 +40,7 @@ def export_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_and_decode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again, with a digest of either."""
     vocabulary = RankedVocabulary.from_file(vocabulary_file(RANKS_FILE))
-    encoded = encode_texts(read_table(spark, sf_dir, "documents"), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
+    return encode_texts(read_table(spark, sf_dir, "documents"), vocabulary, decode=True).select(
         "doc_id",
         *named(
             n_tokens="bigint(size(token_ids))",

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import named, quoted
@@ -35,14 +34,14 @@ def encode_texts(
     documents: DataFrame,
     vocabulary: RankedVocabulary,
     text: str = "text",
-    verify: bool = False,
+    decode: bool = False,
     common_words: int = 300_000,
 ) -> DataFrame:
     """Add `token_ids`, equal to those of `tiktoken`'s `encode_ordinary`.
 
     A null or empty text has no tokens, and repeated rows are each encoded. Only word counts are
     shuffled, and at most `common_words` are broadcast; that number never changes the ids. To
-    `verify`, the ids are decoded at once, and `round_trips` says if that gave the text.
+    check a round trip, `decode` also adds what `decode_tokens` would, within the same task.
     """
     texts = documents.select(*named(text=text_bytes(text)))
     common = _encode_common_words(texts, vocabulary, common_words)
@@ -50,9 +49,9 @@ def encode_texts(
 
     def encode(contents: pa.Array) -> Columns:
         ids = shared.value.encode(contents)
-        return [ids, pc.equal(shared.value.decode(ids), contents)] if verify else [ids]
+        return [ids, shared.value.decode(ids)] if decode else [ids]
 
-    schema = "token_ids array<int>" + (", round_trips boolean" if verify else "")
+    schema = "token_ids array<int>" + (", decoded binary" if decode else "")
     return add_columns(documents, [text_bytes(text)], encode, schema, _BLOCK_BYTES)
 
 

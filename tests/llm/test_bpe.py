@@ -57,8 +57,8 @@ def test_odd_rows_make_the_round_trip(spark, common_words):
 def test_bytes_that_are_not_utf8_count_as_a_replacement_character(table):
     # The text is corrupted on purpose.
     broken = table("text binary", b"a\xffb").selectExpr("string(text) AS text")
-    (row,) = encode_texts(broken, vocabulary(), verify=True).drop("text").collect()
-    assert row == (library_encoder(vocabulary()).encode_ordinary("a\ufffdb"), True)
+    (row,) = encode_texts(broken, vocabulary(), decode=True).drop("text").collect()
+    assert row == (library_encoder(vocabulary()).encode_ordinary("a\ufffdb"), "a\ufffdb".encode())
 
 
 def test_missing_and_unknown_ids_are_decoded_without_failing(table):
