@@ -14,6 +14,7 @@ from tableproof.llm.decontamination.removal import decontaminate
 from tableproof.llm.jaccard.join import drop_near_duplicates
 from tableproof.llm.plans.tokens import RANKS_FILE
 from tableproof.llm.repeats.dedup import remove_repeats
+from tableproof.llm.support.frames import text_bytes
 from tableproof.llm.support.storage import Steps, working_steps
 from tableproof.llm.tokens.bpe import encode_texts
 from tableproof.llm.tokens.merges import RankedVocabulary
@@ -56,8 +57,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids and whether decoding them gives its text; a null text has no tokens."""
     vocabulary = RankedVocabulary.from_file(vocabulary_file(RANKS_FILE))
-    return encode_texts(docs, vocabulary, verify=True).selectExpr(
-        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "round_trips"
+    return encode_texts(docs, vocabulary, decode=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == text_bytes("text")).alias("round_trips"),
     )
 
 
