@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from tableproof.functions.expressions import named
 from tableproof.llm.jaccard.shingles import Rarity, Similarity
 from tableproof.llm.support.arrays import list_array, offsets_of, python_rows
-from tableproof.llm.support.frames import Columns, add_columns, in_slices, map_partitions, map_sorted
+from tableproof.llm.support.frames import (
+    Columns,
+    add_columns,
+    in_slices,
+    map_partitions,
+    map_sorted,
+)
 from tableproof.llm.support.storage import Steps
 from tableproof.operators.joins import lookup
 
@@ -47,13 +53,8 @@ def find_blocks(texts: DataFrame, similarity: Similarity, steps: Steps) -> Block
     postings = sets.selectExpr("number", "explode(prefix) AS shingle")
     holders = postings.groupBy("shingle").agg(*named(home="min(number)", sets="count(*)"))
     homes = steps.store(holders.where("sets > 1").drop("sets"))
-    candidates = steps.store(
-        lookup(postings, homes, "shingle", "inner")
-        .groupBy("number")
-        .agg(*named(shared="count(*)", homes="collect_set(home)"))
-        .join(sets.select("number", "digest", "size"), "number")
-        .where(f"shared >= {similarity.least_shared_prefix_sql('size')}")
-    )
+    shared = lookup(postings, homes, "shingle", "inner")
+    candidates = steps.store(_candidates(shared, sets, similarity))
     distinct = texts.select("digest", "text").dropDuplicates(["digest"])
     return Blocks(
         sets.drop("prefix"),
@@ -68,7 +69,8 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def measure(contents: pa.Array) -> Columns:
         sets = similarity.shingle_sets(contents)
         firsts = [rarity.value.first(one, similarity.prefix_length(len(one))) for one in sets]
-        return list(map(len, sets)), list_array(np.concatenate(firsts), offsets_of(map(len, firsts)))
+        prefixes = list_array(np.concatenate(firsts), offsets_of(map(len, firsts)))
+        return list(map(len, sets)), prefixes
 
     return (
         add_columns(texts, ["text"], measure, "size bigint, prefix array<bigint>")
@@ -104,6 +106,30 @@ def _rarity(texts: DataFrame, similarity: Similarity) -> Rarity:
     return Rarity(totals)
 
 
+def _candidates(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough of their prefix to have a link, and the `homes` they must visit.
+
+    Two linked sets share at least `needed` shingles of their prefixes and have to meet over only
+    one. Each may therefore skip homes that hold fewer than half as many. That spares the visits
+    for phrases shared by chance, whose number grows with the square of the corpus.
+    """
+    from_least = "OVER (PARTITION BY number ORDER BY count, home DESC)"
+    return (
+        shared.groupBy("number", "home")
+        .count()
+        .join(sets.select("number", "digest", "size"), "number")
+        .select(
+            "*",
+            *named(needed=similarity.least_shared_prefix_sql("size")),
+            *named(so_far=f"sum(count) {from_least}"),
+        )
+        .where("2 * so_far >= needed")
+        .groupBy("number", "digest", "size", "needed")
+        .agg(*named(homes="collect_list(home)", total="max(so_far)"))
+        .where("total >= needed")
+    )
+
+
 def _members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """A home moves in with its own first home, which merges the many small ones of a family.
 
