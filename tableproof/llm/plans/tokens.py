@@ -1,12 +1,8 @@
 """Tokenizing the documents, with vocabularies from the folder that `TOKENIZER_DIR` names."""
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tableproof.functions.expressions import named
-from tableproof.llm.support.frames import Columns, add_columns
 from tableproof.llm.tokens.attribution import SENTENCES, count_tokens
 from tableproof.llm.tokens.bpe import encode_texts
 from tableproof.llm.tokens.merges import RankedVocabulary
@@ -32,9 +28,9 @@ def export_token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokenizer = BatchTokenizer.from_file(vocabulary_file(TOKENIZER_FILE))
     folder = temporary_folder(spark, "token_records")
     write_token_records(read_table(spark, sf_dir, "documents"), folder, tokenizer, END_ID)
-    records = read_token_records(spark, folder)
-    checked = add_columns(records, ["token_ids"], _checksums, "ids_crc32 bigint")
-    return checked.select("doc_id", "start", *named(n_tokens="bigint(size(token_ids))"), "ids_crc32")
+    return read_token_records(spark, folder, packed=True).select(
+        "doc_id", "start", *named(n_tokens="length(token_ids) div 4", ids_crc32="crc32(token_ids)")
+    )
 
 
 def encode_and_decode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,7 +44,3 @@ def encode_and_decode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
             decoded_sha256="sha2(decoded, 256)",
         ),
     )
-
-
-def _checksums(sequences: pa.Array) -> Columns:
-    return [[zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in sequences]]

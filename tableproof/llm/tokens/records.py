@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import named, quoted
-from tableproof.llm.support.arrays import SLICE_SIZE, list_array, offsets_of, python_rows
+from tableproof.llm.support.arrays import (
+    SLICE_SIZE,
+    binary_array,
+    list_array,
+    offsets_of,
+    python_rows,
+)
 from tableproof.llm.support.frames import Columns, in_slices, map_partitions, text_bytes
 from tableproof.llm.support.storage import open_location
 from tableproof.llm.tokens.framing import (
@@ -84,10 +90,11 @@ def write_token_records(
     map_partitions(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
-def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_records(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Read every record, verifying its checksums: `start`, `doc_id` and `token_ids`.
 
-    `start` is the number of tokens in all records before it.
+    `start` is the number of tokens in all records before it. If `packed`, the ids are not an
+    array but the bytes of little-endian 32-bit integers, as a tensor library takes them.
     """
     folder, shards = files.qualified(spark, folder), _read_manifest(spark, folder)
     numbered = shards.selectExpr("*", "struct(task, number) AS place")
@@ -103,8 +110,8 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
 
     return map_partitions(
         placed.select("name", "n_records", "n_tokens_before").repartition(shards.count() or 1),
-        lambda batches: _as_columns(read(batches)),
-        "start bigint, doc_id bigint, token_ids array<int>",
+        lambda batches: _as_columns(read(batches), packed),
+        f"start bigint, doc_id bigint, token_ids {'binary' if packed else 'array<int>'}",
     )
 
 
@@ -124,8 +131,8 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TokenSequence]]:
         for batch in batches:
-            rounds = offsets_of(batch["size"].to_numpy()) // _FETCH_BYTES
-            for _, rows in groupby(zip(rounds, python_rows([batch])), itemgetter(0)):
+            fetches = offsets_of(batch["size"].to_numpy()) // _FETCH_BYTES
+            for _, rows in groupby(zip(fetches, python_rows([batch])), itemgetter(0)):
                 wanted = {(name, offset): draw for _, (name, offset, _, draw) in rows}
                 fetched = _fetch(folder, wanted)
                 yield from ((draw, fetched[place]) for place, draw in wanted.items())
@@ -174,7 +181,9 @@ def _fetch(folder: str, places: Iterable[tuple[str, int]]) -> dict[tuple[str, in
     return fetched
 
 
-def _as_columns(records: Iterator[tuple[int, TokenSequence]]) -> Iterator[Columns]:
+def _as_columns(
+    records: Iterator[tuple[int, TokenSequence]], packed: bool = False
+) -> Iterator[Columns]:
     """Batches of a number, a document id and tokens, each with a bounded number of tokens."""
     for first in records:
         rows, n_tokens = [], 0
@@ -183,5 +192,6 @@ def _as_columns(records: Iterator[tuple[int, TokenSequence]]) -> Iterator[Column
             if (n_tokens := n_tokens + len(sequence.token_ids)) >= SLICE_SIZE:
                 break
         numbers, doc_ids, tokens = zip(*rows)
-        flat = np.concatenate(tokens).astype(np.int32)
-        yield numbers, doc_ids, list_array(flat, offsets_of(map(len, tokens)))
+        flat, offsets = np.concatenate(tokens).astype("<i4"), offsets_of(map(len, tokens))
+        ids = binary_array(flat, offsets * flat.itemsize) if packed else list_array(flat, offsets)
+        yield numbers, doc_ids, ids
