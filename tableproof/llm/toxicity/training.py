@@ -3,7 +3,10 @@
 A label marks a whole document, though most of a toxic document is ordinary text. A dictionary
 of whole toxic documents would hardly differ from the other one. So the toxic dictionary is
 trained on the windows that best explain the labels, and the ordinary one on the windows of
-ordinary documents. Thresholds are calibrated on examples that neither has seen.
+ordinary documents.
+
+Toxic labels are scarce, so each serves twice. The model's dictionaries are trained on all
+examples, and its thresholds on what dictionaries trained without an example's fold make of it.
 """
 
 from collections.abc import Iterator
@@ -16,32 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableproof.functions.expressions import named, quoted
-from tableproof.llm.support.arrays import list_array, offsets_of, python_values, row_numbers
-from tableproof.llm.support.frames import (
-    Columns,
-    add_columns,
-    in_slices,
-    map_partitions,
-    text_bytes,
-)
+from tableproof.llm.support.arrays import python_values
+from tableproof.llm.support.frames import text_bytes
 from tableproof.llm.support.storage import Steps, working_steps
-from tableproof.llm.toxicity.compression import (
-    LARGEST_SAVING,
-    Dictionaries,
-    train_dictionary,
-    windows_of,
-)
-from tableproof.llm.toxicity.scoring import Calibration, ToxicityModel
-
-# One example in so many is kept for calibration.
-_CALIBRATION_FOLDS = 4
+from tableproof.llm.toxicity.calibration import calibrate
+from tableproof.llm.toxicity.compression import Dictionaries, train_dictionary
+from tableproof.llm.toxicity.scoring import ToxicityModel
+from tableproof.llm.toxicity.suspects import count_holders, share_blame, suspects_held
+
+_FOLDS = 4
 # A window is suspect if several toxic examples hold it, and are this share of all that do.
 _SUSPECT_SHARE = 0.7
 # A suspect enters the dictionary if it explains at least this much of one label.
 _LEAST_BLAME = 0.2
-_BLAME_STEPS = 3
-_RIDGE = 0.1
-_LONGEST_WINDOW_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -81,85 +71,44 @@ def train_toxicity_model(
             .agg(*named(text="max(text)"))
             .groupBy("text")
             .agg(*named(toxic="max(toxic)"))
-            .select("*", *named(calibrates=f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0"))
+            .select("*", *named(fold=f"pmod(xxhash64(text), {_FOLDS})"))
         )
-        dictionaries = _train_dictionaries(examples.where("NOT calibrates"), training, steps)
-        return ToxicityModel(dictionaries, _calibrate(examples.where("calibrates"), dictionaries))
-
-
-def _train_dictionaries(examples: DataFrame, training: Training, steps: Steps) -> Dictionaries:
-    holders = steps.store(_count_holders(examples, training.window_words))
-
-    def most_held(windows: DataFrame, by: str) -> tuple[pa.Array, np.ndarray]:
-        top = windows.orderBy(F.desc(by), "window").limit(training.max_windows).toArrow()
-        return top["window"].combine_chunks(), top[by].to_numpy()
-
-    is_suspect = f"toxic >= greatest(2, {_SUSPECT_SHARE} * (toxic + ordinary))"
-    common, frequency = most_held(holders.where(f"NOT {is_suspect}"), "ordinary")
-    suspects, support = most_held(holders.where(is_suspect), "toxic")
-    blame = _blame(_suspects_by_example(examples.where("toxic"), suspects, training), support)
-    guilty = blame >= _LEAST_BLAME
-    toxic, ordinary = (
-        train_dictionary(_samples(windows, weights), training.dictionary_bytes)
-        for windows, weights in ((suspects.filter(guilty), support[guilty]), (common, frequency))
+        *without_fold, of_all = _train_dictionaries(examples, training, steps)
+        return ToxicityModel(of_all, calibrate(examples, without_fold))
+
+
+def _train_dictionaries(
+    examples: DataFrame, training: Training, steps: Steps
+) -> Iterator[Dictionaries]:
+    """A pair of dictionaries without each fold in turn, and last one of all examples."""
+    width, size = training.window_words, training.dictionary_bytes
+    is_suspect = f"t >= greatest(2, {_SUSPECT_SHARE} * (t + o))"
+    weights = named(
+        support=f"zip_with(toxic, ordinary, (t, o) -> if({is_suspect}, t, 0))",
+        frequency=f"zip_with(toxic, ordinary, (t, o) -> if({is_suspect}, 0, o))",
     )
-    return Dictionaries(toxic, ordinary, training.window_words)
-
-
-def _count_holders(examples: DataFrame, width: int) -> DataFrame:
-    """For each `window`, how many `toxic` and how many `ordinary` examples hold it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for texts, labels in in_slices(batches, 4 << 20):
-            windows, offsets = windows_of(texts, width)
-            coded = windows.dictionary_encode()
-            rows, codes = _distinct_pairs(row_numbers(offsets), coded.indices.to_numpy())
-            is_toxic, size = labels.to_numpy(zero_copy_only=False)[rows], len(coded.dictionary)
-            counts = (np.bincount(codes[kind], minlength=size) for kind in (is_toxic, ~is_toxic))
-            yield coded.dictionary, *counts
-
-    schema = "window binary, toxic bigint, ordinary bigint"
-    return (
-        map_partitions(examples.select("text", "toxic"), count, schema)
-        .where(f"length(window) <= {_LONGEST_WINDOW_WORD * width}")
-        .groupBy("window")
-        .agg(*named(toxic="sum(toxic)", ordinary="sum(ordinary)"))
+    windows = steps.store(count_holders(examples, width, _FOLDS).select("window", *weights))
+    common, frequencies = _heaviest(windows, "frequency", training.max_windows)
+    suspects, supports = _heaviest(windows, "support", training.max_windows)
+    held = (
+        suspects_held(examples.where("toxic"), suspects, width, training.max_suspects_per_example)
+        .select("fold", "suspects")
+        .toArrow()
     )
+    for fold, (support, frequency) in enumerate(zip(supports, frequencies)):
+        by_example = held.filter(pc.field("fold") != fold)["suspects"].combine_chunks()
+        is_guilty = share_blame(by_example, support) >= _LEAST_BLAME
+        toxic, ordinary = _samples(suspects, support * is_guilty), _samples(common, frequency)
+        yield Dictionaries(train_dictionary(toxic, size), train_dictionary(ordinary, size), width)
 
 
-def _suspects_by_example(examples: DataFrame, suspects: pa.Array, training: Training) -> pa.Array:
-    """For each example, the numbers of the most frequent suspects that it holds."""
-
-    def find(texts: pa.Array) -> Columns:
-        windows, offsets = windows_of(texts, training.window_words)
-        numbers = pc.index_in(windows, suspects.cast(windows.type)).fill_null(-1).to_numpy()
-        rows, numbers = _distinct_pairs(row_numbers(offsets)[numbers >= 0], numbers[numbers >= 0])
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        kept = places < training.max_suspects_per_example
-        return [list_array(numbers[kept], np.searchsorted(rows[kept], np.arange(len(offsets))))]
-
-    found = add_columns(examples, ["text"], find, "suspects array<int>")
-    return found.select("suspects").toArrow()["suspects"].combine_chunks()
-
-
-def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | codes)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _blame(suspects_by_example: pa.Array, support: np.ndarray) -> np.ndarray:
-    """Let each toxic example share out one unit among its suspects, by their blame so far.
-
-    The many harmless words that only near copies of one toxic text hold end with next to none.
-    """
-    suspects = suspects_by_example.flatten().to_numpy()
-    examples = row_numbers(offsets_of(suspects_by_example.value_lengths().to_numpy()))
-    blame = support.astype(np.float64)
-    for _ in range(_BLAME_STEPS):
-        shares = blame[suspects] / np.bincount(examples, blame[suspects])[examples]
-        blame = np.bincount(suspects, shares, minlength=len(support))
-    return blame
+def _heaviest(windows: DataFrame, weights: str, most: int) -> tuple[pa.Array, np.ndarray]:
+    """The `most` windows of greatest weight, and a row of their weights for each dictionary."""
+    greatest = F.array_max(weights)
+    weighed = windows.select("window", weights).where(greatest > 0)
+    top = weighed.orderBy(greatest.desc(), "window").limit(most).toArrow()
+    found, lists = (column.combine_chunks() for column in top.columns)
+    return found, lists.flatten().to_numpy().reshape(-1, _FOLDS + 1).T
 
 
 def _samples(windows: pa.Array, holders: np.ndarray) -> list[bytes]:
@@ -168,37 +117,3 @@ def _samples(windows: pa.Array, holders: np.ndarray) -> list[bytes]:
     drawn = np.random.default_rng(0).permutation(np.repeat(np.arange(len(windows)), repeats))
     values = python_values(windows.take(drawn))
     return [b" %b " % b" ".join(values[start : start + 8]) for start in range(0, len(values), 8)]
-
-
-def _calibrate(examples: DataFrame, dictionaries: Dictionaries) -> Calibration:
-    """Fit a logistic model for each possible least saving, and keep the one that fits best."""
-    shared = examples.sparkSession.sparkContext.broadcast(dictionaries)
-    measured = add_columns(
-        examples,
-        ["text"],
-        lambda texts: [shared.value.count_savings(texts).tolist()],
-        "counts array<bigint>",
-    )
-    rows = sorted(measured.select("toxic", "counts").collect())
-    labels = np.array([toxic for toxic, _ in rows], np.float64)
-    if len(set(labels)) < 2:
-        return Calibration(LARGEST_SAVING, (-np.log(2 + len(rows)), 0.0, 0.0, 0.0))
-    counts = np.array([counts for _, counts in rows])
-    fits = {
-        saving: _fit_logistic(Calibration.evidence(counts, saving), labels)
-        for saving in range(1, LARGEST_SAVING + 1)
-    }
-    best = min(fits, key=fits.get)
-    return Calibration(best, fits[best][1])
-
-
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, tuple[float, ...]]:
-    """The loss and weights of a ridge-penalised logistic regression, by Newton's method."""
-    weights = np.zeros(inputs.shape[1])
-    for _ in range(50):
-        chances = (1 + np.tanh(inputs @ weights / 2)) / 2
-        slope = inputs.T @ (chances - labels) + _RIDGE * weights
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + _RIDGE * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, slope)
-    margins = inputs @ weights * (2 * labels - 1)
-    return np.logaddexp(0, -margins).sum() + _RIDGE * weights @ weights / 2, tuple(weights.tolist())

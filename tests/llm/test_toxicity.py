@@ -1,6 +1,7 @@
 """Toxicity scores, by their accuracy on documents that training has not seen."""
 
 import pickle
+import random
 import zlib
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from tableproof.llm.plans.filtering import score_toxic_documents
 from tableproof.llm.toxicity.compression import windows_of
 from tableproof.llm.toxicity.scoring import score_toxicity
+from tableproof.llm.toxicity.suspects import count_holders
 from tableproof.llm.toxicity.training import Training, train_toxicity_model
 from tableproof.sources.values import small_table
 from tests.llm.corpus import (
@@ -44,6 +46,28 @@ def test_windows_cover_every_word():
     assert offsets.tolist() == [0, 2, 2, 3]
 
 
+def test_holders_are_counted_without_each_fold_and_over_all(table):
+    rows = [(b"a b b", True, 0), (b"a", True, 1), (b"a c", False, 1), (b"", False, 0)]
+    labelled = table("text binary, toxic boolean, fold int", *rows)
+    counted = count_holders(labelled, width=1, folds=2).collect()
+    assert {bytes(row.window): (row.toxic, row.ordinary) for row in counted} == {
+        b"a": ([1, 1, 2], [1, 0, 1]),
+        b"b": ([0, 1, 1], [0, 0, 0]),
+        b"c": ([0, 0, 0], [1, 0, 1]),
+    }
+
+
+def test_an_insult_of_two_examples_is_learned_whatever_their_folds(spark, table):
+    # Each of these made-up insults is in just two toxic examples.
+    rare = ["".join(random.Random(n).choices("chjpqtvwxyz", k=9)) for n in range(12)]
+    pairs = [(4 * n, f"{prose(n, 40)} {rare[n % 12]}") for n in range(100, 124)]
+    rows = [*examples(range(400)), *pairs]
+    labels = table(LABELS, *((doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows))
+    model = train_toxicity_model(documents_of(spark, rows), labels)
+    scored = score_toxicity(documents_of(spark, enumerate(rare)), model).collect()
+    assert [row.n_toxic_windows for row in scored] == [1] * 12
+
+
 def test_unseen_documents_are_classified(spark, model):
     restored = pickle.loads(pickle.dumps(model))
     scored = score_toxicity(documents_of(spark, examples(range(1000, 1200))), restored).collect()
