@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegralType
 from tableproof.functions.expressions import named, quoted
 from tableproof.llm.support.frames import Columns, in_slices, map_partitions, ship_library
 from tableproof.llm.support.storage import store_result
+from tableproof.operators.joins import shuffle_partitions
 
 # How many bounds, of queries times vectors, are held at once.
 _BOUNDS_AT_ONCE = 1 << 20
@@ -72,13 +73,25 @@ class Block:
             yield from zip(middle - spread, middle + spread)
 
     def nearest(
-        self, query: np.ndarray, rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+        self,
+        query: np.ndarray,
+        rows: np.ndarray,
+        lower: np.ndarray,
+        upper: np.ndarray,
+        k: int,
+        earlier: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best `k` of some rows, and how many vectors were read."""
+        """The ids and scores of the best `k` of some rows, and how many vectors were read.
+
+        The `earlier` ids and scores, from other blocks, compete too and so spare most reads.
+        """
+        ids, scores = earlier or (self.ids[:0], query[:0])
+        distances, read = -scores, 0
+        if len(ids) == k:
+            rows = rows[lower[rows] <= distances[-1]]
         if len(rows) > k:
             rows = rows[lower[rows] <= np.partition(upper[rows], k - 1)[k - 1]]
         rows = rows[np.argsort(lower[rows])]
-        ids, distances, read = self.ids[:0], query[:0], 0
         while read < len(rows) and (len(ids) < k or lower[rows[read]] <= distances[-1]):
             visited = rows[read : read + max(k, read // 2)]
             ids = np.append(ids, self.ids[visited])
@@ -121,21 +134,25 @@ def search(
     vector: str = "embedding",
     skip_own_id: bool = False,
     queries_per_task: int = 4096,
+    blocks_per_task: int = 8,
 ) -> DataFrame:
     """Each query's `k` highest scores, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Ties go to the smaller id. Queries take part on the same terms as indexed vectors, and a
     repeated row is a query, or a candidate, as often as it occurs. Each task searches a few
-    blocks for one batch of queries, so neither side has to fit anywhere.
+    blocks for one batch of queries, so neither side has to fit anywhere. It carries each query's
+    best results from block to block, and passes on only the last `k`.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     ship_library(index.sparkSession)
-    shards, fractional = index.selectExpr("greatest(count(*), 1)", "any(NOT is_integral)").first()
+    n_blocks, fractional = index.selectExpr("greatest(count(*), 1)", "any(NOT is_integral)").first()
     number = "double" if fractional else _number_type(queries, vector)
     usable = _usable(queries, query_id, vector, number)
     asked = store_result(usable.withColumn("query", F.monotonically_increasing_id()))
     batches = ceil(asked.count() / queries_per_task) or 1
+    to_keep_busy = ceil(shuffle_partitions(index.sparkSession) / batches)
+    shards = max(ceil(n_blocks / blocks_per_task), min(n_blocks, to_keep_busy))
 
     def search_tile(blocks: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(blocks, batch, k, skip_own_id)
@@ -183,16 +200,18 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 def _search_tile(blocks: pa.Table, batch: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     lists, query_ids = batch["vector"].combine_chunks(), batch["id"].to_numpy()
-    askers, found, scores = [], [], []
+    best = {}
     for content in blocks["content"] if len(batch) else ():
         block = Block.from_bytes(content.as_py())
         queries, all_rows = _matrix(lists, block.exact.shape[1]), np.arange(len(block.ids))
         for row, (lower, upper) in enumerate(block.bounds(queries)):
             rows = all_rows[block.ids != query_ids[row]] if skip_own_id else all_rows
-            ids, best, _ = block.nearest(queries[row], rows, lower, upper, k)
-            askers += [row] * len(ids)
-            found += ids.tolist()
-            scores += best.tolist()
+            best[row] = block.nearest(queries[row], rows, lower, upper, k, best.get(row))[:2]
+    askers, found, scores = [], [], []
+    for row, (ids, highest) in best.items():
+        askers += [row] * len(ids)
+        found += ids.tolist()
+        scores += highest.tolist()
     asking = batch.select(["query", "id"]).take(pa.array(askers, pa.int64()))
     answers = [pa.array(found, pa.int64()), pa.array(scores, lists.type.value_type)]
     return pa.table([*asking.columns, *answers], ["query", "query_id", "vec_id", "score"])

@@ -35,6 +35,19 @@ def test_bounds_hold_and_spare_most_reads(bits):
         assert bits == 1 or read < 60
 
 
+def test_results_of_earlier_blocks_compete_and_spare_reads():
+    vectors, rows = np.random.default_rng(2).integers(-100, 100, (8000, 16)), np.arange(500)
+    asked, best, read_with, read_without = vectors[0], None, 0, 0
+    for ids in np.arange(8000).reshape(-1, 500):
+        block = Block.approximate(ids, vectors[ids], 6)
+        ((lower, upper),) = block.bounds(vectors[:1])
+        found, scores, read = block.nearest(asked, rows, lower, upper, 5, best)
+        best, read_with = (found, scores), read_with + read
+        read_without += block.nearest(asked, rows, lower, upper, 5)[2]
+    assert found.tolist() == np.argsort(-(vectors @ asked), kind="stable")[:5].tolist()
+    assert read_with < read_without / 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_ties_copies_ragged_and_huge_vectors_over_many_tiles(table):
     drawn = np.random.default_rng(1).integers(-2, 3, (150, 4)).tolist()
