@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tableproof.functions.expressions import is_one_of, named, quoted
 from tableproof.functions.hashing import row_hash
@@ -93,10 +94,8 @@ def _salted_join(
     if not hot_hashes:
         return rows.join(table, keys, how)
     salts = f"if({is_one_of('_key_hash', hot_hashes)}, {shuffle_partitions(rows.sparkSession)}, 1)"
-    # The source partition spreads even identical rows, and unlike a random salt it sends each
-    # row to the same place again when a lost task is retried.
     spread = rows.withColumn("_key_hash", key_hash).selectExpr(
-        *map(quoted, rows.columns), f"spark_partition_id() % {salts} AS _salt"
+        *map(quoted, rows.columns), f"pmod({_repeatable_draw(rows)}, {salts}) AS _salt"
     )
     copied = table.withColumn("_key_hash", key_hash).selectExpr(
         *map(quoted, table.columns), f"explode(sequence(0, {salts} - 1)) AS _salt"
@@ -104,6 +103,16 @@ def _salted_join(
     return spread.join(copied, [*keys, "_salt"], how)
 
 
+def _repeatable_draw(rows: DataFrame) -> str:
+    """A number that, unlike a random one, is the same again when a lost task is retried.
+
+    The source partition spreads even identical rows. Whole numbers, such as ids, spread a key
+    that arrives in one partition; a sum of fractions could differ in a retry.
+    """
+    whole = [quoted(it.name) for it in rows.schema if isinstance(it.dataType, IntegralType)]
+    return f"spark_partition_id() + shiftright(hash({', '.join(['0', *whole])}), 1)"
+
+
 def _common_hash(rows: DataFrame, table: DataFrame, keys: list[str]) -> Column:
     """Hash the key in the type that the join compares it in, so that both sides agree."""
     names = [quoted(key) for key in keys]

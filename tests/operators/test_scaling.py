@@ -45,6 +45,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, names):
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 3
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, names):
+    clustered = spark.range(0, 30_000, numPartitions=3).selectExpr("id", "if(id < 1e4, 7, id) key")
+    placed = lookup(clustered, names, "key").selectExpr("*", "spark_partition_id() task").collect()
+    tasks = Counter(row.task for row in placed if row.name == "7")
+    assert tasks.total() == 10_000 and max(tasks.values()) < 5000
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, skewed, names):
     assert "BroadcastHashJoin" in final_plan(lookup(skewed, names, "key"))
     huge = spark.range(10**10).selectExpr("id AS key")
