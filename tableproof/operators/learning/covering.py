@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import bitmask, named, quoted
 
-# k signals combine in at most 2^k ways, which bounds the counts that are fetched.
-MAX_SIGNALS = 20
+# How many combinations of signals may be fetched. Twenty signals cannot have more, and further
+# ones seldom do, because few faults occur together.
+MAX_PATTERNS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,8 @@ def cover(
     ends when nothing is gained. Rows with a null `label` are ignored.
 
     A choice depends only on how many bad and good rows have each combination of signals, so
-    the table is aggregated once, however many choices follow.
+    the table is aggregated once, however many choices follow. More than 63 signals, or more than
+    `MAX_PATTERNS` combinations that occur, are an error.
     """
     signals = sorted({name for each in candidates for name in each.signals})
     patterns, bad, good = _count_patterns(examples, signals, label)
@@ -96,9 +98,10 @@ def cover(
 
 
 def _count_patterns(examples: DataFrame, signals: Sequence[str], label: str) -> list[np.ndarray]:
-    if len(signals) > MAX_SIGNALS:
-        raise ValueError(f"at most {MAX_SIGNALS} signals can be combined, not {len(signals)}")
     counts = examples.groupBy(*named(pattern=bitmask([quoted(name) for name in signals]))).agg(
         *named(bad=f"count_if({quoted(label)})", good=f"count_if(NOT {quoted(label)})")
     )
-    return [column.to_numpy() for column in counts.toArrow().columns]
+    fetched = counts.limit(MAX_PATTERNS + 1).toArrow()
+    if fetched.num_rows > MAX_PATTERNS:
+        raise ValueError(f"the {len(signals)} signals combine in more than {MAX_PATTERNS} ways")
+    return [column.to_numpy() for column in fetched.columns]

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tableproof.operators.learning import covering
 from tableproof.operators.learning.anomalies import AnomalyModel
 from tableproof.operators.learning.classifier import SignalClassifier
 from tableproof.operators.learning.covering import cover, short_conditions
@@ -28,6 +29,17 @@ def test_covering_finds_an_exception_to_a_signal(table):
     assert examples.where(choice.condition.test).count() == 5
 
 
+def test_covering_is_bounded_by_the_combinations_that_occur(spark, monkeypatch):
+    signals = [f"s{number:02}" for number in range(63)]
+    tests = [f"id = {number} AS {signal}" for number, signal in enumerate(signals)]
+    examples = spark.range(63).selectExpr(*tests, "id IN (5, 62) AS bad")
+    candidates = covering.single_conditions(signals)
+    assert [str(it.condition) for it in cover(examples, "bad", candidates)] == ["s05", "s62"]
+    monkeypatch.setattr(covering, "MAX_PATTERNS", 62)
+    with pytest.raises(ValueError, match="more than 62 ways"):
+        cover(examples, "bad", candidates)
+
+
 def test_anomalies_are_odd_sizes_and_not_new_ids(spark, table):
     model = AnomalyModel.fit(spark.range(100).selectExpr("id", "double(20 + id % 9) AS price"))
     rows = table("id bigint, price double", (5, 21.0), (10**9, 22.5), (5, 2100.0))
