@@ -26,8 +26,9 @@ def candidate_keys(
 
     Null is a value. Sketches of all sets propose where the border between keys and other sets
     lies, and the sets on both sides of it are counted exactly. A wrong estimate thus costs one
-    more pass and never a key. The number of sets doubles with each column, so give a wide table
-    only its plausible columns.
+    more pass and never a key. Sets that share nearly unique columns are counted on the rows that
+    repeat in those. The number of sets doubles with each column, so give a wide table only its
+    plausible columns.
     """
     spark = next(iter(tables.values())).sparkSession
 
@@ -48,15 +49,16 @@ def _minimal_keys(finder: RepeatFinder, min_share: Fraction) -> list[ColumnSet]:
     """Every superset of a key is one and no subset of another set is, so the border proves all."""
     whole = finder.all_columns
     sets = [columns for size in range(len(whole)) for columns in combinations(whole, size + 1)]
-    estimates = finder.estimates(sets)
-    enough = float(min_share) * _ESTIMATE_MARGIN * estimates[-1]
+    estimates = dict(zip(sets, finder.estimates(sets)))
+    enough = float(min_share) * _ESTIMATE_MARGIN * estimates[whole]
     is_key: dict[ColumnSet, bool] = {}
-    for columns, estimate in zip(sets, estimates):
+    for columns, estimate in estimates.items():
         is_key[columns] = estimate >= enough or any(map(is_key.get, _one_smaller(columns)))
     while True:
         smallest = [it for it in sets if is_key[it] and not any(map(is_key.get, _one_smaller(it)))]
         others = {it for it in sets if not is_key[it]}
         border = [*smallest, *others.difference(*map(_one_smaller, others))]
+        finder.narrow(finder.worth_narrowing([whole, *border], estimates))
         rows, *counts = finder.distinct_counts([whole, *border])
         counted = {it: count >= min_share * rows for it, count in zip(border, counts)}
         if counted.items() <= is_key.items():

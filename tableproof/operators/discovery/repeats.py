@@ -1,12 +1,18 @@
 """Finding the value combinations that repeat, for many sets of a table's columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tableproof.functions.expressions import literal, named
 from tableproof.functions.hashing import distinct_sketch, row_hash
+from tableproof.operators.discovery.counting import (
+    Anchors,
+    count_by_anchors,
+    count_set_by_set,
+    find_anchors,
+)
 from tableproof.operators.frames import union_all
 from tableproof.operators.joins import is_small, rows_that_may_repeat
 from tableproof.session import concurrently
@@ -18,6 +24,13 @@ ColumnSet = tuple[int, ...]
 _SETS_PER_SCAN = 30
 _SKETCHES_PER_SCAN = 256
 
+# Narrowing passes over the table twice: to count hashes, and to pick the rows.
+_PASSES_TO_NARROW = 2
+_MAX_SHARED_COLUMNS = 3
+
+# Up to this many rows times sets, sharing shuffles between the sets would not pay.
+_FEW_COMBINATIONS = 2_000_000
+
 
 class RepeatFinder:
     """Counts repeated combinations exactly, reading only the rows that can have one.
@@ -55,6 +68,27 @@ class RepeatFinder:
         *counts, distinct_rows = self.estimates([*column_sets, self.all_columns])
         return [it for it, count in zip(column_sets, counts) if count >= share * distinct_rows]
 
+    def worth_narrowing(
+        self, column_sets: Sequence[ColumnSet], estimates: Mapping[ColumnSet, int]
+    ) -> list[ColumnSet]:
+        """The estimated sets that save work if narrowed before `column_sets` are counted.
+
+        Of n rows with d different combinations, at least 2d - n are alone, and every larger set
+        is spared them. Sets are chosen greedily, and listed with the most selective first.
+        """
+        uncounted = set(column_sets) - self._distinct_counts.keys()
+        waiting = [set(columns) for columns in uncounted if not self._narrowed_part(columns)]
+
+        def rows_spared(part: ColumnSet) -> int:
+            alone = 2 * min(estimates[part], self.row_count) - self.row_count
+            return alone * sum(columns.issuperset(part) for columns in waiting)
+
+        parts, chosen = [part for part in estimates if len(part) <= _MAX_SHARED_COLUMNS], []
+        while rows_spared(best := max(parts, key=rows_spared)) > _PASSES_TO_NARROW * self.row_count:
+            chosen.append(best)
+            waiting = [columns for columns in waiting if not columns.issuperset(best)]
+        return sorted(chosen, key=estimates.get, reverse=True)
+
     def narrow(self, column_sets: Sequence[ColumnSet]) -> None:
         """Set aside the rows that repeat in each set. For a small table that would not pay."""
         if is_small(self._table):
@@ -75,12 +109,11 @@ class RepeatFinder:
         by_part: dict[ColumnSet, list[tuple[int, ColumnSet]]] = {}
         for set_no, columns in enumerate(column_sets):
             by_part.setdefault(self._narrowed_part(columns), []).append((set_no, columns))
-        counted = union_all(
-            _count_combinations(self._narrowed.get(part, self._table), dict(batch))
+        return union_all(
+            self._count(part, dict(batch))
             for part, numbered in by_part.items()
             for batch in _batches(numbered)
         )
-        return counted.where("row_count > 1")
 
     def distinct_counts(self, column_sets: Sequence[ColumnSet]) -> list[int]:
         """The exact number of different combinations of each set. None is counted twice."""
@@ -91,6 +124,19 @@ class RepeatFinder:
                 self._distinct_counts[columns] = self.row_count - surplus.get(set_no, 0)
         return [self._distinct_counts[columns] for columns in column_sets]
 
+    @cached_property
+    def _anchors(self) -> Anchors:
+        return find_anchors(self._table)
+
+    def _count(self, part: ColumnSet, column_sets: Mapping[int, ColumnSet]) -> DataFrame:
+        rows = self._narrowed.get(part, self._table)
+        sets = {set_no: _names(columns) for set_no, columns in column_sets.items()}
+        if not is_small(rows):
+            row_count = rows.count() if part else self.row_count
+            if row_count * len(sets) > _FEW_COMBINATIONS:
+                return count_by_anchors(rows, row_count, sets, self._anchors)
+        return count_set_by_set(rows, sets)
+
     def _narrowed_part(self, columns: ColumnSet) -> ColumnSet:
         return next((part for part in self._narrowed if set(part) <= set(columns)), ())
 
@@ -101,14 +147,3 @@ def _names(columns: Sequence[int]) -> list[str]:
 
 def _batches(items: list, size: int = _SETS_PER_SCAN) -> list[list]:
     return [items[start : start + size] for start in range(0, len(items), size)]
-
-
-def _count_combinations(rows: DataFrame, column_sets: dict[int, ColumnSet]) -> DataFrame:
-    used = sorted(set().union(*column_sets.values()))
-    cases = []
-    for set_no, columns in column_sets.items():
-        left_out = "".join("0" if position in columns else "1" for position in used)
-        cases.append(f"WHEN {int(left_out, 2)} THEN {set_no}")
-    grouped = rows.groupingSets(list(map(_names, column_sets.values())), *_names(used))
-    set_no = f"CASE grouping_id() {' '.join(cases)} END"
-    return grouped.agg(*named(set_no=set_no, row_count="count(*)"))

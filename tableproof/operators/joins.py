@@ -18,6 +18,12 @@ from tableproof.sources.scratch import materialize
 _SAMPLE_FRACTION = 0.01
 _MIN_HOT_SAMPLE_ROWS = 20
 
+# A Bloom filter of 64-bit words. It lets about one in 200 absent hashes pass, and one in 30 when
+# it is full.
+_FILTER_HASHES_PER_WORD = 4
+_MAX_FILTER_WORDS = 2**19
+_MAX_FILTER_HASHES = 8 * _MAX_FILTER_WORDS
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share a shuffle."""
@@ -73,12 +79,25 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def rows_that_may_repeat(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every row that shares its values of the columns with another row; null is a value.
 
-    Only hashes are counted, so a rare row that merely shares its hash is returned as well.
-    Callers compare the values themselves, on these few rows instead of all.
+    Only hashes are counted, and those that repeat are looked up in a Bloom filter if that spares
+    shuffling the rows. So a few other rows are returned as well. Callers compare the values
+    themselves, on these few rows instead of all.
     """
     hashed = rows.select("*", *named(_hash=row_hash(map(quoted, columns))))
     repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    return lookup(hashed, repeated, "_hash", "left_semi").drop("_hash")
+    if is_small(repeated) or (hash_count := repeated.count()) > _MAX_FILTER_HASHES:
+        return lookup(hashed, repeated, "_hash", "left_semi").drop("_hash")
+    return _probably_among(hashed, repeated, hash_count).drop("_hash")
+
+
+def _probably_among(rows: DataFrame, hashes: DataFrame, hash_count: int) -> DataFrame:
+    """All rows whose `_hash` is one of the `hashes`, and a few more. No row is shuffled."""
+    word_count = min(hash_count // _FILTER_HASHES_PER_WORD + 1, _MAX_FILTER_WORDS)
+    word_no = f"shiftrightunsigned(_hash, 24) % {word_count}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in range(0, 24, 6))
+    words = hashes.groupBy(*named(_word_no=word_no)).agg(*named(_word=f"bit_or({bits})"))
+    is_set = F.expr(f"_word_no = {word_no} AND (({bits}) & ~_word) = 0")
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def _has_shuffled_join(rows: DataFrame) -> bool:

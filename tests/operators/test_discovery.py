@@ -1,11 +1,14 @@
 """Discovery, against brute force on random rows."""
 
+import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from tableproof.operators.discovery.counting import Anchors, count_by_anchors, find_anchors
 from tableproof.operators.discovery.dependencies import functional_dependencies
 from tableproof.operators.discovery.duplicates import cluster_by_email
 from tableproof.operators.discovery.inclusions import inclusions
@@ -41,6 +44,39 @@ def test_candidate_keys_equal_those_of_an_exhaustive_search(
     )
 
 
+def test_anchored_counts_equal_those_of_counting_each_set_alone(table):
+    def compared(value):
+        return repr(value + 0.0 if isinstance(value, float) else value)
+
+    draw = random.Random(5)
+    values = [
+        [None, None, 7, 7, 2**62, 2**62 + 1, *range(20)],
+        [None, 0.0, -0.0, math.nan, -math.nan, math.inf, 1.5],
+        [None, "", "x", "X", "x "],
+    ]
+    rows = [tuple(map(draw.choice, values)) for _ in range(600)]
+    sets = dict(enumerate(list(names) for size in (1, 2, 3) for names in combinations("abc", size)))
+    expected = Counter(
+        (set_no, *(compared(value if name in names else None) for name, value in zip("abc", row)))
+        for set_no, names in sets.items()
+        for row in rows
+    )
+    anchors = Anchors({"a": "coalesce(a <> 7, false)", "b": "NOT (b <=> 1.5)"})
+    counted = count_by_anchors(table("a bigint, b double, c string", *rows), 600, sets, anchors)
+    found = [
+        ((row.set_no, *(compared(row[name]) for name in "abc")), row.row_count)
+        for row in counted.collect()
+    ]
+    assert sorted(found) == sorted(item for item in expected.items() if item[1] > 1)
+
+
+def test_anchors_have_many_values_and_leave_out_the_hot_ones(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id < 300000, id, NULL) AS a", "id % 7 AS b")
+    is_rare = find_anchors(rows).is_rare
+    assert list(is_rare) == ["a"] and rows.where(is_rare["a"]).count() == 300_000
+    assert not find_anchors(rows.selectExpr("a", "array(b) AS b")).is_rare
+
+
 def test_dependencies_skip_null_determinants_but_count_null_dependents(table):
     pairs = [(1, "x"), (1, "x"), (1, None), (2, "x"), (None, "y"), (None, "z")]
     rows = table("a int, b string", *pairs)

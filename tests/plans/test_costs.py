@@ -13,7 +13,7 @@ from tableproof.operators.injection.evaluation import rule_coverage
 from tableproof.operators.injection.keys import KeyWindow
 from tableproof.operators.injection.manifest import Defect
 from tableproof.operators.injection.windows import Injection
-from tableproof.operators.joins import lookup
+from tableproof.operators.joins import lookup, rows_that_may_repeat
 from tableproof.sources.scratch import materialize
 from tests.support import count_nodes, final_plan, measured_work, rows_of
 
@@ -68,6 +68,24 @@ def test_key_discovery_reads_a_table_three_times(spark, stored):
     assert keys == [("a",), ("b,c",)] and work["read"] <= 3 * ROWS
 
 
+def test_keys_with_a_nearly_unique_column_in_common_share_one_shuffle(spark, stored):
+    others = [f"a % {modulus} AS m{modulus}" for modulus in (2, 3, 4, 6, 12)]
+    rows = stored.selectExpr("if(a % 100 = 1, a - 1, a) AS id", *others)
+    with measured_work(spark) as work:
+        keys = rows_of(candidate_keys({"t": rows}).select("key_columns", "distinct_count"))
+    assert keys == [(f"id,m{modulus}", ROWS) for modulus in (12, 2, 3, 4, 6)]
+    # The whole rows and the id alone are counted first; all five keys then take one more shuffle.
+    assert work["shuffled"] < 3.2 * ROWS
+
+
+def test_rows_that_may_repeat_are_picked_without_shuffling_them(spark, stored):
+    rows = stored.selectExpr("a", "if(a < 2000, nullif(b, 0), a) AS key")
+    with measured_work(spark) as work:
+        found = sorted(row.a for row in rows_that_may_repeat(rows, ["key"]).collect())
+    assert found[:2000] == list(range(2000)) and len(found) < 2000 + ROWS / 100
+    assert work["shuffled"] < 1.1 * ROWS
+
+
 def test_tracing_shuffles_the_large_side_twice_at_most(spark, stored):
     with measured_work(spark) as work:
         trace_rows(stored.where("a % 100 = 0"), stored, "a", ["b"]).collect()
