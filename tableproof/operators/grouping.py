@@ -6,18 +6,27 @@ about how many groups they must hold.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tableproof.functions.expressions import named, one_row_each, record
+from tableproof.functions.expressions import is_one_of, named, one_row_each, quoted, record
+from tableproof.functions.hashing import row_hash
+from tableproof.operators.joins import is_small, stored_if_joined
 
 ROWS_PER_TASK = 1_000_000
 
 # The sample only decides which way a group takes; it never affects a result.
 _SAMPLE_FRACTION = 0.01
 
+# Groups with fewer rows than this, on average, hardly merge within the tasks that read them.
+_MIN_ROWS_TO_MERGE = 5
+
+# Values of these types have no hash, or can be equal without having the same one.
+_UNHASHABLE_TYPE = re.compile("map<| collate ")
+
 
 class Cell(NamedTuple):
     """Expressions for a value of a row: an integer with few values, its hash, and its bytes."""
@@ -27,6 +36,40 @@ class Cell(NamedTuple):
     size: str = "0"
 
 
+def aggregate_in_parts(
+    rows: DataFrame, kind: str, keys: Sequence[str], /, **measures: str
+) -> DataFrame:
+    """The result of `rows.groupBy(*keys).agg(...)`, from tasks that do not grow with the rows.
+
+    `kind` is an integer among the `keys` with few values, such as the number of a stacked
+    column. Kinds with many small groups are shuffled as they are, into parts of about
+    `ROWS_PER_TASK` rows. Their hot groups, and all other kinds, are merged before the shuffle.
+    Large `rows` are read three times and must be the same each time.
+    """
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*map(quoted, keys)).agg(*named(**measures))
+
+    if rows.isStreaming or is_small(rows):
+        return aggregated(rows)
+    rows, types = stored_if_joined(rows), rows.select(*map(quoted, keys)).dtypes
+    hashable = [quoted(key) for key, data_type in types if not _UNHASHABLE_TYPE.search(data_type)]
+    cell = Cell(quoted(kind), row_hash(hashable))
+    most_groups = rows.sparkSession.sparkContext.defaultParallelism * ROWS_PER_TASK
+    diverse = [
+        estimate
+        for estimate in estimate_kinds(rows, [cell])
+        if estimate.groups > min(estimate.rows / _MIN_ROWS_TO_MERGE, most_groups)
+    ]
+    if sum(it.groups for it in diverse) <= ROWS_PER_TASK:
+        return aggregated(rows)
+    is_hot = is_one_of(cell.hashed, sorted(hashed for it in diverse for hashed in it.hot))
+    is_rare = f"{is_one_of(cell.kind, sorted(it.kind for it in diverse))} AND NOT {is_hot}"
+    parts = part_count(rows.sparkSession, sum(it.rows for it in diverse))
+    rare = rows.where(is_rare).repartition(parts, *hashable)
+    return aggregated(rare).union(aggregated(rows.where(f"NOT ({is_rare})")))
+
+
 def part_count(spark: SparkSession, rows: float) -> int:
     """Into how many parts to shuffle, so that they occupy all cores and each fits a task."""
     cores = spark.sparkContext.defaultParallelism

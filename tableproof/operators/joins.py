@@ -58,7 +58,7 @@ def lookup(
         joined = rows.join(F.broadcast(table), keys, how)
     else:
         if keys_like is None:
-            keys_like = rows = materialize(rows) if _has_shuffled_join(rows) else rows
+            keys_like = rows = stored_if_joined(rows)
         joined = _salted_join(rows, table, keys, how, keys_like)
     found = [name for name in table.columns if name not in keys and name in joined.columns]
     return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *found])))
@@ -90,6 +90,11 @@ def rows_that_may_repeat(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _probably_among(hashed, repeated, hash_count).drop("_hash")
 
 
+def stored_if_joined(rows: DataFrame) -> DataFrame:
+    """The same rows, fit to be read several times without running a shuffled join again."""
+    return materialize(rows) if _has_shuffled_join(rows) else rows
+
+
 def _probably_among(rows: DataFrame, hashes: DataFrame, hash_count: int) -> DataFrame:
     """All rows whose `_hash` is one of the `hashes`, and a few more. No row is shuffled."""
     word_count = min(hash_count // _FILTER_HASHES_PER_WORD + 1, _MAX_FILTER_WORDS)

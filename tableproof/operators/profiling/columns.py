@@ -1,7 +1,7 @@
 """Exact column profiles: nulls, distinct values, bounds and the most frequent values.
 
-However many tables and columns there are, each table is scanned once and values are shuffled
-once, after being counted within each task. Everything else is read off those counts.
+However many tables and columns there are, their values are counted together and shuffled once,
+in tasks that do not grow with the tables. Everything else is read off those counts.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,4 +1,4 @@
-"""Counting the values of many columns, of many tables, in one scan and one shuffle."""
+"""Counting the values of many columns, of many tables, shuffling each value once."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tableproof.functions.expressions import literal, named, quoted
 from tableproof.operators.frames import union_all
+from tableproof.operators.grouping import aggregate_in_parts
 
 TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 
@@ -89,8 +90,9 @@ class ColumnStack:
 
     def frequencies(self, by: Sequence[str] = (), **measures: str) -> DataFrame:
         """One row per column and value, null included, with the measures or a `row_count`."""
-        groups = self.cells.groupBy(*map(quoted, by), "column_id", *self.slots.values())
-        return groups.agg(*named(**(measures or {"row_count": "count(*)"})))
+        keys = [*by, "column_id", *self.slots.values()]
+        measures = measures or {"row_count": "count(*)"}
+        return aggregate_in_parts(self.cells, "column_id", keys, **measures)
 
     def padded(self, frequencies: DataFrame) -> DataFrame:
         """Add a row of zero counts per column, so that an empty table's columns are reported."""

@@ -84,7 +84,10 @@ def final_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def measured_work(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that a block's tasks `read` and `shuffled`, from an event log of its own."""
+    """Count the rows that a block's tasks `read` and `shuffled`, from an event log of its own.
+
+    `largest_task` is the most rows that one task received from a shuffle.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
@@ -106,6 +109,8 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
             if task := event.get("Task Metrics"):
                 work["read"] += task["Input Metrics"]["Records Read"]
                 work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                received = task["Shuffle Read Metrics"]["Total Records Read"]
+                work["largest_task"] = max(work["largest_task"], received)
 
 
 def count_nodes(plan: str, node: str) -> int:
