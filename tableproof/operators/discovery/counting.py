@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tableproof.functions.expressions import any_of, is_one_of, literal, named
+from tableproof.functions.expressions import any_of, bitmask, is_one_of, literal, named
 from tableproof.functions.hashing import row_hash
 from tableproof.operators.frames import union_all
 from tableproof.operators.grouping import Cell, estimate_kinds, part_count
@@ -108,9 +108,10 @@ def _count_within_parts(rows: DataFrame, sets: NamedSets, due: Mapping[int, str]
         if not (held := list(batches)):
             return
         part = pa.Table.from_batches(held)
-        for set_no, names in sets.items():
-            groups = part.select(names).filter(part[f"due_{set_no}"]).group_by(names, False)
-            counts = groups.aggregate([([], "count_all")])
+        for bit, (set_no, names) in enumerate(sets.items()):
+            is_due = pc.not_equal(pc.bit_wise_and(part["due"], 1 << bit), 0)
+            own = part if pc.all(is_due).as_py() else part.select(names).filter(is_due)
+            counts = own.group_by(names, use_threads=False).aggregate([([], "count_all")])
             found = counts.filter(pc.greater(counts["count_all"], 1))
             values = {
                 name: found[name] if name in names else pa.nulls(len(found), part[name].type)
@@ -118,13 +119,13 @@ def _count_within_parts(rows: DataFrame, sets: NamedSets, due: Mapping[int, str]
             }
             numbers = pa.repeat(pa.scalar(set_no, pa.int32()), len(found))
             repeats = pa.table({**values, "set_no": numbers, "row_count": found["count_all"]})
-            yield from repeats.to_batches()
+            yield from repeats.combine_chunks().to_batches()
 
     values = {field.name: _canonical(field) for field in rows.schema}
-    flags = {f"due_{set_no}": test for set_no, test in due.items()}
+    due_bits = bitmask([due[set_no] for set_no in sets])
     schema = T.StructType([T.StructField(field.name, field.dataType) for field in rows.schema])
     schema = schema.add("set_no", T.IntegerType()).add("row_count", T.LongType())
-    return rows.select(*named(**values, **flags)).mapInArrow(count, schema)
+    return rows.select(*named(**values, due=due_bits)).mapInArrow(count, schema)
 
 
 def _canonical(field: T.StructField) -> str:

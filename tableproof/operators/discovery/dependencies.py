@@ -65,25 +65,24 @@ def _groups_of_several(table: DataFrame, pairs: Sequence[_Pair]) -> DataFrame:
     singles = list(combinations(finder.all_columns, 1))
     finder.narrow(finder.nearly_unique(singles, _WORTH_NARROWING))
     column_sets = [*singles, *combinations(finder.all_columns, 2)]
-    # One column's counts size the groups of all its dependents; two columns' serve both ways.
-    served_pairs = [
-        [no for no, pair in enumerate(pairs) if set(columns) in ({pair.determinant}, set(pair))]
-        for columns in column_sets
+    # One column's counts size its groups, as a pair with itself; two columns' serve both ways.
+    directions = [[it, it[::-1]] if it[1:] else [it * 2] for it in column_sets]
+    group_value = {f"c{at}": f"if(pair[0] = {at}, c{at}, NULL)" for at in finder.all_columns}
+    # Per dependent, the rows of its most frequent value. In the determinant, all rows agree.
+    majorities = ", ".join(f"max(if(dependent = {at}, row_count, 1))" for at in finder.all_columns)
+    pair_nos = [
+        [no for no, pair in enumerate(pairs) if pair.determinant == at] for at in finder.all_columns
     ]
-    determinant = f"{literal([pair.determinant for pair in pairs])}[pair_no]"
-    group_value = {f"c{at}": f"if({determinant} = {at}, c{at}, NULL)" for at in finder.all_columns}
-    is_single = f"set_no < {len(singles)}"
+    dependent = f"{literal([pair.dependent for pair in pairs])}[pair_no]"
     return (
         finder.repeats(column_sets)
-        .selectExpr("*", f"explode({literal(served_pairs)}[set_no]) AS pair_no")
-        .select("pair_no", "set_no", "row_count", *named(**group_value))
+        .selectExpr("*", f"explode({literal(directions)}[set_no]) AS pair")
+        .select("row_count", *named(determinant="pair[0]", dependent="pair[1]", **group_value))
         .where(" OR ".join(f"{column} IS NOT NULL" for column in group_value))
-        .groupBy("pair_no", *group_value)
-        .agg(
-            *named(
-                size=f"max(if({is_single}, row_count, 0))",
-                majority=f"max(if({is_single}, 1, row_count))",
-            )
+        .groupBy("determinant", *group_value)
+        .agg(*named(majorities=f"array({majorities})"))
+        .selectExpr("*", f"explode({literal(pair_nos)}[determinant]) AS pair_no")
+        .select(
+            "pair_no", *named(size="majorities[determinant]", majority=f"majorities[{dependent}]")
         )
-        .select("pair_no", "size", "majority")
     )

@@ -7,6 +7,7 @@ from tableproof.operators.checks.relations import Relation, count_orphans
 from tableproof.operators.checks.rule_counts import evaluate_rules
 from tableproof.operators.checks.rules import Rule
 from tableproof.operators.checks.screening import KeySummary
+from tableproof.operators.discovery.dependencies import functional_dependencies
 from tableproof.operators.discovery.keys import candidate_keys
 from tableproof.operators.injection.damage import set_value
 from tableproof.operators.injection.evaluation import rule_coverage
@@ -15,7 +16,7 @@ from tableproof.operators.injection.manifest import Defect
 from tableproof.operators.injection.windows import Injection
 from tableproof.operators.joins import lookup, rows_that_may_repeat
 from tableproof.sources.scratch import materialize
-from tests.support import count_nodes, final_plan, measured_work, rows_of
+from tests.support import count_nodes, final_plan, keyed, measured_work, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -78,6 +79,19 @@ def test_keys_with_a_nearly_unique_column_in_common_share_one_shuffle(spark, sto
     assert work["shuffled"] < 3.2 * ROWS
 
 
+def test_a_determinant_is_shuffled_once_for_all_its_dependents(spark):
+    size = 600_000
+    rows = spark.range(size).selectExpr("id div 2 AS a", "id % 2 b", "id % 3 c", "id % 6 d")
+    with measured_work(spark) as work:
+        found = keyed(functional_dependencies(rows), "determinant", "dependent")
+    for dependent in "bcd":
+        assert found["a", dependent][2:] == (size, size // 2, size // 2, size // 2, False)
+    assert found["c", "a"][2:] == (size, 3, 3, size - 3, False)
+    assert found["c", "d"][2:] == (size, 3, 3, size // 2, False)
+    assert found["d", "c"][2:] == (size, 6, 0, 0, True)
+    assert work["shuffled"] < 2 * size
+
+
 def test_rows_that_may_repeat_are_picked_without_shuffling_them(spark, stored):
     rows = stored.selectExpr("a", "if(a < 2000, nullif(b, 0), a) AS key")
     with measured_work(spark) as work:
