@@ -6,8 +6,9 @@ its values alone, so all its rows meet in one task. Combinations without such a
 frequent values, and are merged before they are shuffled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,14 @@ _MIN_ANCHOR_VALUES = 100_000
 # A row weighs on its task as one more for each so many bytes of text.
 _TEXT_BYTES_PER_ROW = 100
 
+# What a row gains in weight by a column that is only carried, next to one that is counted.
+_CARRIED_COLUMN_WEIGHT = 0.25
+
+# With fewer repeats than this per row, a set leaves little to count for the sets that contain it.
+FEW_REPEATS = 0.1
+
+_NEVER_HOT = "true"
+
 _FIXED_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _TEXT_TYPES = (T.StringType(), T.BinaryType())
 
@@ -39,6 +48,16 @@ class Anchors:
     is_rare: Mapping[str, str]
     row_weight: float = 1
 
+    def route(self, names: Sequence[str]) -> list[str | None]:
+        """The anchors under which a set is counted, and then None if some rows may be left."""
+        route = []
+        for anchor, is_rare in self.is_rare.items():
+            if anchor in names:
+                route.append(anchor)
+                if is_rare == _NEVER_HOT:
+                    return route
+        return [*route, None]
+
 
 def find_anchors(table: DataFrame) -> Anchors:
     """Choose anchors from a sample. There are none if Arrow cannot compare as Spark does."""
@@ -51,7 +70,9 @@ def find_anchors(table: DataFrame) -> Anchors:
     ]
     columns = sorted(estimate_kinds(table, cells), key=lambda it: (-it.groups, it.kind))
     is_rare = {
-        table.columns[it.kind]: f"NOT {is_one_of(cells[it.kind].hashed, it.hot)}"
+        table.columns[it.kind]: (
+            f"NOT {is_one_of(cells[it.kind].hashed, it.hot)}" if it.hot else _NEVER_HOT
+        )
         for it in columns
         if it.groups >= _MIN_ANCHOR_VALUES
     }
@@ -59,21 +80,33 @@ def find_anchors(table: DataFrame) -> Anchors:
 
 
 def count_by_anchors(
-    rows: DataFrame, row_count: int, sets: NamedSets, anchors: Anchors
+    rows: DataFrame, row_count: int, sets: NamedSets, anchors: Anchors, along: Collection[int] = ()
 ) -> DataFrame:
-    """The result of `count_set_by_set`, shuffling a row once per anchor instead of once per set."""
-    parts = part_count(rows.sparkSession, row_count * anchors.row_weight)
+    """The result of `count_set_by_set`, shuffling a row once per anchor instead of once per set.
+
+    `along` numbers the sets that only make use of the others' shuffles. Where they widen the
+    rows, a task is given fewer of them.
+    """
+
+    def reaching(anchor: str | None) -> NamedSets:
+        return {set_no: names for set_no, names in sets.items() if anchor in anchors.route(names)}
+
     taken: dict[int, list[str]] = {set_no: [] for set_no in sets}
     counted = []
     for anchor, is_rare in anchors.is_rare.items():
-        if sharing := {set_no: names for set_no, names in sets.items() if anchor in names}:
+        if sharing := reaching(anchor):
             due = {set_no: f"NOT {any_of(taken[set_no])}" for set_no in sharing}
             sent = rows.where(is_rare).where(any_of(due.values())).select(_used(sharing))
-            counted.append(_count_within_parts(sent.repartition(parts, anchor), sharing, due))
+            needed = _used({set_no: sets[set_no] for set_no in sharing if set_no not in along})
+            weight = anchors.row_weight + _CARRIED_COLUMN_WEIGHT * (len(sent.columns) - len(needed))
+            dealt = sent.repartition(part_count(rows.sparkSession, row_count * weight), anchor)
+            counted.append(_count_within_parts(dealt, anchor, sharing, due))
             for set_no in sharing:
                 taken[set_no].append(is_rare)
-    left = {set_no: f"NOT {any_of(tests)}" for set_no, tests in taken.items()}
-    return union_all([*counted, count_set_by_set(rows, sets, left)])
+    if unfinished := reaching(None):
+        left = {set_no: f"NOT {any_of(taken[set_no])}" for set_no in unfinished}
+        counted.append(count_set_by_set(rows, unfinished, left))
+    return union_all(counted)
 
 
 def count_set_by_set(
@@ -100,19 +133,31 @@ def count_set_by_set(
     )
 
 
-def _count_within_parts(rows: DataFrame, sets: NamedSets, due: Mapping[int, str]) -> DataFrame:
-    """Like `count_set_by_set`, for rows whose equal combinations already share a partition."""
+def _count_within_parts(
+    rows: DataFrame, anchor: str, sets: NamedSets, due: Mapping[int, str]
+) -> DataFrame:
+    """Like `count_set_by_set`, for rows that are partitioned by a column of every set.
+
+    A set repeats only under anchor values under which its subsets do, so those are counted first.
+    """
     used = rows.columns
+    sets = dict(sorted(sets.items(), key=lambda item: len(item[1])))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
         part = pa.Table.from_batches(held)
+        may_repeat: dict[frozenset[str], pa.ChunkedArray] = {}
         for bit, (set_no, names) in enumerate(sets.items()):
             is_due = pc.not_equal(pc.bit_wise_and(part["due"], 1 << bit), 0)
+            masks = [mask for subset, mask in may_repeat.items() if subset.issubset(names)]
+            is_due = reduce(pc.and_, masks, is_due)
             own = part if pc.all(is_due).as_py() else part.select(names).filter(is_due)
             counts = own.group_by(names, use_threads=False).aggregate([([], "count_all")])
             found = counts.filter(pc.greater(counts["count_all"], 1))
+            has_superset = any(set(names) < set(other) for other in sets.values())
+            if has_superset and not masks and len(found) < FEW_REPEATS * len(own):
+                may_repeat[frozenset(names)] = pc.is_in(part[anchor], found[anchor])
             values = {
                 name: found[name] if name in names else pa.nulls(len(found), part[name].type)
                 for name in used

@@ -6,6 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from tableproof.operators.discovery.counting import FEW_REPEATS
 from tableproof.operators.discovery.repeats import ColumnSet, RepeatFinder
 from tableproof.session import concurrently
 from tableproof.sources.values import small_table
@@ -26,15 +27,16 @@ def candidate_keys(
 
     Null is a value. Sketches of all sets propose where the border between keys and other sets
     lies, and the sets on both sides of it are counted exactly. A wrong estimate thus costs one
-    more pass and never a key. Sets that share nearly unique columns are counted on the rows that
-    repeat in those. The number of sets doubles with each column, so give a wide table only its
-    plausible columns.
+    more pass and never a key. A sketch cannot tell a key from a set that just falls short, so
+    larger sets are counted at once where they can share a shuffle. Sets that share nearly unique
+    columns are counted on the rows that repeat in those. The number of sets doubles with each
+    column, so give a wide table only its plausible columns.
     """
     spark = next(iter(tables.values())).sparkSession
 
     def search(name: str) -> list[tuple]:
         columns, finder = tables[name].columns, RepeatFinder(tables[name])
-        keys = _minimal_keys(finder, min_share) if finder.row_count else []
+        keys = _minimal_keys(finder, min_share)
         rows, *counts = finder.distinct_counts([finder.all_columns, *keys])
         return [
             (name, ",".join(columns[index] for index in key), len(key), count, rows, count == rows)
@@ -50,6 +52,9 @@ def _minimal_keys(finder: RepeatFinder, min_share: Fraction) -> list[ColumnSet]:
     whole = finder.all_columns
     sets = [columns for size in range(len(whole)) for columns in combinations(whole, size + 1)]
     estimates = dict(zip(sets, finder.estimates(sets)))
+    if not finder.row_count:
+        return []
+    nearly_unique = [it for it in sets if estimates[it] > (1 - FEW_REPEATS) * finder.row_count]
     enough = float(min_share) * _ESTIMATE_MARGIN * estimates[whole]
     is_key: dict[ColumnSet, bool] = {}
     for columns, estimate in estimates.items():
@@ -59,7 +64,8 @@ def _minimal_keys(finder: RepeatFinder, min_share: Fraction) -> list[ColumnSet]:
         others = {it for it in sets if not is_key[it]}
         border = [*smallest, *others.difference(*map(_one_smaller, others))]
         finder.narrow(finder.worth_narrowing([whole, *border], estimates))
-        rows, *counts = finder.distinct_counts([whole, *border])
+        likely_next = [it for it in nearly_unique if is_key[it]]
+        rows, *counts = finder.distinct_counts([whole, *border], likely_next)
         counted = {it: count >= min_share * rows for it, count in zip(border, counts)}
         if counted.items() <= is_key.items():
             return smallest

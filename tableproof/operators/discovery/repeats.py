@@ -1,6 +1,6 @@
 """Finding the value combinations that repeat, for many sets of a table's columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -44,12 +44,13 @@ class RepeatFinder:
         self.all_columns = tuple(range(len(table.columns)))
         self._table = table.toDF(*_names(self.all_columns))
         self._narrowed: dict[ColumnSet, DataFrame] = {}
+        self._row_counts: dict[ColumnSet, int] = {}
         self._distinct_counts: dict[ColumnSet, int] = {}
 
-    @cached_property
+    @property
     def row_count(self) -> int:
-        """The table's rows, repeats included."""
-        return self._table.count()
+        """The table's rows, repeats included. After `estimates`, this takes no scan."""
+        return self._row_count_of(())
 
     def estimates(self, column_sets: Sequence[ColumnSet]) -> list[int]:
         """About how many different combinations each set has. No row is shuffled.
@@ -60,7 +61,9 @@ class RepeatFinder:
         hashed, found = self._table.select(*named(**hashes)), []
         for batch in _batches(list(column_sets), _SKETCHES_PER_SCAN):
             sketches = (distinct_sketch(" ^ ".join(_names(columns))) for columns in batch)
-            found += hashed.selectExpr(*(f"hll_sketch_estimate({it})" for it in sketches)).first()
+            measures = (f"hll_sketch_estimate({it})" for it in sketches)
+            self._row_counts[()], *counts = hashed.selectExpr("count(*)", *measures).first()
+            found += counts
         return found
 
     def nearly_unique(self, column_sets: Sequence[ColumnSet], share: float) -> list[ColumnSet]:
@@ -100,25 +103,25 @@ class RepeatFinder:
         new = [columns for columns in column_sets if not self._narrowed_part(columns)]
         self._narrowed |= zip(new, concurrently(self._table.sparkSession, repeating_rows, new))
 
-    def repeats(self, column_sets: Sequence[ColumnSet]) -> DataFrame:
+    def repeats(self, column_sets: Sequence[ColumnSet], along: Collection[int] = ()) -> DataFrame:
         """Each combination that occurs more than once, with its `set_no` and `row_count`.
 
         Null is a value. Columns are named by position, `c0` and so on, and are null outside
-        the combination's set.
+        the combination's set. `along` is as in `count_by_anchors`.
         """
-        by_part: dict[ColumnSet, list[tuple[int, ColumnSet]]] = {}
-        for set_no, columns in enumerate(column_sets):
-            by_part.setdefault(self._narrowed_part(columns), []).append((set_no, columns))
-        return union_all(
-            self._count(part, dict(batch))
-            for part, numbered in by_part.items()
-            for batch in _batches(numbered)
-        )
-
-    def distinct_counts(self, column_sets: Sequence[ColumnSet]) -> list[int]:
-        """The exact number of different combinations of each set. None is counted twice."""
-        if new := sorted(set(column_sets) - self._distinct_counts.keys()):
-            by_set = self.repeats(new).groupBy("set_no").agg(*named(surplus="sum(row_count - 1)"))
+        return union_all(self._count(part, sets, along) for part, sets in self._passes(column_sets))
+
+    def distinct_counts(
+        self, column_sets: Sequence[ColumnSet], likely_next: Sequence[ColumnSet] = ()
+    ) -> list[int]:
+        """The exact number of different combinations of each set. None is counted twice.
+
+        Those of `likely_next` that need no scan or shuffle of their own are counted along.
+        """
+        if needed := sorted(set(column_sets) - self._distinct_counts.keys()):
+            new = [*needed, *self._counted_along(needed, likely_next)]
+            repeats = self.repeats(new, along=range(len(needed), len(new)))
+            by_set = repeats.groupBy("set_no").agg(*named(surplus="sum(row_count - 1)"))
             surplus = dict(by_set.collect())
             for set_no, columns in enumerate(new):
                 self._distinct_counts[columns] = self.row_count - surplus.get(set_no, 0)
@@ -128,15 +131,52 @@ class RepeatFinder:
     def _anchors(self) -> Anchors:
         return find_anchors(self._table)
 
-    def _count(self, part: ColumnSet, column_sets: Mapping[int, ColumnSet]) -> DataFrame:
+    def _passes(
+        self, column_sets: Sequence[ColumnSet]
+    ) -> list[tuple[ColumnSet, dict[int, ColumnSet]]]:
+        """Batches of numbered sets, each with the narrowed part on whose rows it is counted."""
+        by_part: dict[ColumnSet, list[tuple[int, ColumnSet]]] = {}
+        for set_no, columns in enumerate(column_sets):
+            by_part.setdefault(self._narrowed_part(columns), []).append((set_no, columns))
+        return [(part, dict(batch)) for part, sets in by_part.items() for batch in _batches(sets)]
+
+    def _counted_along(
+        self, needed: Sequence[ColumnSet], offered: Sequence[ColumnSet]
+    ) -> list[ColumnSet]:
+        """The first offered sets whose rows all meet in one shuffle that the needed sets take."""
+        known, chosen = {*needed, *self._distinct_counts}, []
+        for part, batch in self._passes(needed):
+            if self._shares_shuffles(part, len(batch)):
+                routes = [self._anchors.route(_names(columns)) for columns in batch.values()]
+                direct = [route for route in routes if len(route) == 1 and None not in route]
+                fitting = [
+                    columns
+                    for columns in offered
+                    if columns not in known
+                    and self._narrowed_part(columns) == part
+                    and self._anchors.route(_names(columns)) in direct
+                ]
+                chosen += fitting[: _SETS_PER_SCAN - len(batch)]
+        return chosen
+
+    def _count(
+        self, part: ColumnSet, column_sets: Mapping[int, ColumnSet], along: Collection[int]
+    ) -> DataFrame:
         rows = self._narrowed.get(part, self._table)
         sets = {set_no: _names(columns) for set_no, columns in column_sets.items()}
-        if not is_small(rows):
-            row_count = rows.count() if part else self.row_count
-            if row_count * len(sets) > _FEW_COMBINATIONS:
-                return count_by_anchors(rows, row_count, sets, self._anchors)
+        if self._shares_shuffles(part, len(sets)):
+            return count_by_anchors(rows, self._row_count_of(part), sets, self._anchors, along)
         return count_set_by_set(rows, sets)
 
+    def _shares_shuffles(self, part: ColumnSet, set_count: int) -> bool:
+        rows = self._narrowed.get(part, self._table)
+        return not is_small(rows) and self._row_count_of(part) * set_count > _FEW_COMBINATIONS
+
+    def _row_count_of(self, part: ColumnSet) -> int:
+        if part not in self._row_counts:
+            self._row_counts[part] = self._narrowed.get(part, self._table).count()
+        return self._row_counts[part]
+
     def _narrowed_part(self, columns: ColumnSet) -> ColumnSet:
         return next((part for part in self._narrowed if set(part) <= set(columns)), ())
 

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from tableproof.operators.discovery import repeats
 from tableproof.operators.discovery.counting import Anchors, count_by_anchors, find_anchors
 from tableproof.operators.discovery.dependencies import functional_dependencies
 from tableproof.operators.discovery.duplicates import cluster_by_email
@@ -44,6 +45,36 @@ def test_candidate_keys_equal_those_of_an_exhaustive_search(
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("a_is_rare", ["true", "a IS NOT NULL"])
+def test_keys_counted_in_shared_shuffles_are_exact_on_odd_rows(table, monkeypatch, a_is_rare):
+    def distinct_count(columns):
+        picked = ([row["abcd".index(name)] for name in columns] for row in rows)
+        return len({repr([it + 0.0 if type(it) is float else it for it in row]) for row in picked})
+
+    monkeypatch.setattr(repeats, "_FEW_COMBINATIONS", 0)
+    anchors = Anchors({"a": a_is_rare, "b": "true", "c": "true"})
+    monkeypatch.setattr(repeats, "find_anchors", lambda _: anchors)
+    draw = random.Random(11)
+    odd = [[None, 5], [None, 0.0, -0.0, math.nan, -math.nan], [None, "", "x", "X"], [None, 1]]
+    rows = [(key, key + 0.5, f"row {key}", key % 2) for key in range(2000)]
+    rows += [tuple(map(draw.choice, odd)) for _ in range(40)] + rows[:20]
+    sets = [columns for size in range(1, 5) for columns in combinations("abcd", size)]
+    near = [it for it in sets if 1000 * distinct_count(it) >= 995 * distinct_count("abcd")]
+    minimal = [key for key in near if not any(set(other) < set(key) for other in near)]
+    schema = "a bigint, b double, c string, d int"
+    found = candidate_keys({"t": table(schema, *rows), "empty": table(schema)})
+    assert all(len(key) > 1 for key in minimal)
+    assert rows_of(found.select("key_columns", "distinct_count", "distinct_rows")) == sorted(
+        (",".join(key), distinct_count(key), distinct_count("abcd")) for key in minimal
+    )
+
+
+def test_a_set_with_a_unique_column_has_no_repeats(spark):
+    rows, sets = spark.range(100).selectExpr("id AS a", "0 AS b"), {0: ["a", "b"], 1: ["a"]}
+    assert count_by_anchors(rows, 100, sets, Anchors({"a": "true"})).isEmpty()
+
+
 def test_anchored_counts_equal_those_of_counting_each_set_alone(table):
     def compared(value):
         return repr(value + 0.0 if isinstance(value, float) else value)

@@ -69,6 +69,23 @@ def test_key_discovery_reads_a_table_three_times(spark, stored):
     assert keys == [("a",), ("b,c",)] and work["read"] <= 3 * ROWS
 
 
+def test_key_discovery_takes_no_scan_just_to_count_rows(spark, stored):
+    with measured_work(spark) as work:
+        candidate_keys({"t": stored})
+    assert work["read"] == 2 * ROWS
+
+
+def test_a_set_that_just_falls_short_of_a_key_costs_no_further_pass(spark):
+    size = 600_000
+    line = "if(id % 100 = 1, 0, id % 2) AS b"
+    rows = spark.range(size).selectExpr("id div 2 AS a", line, "id % 100 = 1 c", "id % 1000 = 1 d")
+    with measured_work(spark) as work:
+        keys = rows_of(candidate_keys({"t": rows}).select("key_columns", "distinct_count"))
+    assert keys == [("a,b,c", size)]
+    # To sketch, to choose anchors, to count the sets with `a`, and to count those without.
+    assert work["read"] == 4 * size
+
+
 def test_keys_with_a_nearly_unique_column_in_common_share_one_shuffle(spark, stored):
     others = [f"a % {modulus} AS m{modulus}" for modulus in (2, 3, 4, 6, 12)]
     rows = stored.selectExpr("if(a % 100 = 1, a - 1, a) AS id", *others)
