@@ -49,7 +49,11 @@ class UnmatchedChildren(KeyedStateJob):
         self._matched = BatchLog(namespace, f"{name}_matched")
 
     def prepare(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        """A batch is its children, and the state of each slot that it touches."""
+        """A batch is its children, and the state of the slots it touches that have both sides.
+
+        A slot with only parents or only children can match nothing yet. Its `_is_late` is null,
+        and it waits in the state without being passed on.
+        """
         placed = children.select(*self._placed(self._child_time), *named(_child="struct(*)"))
         reaches = parents.select(*self._placed(self._reach_start)).selectExpr("_key", _BOTH_SLOTS)
         arrivals = [
@@ -61,6 +65,7 @@ class UnmatchedChildren(KeyedStateJob):
             .where("_key IS NOT NULL AND _slot IS NOT NULL")
             .groupBy("_key", "_slot")
             .agg(*named(**_COVERAGE, _is_late="max(_parent_seen) > min(_child_seen)"))
+            .where("_is_late IS NOT NULL")
         )
         return union_all([slots, placed])
 

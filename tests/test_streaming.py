@@ -174,6 +174,32 @@ def test_a_match_counts_whichever_side_comes_first(run_with_crash, table):
     assert rows_of(job.result()) == [(1, hour(3.1)), (2, hour(3.5)), (3, hour(0))]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_slots_that_lack_a_side_are_not_shuffled_again(spark, namespace):
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("id AS k", "TIMESTAMP_NTZ '2024-01-01' AS at")
+
+    job = UnmatchedChildren(namespace, "unmatched", "k", "at", "at", timedelta(hours=3))
+    with measured_work(spark) as work:
+        unmatched = replay(job, rows(-5, 5), rows(0, 3000))
+    assert rows_of(unmatched.select("k")) == [(key,) for key in range(-5, 0)]
+    # Each parent's two slots are shuffled to reach the state, and only there.
+    assert work["shuffled"] < 2.1 * 3000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_null_and_repeated_children_stay_unmatched(run_with_crash, table):
+    def make_job(namespace):
+        return UnmatchedChildren(namespace, "unmatched", "k", "at", "at", timedelta(hours=3))
+
+    schema, twice = "k int, at timestamp_ntz", [(1, hour(0))] * 2
+    nulls = [(None, hour(0)), (None, None), (1, None), (2, None)]
+    unmatched = [*nulls, (2, hour(0)), (2, hour(0))]
+    first = [table(schema, *unmatched, *twice), table(schema)]
+    job = run_with_crash(make_job, first, [table(schema), table(schema, *nulls, *twice)])
+    assert_same_rows(job.result().collect(), unmatched)
+
+
 def test_damage_and_manifest_are_not_doubled(run_with_crash, table):
     hits = [(Defect("d", "copy", "t", "k", Duplicate()), in_slot("k", 1, 5))]
     job = run_with_crash(
