Read and join each batch once in stream_orphan_orders

Symptom: Each batch of orders was scanned twice, and with over 10,000 unknown customers its join with the customers also ran twice.
Evidence: The second scan put all 1.28 million orders through a state store only to count the 2% that are orphans; those stages took 26 of 38 task seconds.
Fix: Reuse what the batch has already computed. Its share of the missing customers comes from its quarantined rows, the result counts their distinct orders, and the unknown keys are held until they are stored. The job needs no state now, so an older checkpoint is refused with an error; start it in a new namespace.
Effect: at 1 GB of input CPU 1366 -> 615 s, shuffle 0.38 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 2.01 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3848 -> 1411 s, shuffle 2.19 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 30.50 -> 11.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1393 -> 582 s, shuffle 0.34 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,25 +5,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tableproof.functions.expressions import literal, named, quoted
+from tableproof.functions.expressions import named, quoted
 from tableproof.operators.frames import cached, pin, union_all
 from tableproof.operators.joins import distinct_keys, flag_matches
 from tableproof.sources.namespace import Namespace
 from tableproof.sources.scratch import materialize_bucketed
-from tableproof.streaming.job import BatchLog, KeyedStateJob, put_all
+from tableproof.streaming.job import BatchLog, StreamJob, put_all
 
 _DISTINCT_COUNT = re.compile(r"count\(DISTINCT (.+)\)")
 # How the values of an aggregate over several batches give its value over all.
 _COMBINED_BY = {"count": "sum", "count_if": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 
-class OrphanFilter(KeyedStateJob):
+class OrphanFilter(StreamJob):
     """Appends rows with a parent to `<name>_accepted`, and the others to `<name>_quarantine`.
 
     The result has one row per key without a parent, null included, with the aggregates in
     `measures`: each one `count`, `count_if`, `sum`, `min`, `max` or `count(DISTINCT ...)`. A batch
     adds its own share of them to `<name>_missing`, and reads nothing that earlier ones stored.
-    For a distinct count, the state tells which pairs of key and value are new.
+    Distinct counts do not add up, so the shares are kept apart by the counted values, and the
+    result counts those. The job thus needs no state, and remembers nothing of accepted rows.
 
     The parent table is taken as complete: its keys are read and bucketed once, when the job is
     created, so that no batch shuffles them.
@@ -42,9 +43,11 @@ class OrphanFilter(KeyedStateJob):
         if unknown := set(functions.values()) - _COMBINED_BY.keys():
             raise ValueError(f"these aggregates cannot be added up over batches: {sorted(unknown)}")
         found = {measure: _DISTINCT_COUNT.fullmatch(sql) for measure, sql in measures.items()}
-        self._counted_once = {measure: match[1] for measure, match in found.items() if match}
+        columns = {measure: f"_{measure}_value" for measure in measures if found[measure]}
+        self._counted_once = {column: found[measure][1] for measure, column in columns.items()}
         self._additive = {measure: sql for measure, sql in measures.items() if not found[measure]}
         self._totals = {it: f"{_COMBINED_BY[functions[it]]}({quoted(it)})" for it in measures}
+        self._totals |= {it: f"count(DISTINCT {quoted(column)})" for it, column in columns.items()}
         self._key = key
         self._parent_keys = materialize_bucketed(
             distinct_keys(parents, key), key, namespace.identifier(f"{name}_parent_keys")
@@ -53,40 +56,33 @@ class OrphanFilter(KeyedStateJob):
         self.accepted = BatchLog(namespace, f"{name}_accepted")
         self.quarantine = BatchLog(namespace, f"{name}_quarantine")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """A batch is its rows, and the key of each value that is `_new_in` a distinct count."""
-        new_values = [
-            stream.select(quoted(self._key), *named(_value=value))
-            .where("_value IS NOT NULL")
-            .dropDuplicates()
-            .select(quoted(self._key), *named(_new_in=literal(measure)))
-            for measure, value in self._counted_once.items()
-        ]
-        return union_all([stream.select("*", *named(_new_in="string(NULL)")), *new_values])
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_orphan = f"_unknown OR {quoted(self._key)} IS NULL"
         with cached(batch):
-            keys = distinct_keys(batch, self._key)
-            unknown = pin(keys.join(self._parent_keys, self._key, "left_anti"))
-            flagged = flag_matches(batch, unknown, "_unknown")
-            rows, helpers = flagged.where("_new_in IS NULL"), ["_unknown", "_new_in"]
+            flagged = flag_matches(batch, self._unknown_keys(batch), "_unknown")
             outputs = {
-                self.accepted: rows.where(f"NOT ({is_orphan})").drop(*helpers),
-                self.quarantine: rows.where(is_orphan).drop(*helpers),
-                self._missing: self._shares(flagged.where(is_orphan)),
+                self.accepted: flagged.where(f"NOT ({is_orphan})").drop("_unknown"),
+                self.quarantine: flagged.where(is_orphan).drop("_unknown"),
             }
             put_all(outputs, batch_id)
+        self._missing.put(self._shares(self.quarantine.read(f"batch_id = {batch_id}")), batch_id)
 
     def result(self) -> DataFrame:
-        totals = self._missing.read().groupBy(quoted(self._key)).agg(*named(**self._totals))
-        return totals.fillna(0, list(self._counted_once))
+        return self._missing.read().groupBy(quoted(self._key)).agg(*named(**self._totals))
+
+    def _unknown_keys(self, batch: DataFrame) -> DataFrame:
+        unknown = distinct_keys(batch, self._key).join(self._parent_keys, self._key, "left_anti")
+        # Keys that are too many to pin are read a second time, which must not repeat the join.
+        with cached(unknown):
+            return pin(unknown)
 
     def _shares(self, orphans: DataFrame) -> DataFrame:
-        new_values = {it: f"count_if(_new_in = {literal(it)})" for it in self._counted_once}
-        kinds = {"_new_in IS NULL": self._additive, "_new_in IS NOT NULL": new_values}
-        return union_all(
-            orphans.where(kind).groupBy(quoted(self._key)).agg(*named(**measures))
-            for kind, measures in kinds.items()
-            if measures
-        )
+        """One pass lists each counted value, and the first also takes the additive measures."""
+        key, values, shares = quoted(self._key), named(**self._counted_once), []
+        if self._additive:
+            shares.append(orphans.groupBy(key, *values[:1]).agg(*named(**self._additive)))
+            values = values[1:]
+        for value in values:
+            pairs = orphans.select(key, value)
+            shares.append(pairs.where(f"{quoted(pairs.columns[1])} IS NOT NULL").distinct())
+        return union_all(shares)

@@ -6,6 +6,7 @@ from math import nan
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tableproof.operators.frames import MAX_PINNED_ROWS
 from tableproof.operators.injection.damage import Duplicate
 from tableproof.operators.injection.manifest import Defect, Run
 from tableproof.operators.injection.shares import in_slot
@@ -130,6 +131,39 @@ def test_distinct_counts_of_orphans_are_exact_across_batches(run_with_crash, tab
     assert rows_of(job.result()) == [(None, 2, 1, 7), (2, 4, 2, 4), (3, 1, 0, None)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("additive", "expected"),
+    [({}, [(None, 1, 2), (2, 2, 1)]), (ROW_COUNT, [(None, 1, 2, 3), (2, 2, 1, 4), (3, 0, 0, 1)])],
+)
+def test_several_distinct_counts_skip_nulls_and_copies(run_with_crash, table, additive, expected):
+    schema = "k int, v int, w string"
+    measures = {"vs": "count(DISTINCT v)", "ws": "count(DISTINCT lower(w))", **additive}
+    job = run_with_crash(
+        lambda namespace: OrphanFilter(namespace, "rows", table("k int", 1, None), "k", measures),
+        [table(schema, (1, 5, "x"), (2, 5, "x"), (2, 5, "x"), (None, 5, ""), (3, None, None))],
+        [table(schema, (2, 5, None), (2, 4, "X"), (None, 5, "y"), (None, None, None))],
+    )
+    assert rows_of(job.result()) == expected
+
+
+def test_the_orphan_filter_reads_a_batch_once(spark, namespace):
+    rows = spark.range(9000).selectExpr("id", "id % 100 AS k")
+    parents = spark.range(1, 100).toDF("k")
+    job = OrphanFilter(namespace, "rows", parents, "k", {"ids": "count(DISTINCT id)"})
+    with measured_work(spark) as work:
+        assert rows_of(replay(job, rows)) == [(0, 90)]
+    # The replay itself reads the rows once, to deal them into deliveries.
+    assert work["read"] < 2.2 * 9000 and work["shuffled"] < 9000
+
+
+def test_many_unknown_keys_take_no_second_scan_of_the_parents(spark, namespace):
+    job = OrphanFilter(namespace, "rows", spark.range(-200_000, 0), "id", ROW_COUNT)
+    with measured_work(spark) as work:
+        job.store(job.prepare(spark.range(MAX_PINNED_ROWS + 1)), 0)
+    assert job.result().count() == MAX_PINNED_ROWS + 1 and work["read"] < 1.5 * 200_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("kind", ["copies", "orphans", "unmatched"])
 def test_a_late_batch_costs_what_an_early_one_does(spark, namespace, tmp_path, kind):
